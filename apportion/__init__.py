@@ -3,6 +3,6 @@
 from apportion.functions.dates import DateRange
 from apportion.session import build_session
 from apportion.sources.store import Store
-from apportion.sources.tables import ParquetFolder
+from apportion.sources.tables import TableFolder
 
-__all__ = ["DateRange", "ParquetFolder", "Store", "build_session"]
+__all__ = ["DateRange", "Store", "TableFolder", "build_session"]

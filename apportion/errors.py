@@ -5,6 +5,10 @@ class ApportionError(Exception):
     """Base class of every failure that this library raises on purpose."""
 
 
+class MissingTable(ApportionError):
+    """A folder lacks a table or feed that a job needs."""
+
+
 class SchemaMismatch(ApportionError):
     """A table lacks a declared column, or holds it under another type."""
 

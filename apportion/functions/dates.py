@@ -41,13 +41,18 @@ class DateRange:
         return {date(number // 12, number % 12 + 1, 1) for number in range(first, last + 1)}
 
     def contains(self, day: str) -> Column:
-        return F.lit(False) if self.is_empty else F.col(day).between(self.start, self.end)
+        return F.lit(False) if self.is_empty else F.col(day).between(day_literal(self.start), day_literal(self.end))
 
     def overlaps(self, start: str, end: str) -> Column:
         """Whether the period between two columns reaches into the range. A null end is open."""
         if self.is_empty:
             return F.lit(False)
-        return (F.col(start) <= self.end) & (F.col(end).isNull() | (F.col(end) >= self.start))
+        return (F.col(start) <= day_literal(self.end)) & (F.col(end).isNull() | (F.col(end) >= day_literal(self.start)))
+
+
+def day_literal(day: date) -> Column:
+    """A date constant. It goes as text, since ``lit`` fails on dates before the year 1000."""
+    return F.lit(day.isoformat()).cast("date")
 
 
 def within(day: str, start: str, end: str) -> Column:

@@ -12,6 +12,11 @@ from apportion.functions.dates import month_number
 from apportion.functions.money import or_zero
 from apportion.operators.reports import center_month_spend
 
+HISTORY_MONTHS = 36
+
+# Last year's swing for a month is partly chance, so only this much of it is expected again.
+SEASON_WEIGHT = 0.5
+
 
 def forecast_center_spend(entries: DataFrame, horizon: int = 3, held_out: int = 0) -> DataFrame:
     """Each center's ``forecast_spend`` for the next ``horizon`` months, beside its ``actual_spend`` so far.
@@ -19,24 +24,26 @@ def forecast_center_spend(entries: DataFrame, horizon: int = 3, held_out: int =
     To test the model, hold the latest ``held_out`` months out: the forecast then starts with the first of
     them and learns nothing from them.
 
-    One center has too few entries to show a season or a trend, so both are taken from the number of
-    entries that all centers book per month. A center's level is its median monthly spend per unit of that
-    activity since its first entry, idle months included. A median is not moved by mistyped amounts.
+    One center has too few entries to show a season or a trend, so both are taken from the number of entries
+    that all centers book per month. A center's level is its monthly spend per unit of that activity, averaged
+    over the middle half of its months, idle ones included, so that mistyped amounts drop out.
     """
     # One number per calendar month.
     activity = dict(entries.groupBy(month_number("incurred_on")).count().collect())
     first_ahead = max(activity, default=0) + 1 - held_out
-    activity = {month: count for month, count in activity.items() if month < first_ahead}
-    ahead = {month: _expected_activity(activity, first_ahead, month) for month in range(first_ahead, first_ahead + horizon)}
+    history = range(min([*activity, first_ahead - 1]), first_ahead)[-HISTORY_MONTHS:]
+    past = {month: activity.get(month, 0) for month in history}
+    ahead = {month: _expected_activity(past, month) for month in range(first_ahead, first_ahead + horizon)}
 
     spend = center_month_spend(entries).withColumn("number", month_number("month"))
-    rate = F.col("total_spend").cast("double") / _lookup(activity, "number")
-    idle = F.array_repeat(F.lit(0.0), (first_ahead - F.min("number") - F.count("*")).cast("int"))
+    spent = F.when(F.col("number") >= history.start, F.col("total_spend"))
+    rates = F.collect_list(spent.cast("double") / _lookup(past, "number"))
+    idle = F.array_repeat(F.lit(0.0), (len(history) - F.count(spent)).cast("int"))
     return (
         spend.where(F.col("number") < first_ahead)
         .groupBy("center_id")
-        .agg(F.sort_array(F.concat(F.collect_list(rate), idle)).alias("rates"))
-        .select("center_id", _median("rates").alias("level"), F.explode(F.lit(list(ahead))).alias("number"))
+        .agg(_middle_mean(F.concat(rates, idle), len(history)).alias("level"))
+        .withColumn("number", F.explode(F.lit(list(ahead))))
         .join(spend, ["center_id", "number"], "left")
         .select(
             "center_id",
@@ -47,21 +54,23 @@ def forecast_center_spend(entries: DataFrame, horizon: int = 3, held_out: int =
     )
 
 
-def _expected_activity(activity: Mapping[int, int], first_ahead: int, month: int) -> float:
-    """The same month a year before, times the past year's growth; without both, the recent average."""
-    past_year = range(max(first_ahead - 12, min(activity, default=first_ahead - 1)), first_ahead)
-    comparable = [past for past in past_year if past - 12 in activity]
-    if not comparable or month - 12 not in activity:
-        return fmean(activity.get(past, 0) for past in past_year)
-    growth = sum(activity.get(past, 0) for past in comparable) / sum(activity[past - 12] for past in comparable)
-    return activity[month - 12] * growth
+def _expected_activity(past: Mapping[int, int], month: int) -> float:
+    """Between the last year's average, and the same month a year before times the last year's growth."""
+    last_year = sorted(past)[-12:]
+    average = fmean(past[known] for known in last_year)
+    comparable = [known for known in last_year if past.get(known - 12)]
+    if not comparable or not past.get(month - 12):
+        return average
+    growth = sum(past[known] for known in comparable) / sum(past[known - 12] for known in comparable)
+    return average + (past[month - 12] * growth - average) * SEASON_WEIGHT
 
 
 def _lookup(values: Mapping[int, float], key: str) -> Column:
-    pairs = [F.lit(item) for month, value in values.items() for item in (month, float(value))]
-    return F.create_map(*pairs).cast("map<int,double>")[F.col(key)]
+    return F.create_map(*(F.lit(item) for month, value in values.items() for item in (month, float(value))))[F.col(key)]
 
 
-def _median(ordered: str) -> Column:
-    size = F.size(ordered)
-    return (F.get(ordered, F.shiftright(size - 1, 1)) + F.get(ordered, F.shiftright(size, 1))) / 2
+def _middle_mean(numbers: Column, size: int) -> Column:
+    """The mean of an array of ``size`` numbers without its lowest and its highest quarter."""
+    quarter = size // 4
+    middle = F.slice(F.sort_array(numbers), quarter + 1, size - 2 * quarter)
+    return F.aggregate(middle, F.lit(0.0), lambda total, number: total + number) / (size - 2 * quarter)

@@ -145,25 +145,20 @@ def journal_lines(ledger: DataFrame, entries: DataFrame, cohorts: DataFrame) ->
 
     The spend is credited to ``center`` and debited to each ``cohort:<code>``; the rest goes to ``suspense``.
     """
-    debits = with_cohort(cohort_month_totals(ledger, entries, "center_id"), cohorts, "cohort_code").select(
-        "center_id",
-        "month",
-        F.concat(F.lit("cohort:"), "cohort_code").alias("account"),
-        F.col("allocated_total").alias("amount"),
-    )
-    credits = center_month_spend(entries).select(
-        "center_id", "month", F.lit("center").alias("account"), (-F.col("total_spend")).alias("amount")
-    )
-    suspense = (
-        debits.union(credits)
-        .groupBy("center_id", "month")
-        .agg(F.lit("suspense").alias("account"), total(-F.col("amount")).alias("amount"))
-    )
-    return union_all([debits, credits, suspense]).where(F.col("amount") != 0)
+    journal = ["center_id", "month"]
+    charged = cohort_month_totals(ledger, entries, "center_id").withColumnRenamed("allocated_total", "amount")
+    spent = center_month_spend(entries).select(*journal, (-F.col("total_spend")).alias("amount"))
+    left_over = charged.select(*spent.columns).union(spent).groupBy(*journal).agg(total(-F.col("amount")).alias("amount"))
+    accounts = [
+        spent.withColumn("account", F.lit("center")),
+        with_cohort(charged, cohorts, "cohort_code").withColumn("account", F.concat(F.lit("cohort:"), "cohort_code")),
+        left_over.withColumn("account", F.lit("suspense")),
+    ]
+    return union_all(lines.select(*journal, "account", "amount") for lines in accounts).where(F.col("amount") != 0)
 
 
 def unbalanced_journals(lines: DataFrame) -> DataFrame:
-    """The centers and months whose lines do not add up to 0."""
+    """The centers and months whose lines do not add up to 0, as when a charge names no stored cohort."""
     return lines.groupBy("center_id", "month").agg(total("amount").alias("imbalance")).where(F.col("imbalance") != 0)
 
 

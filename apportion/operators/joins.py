@@ -22,16 +22,12 @@ def skew_safe_join(
     keys, as one more join key, gives the join a partitioning of its own and changes no match.
     """
     other = {key: f"_right_{key}" for key in keys}
-    conditions = [F.xxhash64(*keys) == F.xxhash64(*other.values())]
-    conditions += [F.col(key) == F.col(other[key]) for key in keys]
+    # Equal numbers of different types hash differently.
+    aligned = [F.col(other[key]).try_cast(left.schema[key].dataType) for key in keys]
+    conditions = [F.xxhash64(*keys) == F.xxhash64(*aligned), *(F.col(key) == F.col(other[key]) for key in keys)]
     if where is not None:
         conditions.append(where)
-    # Equal numbers of different types hash differently.
-    aligned = [
-        F.col(name).cast(left.schema[name].dataType).alias(other[name]) if name in other else name
-        for name in right.columns
-    ]
-    return left.join(right.select(*aligned), conditions, how).drop(*other.values())
+    return left.join(right.withColumnsRenamed(other), conditions, how).drop(*other.values())
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

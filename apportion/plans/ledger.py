@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from apportion.errors import RuleConflict
-from apportion.functions.dates import DateRange, month_of
+from apportion.functions.dates import DateRange, day_literal, month_of
 from apportion.functions.money import or_zero, total
 from apportion.model import ALLOCATION_FEED, COUNT, DATE, ENTRIES, LEDGER, MONTHLY_LEDGER, quarantine_of
 from apportion.operators.allocation import allocation_conflicts, due_shares, entries_in, missing_shares, without_entries
@@ -175,4 +175,4 @@ def post_manual_allocations(store: Store, lines: DataFrame) -> DataFrame:
 
 
 def _entries_of(state: Snapshot, months: Collection[date]) -> DataFrame:
-    return state.read(ENTRIES, months).where(month_of("incurred_on").isin(list(months)))
+    return state.read(ENTRIES, months).where(month_of("incurred_on").isin(list(map(day_literal, months))))

@@ -1,8 +1,28 @@
-"""Every job as a function of a session and a folder of Parquet tables, returning a DataFrame.
+"""Every job as a function of a session and a folder, returning a DataFrame.
 
-The folder is only read. Jobs that write do so in a trial store under ``spark.checkpoint.dir`` and return
-what they read back from it, so these functions show what a job would make of an extract.
+The folder holds plain tables or is a store, and is only read. Jobs that write do so in a trial store under
+``spark.checkpoint.dir`` and return what they read back from it, so each of these functions is a dry run.
 
 Beside most functions stands a ``..._SQL`` constant: the same result in the plainest DuckDB SQL, with no
 regard for speed. The tests hold each function to its SQL.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def catalog() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """All queries of this package by name."""
+    modules = [importlib.import_module(f"{__name__}.{module.name}") for module in pkgutil.iter_modules(__path__)]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "folder"]
+    }

@@ -26,8 +26,7 @@ from apportion.queries.common import (
     SHARES,
     sql_total,
 )
-from apportion.sources.store import Store
-from apportion.sources.tables import ParquetFolder
+from apportion.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
@@ -36,7 +35,7 @@ _REFUSED = f"EXISTS (FROM {CONFLICTS} WHERE {IN_PERIOD})"
 
 def match_rules(spark: SparkSession, folder: str, period: DateRange = DEFAULT_PERIOD) -> DataFrame:
     """Each entry of the period with every rule of its center in force that day."""
-    tables = ParquetFolder(spark, folder)
+    tables = Workspace(spark, folder)
     return allocation.match_rules(tables.entries, tables.rules, period)
 
 
@@ -53,7 +52,7 @@ COMPUTE_SHARES_SQL = f"SELECT * EXCLUDE (center_id, month) FROM {MATCHES} WHERE
 
 def cent_conserving_shares(spark: SparkSession, folder: str) -> DataFrame:
     """Every expense split so that rounding neither creates nor loses a cent."""
-    tables = ParquetFolder(spark, folder)
+    tables = Workspace(spark, folder)
     return allocation.cent_conserving_shares(tables.entries, tables.rules)
 
 
@@ -69,7 +68,7 @@ CENT_CONSERVING_SHARES_SQL = f"""
 
 def allocation_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """The entries that several rules would charge to the same cohort, which blocks their recalculation."""
-    tables = ParquetFolder(spark, folder)
+    tables = Workspace(spark, folder)
     return allocation.allocation_conflicts(tables.entries, tables.rules)
 
 
@@ -78,7 +77,7 @@ ALLOCATION_CONFLICTS_SQL = f"SELECT cost_entry_id, cohort_id, rule_count FROM {C
 
 def allocation_run_counts(spark: SparkSession, folder: str, period: DateRange = DEFAULT_PERIOD) -> DataFrame:
     """A preview of how many rows applying or recalculating the period would delete and insert."""
-    tables = ParquetFolder(spark, folder)
+    tables = Workspace(spark, folder)
     return allocation.allocation_run_counts(tables.entries, tables.rules, tables.ledger, period)
 
 
@@ -94,7 +93,7 @@ ALLOCATION_RUN_COUNTS_SQL = f"""
 
 def apply_allocations(spark: SparkSession, folder: str, period: DateRange = DEFAULT_PERIOD) -> DataFrame:
     """The whole ledger after adding the shares that it lacks for the period."""
-    store = Store.trial(ParquetFolder(spark, folder))
+    store = Workspace(spark, folder).trial_store()
     ledger.apply_allocations(store, period)
     return store.snapshot().ledger.select(*LEDGER_VALUE_COLUMNS)
 
@@ -106,7 +105,7 @@ APPLY_ALLOCATIONS_SQL = f"""
 
 def projected_cohort_monthly(spark: SparkSession, folder: str, period: DateRange = DEFAULT_PERIOD) -> DataFrame:
     """What each cohort will have been charged per month once the period is applied. Nothing is written."""
-    tables = ParquetFolder(spark, folder)
+    tables = Workspace(spark, folder)
     applied = allocation.apply_allocations(tables.entries, tables.rules, tables.ledger, period)
     return reports.cohort_monthly(applied, tables.entries, tables.cohorts)
 
@@ -119,7 +118,7 @@ PROJECTED_COHORT_MONTHLY_SQL = f"""
 
 def clear_allocations(spark: SparkSession, folder: str, period: DateRange = DEFAULT_PERIOD) -> DataFrame:
     """The ledger without any row of the period's entries."""
-    tables = ParquetFolder(spark, folder)
+    tables = Workspace(spark, folder)
     return allocation.clear_allocations(tables.entries, tables.ledger, period)
 
 
@@ -128,7 +127,7 @@ CLEAR_ALLOCATIONS_SQL = f"SELECT id, {LEDGER_VALUES}, created_at FROM {CHARGES}
 
 def recalculate_allocations(spark: SparkSession, folder: str, period: DateRange = DEFAULT_PERIOD) -> DataFrame:
     """The whole ledger after recalculating the period. A refused run is logged and leaves it as it was."""
-    store = Store.trial(ParquetFolder(spark, folder))
+    store = Workspace(spark, folder).trial_store()
     try:
         ledger.recalculate_allocations(store, period)
     except RuleConflict as refusal:
@@ -143,7 +142,7 @@ RECALCULATE_ALLOCATIONS_SQL = f"""
 
 def backfill_allocations(spark: SparkSession, folder: str) -> DataFrame:
     """Allocate all history, pausing after the first step and then resuming; report on each month."""
-    store = Store.trial(ParquetFolder(spark, folder))
+    store = Workspace(spark, folder).trial_store()
     before = store.snapshot()
     ledger.backfill_allocations(store, run="trial", max_steps=1)
     ledger.backfill_allocations(store, run="trial")
@@ -164,7 +163,7 @@ BACKFILL_ALLOCATIONS_SQL = f"""
 
 def recalculate_month_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Restate all history under the current rules; report which months were replaced and which refused."""
-    return ledger.recalculate_month_by_month(Store.trial(ParquetFolder(spark, folder)))
+    return ledger.recalculate_month_by_month(Workspace(spark, folder).trial_store())
 
 
 RECALCULATE_MONTH_BY_MONTH_SQL = f"""
@@ -183,8 +182,8 @@ RECALCULATE_MONTH_BY_MONTH_SQL = f"""
 
 def post_manual_allocations(spark: SparkSession, folder: str) -> DataFrame:
     """The whole ledger after posting the amounts charged by hand, each row with its ``outcome``."""
-    tables = ParquetFolder(spark, folder)
-    store = Store.trial(tables)
+    tables = Workspace(spark, folder)
+    store = tables.trial_store()
     last_id = store.snapshot().last_id(LEDGER)
     posted = ledger.post_manual_allocations(store, tables.read(ALLOCATION_FEED)).select(*LEDGER.key, "line_id")
     outcome = F.when(F.col("id") > last_id, "inserted").when(F.col("line_id").isNotNull(), "updated").otherwise("kept")
@@ -206,8 +205,8 @@ POST_MANUAL_ALLOCATIONS_SQL = """
 
 def write_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """The ledger as read back after storing it in one folder per month incurred."""
-    tables = ParquetFolder(spark, folder)
-    store = Store.trial(tables)
+    tables = Workspace(spark, folder)
+    store = tables.trial_store()
     ledger.write_ledger(store, tables.ledger, "replace")
     return store.snapshot().read(MONTHLY_LEDGER)
 
@@ -217,7 +216,7 @@ WRITE_LEDGER_SQL = f"SELECT id, {LEDGER_VALUES}, created_at, month FROM {CHARGES
 
 def row_count_audit(spark: SparkSession, folder: str, period: DateRange = DEFAULT_PERIOD) -> DataFrame:
     """Apply and then recalculate the period in a separate store, and count its tables and reports."""
-    return runs.row_count_audit(Store.trial(ParquetFolder(spark, folder)), period)
+    return runs.row_count_audit(Workspace(spark, folder).trial_store(), period)
 
 
 ROW_COUNT_AUDIT_SQL = f"""

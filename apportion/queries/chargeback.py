@@ -11,15 +11,14 @@ from apportion.operators import chargeback
 from apportion.plans import exports, summaries
 from apportion.queries.common import BALANCES, CENTER_NAMES, CHARGES, COHORT_DETAILS, sql_total
 from apportion.scratch import scratch_folder
-from apportion.sources.store import Store
-from apportion.sources.tables import ParquetFolder
+from apportion.sources.workspace import Workspace
 
 DEFAULT_CUTOFF = datetime(2025, 7, 1, tzinfo=UTC)
 
 
 def cohort_statements(spark: SparkSession, folder: str) -> DataFrame:
     """Each cohort's itemized charges with a running total."""
-    tables = ParquetFolder(spark, folder)
+    tables = Workspace(spark, folder)
     return chargeback.cohort_statements(tables.ledger, tables.entries, tables.centers, tables.cohorts)
 
 
@@ -32,7 +31,7 @@ COHORT_STATEMENTS_SQL = f"""
 
 def cohort_running_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Each cohort's cost over an unbroken run of months, with totals to date and earlier figures."""
-    tables = ParquetFolder(spark, folder)
+    tables = Workspace(spark, folder)
     return chargeback.cohort_running_totals(tables.ledger, tables.entries)
 
 
@@ -53,7 +52,7 @@ COHORT_RUNNING_TOTALS_SQL = f"""
 
 def center_cohort_chargeback(spark: SparkSession, folder: str) -> DataFrame:
     """Which centers fund which cohorts each year, and how much each matters to the other."""
-    tables = ParquetFolder(spark, folder)
+    tables = Workspace(spark, folder)
     return chargeback.center_cohort_chargeback(tables.ledger, tables.entries, tables.centers, tables.cohorts)
 
 
@@ -69,7 +68,7 @@ CENTER_COHORT_CHARGEBACK_SQL = f"""
 
 def program_region_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Allocated costs by program, region and year, with every subtotal."""
-    tables = ParquetFolder(spark, folder)
+    tables = Workspace(spark, folder)
     return chargeback.program_region_rollup(tables.ledger, tables.entries, tables.cohorts)
 
 
@@ -81,7 +80,7 @@ PROGRAM_REGION_ROLLUP_SQL = f"""
 
 def spread_unallocated_spend(spark: SparkSession, folder: str) -> DataFrame:
     """Fully loaded monthly cohort costs, each center's unallocated spend spread in proportion."""
-    tables = ParquetFolder(spark, folder)
+    tables = Workspace(spark, folder)
     return chargeback.spread_unallocated_spend(tables.ledger, tables.entries)
 
 
@@ -102,7 +101,7 @@ SPREAD_UNALLOCATED_SPEND_SQL = f"""
 
 def journal_export(spark: SparkSession, folder: str) -> DataFrame:
     """Balanced monthly journal lines for the general ledger, as read back from their CSV files."""
-    return exports.export_journal(ParquetFolder(spark, folder), f"{scratch_folder(spark, 'journal')}/lines")
+    return exports.export_journal(Workspace(spark, folder), f"{scratch_folder(spark, 'journal')}/lines")
 
 
 JOURNAL_EXPORT_SQL = f"""
@@ -116,7 +115,7 @@ JOURNAL_EXPORT_SQL = f"""
 
 def refresh_cohort_monthly(spark: SparkSession, folder: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Summarize the ledger as it stood at ``cutoff``, refresh the summary, and show what that changed."""
-    store = Store.trial(ParquetFolder(spark, folder))
+    store = Workspace(spark, folder).trial_store()
     key = list(summaries.COHORT_MONTHLY.key)
     summaries.refresh_cohort_monthly(store, before=cutoff)
     previous = store.snapshot().read(summaries.COHORT_MONTHLY).toDF(*key, "previous_total", "previous_count")

@@ -8,7 +8,7 @@ from apportion.model import ENTRY_FEED
 from apportion.operators import checks, duplicates
 from apportion.operators.loading import screen
 from apportion.queries.common import BALANCES, ENTRY_LINES, RULE_LINES, sql_date, sql_is_number, sql_number
-from apportion.sources.tables import ParquetFolder
+from apportion.sources.workspace import Workspace
 
 
 def _findings(feed: str, constraint: str, source: str) -> str:
@@ -17,7 +17,7 @@ def _findings(feed: str, constraint: str, source: str) -> str:
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
     """The feed lines that lack a required value."""
-    return checks.check_not_null(ParquetFolder(spark, folder))
+    return checks.check_not_null(Workspace(spark, folder))
 
 
 CHECK_NOT_NULL_SQL = " UNION ALL ".join(
@@ -35,7 +35,7 @@ CHECK_NOT_NULL_SQL = " UNION ALL ".join(
 
 def check_ranges(spark: SparkSession, folder: str) -> DataFrame:
     """The feed lines with a negative amount or an impossible percent."""
-    return checks.check_ranges(ParquetFolder(spark, folder))
+    return checks.check_ranges(Workspace(spark, folder))
 
 
 CHECK_RANGES_SQL = " UNION ALL ".join(
@@ -50,7 +50,7 @@ CHECK_RANGES_SQL = " UNION ALL ".join(
 
 def check_unique(spark: SparkSession, folder: str) -> DataFrame:
     """The feed lines that repeat a line id, repeat a key, or collide with a stored row."""
-    return checks.check_unique(ParquetFolder(spark, folder))
+    return checks.check_unique(Workspace(spark, folder))
 
 
 _KEYED_FEEDS = (
@@ -86,7 +86,7 @@ CHECK_UNIQUE_SQL = " UNION ALL ".join(
 
 def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The feed lines that name a center, cohort or entry that is not stored."""
-    return checks.check_foreign_keys(ParquetFolder(spark, folder))
+    return checks.check_foreign_keys(Workspace(spark, folder))
 
 
 CHECK_FOREIGN_KEYS_SQL = " UNION ALL ".join(
@@ -103,7 +103,7 @@ CHECK_FOREIGN_KEYS_SQL = " UNION ALL ".join(
 
 def conform_types(spark: SparkSession, folder: str) -> DataFrame:
     """The feeds' dates and numbers in their declared types, with an error where the text does not convert."""
-    return checks.conform_types(ParquetFolder(spark, folder))
+    return checks.conform_types(Workspace(spark, folder))
 
 
 CONFORM_TYPES_SQL = " UNION ALL ".join(
@@ -129,7 +129,7 @@ CONFORM_TYPES_SQL = " UNION ALL ".join(
 
 def store_integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
     """How many rows of each stored table break each kind of constraint."""
-    return checks.store_integrity_audit(ParquetFolder(spark, folder))
+    return checks.store_integrity_audit(Workspace(spark, folder))
 
 
 _PARENTS = {"center_id": "cost_centers", "cohort_id": "program_cohorts", "cost_entry_id": "cost_entries"}
@@ -180,7 +180,7 @@ STORE_INTEGRITY_AUDIT_SQL = " UNION ALL ".join(
 
 def feed_reload_check(spark: SparkSession, folder: str) -> DataFrame:
     """The feed lines that repeat stored expenses, which a load would append again."""
-    tables = ParquetFolder(spark, folder)
+    tables = Workspace(spark, folder)
     return duplicates.feed_reload_check(screen(tables.read(ENTRY_FEED), ENTRY_FEED, tables), tables.entries)
 
 
@@ -193,7 +193,7 @@ FEED_RELOAD_CHECK_SQL = f"""
 
 def duplicate_entries(spark: SparkSession, folder: str) -> DataFrame:
     """The surplus copies of expenses that were stored more than once, and what they have charged."""
-    tables = ParquetFolder(spark, folder)
+    tables = Workspace(spark, folder)
     return duplicates.duplicate_entries(tables.entries, tables.ledger)
 
 
@@ -207,7 +207,7 @@ DUPLICATE_ENTRIES_SQL = f"""
 
 def possible_double_payments(spark: SparkSession, folder: str) -> DataFrame:
     """The expenses that repeat an earlier payment to the same vendor within a week."""
-    return duplicates.possible_double_payments(ParquetFolder(spark, folder).entries)
+    return duplicates.possible_double_payments(Workspace(spark, folder).entries)
 
 
 POSSIBLE_DOUBLE_PAYMENTS_SQL = """

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from apportion.learning import anomalies, categories, forecast, segments, shares
+from apportion.learning import anomalies, categories, cohorts, forecast, segments, shares
 from apportion.queries.common import CHARGES
-from apportion.sources.tables import ParquetFolder
+from apportion.sources.workspace import Workspace
 
 
 def is_held_out() -> Column:
@@ -17,39 +17,39 @@ def is_held_out() -> Column:
 
 def predict_category(spark: SparkSession, folder: str) -> DataFrame:
     """The stored and the predicted category of each held-out expense."""
-    entries = ParquetFolder(spark, folder).entries
+    entries = Workspace(spark, folder).entries
     return categories.predict_category(entries.where(~is_held_out()), entries.where(is_held_out()))
 
 
 def suggest_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     """The cohort that should bear most of each unallocated or held-out expense, and the one that does."""
-    tables = ParquetFolder(spark, folder)
-    labelled = tables.entries.join(shares.main_cohorts(tables.ledger), "id", "left")
+    tables = Workspace(spark, folder)
+    labelled = tables.entries.join(cohorts.main_cohorts(tables.ledger), "id", "left")
     is_training = F.col("cohort_id").isNotNull() & ~is_held_out()
-    return shares.suggest_cohorts(labelled.where(is_training), labelled.where(~is_training)).select(
+    return cohorts.suggest_cohorts(labelled.where(is_training), labelled.where(~is_training)).select(
         F.col("id").alias("cost_entry_id"), F.col("cohort_id").alias("actual_cohort_id"), "suggested_cohort_id"
     )
 
 
 def forecast_center_spend(spark: SparkSession, folder: str) -> DataFrame:
     """Each center's spend in the latest three months, as forecast from the months before and as it was."""
-    return forecast.forecast_center_spend(ParquetFolder(spark, folder).entries, horizon=3, held_out=3)
+    return forecast.forecast_center_spend(Workspace(spark, folder).entries, horizon=3, held_out=3)
 
 
 def center_spend_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Eight groups of centers that buy alike."""
-    return segments.center_spend_segments(ParquetFolder(spark, folder).entries)
+    return segments.center_spend_segments(Workspace(spark, folder).entries)
 
 
 def entry_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
     """All expenses ranked by how unusual their amount, vendor, timing and hand-made allocations are."""
-    tables = ParquetFolder(spark, folder)
+    tables = Workspace(spark, folder)
     return anomalies.entry_anomaly_scores(tables.entries, tables.ledger)
 
 
 def fit_rule_percents(spark: SparkSession, folder: str) -> DataFrame:
     """The percents that the missing rules of a center should have, going by its hand-made allocations."""
-    tables = ParquetFolder(spark, folder)
+    tables = Workspace(spark, folder)
     return shares.fit_rule_percents(tables.entries, tables.ledger, tables.rules)
 
 
@@ -67,7 +67,7 @@ FIT_RULE_PERCENTS_SQL = f"""
 
 def rebalance_shares(spark: SparkSession, folder: str) -> DataFrame:
     """Percents that allocate every center fully while each cohort's part of the total stays near today's."""
-    tables = ParquetFolder(spark, folder)
+    tables = Workspace(spark, folder)
     return shares.rebalance_shares(tables.ledger, tables.entries)
 
 

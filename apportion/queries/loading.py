@@ -28,15 +28,14 @@ from apportion.queries.common import (
 )
 from apportion.scratch import materialize, scratch_folder
 from apportion.sources.csv_files import read_csv, write_csv
-from apportion.sources.store import Store
-from apportion.sources.tables import ParquetFolder
+from apportion.sources.workspace import Workspace
 
 DEFAULT_LOAD_TIME = datetime(2026, 2, 1, tzinfo=UTC)
 
 
 def read_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Open the five stored tables, register them for ``spark.sql``, and profile their columns."""
-    tables = ParquetFolder(spark, folder)
+    tables = Workspace(spark, folder)
     reports.register_tables(tables)
     return checks.profile_tables(tables)
 
@@ -55,7 +54,7 @@ READ_TABLES_SQL = " UNION ALL ".join(
 def read_entry_csv_files(spark: SparkSession, folder: str, min_files: int = 4) -> DataFrame:
     """The expense feed after a trip through a folder of CSV files, which must change nothing."""
     files = f"{scratch_folder(spark, 'csv')}/{ENTRY_FEED.name}"
-    lines = ParquetFolder(spark, folder).read(ENTRY_FEED)
+    lines = Workspace(spark, folder).read(ENTRY_FEED)
     write_csv(lines.repartition(max(min_files, spark.sparkContext.defaultParallelism)), files)
     return read_csv(spark, ENTRY_FEED, files)
 
@@ -65,7 +64,7 @@ READ_ENTRY_CSV_FILES_SQL = "SELECT * FROM incoming_entries"
 
 def assign_ids_and_load_time(spark: SparkSession, folder: str, at: datetime | None = DEFAULT_LOAD_TIME) -> DataFrame:
     """Each line of the expense feed with an id above all stored entries and the load time ``at``, or now."""
-    tables = ParquetFolder(spark, folder)
+    tables = Workspace(spark, folder)
     lines = tables.read(ENTRY_FEED).select("line_id").distinct()
     return materialize(stamp_created_at(assign_ids(lines, after=highest_id(tables.entries)), at))
 
@@ -117,8 +116,8 @@ LOAD_ALLOCATION_RULES_SQL = f"""
 
 def load_entry_batches_strict(spark: SparkSession, folder: str) -> DataFrame:
     """Load each upload of expenses all or nothing, and tell how each one fared."""
-    tables = ParquetFolder(spark, folder)
-    return loading.load_entry_batches(Store.trial(tables), tables.read(ENTRY_FEED))
+    tables = Workspace(spark, folder)
+    return loading.load_entry_batches(tables.trial_store(), tables.read(ENTRY_FEED))
 
 
 LOAD_ENTRY_BATCHES_STRICT_SQL = f"""
@@ -131,8 +130,8 @@ LOAD_ENTRY_BATCHES_STRICT_SQL = f"""
 
 def setup_and_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load centers, cohorts, entries and rules in one run, and account for every line of each feed."""
-    tables = ParquetFolder(spark, folder)
-    store = Store.trial(tables)
+    tables = Workspace(spark, folder)
+    store = tables.trial_store()
     before = store.snapshot()
     counts = loading.load_feeds(store, tables)
     after = store.snapshot()
@@ -182,9 +181,9 @@ SETUP_AND_LOAD_SQL = f"WITH {_LOADED}" + " UNION ALL ".join(
 
 def load_allocate_report(spark: SparkSession, folder: str, period: DateRange = DEFAULT_PERIOD) -> DataFrame:
     """From raw feeds to reports in one run; return the exported monthly cohort costs."""
-    tables = ParquetFolder(spark, folder)
+    tables = Workspace(spark, folder)
     output = scratch_folder(spark, "reports")
-    runs.load_allocate_report(Store.trial(tables), tables, period, output, run="trial")
+    runs.load_allocate_report(tables.trial_store(), tables, period, output, run="trial")
     return exports.read_report(spark, output, "cohort_monthly")
 
 
@@ -209,8 +208,8 @@ LOAD_ALLOCATE_REPORT_SQL = f"""
 
 def _load(spark: SparkSession, folder: str, feed: Feed, *columns: str) -> DataFrame:
     """Load one feed and read its table back, with ``is_new`` on the rows that the load added."""
-    tables = ParquetFolder(spark, folder)
-    store = Store.trial(tables)
+    tables = Workspace(spark, folder)
+    store = tables.trial_store()
     with store.transaction() as changes:
         last_id = changes.last_id(feed.target)
         loading.load_feed(changes, feed, tables.read(feed))

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from apportion.operators import reconciliation
 from apportion.queries.common import BALANCES, CHARGES, COHORT_DETAILS, MATCHES, SHARES, sql_total
-from apportion.sources.tables import ParquetFolder
+from apportion.sources.workspace import Workspace
 
 
 def ledger_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Every difference between the stored ledger and what today's rules would give."""
-    tables = ParquetFolder(spark, folder)
+    tables = Workspace(spark, folder)
     return reconciliation.ledger_drift(tables.entries, tables.rules, tables.ledger)
 
 
@@ -26,7 +26,7 @@ LEDGER_DRIFT_SQL = f"""
 
 def gap_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     """Each center's monthly allocation gap, explained as coverage, rounding and posting."""
-    tables = ParquetFolder(spark, folder)
+    tables = Workspace(spark, folder)
     return reconciliation.gap_breakdown(tables.entries, tables.rules, tables.ledger)
 
 
@@ -43,7 +43,7 @@ GAP_BREAKDOWN_SQL = f"""
 
 def unallocated_aging(spark: SparkSession, folder: str) -> DataFrame:
     """The backlog of unallocated expenses per center, by age and by why they are unallocated."""
-    tables = ParquetFolder(spark, folder)
+    tables = Workspace(spark, folder)
     return reconciliation.unallocated_aging(tables.entries, tables.rules, tables.ledger)
 
 
@@ -62,7 +62,7 @@ UNALLOCATED_AGING_SQL = f"""
 
 def late_entry_restatements(spark: SparkSession, folder: str) -> DataFrame:
     """How each cohort's monthly cost changed after the books closed."""
-    tables = ParquetFolder(spark, folder)
+    tables = Workspace(spark, folder)
     return reconciliation.late_entry_restatements(tables.ledger, tables.entries)
 
 
@@ -79,7 +79,7 @@ LATE_ENTRY_RESTATEMENTS_SQL = f"""
 
 def charges_outside_cohort_dates(spark: SparkSession, folder: str) -> DataFrame:
     """The allocations charged to a cohort before it started or after it ended."""
-    tables = ParquetFolder(spark, folder)
+    tables = Workspace(spark, folder)
     return reconciliation.charges_outside_cohort_dates(tables.ledger, tables.entries, tables.cohorts)
 
 

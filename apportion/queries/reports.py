@@ -8,12 +8,12 @@ from apportion.operators import reports
 from apportion.plans import exports
 from apportion.queries.common import BALANCES, CENTER_NAMES, CHARGES, COHORT_DETAILS, ENTRY_STATUS, MONTH, sql_total
 from apportion.scratch import scratch_folder
-from apportion.sources.tables import ParquetFolder
+from apportion.sources.workspace import Workspace
 
 
 def entry_allocations(spark: SparkSession, folder: str) -> DataFrame:
     """Every expense with each of its allocations, or once if it has none."""
-    tables = ParquetFolder(spark, folder)
+    tables = Workspace(spark, folder)
     return reports.entry_allocations(tables.entries, tables.centers, tables.ledger, tables.cohorts)
 
 
@@ -26,7 +26,7 @@ ENTRY_ALLOCATIONS_SQL = f"""
 
 def unallocated_entries(spark: SparkSession, folder: str) -> DataFrame:
     """The expenses that have no ledger row at all."""
-    tables = ParquetFolder(spark, folder)
+    tables = Workspace(spark, folder)
     return reports.unallocated_entries(tables.entries, tables.centers, tables.ledger)
 
 
@@ -37,7 +37,7 @@ UNALLOCATED_ENTRIES_SQL = f"""
 
 def allocation_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """How far each expense's allocations fall short of or exceed its amount."""
-    tables = ParquetFolder(spark, folder)
+    tables = Workspace(spark, folder)
     return reports.allocation_gaps(tables.entries, tables.centers, tables.ledger)
 
 
@@ -49,7 +49,7 @@ ALLOCATION_GAPS_SQL = f"""
 
 def entry_allocation_status(spark: SparkSession, folder: str) -> DataFrame:
     """Each expense's percent allocated, remainder and status."""
-    tables = ParquetFolder(spark, folder)
+    tables = Workspace(spark, folder)
     return reports.entry_allocation_status(tables.entries, tables.centers, tables.ledger)
 
 
@@ -64,7 +64,7 @@ ENTRY_ALLOCATION_STATUS_SQL = f"""
 
 def rule_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Each center's rule percents per identical period, flagged where they do not total 100."""
-    tables = ParquetFolder(spark, folder)
+    tables = Workspace(spark, folder)
     return reports.rule_coverage(tables.rules, tables.centers)
 
 
@@ -77,7 +77,7 @@ RULE_COVERAGE_SQL = f"""
 
 def cohort_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """What each cohort was charged per month."""
-    tables = ParquetFolder(spark, folder)
+    tables = Workspace(spark, folder)
     return reports.cohort_monthly(tables.ledger, tables.entries, tables.cohorts)
 
 
@@ -88,7 +88,7 @@ COHORT_MONTHLY_SQL = f"""
 
 def cohort_category_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """What each cohort was charged per category and month."""
-    tables = ParquetFolder(spark, folder)
+    tables = Workspace(spark, folder)
     return reports.cohort_category_monthly(tables.ledger, tables.entries, tables.cohorts)
 
 
@@ -99,7 +99,7 @@ COHORT_CATEGORY_MONTHLY_SQL = f"""
 
 def center_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """Each center's spend per month."""
-    tables = ParquetFolder(spark, folder)
+    tables = Workspace(spark, folder)
     return reports.center_monthly(tables.entries, tables.centers)
 
 
@@ -110,7 +110,7 @@ CENTER_MONTHLY_SQL = f"""
 
 def center_allocation_balance(spark: SparkSession, folder: str) -> DataFrame:
     """Each center's monthly spend against what was allocated from it."""
-    tables = ParquetFolder(spark, folder)
+    tables = Workspace(spark, folder)
     return reports.center_allocation_balance(tables.entries, tables.centers, tables.ledger)
 
 
@@ -123,7 +123,7 @@ CENTER_ALLOCATION_BALANCE_SQL = f"""
 
 def center_allocation_variance(spark: SparkSession, folder: str) -> DataFrame:
     """The established variance report, which counts an expense once for each of its allocations."""
-    tables = ParquetFolder(spark, folder)
+    tables = Workspace(spark, folder)
     return reports.center_allocation_variance(tables.entries, tables.centers, tables.ledger)
 
 
@@ -138,7 +138,7 @@ CENTER_ALLOCATION_VARIANCE_SQL = f"""
 
 def export_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Write the nine standard reports; return each one's row count and control total as read back."""
-    return exports.export_reports(ParquetFolder(spark, folder), scratch_folder(spark, "reports"))
+    return exports.export_reports(Workspace(spark, folder), scratch_folder(spark, "reports"))
 
 
 EXPORT_REPORTS_SQL = " UNION ALL ".join(

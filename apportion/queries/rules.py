@@ -23,8 +23,7 @@ from apportion.queries.common import (
     sql_total,
 )
 from apportion.scratch import materialize
-from apportion.sources.store import Store
-from apportion.sources.tables import ParquetFolder
+from apportion.sources.workspace import Workspace
 
 _IN_FORCE = "day BETWEEN effective_start AND coalesce(effective_end, 'infinity')"
 
@@ -43,7 +42,7 @@ _COUNTING_RULE_EDITS = """(
 
 def rule_coverage_timeline(spark: SparkSession, folder: str) -> DataFrame:
     """What percent of each center's costs its rules cover on every day, as periods."""
-    return rules.rule_coverage_timeline(ParquetFolder(spark, folder).rules)
+    return rules.rule_coverage_timeline(Workspace(spark, folder).rules)
 
 
 RULE_COVERAGE_TIMELINE_SQL = f"""
@@ -63,7 +62,7 @@ RULE_COVERAGE_TIMELINE_SQL = f"""
 
 def rule_overlaps(spark: SparkSession, folder: str) -> DataFrame:
     """The pairs of rules for one center and cohort that are in force together."""
-    return rules.rule_overlaps(ParquetFolder(spark, folder).rules)
+    return rules.rule_overlaps(Workspace(spark, folder).rules)
 
 
 RULE_OVERLAPS_SQL = """
@@ -76,7 +75,7 @@ RULE_OVERLAPS_SQL = """
 
 def flatten_rule_overlaps(spark: SparkSession, folder: str) -> DataFrame:
     """The rules as periods without conflicts that allocate the same amounts."""
-    return rules.flatten_rule_overlaps(ParquetFolder(spark, folder).rules)
+    return rules.flatten_rule_overlaps(Workspace(spark, folder).rules)
 
 
 FLATTEN_RULE_OVERLAPS_SQL = f"""
@@ -94,7 +93,7 @@ FLATTEN_RULE_OVERLAPS_SQL = f"""
 
 def rule_usage(spark: SparkSession, folder: str) -> DataFrame:
     """How much spend each rule directs, and which rules are dead or always overruled."""
-    tables = ParquetFolder(spark, folder)
+    tables = Workspace(spark, folder)
     return reconciliation.rule_usage(tables.rules, tables.entries)
 
 
@@ -111,7 +110,7 @@ RULE_USAGE_SQL = f"""
 
 def proposed_rules_impact(spark: SparkSession, folder: str) -> DataFrame:
     """How loading the waiting rules would change each cohort's monthly cost."""
-    tables = ParquetFolder(spark, folder)
+    tables = Workspace(spark, folder)
     proposed = materialize(new_rows(screen(tables.read(RULE_FEED), RULE_FEED, tables), RULE_FEED, tables.rules))
     return reconciliation.proposed_rules_impact(tables.entries, tables.rules, proposed, tables.cohorts)
 
@@ -130,7 +129,7 @@ PROPOSED_RULES_IMPACT_SQL = f"""
 
 def allocation_pools(spark: SparkSession, folder: str) -> DataFrame:
     """The pools of centers that shared cohorts tie together."""
-    tables = ParquetFolder(spark, folder)
+    tables = Workspace(spark, folder)
     return pools.allocation_pools(tables.centers, tables.rules)
 
 
@@ -152,8 +151,8 @@ ALLOCATION_POOLS_SQL = """
 
 def merge_rule_edits(spark: SparkSession, folder: str) -> DataFrame:
     """The rules as read back after merging the log of edits, the latest edit of each rule winning."""
-    tables = ParquetFolder(spark, folder)
-    store = Store.trial(tables)
+    tables = Workspace(spark, folder)
+    store = tables.trial_store()
     decisions = edit_jobs.merge_rule_edits(store, tables.read(RULE_EDITS))
     is_edited = F.col("is_deleted").isNotNull().alias("is_edited")
     merged = store.snapshot().rules.join(decisions, "id", "left")
@@ -172,7 +171,7 @@ MERGE_RULE_EDITS_SQL = f"""
 
 def rule_history(spark: SparkSession, folder: str) -> DataFrame:
     """An audit trail of what each rule said at any moment."""
-    tables = ParquetFolder(spark, folder)
+    tables = Workspace(spark, folder)
     return edits.rule_history(tables.rules, tables.read(RULE_EDITS))
 
 
@@ -189,8 +188,8 @@ RULE_HISTORY_SQL = f"""
 
 def reallocate_after_rule_edits(spark: SparkSession, folder: str) -> DataFrame:
     """The whole ledger after editing the rules and reallocating just the entries that they touch."""
-    tables = ParquetFolder(spark, folder)
-    store = Store.trial(tables)
+    tables = Workspace(spark, folder)
+    store = tables.trial_store()
     edit_jobs.reallocate_after_rule_edits(store, tables.read(RULE_EDITS))
     return store.snapshot().ledger.select(*LEDGER_VALUE_COLUMNS)
 
@@ -207,8 +206,8 @@ REALLOCATE_AFTER_RULE_EDITS_SQL = f"""
 
 def reallocate_after_entry_edits(spark: SparkSession, folder: str) -> DataFrame:
     """The whole ledger after correcting and deleting expenses and repairing their allocations."""
-    tables = ParquetFolder(spark, folder)
-    store = Store.trial(tables)
+    tables = Workspace(spark, folder)
+    store = tables.trial_store()
     edit_jobs.reallocate_after_entry_edits(store, tables.read(ENTRY_EDITS))
     return monthly_ledger(store.snapshot()).select(*LEDGER_VALUE_COLUMNS, "month")
 

@@ -7,13 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from apportion.operators import amounts, vendors
 from apportion.plans import summaries
 from apportion.queries.common import CHARGES, MONTH, sql_total
-from apportion.sources.store import Store
-from apportion.sources.tables import ParquetFolder
+from apportion.sources.workspace import Workspace
 
 
 def cohort_top_vendors(spark: SparkSession, folder: str) -> DataFrame:
     """The five vendors behind most of each cohort's costs."""
-    tables = ParquetFolder(spark, folder)
+    tables = Workspace(spark, folder)
     return vendors.cohort_top_vendors(tables.ledger, tables.entries)
 
 
@@ -26,7 +25,7 @@ COHORT_TOP_VENDORS_SQL = f"""
 
 def vendor_concentration(spark: SparkSession, folder: str) -> DataFrame:
     """All vendors ranked by spend and classed by their place in the cumulative total."""
-    return vendors.vendor_concentration(ParquetFolder(spark, folder).entries)
+    return vendors.vendor_concentration(Workspace(spark, folder).entries)
 
 
 VENDOR_CONCENTRATION_SQL = f"""
@@ -40,7 +39,7 @@ VENDOR_CONCENTRATION_SQL = f"""
 
 def recurring_charges(spark: SparkSession, folder: str) -> DataFrame:
     """The same amount paid to one vendor by one center for at least three months running."""
-    return vendors.recurring_charges(ParquetFolder(spark, folder).entries)
+    return vendors.recurring_charges(Workspace(spark, folder).entries)
 
 
 RECURRING_CHARGES_SQL = f"""
@@ -54,7 +53,7 @@ RECURRING_CHARGES_SQL = f"""
 
 def vendor_name_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Each spelling of a vendor with the payee that it stands for."""
-    return vendors.vendor_name_clusters(ParquetFolder(spark, folder).entries)
+    return vendors.vendor_name_clusters(Workspace(spark, folder).entries)
 
 
 VENDOR_NAME_CLUSTERS_SQL = """
@@ -81,19 +80,19 @@ VENDOR_NAME_CLUSTERS_SQL = """
 
 def approx_distinct_vendors(spark: SparkSession, folder: str) -> DataFrame:
     """About how many vendors each program draws on, per month and overall, from stored sketches."""
-    store = Store.trial(ParquetFolder(spark, folder))
+    store = Workspace(spark, folder).trial_store()
     summaries.sketch_vendors(store)
     return vendors.vendor_estimates(store.snapshot().read(summaries.VENDOR_SKETCHES))
 
 
 def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimates of the median, 90th and 99th percentile of amounts per category and month."""
-    return amounts.approx_amount_quantiles(ParquetFolder(spark, folder).entries)
+    return amounts.approx_amount_quantiles(Workspace(spark, folder).entries)
 
 
 def amount_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """The expenses far above what their center usually pays in that category."""
-    return amounts.amount_outliers(ParquetFolder(spark, folder).entries)
+    return amounts.amount_outliers(Workspace(spark, folder).entries)
 
 
 AMOUNT_OUTLIERS_SQL = """
@@ -107,7 +106,7 @@ AMOUNT_OUTLIERS_SQL = """
 
 def monetary_unit_sample(spark: SparkSession, folder: str) -> DataFrame:
     """A repeatable audit sample of expenses in which every dollar has the same chance."""
-    return amounts.monetary_unit_sample(ParquetFolder(spark, folder).entries)
+    return amounts.monetary_unit_sample(Workspace(spark, folder).entries)
 
 
 MONETARY_UNIT_SAMPLE_SQL = """

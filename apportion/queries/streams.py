@@ -22,8 +22,8 @@ from apportion.queries.common import (
     SHARES,
     sql_total,
 )
-from apportion.sources.store import Snapshot, Store
-from apportion.sources.tables import ParquetFolder
+from apportion.sources.store import Snapshot
+from apportion.sources.workspace import Workspace
 from apportion.streaming import alerts, ingest, totals
 from apportion.streaming.replay import replay
 from apportion.streaming.runtime import StreamJob
@@ -101,5 +101,5 @@ STREAM_DUPLICATE_ALERTS_SQL = f"SELECT cost_entry_id, match_count, first_match_i
 def _replay(
     spark: SparkSession, folder: str, job: Callable[..., StreamJob], *streams: Table, timed_by: str = "created_at"
 ) -> Snapshot:
-    tables = ParquetFolder(spark, folder)
-    return replay(job, tables, streams, Store.trial(tables), timed_by)
+    tables = Workspace(spark, folder)
+    return replay(job, tables, streams, tables.trial_store(), timed_by)

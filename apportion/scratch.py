@@ -7,12 +7,15 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from apportion.errors import ApportionError
 from apportion.sources.files import SharedPath
 
+_scoped_folders: ContextVar[list[SharedPath]] = ContextVar("scoped_folders")
+
 
 def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
@@ -24,19 +27,33 @@ def _shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
+    """Make a new folder under ``spark.checkpoint.dir``. It lasts as long as the application or the scope."""
     folder = SharedPath(spark, _shared_root(spark)) / f"apportion-{purpose}-{uuid.uuid4().hex}"
     folder.make_temporary_folder()
+    _scoped_folders.get([]).append(folder)
     return str(folder)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to a scratch table and read them back.
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that a block made as soon as it ends, for applications that never do."""
+    made: list[SharedPath] = []
+    token = _scoped_folders.set(made)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(token)
+        for folder in made:
+            folder.remove_temporary_folder()
+
+
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Write ``rows`` to a scratch table and read them back, in their own session or in ``spark``.
 
     This cuts the lineage, freezes values that a second evaluation could change, and tells the
     optimizer the true size of the rows. Losing an executor loses none of it.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     path = f"{scratch_folder(spark, 'rows')}/table"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -2,7 +2,8 @@
 
 Files are UTF-8 with a header line. Quotes are doubled, as in RFC 4180. A null is written as nothing and
 empty text as ``""``. A value may hold line breaks, so one task reads each file whole: deliver many
-files rather than one huge one.
+files rather than one huge one. Lines are written with LF; in a file whose lines end with CR LF, a CR LF
+inside a value is read as LF.
 """
 
 from __future__ import annotations
@@ -18,7 +19,6 @@ _FORMAT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timeZone": "UTC",
@@ -28,11 +28,15 @@ _FORMAT = {
 def write_csv(rows: DataFrame, folder: str, folder_per: Sequence[str] = (), rows_per_file: int = 1_000_000) -> None:
     """Write ``rows`` to a new folder, with one subfolder per value of the ``folder_per`` columns."""
     writer = rows.write.options(**_FORMAT, maxRecordsPerFile=rows_per_file).partitionBy(*folder_per)
-    writer.csv(folder, timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+    writer.csv(folder, lineSep="\n", timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
 
 
 def read_csv(spark: SparkSession, table: Table, folder: str) -> DataFrame:
-    """Read a folder of CSV files as ``table``. A wrong header or a malformed record fails the job."""
+    """Read a folder of CSV files as ``table``.
+
+    A malformed record fails the job, and so does a header that does not list the declared columns in order.
+    As everywhere in Spark, the case of a column's name does not matter.
+    """
     # Spark reads an unquoted empty field as nullValue and then takes all text equal to nullValue for
     # null. A value that occurs in no file keeps quoted empty text, and any other text, apart from that.
     return spark.read.options(**_FORMAT).csv(

@@ -52,3 +52,8 @@ class SharedPath:
             raise FileExistsError(str(self))
         self._system.mkdirs(self._path)
         self._system.deleteOnExit(self._path)
+
+    def remove_temporary_folder(self) -> None:
+        """Remove this folder early. A folder that this application did not make as temporary is left alone."""
+        if self._system.cancelDeleteOnExit(self._path):
+            self._system.delete(self._path, True)

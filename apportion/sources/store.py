@@ -21,13 +21,12 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from apportion.errors import StoreError
+from apportion.errors import MissingTable, StoreError
 from apportion.functions.dates import month_of
 from apportion.model import STORED_TABLES, Table
 from apportion.operators.identity import assign_ids, highest_id, stamp_created_at
-from apportion.scratch import scratch_folder
 from apportion.sources.files import SharedPath
-from apportion.sources.tables import ParquetFolder, Tables, local_frame
+from apportion.sources.tables import TableFolder, Tables, local_frame
 
 MONTH_FOLDER = "for_month"
 
@@ -173,32 +172,28 @@ class Store:
 
     @classmethod
     def create(cls, spark: SparkSession, location: str) -> Store:
-        """Open the store at ``location``, starting an empty one if there is none."""
+        """Open the store at ``location``, starting one with five empty tables if there is none."""
         store = cls(spark, location)
-        if not store._versions():
-            store._commit(1, {}, {})
+        if not store.exists():
+            store._commit(1, {table.name: [] for table in STORED_TABLES}, {})
         return store
 
     @classmethod
-    def adopt(cls, source: ParquetFolder, location: str) -> Store:
-        """Start a store from five existing tables. They are neither copied nor ever changed."""
-        folders = {}
-        for table in STORED_TABLES:
-            path = SharedPath(source.spark, source.path(table))
-            if path.exists():
-                source.read(table)
-                folders[table.name] = [Folder(str(path))]
-        if not folders:
-            raise StoreError(f"there are no tables in {source.location}")
+    def adopt(cls, source: TableFolder, location: str) -> Store:
+        """Start a store from existing Parquet tables, which are checked but neither copied nor ever changed.
+
+        Tables that ``source`` lacks start empty.
+        """
+        present = [table for table in STORED_TABLES if source.path(table).exists()]
+        if not present:
+            raise MissingTable(f"{source.location} has none of the stored tables as Parquet")
+        for table in present:
+            source.read(table)
+        folders = {table.name: [Folder(str(source.path(table)))] for table in present}
         store = cls(source.spark, location)
         store._commit(1, folders, {})
         return store
 
-    @classmethod
-    def trial(cls, source: ParquetFolder) -> Store:
-        """Adopt ``source`` in a scratch folder, to see what jobs would make of it."""
-        return cls.adopt(source, scratch_folder(source.spark, "store"))
-
     def branch(self, location: str) -> Store:
         """Start a separate store from the current state of this one, without copying rows."""
         state = self.snapshot()
@@ -210,6 +205,9 @@ class Store:
         store._commit(1, folders, state.marks)
         return store
 
+    def exists(self) -> bool:
+        return bool(self._versions())
+
     def snapshot(self) -> Snapshot:
         return Snapshot(self, *self._latest())
 

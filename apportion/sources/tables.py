@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, StructField, StructType
 
-from apportion.errors import SchemaMismatch
+from apportion.errors import MissingTable, SchemaMismatch
 from apportion.model import CENTERS, COHORTS, ENTRIES, LEDGER, RULES, Table
+from apportion.sources.csv_files import read_csv
+from apportion.sources.files import SharedPath
 
 
 def require_schema(rows: DataFrame, table: Table) -> DataFrame:
@@ -73,18 +75,25 @@ class Tables(ABC):
         return self.read(LEDGER)
 
 
-class ParquetFolder(Tables):
-    """A folder that holds each table as ``<name>.parquet``, a file or a folder of files."""
+class TableFolder(Tables):
+    """A folder that holds each table as ``<name>.parquet`` or else ``<name>.csv``, a file or a folder of files."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location
         self._opened: dict[Table, DataFrame] = {}
 
-    def path(self, table: Table) -> str:
-        return f"{self.location}/{table.name}.parquet"
+    def path(self, table: Table, kind: str = "parquet") -> SharedPath:
+        return SharedPath(self.spark, f"{self.location}/{table.name}.{kind}")
 
     def read(self, table: Table) -> DataFrame:
         if table not in self._opened:
-            self._opened[table] = read_table(self.spark, table, self.path(table))
+            self._opened[table] = self._open(table)
         return self._opened[table]
+
+    def _open(self, table: Table) -> DataFrame:
+        if (parquet := self.path(table)).exists():
+            return read_table(self.spark, table, str(parquet))
+        if (csv := self.path(table, "csv")).exists():
+            return read_csv(self.spark, table, str(csv))
+        raise MissingTable(f"{self.location} has neither {table.name}.parquet nor {table.name}.csv")

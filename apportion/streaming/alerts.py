@@ -69,7 +69,7 @@ def overdue_entries(entries: DataFrame, ledger: DataFrame, store: Store, grace:
         upsert(changes, OVERDUE_ALERTS, awaited.where(due < F.lit(now)), delete=withdrawn)
         changes.replace(AWAITED_ENTRIES, awaited.where(due >= F.lit(now)))
 
-    return StreamJob("overdue_entries", per_entry, store, merge)
+    return StreamJob("overdue_entries", per_entry, store, merge, keeps_state=True)
 
 
 def duplicate_alerts(entries: DataFrame, store: Store, days: int = 7) -> StreamJob:

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from apportion.errors import StoreError
 from apportion.model import Table
-from apportion.scratch import cached
+from apportion.scratch import materialize, scratch_scope
 from apportion.sources.store import Store, Transaction
 
 STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
@@ -29,12 +29,17 @@ class StreamJob:
 
     A batch's number is committed together with its rows. If Spark hands the batch over again, because
     the job stopped between that commit and Spark's own, it is recognized and not written twice.
+
+    If ``rows`` is an aggregate that ``keeps_state``, reading a batch updates that state, and the stream runs
+    without adaptive execution. Such a batch is therefore read once, into a scratch table, and ``merge`` works
+    from there in the ordinary session.
     """
 
     name: str
     rows: DataFrame
     store: Store
     merge: Callable[[Transaction, DataFrame], None]
+    keeps_state: bool = False
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Run a batch ``every`` so often, such as "1 minute", or else stop once all waiting files are done."""
@@ -57,13 +62,13 @@ class StreamJob:
         known_stream, committed = self.store.snapshot().marks.get(mark, (stream, -1))
         if known_stream != stream:
             raise StoreError(f"the checkpoint of {self.name} is not the one that this store was written with")
-        if number <= committed:
-            # Spark saves the state of a batch only while its rows are being read.
-            batch.write.format("noop").mode("append").save()
-            return
-        with cached(batch), self.store.transaction() as changes:
-            self.merge(changes, batch)
-            changes.marks[mark] = (stream, number)
+        with scratch_scope():
+            if self.keeps_state:
+                batch = materialize(batch, self.store.spark)
+            if number > committed:
+                with self.store.transaction() as changes:
+                    self.merge(changes, batch)
+                    changes.marks[mark] = (stream, number)
 
 
 @contextmanager

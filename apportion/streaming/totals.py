@@ -44,7 +44,7 @@ def center_monthly(entries: DataFrame, store: Store) -> StreamJob:
     def merge(changes: Transaction, changed: DataFrame) -> None:
         upsert(changes, CENTER_SPEND, with_center_name(changed, changes.centers))
 
-    return StreamJob("center_monthly", center_month_spend(entries), store, merge)
+    return StreamJob("center_monthly", center_month_spend(entries), store, merge, keeps_state=True)
 
 
 def cohort_monthly(entries: DataFrame, store: Store) -> StreamJob:
@@ -84,7 +84,11 @@ def entry_status(entries: DataFrame, ledger: DataFrame, store: Store) -> StreamJ
         .where(F.col("amount_usd").isNotNull())
         .withColumn("status", allocation_status())
     )
-    return StreamJob("entry_status", statuses, store, lambda changes, changed: changes.append(STATUS_CHANGES, changed))
+
+    def merge(changes: Transaction, changed: DataFrame) -> None:
+        changes.append(STATUS_CHANGES, changed)
+
+    return StreamJob("entry_status", statuses, store, merge, keeps_state=True)
 
 
 def current_statuses(state: Snapshot) -> DataFrame:
