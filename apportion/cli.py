@@ -19,7 +19,8 @@ from apportion import queries
 from apportion.errors import ApportionError, StoreError
 from apportion.functions.dates import DateRange
 from apportion.model import ALLOCATION_FEED, ENTRIES, ENTRY_EDITS, ENTRY_FEED, LEDGER, RULE_EDITS, SETUP_FEEDS
-from apportion.operators import allocation, checks, reports
+from apportion.operators import allocation, reports
+from apportion.operators.audit import store_integrity_audit
 from apportion.plans import edits, exports, ledger, loading, runs, summaries
 from apportion.session import build_session
 from apportion.sources.csv_files import write_csv
@@ -217,7 +218,7 @@ def rehearse(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 @command("store")
 def audit(spark: SparkSession, args: argparse.Namespace) -> dict[str, Any]:
     """Check every constraint of the five tables, and fail if any is broken."""
-    broken = checks.store_integrity_audit(Store(spark, args.store).snapshot()).where(F.col("violations") > 0).collect()
+    broken = store_integrity_audit(Store(spark, args.store).snapshot()).where(F.col("violations") > 0).collect()
     if broken:
         raise StoreError("; ".join(f"{row.violations} rows of {row.table_name} fail {row.check_name}" for row in broken))
     return {"violations": 0}

@@ -1,7 +1,11 @@
-"""Choosing one value of a group, with the same outcome in every run."""
+"""Choosing among values and conditions, with the same outcome in every run."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,3 +13,8 @@ from pyspark.sql import functions as F
 def best(value: str, by: str) -> Column:
     """Aggregate: the ``value`` of the row with the highest number ``by``, ties going to the lowest value."""
     return F.min(F.struct(-F.col(by), F.col(value).alias("value")))["value"]
+
+
+def any_of(conditions: Iterable[Column]) -> Column:
+    """Whether at least one condition holds; false if there are none."""
+    return reduce(or_, conditions, F.lit(False))

@@ -27,6 +27,11 @@ def from_cents(cents: Column) -> Column:
     return (cents.cast("decimal(14,0)") * CENT).cast(MONEY)
 
 
+def whole_times(number: Column, unit: int) -> Column:
+    """How often ``unit`` fits into a whole ``number`` that is not negative. Unlike ``/``, this is exact."""
+    return F.call_function("div", number, F.lit(unit))
+
+
 def or_zero(amount: Column | str) -> Column:
     """``amount`` in the type of report totals, with null taken as 0."""
     return F.coalesce(_column(amount), F.lit(0)).cast(MONEY_TOTAL)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from apportion.functions.dates import month_number
 from apportion.functions.money import or_zero
-from apportion.operators.reports import center_month_spend
+from apportion.operators.totals import center_month_spend
 
 HISTORY_MONTHS = 36
 

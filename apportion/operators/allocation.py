@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from apportion.functions.dates import DateRange, month_of, within
-from apportion.functions.money import from_cents, share_of, to_cents
+from apportion.functions.money import from_cents, share_of, to_cents, whole_times
 from apportion.model import LEDGER, MONEY, RULE_METHOD
 from apportion.operators.joins import skew_safe_join
 from apportion.operators.rules import conflict_periods, flatten_rule_overlaps
@@ -126,12 +126,11 @@ def cent_conserving_shares(entries: DataFrame, rules: DataFrame, period: DateRan
     lost most, ties to the lowest cohort id. The window holds the shares of a single entry.
     """
     exact = to_cents("amount_usd") * to_cents("percent")
-    shares = due_shares(entries, rules, period).withColumn("exact", exact)
-    shares = shares.select(
+    shares = due_shares(entries, rules, period).select(
         *LEDGER.key,
         "percent",
-        F.expr(f"exact div {PARTS_PER_CENT}").alias("cents"),
-        (F.col("exact") % PARTS_PER_CENT).alias("dropped"),
+        whole_times(exact, PARTS_PER_CENT).alias("cents"),
+        (exact % PARTS_PER_CENT).alias("dropped"),
     )
     by_loss = Window.partitionBy("cost_entry_id").orderBy(F.desc("dropped"), "cohort_id")
     whole_entry = by_loss.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

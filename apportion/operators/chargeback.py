@@ -10,7 +10,8 @@ from apportion.functions.money import fraction, or_zero, prorate, total
 from apportion.model import MONEY_TOTAL
 from apportion.operators.joins import skew_safe_join, union_all, with_center_name, with_cohort, with_entry
 from apportion.operators.ordering import running_totals
-from apportion.operators.reports import center_month_spend, cohort_month_totals
+from apportion.operators.totals import center_month_spend, cohort_month_totals
+from apportion.scratch import materialize
 
 
 def cohort_statements(ledger: DataFrame, entries: DataFrame, centers: DataFrame, cohorts: DataFrame) -> DataFrame:
@@ -123,7 +124,7 @@ def spread_unallocated_spend(ledger: DataFrame, entries: DataFrame) -> DataFrame
     allocate. A center that allocated nothing, or too much, spreads nothing.
     """
     journal = ["center_id", "month"]
-    portions = cohort_month_totals(ledger, entries, "center_id")
+    portions = materialize(cohort_month_totals(ledger, entries, "center_id"))
     remainders = (
         portions.groupBy(*journal)
         .agg(total("allocated_total").alias("center_allocated"))
@@ -146,7 +147,7 @@ def journal_lines(ledger: DataFrame, entries: DataFrame, cohorts: DataFrame) ->
     The spend is credited to ``center`` and debited to each ``cohort:<code>``; the rest goes to ``suspense``.
     """
     journal = ["center_id", "month"]
-    charged = cohort_month_totals(ledger, entries, "center_id").withColumnRenamed("allocated_total", "amount")
+    charged = materialize(cohort_month_totals(ledger, entries, "center_id")).withColumnRenamed("allocated_total", "amount")
     spent = center_month_spend(entries).select(*journal, (-F.col("total_spend")).alias("amount"))
     left_over = charged.select(*spent.columns).union(spent).groupBy(*journal).agg(total(-F.col("amount")).alias("amount"))
     accounts = [

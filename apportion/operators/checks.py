@@ -1,21 +1,20 @@
-"""The constraints of the model as data-quality jobs.
+"""The constraints of the model as data-quality jobs on the feeds.
 
-The feed checks return one row per finding, as ``table_name``, ``constraint_name`` and ``row_key``, the
+The checks return one row per finding, as ``table_name``, ``constraint_name`` and ``row_key``, the
 ``line_id``. Redelivered copies of a line count once, and each check ignores a line's other faults.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
-from operator import or_
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from apportion.functions.choosing import any_of
 from apportion.functions.money import in_limits
 from apportion.functions.parsing import conversion_error, typed_field
-from apportion.model import DATE, FEEDS, LIMITS, MONEY, STORED_TABLES, Feed, ForeignKey, Table
+from apportion.model import DATE, FEEDS, LIMITS, MONEY, Feed, ForeignKey
 from apportion.operators.joins import skew_safe_join, union_all
 from apportion.sources.tables import Tables
 
@@ -52,7 +51,7 @@ def check_foreign_keys(tables: Tables, feeds: Sequence[Feed] = FEEDS) -> DataFra
     """Each center, cohort or entry that a line names although it is not stored."""
     return union_all(
         skew_safe_join(
-            tables.read(feed).dropna(subset=[link.column]), _parent_values(tables, link), [link.column], "left_anti"
+            tables.read(feed).dropna(subset=[link.column]), parent_values(tables, link), [link.column], "left_anti"
         ).select(*_finding(feed, F.lit(link.column)))
         for feed in feeds
         for link in feed.foreign_keys
@@ -64,17 +63,9 @@ def conform_types(tables: Tables, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     return union_all(_conversions(tables.read(feed), feed) for feed in feeds if feed.converted)
 
 
-def profile_tables(tables: Tables) -> DataFrame:
-    """For each column of the five stored tables, its place, its type as read and its count of nulls."""
-    return union_all(_profile(tables.read(table), table.name) for table in STORED_TABLES)
-
-
-def store_integrity_audit(tables: Tables) -> DataFrame:
-    """For each stored table and kind of constraint, how many rows break it. A sound store shows none.
-
-    Nothing is taken on trust, not even that the parents' ids are unique. A null fails only ``not_null``.
-    """
-    return union_all(_audit(tables, table) for table in STORED_TABLES)
+def parent_values(tables: Tables, link: ForeignKey) -> DataFrame:
+    """The values that a foreign key may hold, under the name of its column."""
+    return tables.read(link.parent).select(F.col(link.parent_column).alias(link.column))
 
 
 def _finding(feed: Feed, constraint: Column) -> list[Column]:
@@ -83,15 +74,7 @@ def _finding(feed: Feed, constraint: Column) -> list[Column]:
 
 def _findings(lines: DataFrame, feed: Feed, tests: Mapping[str, Column]) -> DataFrame:
     failed = F.explode(F.array(*(F.when(test, name) for name, test in tests.items())))
-    return lines.where(_any(tests.values())).select(*_finding(feed, failed)).dropna(subset=["constraint_name"])
-
-
-def _any(conditions: Iterable[Column]) -> Column:
-    return reduce(or_, conditions, F.lit(False))
-
-
-def _parent_values(tables: Tables, link: ForeignKey) -> DataFrame:
-    return tables.read(link.parent).select(F.col(link.parent_column).alias(link.column))
+    return lines.where(any_of(tests.values())).select(*_finding(feed, failed)).dropna(subset=["constraint_name"])
 
 
 def _repeats(tables: Tables, feed: Feed) -> DataFrame:
@@ -137,48 +120,3 @@ def _conversions(lines: DataFrame, feed: Feed) -> DataFrame:
         .distinct()
         .select(F.lit(feed.name).alias("table_name"), "line_id", F.inline(F.array(*map(field, feed.converted))))
     )
-
-
-def _profile(rows: DataFrame, name: str) -> DataFrame:
-    columns = [
-        F.struct(
-            F.lit(field.name).alias("column_name"),
-            F.lit(ordinal).alias("ordinal"),
-            F.lit(field.dataType.simpleString()).alias("data_type"),
-            F.count("*").alias("row_count"),
-            F.count_if(F.col(field.name).isNull()).alias("null_count"),
-        )
-        for ordinal, field in enumerate(rows.schema, start=1)
-    ]
-    return rows.agg(F.array(*columns).alias("columns")).select(F.lit(name).alias("table_name"), F.inline("columns"))
-
-
-def _audit(tables: Tables, table: Table) -> DataFrame:
-    stored = tables.read(table)
-    keys = [key for key in (["id"], list(table.key)) if key]
-    rows = stored.select(
-        *dict.fromkeys(["id", *table.key, *(link.column for link in table.foreign_keys)]),
-        _any(F.col(name).isNull() for name in table.required).alias("not_null"),
-        _any(~in_limits(F.col(name), kind) for name, kind in table.columns.items() if kind in LIMITS).alias("range"),
-        F.lit(False).alias("unique"),
-        F.lit(False).alias("foreign_key"),
-    )
-    for key in keys:
-        repeated = stored.groupBy(*key).count().where(F.col("count") > 1)
-        rows = _flag(rows, "unique", repeated, key, if_found=True)
-    for link in table.foreign_keys:
-        rows = _flag(rows, "foreign_key", _parent_values(tables, link).distinct(), [link.column], if_found=False)
-
-    results = [
-        F.struct(F.lit(check).alias("check_name"), F.count("*").alias("rows_checked"), F.count_if(check).alias("violations"))
-        for check in ("not_null", "range", "unique", "foreign_key")
-    ]
-    return rows.agg(F.array(*results).alias("checks")).select(F.lit(table.name).alias("table_name"), F.inline("checks"))
-
-
-def _flag(rows: DataFrame, check: str, values: DataFrame, key: list[str], if_found: bool) -> DataFrame:
-    """Also fail ``check`` for the rows whose key is among ``values``, or is filled and not among them."""
-    found = F.col("found").isNotNull()
-    fails = found if if_found else ~found & ~_any(F.col(name).isNull() for name in key)
-    looked_up = skew_safe_join(rows, values.select(*key, F.lit(True).alias("found")), key, "left")
-    return looked_up.withColumn(check, F.col(check) | fails).drop("found")

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from apportion.functions.money import or_zero
 from apportion.operators.joins import skew_safe_join
-from apportion.operators.loading import valid_lines
 from apportion.operators.ordering import running_totals
-from apportion.operators.reports import entry_totals
+from apportion.operators.totals import entry_totals
+from apportion.scratch import materialize
 
 EXPENSE = ("center_id", "incurred_on", "vendor", "category", "amount_usd", "description")
 PAYMENT = ("center_id", "vendor", "amount_usd")
@@ -33,12 +33,14 @@ def duplicate_entries(entries: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
-def feed_reload_check(screened_entries: DataFrame, entries: DataFrame) -> DataFrame:
-    """The feed lines that equal stored expenses in every value, which a load would append again."""
-    lines = valid_lines(screened_entries).select("line_id", "batch_id", "row.*").select("line_id", "batch_id", _expense())
+def feed_reload_check(lines: DataFrame, entries: DataFrame) -> DataFrame:
+    """Those of the valid, typed feed ``lines`` that equal stored expenses, which a load would append again."""
+    lines = materialize(lines.select("line_id", "batch_id", _expense()))
+    stored = _equal_entries(entries).join(lines.select("expense").distinct(), "expense", "left_semi")
     return (
-        skew_safe_join(lines, _equal_entries(entries), ["expense"])
-        .select("line_id", "batch_id", F.col("group_size").alias("stored_count"), F.col("original_id").alias("first_entry_id"))
+        skew_safe_join(lines, stored, ["expense"])
+        .select("line_id", "batch_id", "group_size", "original_id")
+        .withColumnsRenamed({"group_size": "stored_count", "original_id": "first_entry_id"})
         .distinct()
     )
 
@@ -66,11 +68,8 @@ def possible_double_payments(entries: DataFrame, days: int = 7) -> DataFrame:
         )
         .where(F.col("nearby_count") > 1)
     )
-    counted_towards = (
-        skew_safe_join(payments, crowded_days, [*PAYMENT, "incurred_on"])
-        .withColumn("day", F.explode("nearby_days"))
-        .drop("nearby_count", "nearby_days")
-    )
+    suspects = materialize(skew_safe_join(payments, crowded_days, [*PAYMENT, "incurred_on"]))
+    counted_towards = suspects.withColumn("day", F.explode("nearby_days")).drop("nearby_count", "nearby_days")
     return (
         running_totals(counted_towards, [*PAYMENT, "day"], ["created_at", "id"], {"place": F.lit(1)})
         .where((F.col("day") == F.col("incurred_on")) & (F.col("place") > 1))

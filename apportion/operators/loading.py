@@ -22,31 +22,28 @@ VALID, REJECTED, UNRESOLVED = "valid", "rejected", "unresolved"
 def screen(lines: DataFrame, feed: Feed, tables: Tables) -> DataFrame:
     """Judge every line of a feed, dropping none.
 
-    To the feed's own columns this adds ``row``, the line as it would be stored; ``verdict``, which is
-    ``unresolved`` if the line names no stored parent, else ``rejected`` if it breaks a constraint, else
-    ``valid``; and ``reason``, the first fault found.
+    The ``verdict`` is ``unresolved`` if the line names no stored parent, else ``rejected`` if it breaks a
+    constraint, else ``valid``; ``reason`` is the first fault found. The feed's own columns stay as sent, and
+    converted values and the parents' ids stand beside them as ``typed_<column>``.
     """
-    values = {name: typed_field(feed, name) for name in feed.stored_types}
+    lines = lines.select(*feed.columns, *(typed_field(feed, name).alias(_typed(name)) for name in feed.converted))
     for link in feed.foreign_keys:
-        parents = tables.read(link.parent).select(
-            F.col(link.parent_column).alias(link.column), F.col("id").alias(f"_{link.id_column}")
-        )
+        parents = tables.read(link.parent).select(link.parent_column, "id").toDF(link.column, _typed(link.id_column))
         lines = skew_safe_join(lines, parents, [link.column], "left")
-        values[link.id_column] = F.col(f"_{link.id_column}")
 
     unknown = _first_of(
-        F.when(F.col("row")[link.id_column].isNull(), f"{link.column}: unknown") for link in feed.foreign_keys
+        F.when(F.col(_typed(link.id_column)).isNull(), f"{link.column}: unknown") for link in feed.foreign_keys
     )
     verdict = F.when(unknown.isNotNull(), UNRESOLVED).when(F.col("reason").isNotNull(), REJECTED).otherwise(VALID)
-    return (
-        lines.select(*feed.columns, F.struct(*(value.alias(name) for name, value in values.items())).alias("row"))
-        .withColumn("reason", F.coalesce(unknown, _first_of(_faults(feed))))
-        .withColumn("verdict", verdict)
-    )
+    return lines.withColumn("reason", F.coalesce(unknown, _first_of(_faults(feed)))).withColumn("verdict", verdict)
 
 
-def valid_lines(screened: DataFrame) -> DataFrame:
-    return screened.where(F.col("verdict") == VALID)
+def valid_rows(screened: DataFrame, feed: Feed) -> DataFrame:
+    """The valid lines, with the values to be stored under the names of the target's columns."""
+    typed = [*feed.converted, *(link.id_column for link in feed.foreign_keys)]
+    return screened.where(F.col("verdict") == VALID).select(
+        *(name for name in feed.columns if name not in typed), *(F.col(_typed(name)).alias(name) for name in typed)
+    )
 
 
 def set_aside(screened: DataFrame) -> DataFrame:
@@ -62,13 +59,13 @@ def new_rows(screened: DataFrame, feed: Feed, stored: DataFrame) -> DataFrame:
     """
     key = list(feed.target.key)
     if not key:
-        return valid_lines(screened).select("line_id", "row.*")
-    return _one_per_key(screened, feed, F.min).join(stored.select(*key), key, "left_anti")
+        return valid_rows(screened, feed)
+    return _one_per_key(screened, feed, F.min_by).join(stored.select(*key), key, "left_anti")
 
 
 def latest_rows(screened: DataFrame, feed: Feed) -> DataFrame:
     """The last valid line of each key, for loads in which a later line corrects an earlier one."""
-    return _one_per_key(screened, feed, F.max)
+    return _one_per_key(screened, feed, F.max_by)
 
 
 def batch_outcomes(screened_entries: DataFrame) -> DataFrame:
@@ -84,7 +81,7 @@ def batch_outcomes(screened_entries: DataFrame) -> DataFrame:
             F.count("*").alias("received"),
             F.count_if(verdict == UNRESOLVED).alias("unresolved"),
             F.count_if(verdict == REJECTED).alias("invalid"),
-            total(F.when(verdict == VALID, F.col("row.amount_usd"))).alias("valid_amount"),
+            total(F.when(verdict == VALID, F.col(_typed("amount_usd")))).alias("valid_amount"),
         )
         .withColumns(
             {
@@ -97,18 +94,18 @@ def batch_outcomes(screened_entries: DataFrame) -> DataFrame:
     )
 
 
-def _one_per_key(screened: DataFrame, feed: Feed, pick: Callable[[Column], Column]) -> DataFrame:
-    return (
-        valid_lines(screened)
-        .groupBy(*(F.col("row")[name] for name in feed.target.key))
-        .agg(pick(F.struct("line_id", "row")).alias("chosen"))
-        .select("chosen.line_id", "chosen.row.*")
-    )
+def _typed(column: str) -> str:
+    return f"typed_{column}"
+
+
+def _one_per_key(screened: DataFrame, feed: Feed, pick_by: Callable[[Column, str], Column]) -> DataFrame:
+    chosen = pick_by(F.struct("*"), "line_id").alias("chosen")
+    return valid_rows(screened, feed).groupBy(*feed.target.key).agg(chosen).select("chosen.*")
 
 
 def _faults(feed: Feed) -> Iterator[Column]:
     for name, kind in feed.stored_types.items():
-        sent, value = F.col(name), F.col("row")[name]
+        sent, value = F.col(name), F.col(_typed(name) if name in feed.converted else name)
         if name not in feed.optional:
             yield F.when(sent.isNull(), f"{name}: missing")
         if name in feed.converted:

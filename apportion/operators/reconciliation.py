@@ -10,7 +10,7 @@ from apportion.functions.money import or_zero, share_of, total
 from apportion.model import LEDGER, MONEY, RULE_METHOD
 from apportion.operators.allocation import due_shares, join_in_force
 from apportion.operators.joins import skew_safe_join, with_cohort, with_entry
-from apportion.operators.reports import entries_without_allocations, entry_balances
+from apportion.operators.totals import entries_without_allocations, entry_balances
 from apportion.operators.rules import ever_in_force, rule_coverage_timeline
 
 # The last day of each band of the aging report, and the band's name.

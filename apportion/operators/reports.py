@@ -1,4 +1,4 @@
-"""The ten standard finance reports.
+"""The ten finance reports.
 
 Each one sums by id first and looks names up afterwards, so that the large shuffles carry numbers only
 and a busy center or cohort is reduced before it is moved. Text groups and sorts exactly as written.
@@ -8,83 +8,36 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from apportion.functions.dates import month_of
+from apportion.concurrency import map_concurrently
 from apportion.functions.money import allocation_status, coverage_status, or_zero, percent_of, total
 from apportion.model import STORED_TABLES
-from apportion.operators.joins import with_center_name, with_cohort, with_entry
+from apportion.operators.joins import with_center_name, with_cohort
+from apportion.operators.totals import (
+    center_month_balances,
+    center_month_spend,
+    cohort_month_totals,
+    entries_without_allocations,
+    entry_balances,
+)
+from apportion.scratch import materialize
 from apportion.sources.tables import Tables
 
-ENTRY_DETAILS = ("incurred_on", "vendor", "category", "amount_usd")
-
-
-def entry_totals(ledger: DataFrame) -> DataFrame:
-    """The ``allocated_total`` and ``allocation_count`` of each entry that has ledger rows."""
-    return ledger.groupBy("cost_entry_id").agg(
-        total("allocated_amount").alias("allocated_total"), F.count("*").alias("allocation_count")
-    )
-
-
-def entry_balances(entries: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Every entry with its ``allocated_total`` and ``allocation_count``, both 0 without ledger rows."""
-    return (
-        entries.withColumnRenamed("id", "cost_entry_id")
-        .join(entry_totals(ledger), "cost_entry_id", "left")
-        .withColumns(
-            {
-                "allocated_total": or_zero("allocated_total"),
-                "allocation_count": F.coalesce("allocation_count", F.lit(0)),
-            }
-        )
-    )
-
-
-def entries_without_allocations(entries: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The entries that have no ledger row at all; a row of 0.00 is a row."""
-    allocated = ledger.select("cost_entry_id").distinct()
-    return entries.withColumnRenamed("id", "cost_entry_id").join(allocated, "cost_entry_id", "left_anti")
-
-
-def center_month_spend(entries: DataFrame) -> DataFrame:
-    """``total_spend`` and ``entry_count`` per ``center_id`` and ``month``."""
-    return entries.groupBy("center_id", month_of("incurred_on").alias("month")).agg(
-        total("amount_usd").alias("total_spend"), F.count("*").alias("entry_count")
-    )
-
-
-def center_month_balances(entries: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Per ``center_id`` and ``month``, the sums behind the balance and the variance report."""
-    times_counted = F.greatest("allocation_count", F.lit(1))
-    return (
-        entry_balances(entries, ledger)
-        .groupBy("center_id", month_of("incurred_on").alias("month"))
-        .agg(
-            total("amount_usd").alias("total_spend"),
-            total(F.col("amount_usd") * times_counted).alias("spend_per_allocation"),
-            total("allocated_total").alias("allocated_total"),
-        )
-    )
-
-
-def cohort_month_totals(ledger: DataFrame, entries: DataFrame, *entry_columns: str) -> DataFrame:
-    """``allocated_total`` and ``allocation_count`` per ``cohort_id``, ``month`` and ``entry_columns``."""
-    return (
-        with_entry(ledger, entries, *entry_columns)
-        .groupBy("cohort_id", "month", *entry_columns)
-        .agg(total("allocated_amount").alias("allocated_total"), F.count("*").alias("allocation_count"))
-    )
+ENTRY_DETAILS = ("cost_entry_id", "incurred_on", "vendor", "category", "amount_usd", "cost_center")
 
 
 def entry_allocations(entries: DataFrame, centers: DataFrame, ledger: DataFrame, cohorts: DataFrame) -> DataFrame:
     """Every expense with each of its allocations, or once, with nulls, if it has none."""
-    expenses = with_center_name(entries.select("id", "center_id", *ENTRY_DETAILS), centers)
-    shares = with_cohort(ledger.drop("id"), cohorts, "cohort_code", "program_name", how="left")
+    expenses = with_center_name(entries, centers)
+    shares = with_cohort(ledger.drop("id", "created_at"), cohorts, "cohort_code", "program_name", how="left")
     # An outer join could not be split on the side of the ledger, where one entry may have many rows.
-    allocated = expenses.withColumnRenamed("id", "cost_entry_id").join(shares, "cost_entry_id")
-    return allocated.unionByName(entries_without_allocations(expenses, ledger), allowMissingColumns=True).select(
-        "cost_entry_id", *ENTRY_DETAILS, "cost_center", "cohort_code", "program_name", "allocated_amount", "method"
+    return (
+        expenses.withColumnRenamed("id", "cost_entry_id")
+        .join(shares, "cost_entry_id")
+        .unionByName(entries_without_allocations(expenses, ledger), allowMissingColumns=True)
+        .select(*ENTRY_DETAILS, "cohort_code", "program_name", "allocated_amount", "method")
     )
 
 
@@ -93,37 +46,17 @@ def unallocated_entries(entries: DataFrame, centers: DataFrame, ledger: DataFram
 
     This is narrower than the status ``unallocated``, which also covers entries with only 0.00 rows.
     """
-    return with_center_name(entries_without_allocations(entries, ledger), centers).select(
-        "cost_entry_id", *ENTRY_DETAILS, "cost_center", "description"
-    )
+    return _unallocated_report(with_center_name(entries_without_allocations(entries, ledger), centers))
 
 
 def allocation_gaps(entries: DataFrame, centers: DataFrame, ledger: DataFrame) -> DataFrame:
     """For every expense, balanced ones too, its amount less what is allocated, and a status."""
-    return with_center_name(entry_balances(entries, ledger), centers).select(
-        "cost_entry_id",
-        *ENTRY_DETAILS,
-        "cost_center",
-        "allocated_total",
-        or_zero(F.col("amount_usd") - F.col("allocated_total")).alias("allocation_gap"),
-        allocation_status().alias("status"),
-    )
+    return _gaps_report(with_center_name(entry_balances(entries, ledger), centers))
 
 
 def entry_allocation_status(entries: DataFrame, centers: DataFrame, ledger: DataFrame) -> DataFrame:
     """For every expense, the percent allocated, which can exceed 100, the remainder and a status."""
-    return allocation_gaps(entries, centers, ledger).select(
-        "cost_entry_id",
-        "incurred_on",
-        "cost_center",
-        "vendor",
-        "category",
-        "amount_usd",
-        "allocated_total",
-        percent_of(F.col("allocated_total"), F.col("amount_usd")).alias("allocation_percent"),
-        F.col("allocation_gap").alias("unallocated_amount"),
-        "status",
-    )
+    return _status_report(with_center_name(entry_balances(entries, ledger), centers))
 
 
 def rule_coverage(rules: DataFrame, centers: DataFrame) -> DataFrame:
@@ -145,24 +78,22 @@ def rule_coverage(rules: DataFrame, centers: DataFrame) -> DataFrame:
 
 def cohort_monthly(ledger: DataFrame, entries: DataFrame, cohorts: DataFrame) -> DataFrame:
     """What each cohort was charged, by the month in which the cost was incurred, newest first."""
-    return _cohort_report(ledger, entries, cohorts)
+    return _cohort_report(cohort_month_totals(ledger, entries), cohorts)
 
 
 def cohort_category_monthly(ledger: DataFrame, entries: DataFrame, cohorts: DataFrame) -> DataFrame:
     """What each cohort was charged per expense category and month, newest first."""
-    return _cohort_report(ledger, entries, cohorts, "category")
+    return _cohort_report(cohort_month_totals(ledger, entries, "category"), cohorts, "category")
 
 
 def center_monthly(entries: DataFrame, centers: DataFrame) -> DataFrame:
     """Each center's spend per month, allocated or not, newest first."""
-    return _center_report(center_month_spend(entries), centers, "total_spend")
+    return _center_report(center_month_spend(entries), centers)
 
 
 def center_allocation_balance(entries: DataFrame, centers: DataFrame, ledger: DataFrame) -> DataFrame:
     """Each center's monthly spend against what was allocated from it, newest first."""
-    gap = or_zero(F.col("total_spend") - F.col("allocated_total"))
-    months = center_month_balances(entries, ledger).withColumn("allocation_gap", gap)
-    return _center_report(months, centers, "total_spend", "allocated_total", "allocation_gap")
+    return _balance_report(center_month_balances(entry_balances(entries, ledger)), centers)
 
 
 def center_allocation_variance(entries: DataFrame, centers: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -171,11 +102,36 @@ def center_allocation_variance(entries: DataFrame, centers: DataFrame, ledger: D
     That overstates spend: 100.00 allocated as 70.00 and 30.00 shows as 200.00 spent. It is kept so
     that figures agree with earlier reports; :func:`center_allocation_balance` gives the true ones.
     """
-    spend = F.col("spend_per_allocation")
-    months = center_month_balances(entries, ledger).withColumns(
-        {"total_spend": spend, "variance_amount": or_zero(spend - F.col("allocated_total"))}
-    )
-    return _center_report(months, centers, "total_spend", "allocated_total", "variance_amount")
+    return _variance_report(center_month_balances(entry_balances(entries, ledger)), centers)
+
+
+def standard_reports(tables: Tables) -> dict[str, DataFrame]:
+    """All reports but the itemized ``entry_allocations``, by name.
+
+    One by one, they would join the entries with the ledger seven times. Here two joins are written down
+    and all nine are read off those.
+    """
+    entries, ledger, centers, cohorts = tables.entries, tables.ledger, tables.centers, tables.cohorts
+    is_unallocated = F.col("allocation_count") == 0
+    per_entry = with_center_name(entry_balances(entries.drop("created_at"), ledger), centers)
+    shared = [
+        per_entry.withColumn("description", F.when(is_unallocated, F.col("description"))),
+        cohort_month_totals(ledger, entries, "category"),
+    ]
+    balances, by_category = map_concurrently(tables.spark, materialize, shared)
+    by_center = materialize(center_month_balances(balances))
+    by_cohort = by_category.groupBy("cohort_id", "month").agg(total("allocated_total").alias("allocated_total"))
+    return {
+        "cohort_monthly": _cohort_report(by_cohort, cohorts),
+        "center_monthly": _center_report(by_center, centers),
+        "center_allocation_balance": _balance_report(by_center, centers),
+        "cohort_category_monthly": _cohort_report(by_category, cohorts, "category"),
+        "center_allocation_variance": _variance_report(by_center, centers),
+        "unallocated_entries": _unallocated_report(balances.where(is_unallocated)),
+        "entry_allocation_status": _status_report(balances),
+        "allocation_gaps": _gaps_report(balances),
+        "rule_coverage": rule_coverage(tables.rules, centers),
+    }
 
 
 REPORTS: dict[str, Callable[[Tables], DataFrame]] = {
@@ -205,17 +161,54 @@ def register_views(tables: Tables) -> None:
         report(tables).createOrReplaceTempView(f"v_{name}")
 
 
-def _cohort_report(ledger: DataFrame, entries: DataFrame, cohorts: DataFrame, *split_by: str) -> DataFrame:
+def _less_allocated(spend: str) -> Column:
+    return or_zero(F.col(spend) - F.col("allocated_total"))
+
+
+def _unallocated_report(expenses: DataFrame) -> DataFrame:
+    return expenses.select(*ENTRY_DETAILS, "description")
+
+
+def _gaps_report(balances: DataFrame) -> DataFrame:
+    gap = _less_allocated("amount_usd").alias("allocation_gap")
+    return balances.select(*ENTRY_DETAILS, "allocated_total", gap, allocation_status().alias("status"))
+
+
+def _status_report(balances: DataFrame) -> DataFrame:
+    return balances.select(
+        "cost_entry_id",
+        "incurred_on",
+        "cost_center",
+        "vendor",
+        "category",
+        "amount_usd",
+        "allocated_total",
+        percent_of(F.col("allocated_total"), F.col("amount_usd")).alias("allocation_percent"),
+        _less_allocated("amount_usd").alias("unallocated_amount"),
+        allocation_status().alias("status"),
+    )
+
+
+def _cohort_report(totals: DataFrame, cohorts: DataFrame, *split_by: str) -> DataFrame:
     return (
-        with_cohort(cohort_month_totals(ledger, entries, *split_by), cohorts, "cohort_code", "program_name")
+        with_cohort(totals, cohorts, "cohort_code", "program_name")
         .select("cohort_code", "program_name", *split_by, "month", "allocated_total")
         .orderBy(F.desc("month"), "cohort_code", *split_by)
     )
 
 
-def _center_report(months: DataFrame, centers: DataFrame, *figures: str) -> DataFrame:
+def _center_report(months: DataFrame, centers: DataFrame, *figures: Column | str) -> DataFrame:
     return (
         with_center_name(months, centers)
-        .select("cost_center", "month", *figures)
+        .select("cost_center", "month", "total_spend", *figures)
         .orderBy(F.desc("month"), "cost_center")
     )
+
+
+def _balance_report(months: DataFrame, centers: DataFrame) -> DataFrame:
+    return _center_report(months, centers, "allocated_total", _less_allocated("total_spend").alias("allocation_gap"))
+
+
+def _variance_report(months: DataFrame, centers: DataFrame) -> DataFrame:
+    inflated = months.withColumn("total_spend", F.col("spend_per_allocation"))
+    return _center_report(inflated, centers, "allocated_total", _less_allocated("total_spend").alias("variance_amount"))

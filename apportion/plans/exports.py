@@ -5,19 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from apportion.concurrency import map_concurrently
 from apportion.errors import UnbalancedJournal
 from apportion.functions.money import total
 from apportion.model import DATE, ID, MONEY_TOTAL, TEXT, Table
 from apportion.operators.chargeback import journal_lines, unbalanced_journals
 from apportion.operators.joins import union_all
-from apportion.operators.reports import REPORTS, allocation_gaps, center_month_balances, entry_totals
+from apportion.operators.reports import standard_reports
 from apportion.scratch import cached
 from apportion.sources.csv_files import read_csv, write_csv
 from apportion.sources.store import Store
 from apportion.sources.tables import Tables
 
-# The standard set of reports, each with the column that its control total adds up.
-STANDARD_REPORTS = {
+# The column that the control total of each report adds up.
+CONTROL_COLUMNS = {
     "cohort_monthly": "allocated_total",
     "center_monthly": "total_spend",
     "center_allocation_balance": "allocation_gap",
@@ -35,26 +36,22 @@ JOURNAL = Table("journal", {"center_id": ID, "account": TEXT, "amount": MONEY_TO
 def export_reports(tables: Tables, output: str) -> DataFrame:
     """Write the nine standard reports as Parquet, and return a row count and a control total for each.
 
-    Each report gets a new folder under ``output``, in which the files, taken by name, keep the report's
-    order. The set replaces the previous one as a whole once all nine are written, so after a failure
-    :func:`read_report` still gives the previous set.
+    Each report gets a new folder under ``output``, in which the files, taken by name, keep the report's order.
+    The set replaces the previous one as a whole once all nine are written. The first failure stops the export,
+    and :func:`read_report` then still gives the previous set.
     """
-    entries, ledger = tables.entries, tables.ledger
-    controls = []
-    # Several reports are built on these three, and Spark finds them in the cache by their plans.
-    with (
-        cached(entry_totals(ledger)),
-        cached(center_month_balances(entries, ledger)),
-        cached(allocation_gaps(entries, tables.centers, ledger)),
-        Store.create(tables.spark, output).transaction() as export,
-    ):
-        for name, control in STANDARD_REPORTS.items():
-            report = REPORTS[name](tables)
-            written = export.replace(Table(name, {field.name: field.dataType for field in report.schema}), report)
-            controls.append(
-                written.agg(F.lit(name).alias("report"), F.count("*").alias("row_count"), total(control).alias("control_total"))
+    reports = standard_reports(tables)
+    with Store.create(tables.spark, output).transaction() as export:
+
+        def write(name: str) -> DataFrame:
+            table = Table(name, {field.name: field.dataType for field in reports[name].schema})
+            return export.replace(table, reports[name]).agg(
+                F.lit(name).alias("report"),
+                F.count("*").alias("row_count"),
+                total(CONTROL_COLUMNS[name]).alias("control_total"),
             )
-    return union_all(controls)
+
+        return union_all(map_concurrently(tables.spark, write, reports))
 
 
 def report_folder(spark: SparkSession, output: str, name: str) -> str:

@@ -12,7 +12,16 @@ from pyspark.sql import functions as F
 from apportion.errors import RejectedLines
 from apportion.model import ENTRIES, ENTRY_FEED, RULES, SETUP_FEEDS, Feed, quarantine_of
 from apportion.operators.joins import skew_safe_join
-from apportion.operators.loading import REJECTED, UNRESOLVED, VALID, batch_outcomes, new_rows, screen, set_aside
+from apportion.operators.loading import (
+    REJECTED,
+    UNRESOLVED,
+    VALID,
+    batch_outcomes,
+    new_rows,
+    screen,
+    set_aside,
+    valid_rows,
+)
 from apportion.scratch import cached, materialize
 from apportion.sources.store import Store, Transaction
 from apportion.sources.tables import Tables
@@ -83,5 +92,5 @@ def load_entry_batches(store: Store, lines: DataFrame) -> DataFrame:
         refused = outcomes.where(F.col("outcome") == "refused").select("batch_id")
         accepted = skew_safe_join(screened, refused, ["batch_id"], "left_anti")
         changes.append(quarantine_of(ENTRY_FEED), set_aside(screened))
-        changes.insert(ENTRIES, new_rows(accepted, ENTRY_FEED, changes.entries))
+        changes.insert(ENTRIES, valid_rows(accepted, ENTRY_FEED))
     return outcomes

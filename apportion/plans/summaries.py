@@ -55,8 +55,8 @@ def refresh_cohort_monthly(store: Store, before: datetime | None = None) -> None
     mark = f"{COHORT_MONTHLY.name}.reach"
     loaded_at = F.unix_micros("created_at")
     with store.transaction() as changes:
-        reach, ledger_version = changes.marks.get(mark, (None, changes.last_replaced(LEDGER)))
-        if ledger_version != changes.last_replaced(LEDGER):
+        reach, ledger_version = changes.marks.get(mark, (None, changes.last_revised(LEDGER)))
+        if ledger_version != changes.last_revised(LEDGER):
             changes.truncate(COHORT_MONTHLY)
             reach = None
 
@@ -73,7 +73,7 @@ def refresh_cohort_monthly(store: Store, before: datetime | None = None) -> None
         with cached(increments):
             add_to_totals(changes, COHORT_MONTHLY, increments)
             (reach,) = increments.agg(F.coalesce(F.max("reach"), F.lit(reach))).first()
-        changes.marks[mark] = (reach, changes.last_replaced(LEDGER))
+        changes.marks[mark] = (reach, changes.last_revised(LEDGER))
 
 
 def sketch_vendors(store: Store) -> None:

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from apportion.model import ENTRY_FEED
-from apportion.operators import checks, duplicates
-from apportion.operators.loading import screen
+from apportion.operators import audit, checks, duplicates
+from apportion.operators.loading import screen, valid_rows
 from apportion.queries.common import BALANCES, ENTRY_LINES, RULE_LINES, sql_date, sql_is_number, sql_number
 from apportion.sources.workspace import Workspace
 
@@ -129,7 +129,7 @@ CONFORM_TYPES_SQL = " UNION ALL ".join(
 
 def store_integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
     """How many rows of each stored table break each kind of constraint."""
-    return checks.store_integrity_audit(Workspace(spark, folder))
+    return audit.store_integrity_audit(Workspace(spark, folder))
 
 
 _PARENTS = {"center_id": "cost_centers", "cohort_id": "program_cohorts", "cost_entry_id": "cost_entries"}
@@ -181,7 +181,8 @@ STORE_INTEGRITY_AUDIT_SQL = " UNION ALL ".join(
 def feed_reload_check(spark: SparkSession, folder: str) -> DataFrame:
     """The feed lines that repeat stored expenses, which a load would append again."""
     tables = Workspace(spark, folder)
-    return duplicates.feed_reload_check(screen(tables.read(ENTRY_FEED), ENTRY_FEED, tables), tables.entries)
+    lines = valid_rows(screen(tables.read(ENTRY_FEED), ENTRY_FEED, tables), ENTRY_FEED)
+    return duplicates.feed_reload_check(lines, tables.entries)
 
 
 FEED_RELOAD_CHECK_SQL = f"""

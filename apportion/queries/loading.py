@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from apportion.functions.dates import DateRange
 from apportion.model import CENTER_FEED, COHORT_FEED, COUNT, ENTRY_FEED, RULE_FEED, SETUP_FEEDS, Feed
-from apportion.operators import checks, reports
+from apportion.operators import audit, reports
 from apportion.operators.identity import assign_ids, highest_id, stamp_created_at
 from apportion.operators.joins import union_all
 from apportion.plans import exports, loading, runs
@@ -37,7 +37,7 @@ def read_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Open the five stored tables, register them for ``spark.sql``, and profile their columns."""
     tables = Workspace(spark, folder)
     reports.register_tables(tables)
-    return checks.profile_tables(tables)
+    return audit.profile_tables(tables)
 
 
 READ_TABLES_SQL = " UNION ALL ".join(

@@ -21,6 +21,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from apportion.concurrency import map_concurrently
 from apportion.errors import MissingTable, StoreError
 from apportion.functions.dates import month_of
 from apportion.model import STORED_TABLES, Table
@@ -86,9 +87,9 @@ class Snapshot(Tables):
             self.marks[mark] = highest_id(self.read(table))
         return self.marks[mark]
 
-    def last_replaced(self, table: Table) -> int:
-        """The version that last removed or rewrote rows of the table; 0 if it has only grown."""
-        return self.marks.get(f"{table.name}.last_replaced", 0)
+    def last_revised(self, table: Table) -> int:
+        """The version of the table's last change other than an insert, which load times do not reveal."""
+        return self.marks.get(f"{table.name}.last_revised", 0)
 
     def _scan(self, table: Table, paths: list[str]) -> DataFrame:
         if not paths:
@@ -111,6 +112,7 @@ class Transaction(Snapshot):
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Append rows as they are, with the ids that they bring. Return them as read back."""
         written = self._write(table, _arrange(table, rows))
+        self.marks[f"{table.name}.last_revised"] = self.version
         if "id" in table.columns:
             self._note_ids(table, written)
         return written
@@ -125,7 +127,7 @@ class Transaction(Snapshot):
         if "id" in table.columns:
             self.last_id(table)
         self.folders[table.name] = [f for f in self.folders.get(table.name, []) if not f.may_hold(months)]
-        self.marks[f"{table.name}.last_replaced"] = self.version
+        self.marks[f"{table.name}.last_revised"] = self.version
 
     def _write(self, table: Table, rows: DataFrame) -> DataFrame:
         path = f"{table.name}/{self.version:010d}-{uuid.uuid4().hex[:12]}"
@@ -187,8 +189,7 @@ class Store:
         present = [table for table in STORED_TABLES if source.path(table).exists()]
         if not present:
             raise MissingTable(f"{source.location} has none of the stored tables as Parquet")
-        for table in present:
-            source.read(table)
+        map_concurrently(source.spark, source.read, present)
         folders = {table.name: [Folder(str(source.path(table)))] for table in present}
         store = cls(source.spark, location)
         store._commit(1, folders, {})

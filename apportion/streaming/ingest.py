@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from apportion.model import ENTRIES, ENTRY_FEED, ID, quarantine_of
 from apportion.operators.allocation import shares_under
-from apportion.operators.loading import new_rows, screen, set_aside
+from apportion.operators.loading import screen, set_aside, valid_rows
 from apportion.operators.rules import flatten_rule_overlaps
 from apportion.plans.ledger import add_shares
 from apportion.scratch import cached, materialize
@@ -32,7 +32,7 @@ def load_entries(lines: DataFrame, store: Store) -> StreamJob:
 
     def merge(changes: Transaction, batch: DataFrame) -> None:
         with cached(screen(batch.distinct(), ENTRY_FEED, changes)) as screened:
-            rows = new_rows(screened, ENTRY_FEED, changes.entries)
+            rows = valid_rows(screened, ENTRY_FEED)
             # Copies of a line are equal, so an earlier copy can only be in the same month.
             loaded = changes.read(STREAMED_ENTRIES, months_in(rows, "incurred_on"))
             changes.insert(STREAMED_ENTRIES, rows.join(loaded, "line_id", "left_anti"))

@@ -13,7 +13,7 @@ from apportion.functions.money import allocation_status, total
 from apportion.model import COUNT, DATE, ID, MONEY, MONEY_TOTAL, TEXT, Table
 from apportion.operators.allocation import shares_under
 from apportion.operators.joins import with_center_name, with_cohort
-from apportion.operators.reports import center_month_spend
+from apportion.operators.totals import center_month_spend
 from apportion.operators.rules import flatten_rule_overlaps
 from apportion.plans.summaries import add_to_totals, upsert
 from apportion.scratch import materialize

@@ -53,10 +53,14 @@ def values(rows: DataFrame, *columns: str) -> list:
     return [row[0] for row in plain] if len(chosen.columns) == 1 else plain
 
 
+def physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def final_plan(rows: DataFrame) -> str:
     """Run ``rows`` and give the physical plan that adaptive execution ended up with."""
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return physical_plan(rows).split("== Initial Plan ==")[0]
 
 
 @contextmanager

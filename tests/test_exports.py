@@ -10,7 +10,7 @@ from py4j.protocol import Py4JJavaError
 from apportion import TableFolder
 from apportion.errors import UnbalancedJournal
 from apportion.model import CENTER_FEED
-from apportion.operators.reports import REPORTS
+from apportion.operators.reports import standard_reports
 from apportion.plans import exports
 from apportion.queries.reports import COHORT_CATEGORY_MONTHLY_SQL
 from apportion.sources.csv_files import read_csv, write_csv
@@ -36,8 +36,9 @@ def test_an_export_replaces_the_previous_one_whole_or_not_at_all(spark, tables_o
     first, second = (tables_of(**PARENTS, cost_entries=[entry(1, amount=amount)]) for amount in ("1.00", "2.00"))
     exports.export_reports(first, output)
 
-    monkeypatch.setitem(REPORTS, "allocation_gaps", lambda tables: 1 / 0)
-    with pytest.raises(ZeroDivisionError):
+    failing = spark.range(1).selectExpr("int(raise_error('made up for the test')) AS allocation_gap")
+    monkeypatch.setattr(exports, "standard_reports", lambda tables: standard_reports(tables) | {"allocation_gaps": failing})
+    with pytest.raises(Exception, match="made up for the test"):
         exports.export_reports(second, output)
     assert values(exports.read_report(spark, output, "center_monthly"), "total_spend") == ["1.00"]
 

@@ -15,8 +15,8 @@ from apportion.model import (
     RULE_EDITS,
     quarantine_of,
 )
-from apportion.operators.checks import store_integrity_audit
-from apportion.operators.reports import cohort_month_totals
+from apportion.operators.audit import store_integrity_audit
+from apportion.operators.totals import cohort_month_totals
 from apportion.plans import edits, ledger, summaries
 from apportion.plans.loading import load_feeds
 from apportion.plans.runs import compact
@@ -202,7 +202,10 @@ def test_the_summary_follows_appends_and_rewrites_and_a_repeated_refresh_adds_no
     def assert_current_after_refresh():
         summaries.refresh_cohort_monthly(store)
         state = store.snapshot()
-        assert values(state.read(summaries.COHORT_MONTHLY)) == values(cohort_month_totals(state.ledger, state.entries))
+        rebuilt = cohort_month_totals(state.ledger, state.entries)
+        summary = state.read(summaries.COHORT_MONTHLY)
+        assert values(summary, *rebuilt.columns) == values(rebuilt)
+        assert sum(values(summary, "allocation_count")) == state.ledger.count()
         return state.paths(summaries.COHORT_MONTHLY.name, {JULY})
 
     store = make_store()

@@ -7,7 +7,7 @@ import pytest
 
 from apportion.errors import RejectedLines
 from apportion.model import ENTRY_FEED, RULE_FEED, quarantine_of
-from apportion.operators.checks import store_integrity_audit
+from apportion.operators.audit import store_integrity_audit
 from apportion.plans import runs
 from apportion.plans.exports import read_report
 from apportion.plans.loading import LoadCounts, load_entry_batches, load_feeds

@@ -1,11 +1,13 @@
 """Every query gives the rows of the SQL that stands beside it."""
 
+import re
 import sys
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from apportion.queries import catalog
-from tests.support import AS_IF_LARGE, assert_matches_sql, run_sql, settings, tuples
+from tests.support import AS_IF_LARGE, assert_matches_sql, physical_plan, run_sql, settings, tuples
 
 QUERIES = catalog()
 SQL = {name: getattr(sys.modules[query.__module__], f"{name.upper()}_SQL", None) for name, query in QUERIES.items()}
@@ -20,9 +22,26 @@ ORDERED = [
 ]
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_typical_tables(spark, small_folder, name):
-    assert_matches_sql(QUERIES[name](spark, small_folder), SQL[name], small_folder)
+@pytest.fixture
+def written(monkeypatch):
+    """Every DataFrame that the test writes on its way."""
+    frames, start_writer = [], DataFrameWriter.__init__
+
+    def note_and_start(writer, rows):
+        frames.append(rows)
+        start_writer(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", note_and_start)
+    return frames
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_typical_tables_without_cross_joins_or_python_per_row(spark, small_folder, written, name):
+    result = QUERIES[name](spark, small_folder)
+    if SQL[name]:
+        assert_matches_sql(result, SQL[name], small_folder)
+    for rows in (*written, result):
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(rows))
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
