@@ -13,7 +13,6 @@ from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from apportion import queries
 from apportion.errors import ApportionError, StoreError
@@ -70,10 +69,13 @@ ARGUMENTS: dict[str, dict[str, Any]] = {
     "name": {"choices": sorted(queries.catalog()), "metavar": "name", "help": "one of: %(choices)s"},
     "job": {"choices": list(STREAM_JOBS)},
     "statement": {"help": "SQL over the five tables and the views v_<report>"},
+    "--start": {"type": calendar_day, "help": "first day of the period, for queries that have one"},
+    "--end": {"type": calendar_day, "help": "last day of the period"},
     "--feeds": {"type": location, "help": "load the four feeds from this folder"},
     "--only": {"nargs": "+", "choices": [feed.name for feed in SETUP_FEEDS], "help": "load just these feeds"},
     "--strict": {"action": "store_true", "help": "fail a feed's load on an invalid line"},
     "--run": {"help": "name of the run; feeds that it has loaded already are passed over"},
+    "--months-per-step": {"type": int, "default": 1, "help": "months to commit together (default: %(default)s)"},
     "--keep-ledger": {"action": "store_true", "help": "change the rules without reallocating"},
     "--every": {"help": 'keep running, with a batch this often, such as "1 minute"'},
     "--schema": {"help": "database schema that holds the tables"},
@@ -149,10 +151,11 @@ def clear(spark: SparkSession, args: argparse.Namespace) -> dict[str, Any]:
     return {"deleted_count": ledger.clear_allocations(Store(spark, args.store), _period(args))}
 
 
-@command("store", "run")
+@command("store", "run", "--months-per-step")
 def backfill(spark: SparkSession, args: argparse.Namespace) -> dict[str, Any]:
     """Apply the rules to all history, in steps that survive a stop."""
-    return {"months": [str(month) for month in ledger.backfill_allocations(Store(spark, args.store), args.run)]}
+    months = ledger.backfill_allocations(Store(spark, args.store), args.run, args.months_per_step)
+    return {"months": [month.isoformat() for month in months]}
 
 
 @command("store", *PRINTS_TABLE)
@@ -192,7 +195,7 @@ def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
 
 @command("store", "output", *PRINTS_TABLE)
 def export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Write the nine standard reports."""
+    """Write the nine standard reports, and print where each one is."""
     return exports.export_reports(Store(spark, args.store).snapshot(), args.output)
 
 
@@ -218,9 +221,10 @@ def rehearse(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 @command("store")
 def audit(spark: SparkSession, args: argparse.Namespace) -> dict[str, Any]:
     """Check every constraint of the five tables, and fail if any is broken."""
-    broken = store_integrity_audit(Store(spark, args.store).snapshot()).where(F.col("violations") > 0).collect()
+    checks = store_integrity_audit(Store(spark, args.store).snapshot()).collect()
+    broken = [f"{row.violations} rows of {row.table_name} fail {row.check_name}" for row in checks if row.violations]
     if broken:
-        raise StoreError("; ".join(f"{row.violations} rows of {row.table_name} fail {row.check_name}" for row in broken))
+        raise StoreError("; ".join(broken))
     return {"violations": 0}
 
 
@@ -230,6 +234,12 @@ def compact(spark: SparkSession, args: argparse.Namespace) -> None:
     runs.compact(Store(spark, args.store))
 
 
+@command("store")
+def unused(spark: SparkSession, args: argparse.Namespace) -> dict[str, Any]:
+    """List the folders that the store's latest state no longer reads. Nothing is removed."""
+    return {"folders": Store(spark, args.store).snapshot().unused_folders()}
+
+
 @command("job", "store", "landing", "--every")
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a streaming job until it has caught up, or for good."""
@@ -250,16 +260,24 @@ def publish(spark: SparkSession, args: argparse.Namespace) -> dict[str, Any]:
     return {"published_count": _database(spark, args).publish_allocations(Store(spark, args.store).snapshot().ledger)}
 
 
-@command("name", "folder", *PRINTS_TABLE)
+@command("name", "folder", "--start", "--end", *PRINTS_TABLE)
 def query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a report, check or analysis by name, changing nothing."""
-    return queries.catalog()[args.name](spark, args.folder)
+    run = queries.catalog()[args.name]
+    if not (args.start or args.end):
+        return run(spark, args.folder)
+    if "period" not in inspect.signature(run).parameters:
+        raise ApportionError(f"{args.name} covers all dates and takes no period")
+    return run(spark, args.folder, period=DateRange(args.start or date.min, args.end or date.max))
 
 
 @command("folder", "statement", *PRINTS_TABLE)
 def sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Run SQL over the tables and the reports."""
-    reports.register_views(Workspace(spark, args.folder))
+    """Run SQL over the tables and the reports, and over a store's quarantines, summaries and alerts."""
+    tables = Workspace(spark, args.folder)
+    reports.register_views(tables)
+    for name, rows in tables.derived_tables().items():
+        rows.createOrReplaceTempView(name)
     return spark.sql(args.statement)
 
 

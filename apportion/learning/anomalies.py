@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import add
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,50 +26,47 @@ def entry_anomaly_scores(entries: DataFrame, ledger: DataFrame) -> DataFrame:
     postings = ledger.groupBy("cost_entry_id").agg(
         F.bool_or(F.col("method") != RULE_METHOD).alias("by_hand"), F.sum("allocated_amount").alias("allocated")
     )
-    delay = F.datediff(utc_day("created_at"), "incurred_on")
-    handling = F.when(F.col("by_hand"), F.when(F.col("allocated") > F.col("amount_usd"), 2).otherwise(1)).otherwise(0)
-    # Per signal, what makes expenses peers, and the trait that may be rare among them.
-    signals = {
-        "amount": (F.xxhash64("category"), _magnitude(F.col("amount_usd"))),
-        "vendor": (F.xxhash64("category"), F.xxhash64("vendor")),
-        "timing": (F.lit(0), _magnitude(delay) * 2 + (F.weekday("incurred_on") >= 5).cast("int")),
-        "by_hand": (F.col("center_id"), handling),
-    }
-    details = ["cost_entry_id", "center_id", "incurred_on", "vendor", "category", "amount_usd"]
-    described = materialize(
-        entries.withColumnRenamed("id", "cost_entry_id")
-        .join(postings, "cost_entry_id", "left")
-        .select(
-            *details,
-            *(peers.alias(f"{name}_peers") for name, (peers, _) in signals.items()),
-            *(trait.alias(f"{name}_trait") for name, (_, trait) in signals.items()),
-        )
-    )
+    expenses = entries.withColumnRenamed("id", "cost_entry_id").join(postings, "cost_entry_id", "left")
+    signals = _signals()
+    keys = {name: (f"{name}_peers", f"{name}_trait") for name in signals}
+    traits = [value.alias(key) for name in signals for key, value in zip(keys[name], signals[name], strict=True)]
+    described = materialize(expenses.select("cost_entry_id", "amount_usd", *traits))
 
     scored = described
-    for name in signals:
-        key = [f"{name}_peers", f"{name}_trait"]
-        scored = skew_safe_join(scored, _rarity(described, *key).withColumnRenamed("bits", f"{name}_score"), key)
+    for name, key in keys.items():
+        scored = skew_safe_join(scored, _rarity(described, *key).toDF(*key, f"{name}_score"), key).drop(*key)
+
     scores = {name: F.col(f"{name}_score") for name in signals}
-    strongest = F.greatest(*(F.struct(score.alias("score"), F.lit(name).alias("name")) for name, score in scores.items()))
-    scored = scored.select(
-        *details, *scores.values(), reduce(add, scores.values()).alias("anomaly_score"), strongest["name"].alias("main_reason")
-    )
+    reasons = [F.struct(score.alias("score"), F.lit(name).alias("name")) for name, score in scores.items()]
+    scored = scored.withColumns({"anomaly_score": sum(scores.values()), "main_reason": F.greatest(*reasons)["name"]})
     return running_totals(scored, [], [F.desc("anomaly_score"), "cost_entry_id"], {"anomaly_rank": F.lit(1)})
 
 
+def _signals() -> dict[str, tuple[Column, Column]]:
+    """Per signal, what makes expenses peers, and the trait that may be rare among them."""
+    delay = F.datediff(utc_day("created_at"), "incurred_on")
+    on_weekend = F.weekday("incurred_on") >= 5
+    beyond_amount = F.col("allocated") > F.col("amount_usd")
+    return {
+        "amount": (F.xxhash64("category"), _magnitude(F.col("amount_usd"))),
+        "vendor": (F.xxhash64("category"), F.xxhash64("vendor")),
+        "timing": (F.lit(0), _magnitude(delay) * 2 + on_weekend.cast("int")),
+        "by_hand": (F.col("center_id"), F.when(F.col("by_hand"), 1 + beyond_amount.cast("int")).otherwise(0)),
+    }
+
+
 def _magnitude(value: Column) -> Column:
-    """The signed number of binary digits in ``value``: a class that is twice as wide at each step."""
+    """A class of size that is twice as wide at each step, negative for negative values."""
     return (F.signum(value) * F.floor(F.log2(F.abs(value) + 1))).cast("int")
 
 
 def _rarity(rows: DataFrame, peers: str, trait: str) -> DataFrame:
-    """For each trait, in ``bits``, how small a part of the peers has a trait that is no more common.
+    """For each group of peers and trait, in bits, how small a part of the group has a trait no more common.
 
     The window runs over the distinct frequencies of a group, fewer than the square root of twice its rows.
     """
-    traits = rows.groupBy(peers, trait).count()
+    traits = materialize(rows.groupBy(peers, trait).count())
     group = Window.partitionBy(peers)
     bits = F.log2(F.sum("rows").over(group) / F.sum("rows").over(group.orderBy("count")))
-    frequencies = traits.groupBy(peers, "count").agg(F.sum("count").alias("rows")).select(peers, "count", bits.alias("bits"))
-    return skew_safe_join(traits, frequencies, [peers, "count"]).drop("count")
+    frequencies = traits.groupBy(peers, "count").agg(F.sum("count").alias("rows")).withColumn("bits", bits)
+    return skew_safe_join(traits, frequencies, [peers, "count"]).select(peers, trait, "bits")

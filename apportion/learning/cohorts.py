@@ -44,12 +44,13 @@ def suggest_cohorts(training: DataFrame, entries: DataFrame) -> DataFrame:
     by_month = Window.partitionBy("center_id").orderBy("month")
     all_months = by_month.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     nearest = F.coalesce(F.last("winner", True).over(by_month), F.first("winner", True).over(all_months))
+    suggestion = F.when(F.col("changes"), nearest).otherwise(F.col("habit"))
     suggestions = (
         entries.select(*_CENTER_MONTH)
         .distinct()
         .join(months, _CENTER_MONTH, "full")
         .join(centers, "center_id")
-        .select(*_CENTER_MONTH, F.when(F.col("changes"), nearest).otherwise(F.col("habit")).alias("suggested_cohort_id"))
+        .select(*_CENTER_MONTH, suggestion.alias("suggested_cohort_id"))
     )
     return skew_safe_join(entries, suggestions, _CENTER_MONTH, "left").drop("month")
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from apportion.functions.choosing import best
@@ -22,46 +22,41 @@ def center_spend_segments(entries: DataFrame, segments: int = 8, passes: int = 3
     with a row per category, so neither the number of centers nor that of categories is limited.
     """
     counts = entries.groupBy("center_id", "category").count()
-    centers = counts.groupBy("center_id").agg(F.sum("count").alias("entry_count"), best("category", by="count").alias("leader"))
-    share = F.round(F.col("count") / F.col("entry_count") * SCALE).cast("long")
+    centers = counts.groupBy("center_id").agg(
+        F.sum("count").alias("entry_count"), best("category", by="count").alias("leader")
+    )
+    share = _whole(F.col("count") / F.col("entry_count") * SCALE)
     profiles = materialize(skew_safe_join(counts, centers, ["center_id"]).withColumn("share", share))
 
-    led = profiles.where(F.col("category") == F.col("leader"))
-    leaders = led.groupBy("leader").count().orderBy(F.desc("count"), "leader").limit(segments - 1).collect()
-    start = F.array_position(F.lit([row.leader for row in leaders]).cast("array<string>"), F.col("leader"))
-    assigned = led.select("center_id", "entry_count", start.cast("int").alias("segment"))
-    for _ in range(passes):
-        assigned = materialize(_nearest_means(profiles, assigned, range(segments)))
+    # Each of the top categories starts a segment, and all other centers start in segment 0.
+    leading = profiles.where(F.col("category") == F.col("leader"))
+    top = leading.groupBy("leader").count().orderBy(F.desc("count"), "leader").take(segments - 1)
+    start = F.array_position(F.lit([row.leader for row in top]).cast("array<string>"), F.col("leader"))
+    assigned = leading.select("center_id", "entry_count", start.cast("int").alias("segment"))
+    for _ in range(passes if top else 0):
+        assigned = materialize(_move_to_nearest_mean(profiles, assigned))
     return assigned
 
 
-def _nearest_means(profiles: DataFrame, assigned: DataFrame, segments: range) -> DataFrame:
-    """Move each center to the segment whose mean profile is nearest."""
+def _move_to_nearest_mean(profiles: DataFrame, assigned: DataFrame) -> DataFrame:
     sizes = dict(assigned.groupBy("segment").count().collect())
-    in_use = [segment for segment in segments if segment in sizes] or [0]
-    means = (
-        profiles.join(assigned.select("center_id", "segment"), "center_id")
-        .groupBy("category")
-        .agg(
-            *(
-                F.round(F.sum(F.when(F.col("segment") == segment, F.col("share")).otherwise(0)) / sizes.get(segment, 1))
-                .cast("long")
-                .alias(f"mean_{segment}")
-                for segment in in_use
-            )
-        )
-    )
-    means = materialize(means)
-    mean = {segment: F.col(f"mean_{segment}") for segment in in_use}
-    lengths = means.agg(*(F.sum(value * value) for value in mean.values())).first()
-
-    # The squared distance, less the profile's own squared length, which is the same for every segment.
-    choices = [
-        F.struct((F.lit(length) - 2 * F.sum(F.col("share") * mean[segment])).alias("distance"), F.lit(segment).alias("segment"))
-        for segment, length in zip(in_use, lengths, strict=True)
-    ]
-    return (
-        skew_safe_join(profiles, means, ["category"])
-        .groupBy("center_id", "entry_count")
-        .agg(F.array_min(F.array(*choices))["segment"].alias("segment"))
-    )
+
+    def mean_of(segment: int) -> Column:
+        within = F.when(F.col("segment") == segment, F.col("share")).otherwise(0)
+        return _whole(F.sum(within) / sizes[segment]).alias(f"mean_{segment}")
+
+    members = profiles.join(assigned.select("center_id", "segment"), "center_id")
+    means = materialize(members.groupBy("category").agg(*map(mean_of, sizes)))
+    squared_lengths = means.agg(*(F.expr(f"sum(mean_{segment} * mean_{segment})") for segment in sizes)).first()
+
+    def choice(segment: int, squared_length: int) -> Column:
+        """The squared distance, less the profile's own squared length, which is the same for every segment."""
+        distance = squared_length - 2 * F.sum(F.col("share") * F.col(f"mean_{segment}"))
+        return F.struct(distance.alias("distance"), F.lit(segment).alias("segment"))
+
+    nearest = F.array_min(F.array(*map(choice, sizes, squared_lengths)))["segment"].alias("segment")
+    return skew_safe_join(profiles, means, ["category"]).groupBy("center_id", "entry_count").agg(nearest)
+
+
+def _whole(number: Column) -> Column:
+    return F.round(number).cast("long")

@@ -34,8 +34,9 @@ def fit_rule_percents(entries: DataFrame, ledger: DataFrame, rules: DataFrame) -
         .groupBy("center_id", "cohort_id")
         .agg(F.sum(amount * F.col("allocated_amount")).alias("products"), F.count("*").alias("support_count"))
     )
+    percent = fraction("products", "squares") * 100
     return skew_safe_join(cells, centers, ["center_id"]).select(
-        "center_id", "cohort_id", (fraction("products", "squares") * 100).alias("fitted_percent"), "entry_count", "support_count"
+        "center_id", "cohort_id", percent.alias("fitted_percent"), "entry_count", "support_count"
     )
 
 
@@ -68,7 +69,8 @@ def rebalance_shares(ledger: DataFrame, entries: DataFrame, passes: int = 10) ->
 
     def rescale(side: str, scaled_cells: DataFrame) -> DataFrame:
         """The factor per center or cohort that makes its scaled cells add up to its whole."""
-        return scaled_cells.groupBy(f"{side}_id").agg((1 / F.sum(F.col(f"of_{side}") * F.col("factor"))).alias("factor"))
+        factor = 1 / F.sum(F.col(f"of_{side}") * F.col("factor"))
+        return scaled_cells.groupBy(f"{side}_id").agg(factor.alias("factor"))
 
     cohort_factors = rescale("cohort", cells.withColumn("factor", F.lit(1.0)))
     for done in range(1, passes):
@@ -79,5 +81,5 @@ def rebalance_shares(ledger: DataFrame, entries: DataFrame, passes: int = 10) ->
 
     scaled = skew_safe_join(cells, cohort_factors, ["cohort_id"])
     center_factors = rescale("center", scaled).withColumnRenamed("factor", "center_factor")
-    percent = F.col("of_center") * F.col("factor") * F.col("center_factor") * 100
-    return skew_safe_join(scaled, center_factors, ["center_id"]).select("center_id", "cohort_id", percent.alias("proposed_percent"))
+    percent = (F.col("of_center") * F.col("factor") * F.col("center_factor") * 100).alias("proposed_percent")
+    return skew_safe_join(scaled, center_factors, ["center_id"]).select("center_id", "cohort_id", percent)

@@ -147,9 +147,11 @@ def journal_lines(ledger: DataFrame, entries: DataFrame, cohorts: DataFrame) ->
     The spend is credited to ``center`` and debited to each ``cohort:<code>``; the rest goes to ``suspense``.
     """
     journal = ["center_id", "month"]
-    charged = materialize(cohort_month_totals(ledger, entries, "center_id")).withColumnRenamed("allocated_total", "amount")
+    charged = cohort_month_totals(ledger, entries, "center_id").withColumnRenamed("allocated_total", "amount")
+    charged = materialize(charged)
     spent = center_month_spend(entries).select(*journal, (-F.col("total_spend")).alias("amount"))
-    left_over = charged.select(*spent.columns).union(spent).groupBy(*journal).agg(total(-F.col("amount")).alias("amount"))
+    both_sides = charged.select(*spent.columns).union(spent)
+    left_over = both_sides.groupBy(*journal).agg(total(-F.col("amount")).alias("amount"))
     accounts = [
         spent.withColumn("account", F.lit("center")),
         with_cohort(charged, cohorts, "cohort_code").withColumn("account", F.concat(F.lit("cohort:"), "cohort_code")),

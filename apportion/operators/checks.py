@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from apportion.functions.choosing import any_of
 from apportion.functions.money import in_limits
 from apportion.functions.parsing import conversion_error, typed_field
+from apportion.functions.text import plain_form
 from apportion.model import DATE, FEEDS, LIMITS, MONEY, Feed, ForeignKey
 from apportion.operators.joins import skew_safe_join, union_all
 from apportion.sources.tables import Tables
@@ -29,7 +30,7 @@ def check_not_null(tables: Tables, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
 def check_ranges(tables: Tables, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """Each negative amount and each percent outside (0, 100], with its ``bad_value``.
 
-    Numbers are judged as they would be stored, at two places. Text that does not convert passes here
+    Numbers are checked as they would be stored, at two places. Text that does not convert passes here
     and shows in :func:`conform_types`.
     """
     return union_all(
@@ -50,14 +51,23 @@ def check_unique(tables: Tables, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
 def check_foreign_keys(tables: Tables, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """Each center, cohort or entry that a line names although it is not stored."""
     return union_all(
-        skew_safe_join(
-            tables.read(feed).dropna(subset=[link.column]), parent_values(tables, link), [link.column], "left_anti"
-        ).select(*_finding(feed, F.lit(link.column)))
+        _orphans(tables, feed, link).select(*_finding(feed, F.lit(link.column)))
         for feed in feeds
         for link in feed.foreign_keys
     ).distinct()
 
 
+def unresolved_names(tables: Tables, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
+    """Each center name and cohort code that keeps lines from loading, with the stored one probably meant.
+
+    The ``suggestion`` equals the name once case, spacing and Unicode form are evened out. It is null unless
+    exactly one stored name does; ``candidate_count`` tells how many do.
+    """
+    return union_all(
+        _suggestions(tables, feed, link) for feed in feeds for link in feed.foreign_keys if link.parent_column != "id"
+    )
+
+
 def conform_types(tables: Tables, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """Every date and number that a line carries as text, with its typed value or its ``error``."""
     return union_all(_conversions(tables.read(feed), feed) for feed in feeds if feed.converted)
@@ -69,7 +79,11 @@ def parent_values(tables: Tables, link: ForeignKey) -> DataFrame:
 
 
 def _finding(feed: Feed, constraint: Column) -> list[Column]:
-    return [F.lit(feed.name).alias("table_name"), constraint.alias("constraint_name"), F.col("line_id").alias("row_key")]
+    return [
+        F.lit(feed.name).alias("table_name"),
+        constraint.alias("constraint_name"),
+        F.col("line_id").alias("row_key"),
+    ]
 
 
 def _findings(lines: DataFrame, feed: Feed, tests: Mapping[str, Column]) -> DataFrame:
@@ -77,6 +91,30 @@ def _findings(lines: DataFrame, feed: Feed, tests: Mapping[str, Column]) -> Data
     return lines.where(any_of(tests.values())).select(*_finding(feed, failed)).dropna(subset=["constraint_name"])
 
 
+def _orphans(tables: Tables, feed: Feed, link: ForeignKey) -> DataFrame:
+    lines = tables.read(feed).dropna(subset=[link.column])
+    return skew_safe_join(lines, parent_values(tables, link), [link.column], "left_anti")
+
+
+def _suggestions(tables: Tables, feed: Feed, link: ForeignKey) -> DataFrame:
+    name = F.col(link.column)
+    candidates = (
+        parent_values(tables, link)
+        .withColumn("form", plain_form(name))
+        .groupBy("form")
+        .agg(F.count("*").alias("candidate_count"), F.when(F.count("*") == 1, F.min(name)).alias("suggestion"))
+    )
+    unknown = _orphans(tables, feed, link).groupBy(name).agg(F.count_distinct("line_id").alias("line_count"))
+    return skew_safe_join(unknown.withColumn("form", plain_form(name)), candidates, ["form"], "left").select(
+        F.lit(feed.name).alias("table_name"),
+        F.lit(link.column).alias("column_name"),
+        name.alias("as_written"),
+        "line_count",
+        F.coalesce("candidate_count", F.lit(0)).alias("candidate_count"),
+        "suggestion",
+    )
+
+
 def _repeats(tables: Tables, feed: Feed) -> DataFrame:
     key = list(feed.key)
     lines = tables.read(feed).groupBy("line_id", *(typed_field(feed, name).alias(name) for name in key)).count()

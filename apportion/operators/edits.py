@@ -94,7 +94,7 @@ def rule_history(rules: DataFrame, edits: DataFrame) -> DataFrame:
         F.lit(False).alias("is_deleted"),
         F.lit(None).cast(INSTANT).alias("valid_from"),
     )
-    ends = edited.select("rule_id", (F.col("version_no") - 1).alias("version_no"), F.col("valid_from").alias("valid_to"))
+    ends = edited.select("rule_id", F.col("version_no") - 1, "valid_from").toDF("rule_id", "version_no", "valid_to")
     return edited.unionByName(stored).join(ends, ["rule_id", "version_no"], "left")
 
 

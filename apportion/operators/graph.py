@@ -43,9 +43,9 @@ def _first_neighbors(links: DataFrame, seed: int) -> DataFrame:
     rank_a, rank_b = (F.xxhash64(F.lit(seed), end) for end in ("a", "b"))
     first = F.when(rank_a < rank_b, F.col("a")).otherwise(F.col("b"))
     return (
-        links.select(F.explode(F.array("a", "b")).alias("node"), first.alias("first"), F.least(rank_a, rank_b).alias("rank"))
+        links.withColumn("node", F.explode(F.array("a", "b")))
         .groupBy("node")
-        .agg(F.min_by("first", "rank").alias("component"))
+        .agg(F.min_by(first, F.least(rank_a, rank_b)).alias("component"))
     )
 
 

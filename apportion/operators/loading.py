@@ -20,7 +20,7 @@ VALID, REJECTED, UNRESOLVED = "valid", "rejected", "unresolved"
 
 
 def screen(lines: DataFrame, feed: Feed, tables: Tables) -> DataFrame:
-    """Judge every line of a feed, dropping none.
+    """Check every line of a feed, dropping none.
 
     The ``verdict`` is ``unresolved`` if the line names no stored parent, else ``rejected`` if it breaks a
     constraint, else ``valid``; ``reason`` is the first fault found. The feed's own columns stay as sent, and

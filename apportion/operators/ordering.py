@@ -21,10 +21,14 @@ def running_totals(
 
     ``order_by`` must not tie within a group, and no summand may be null. Summing 1 numbers the rows.
     """
+    if not group_by:
+        return running_totals(rows.withColumn("_all", F.lit(0)), ["_all"], order_by, sums).drop("_all")
+
     # The cuts come from a sample, so they are written down before two plans depend on them.
     sliced = materialize(rows.repartitionByRange(*group_by, *order_by).withColumn("_slice", F.spark_partition_id()))
     piece = [*group_by, "_slice"]
 
+    # This window holds one row per slice of a group.
     earlier_slices = Window.partitionBy(*group_by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         sliced.groupBy(*piece)

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from apportion.functions.dates import month_of, utc_midnight
+from apportion.functions.dates import DateRange, month_of, utc_midnight
 from apportion.functions.money import or_zero, share_of, total
 from apportion.model import LEDGER, MONEY, RULE_METHOD
-from apportion.operators.allocation import due_shares, join_in_force
+from apportion.operators.allocation import due_shares, entries_in, join_in_force
 from apportion.operators.joins import skew_safe_join, with_cohort, with_entry
-from apportion.operators.totals import entries_without_allocations, entry_balances
 from apportion.operators.rules import ever_in_force, rule_coverage_timeline
+from apportion.operators.totals import entries_without_allocations, entry_balances
 
 # The last day of each band of the aging report, and the band's name.
 AGE_BANDS = ((30, "0-30"), (60, "31-60"), (90, "61-90"))
@@ -46,6 +46,31 @@ def ledger_drift(entries: DataFrame, rules: DataFrame, ledger: DataFrame) -> Dat
     )
 
 
+def recalculation_impact(
+    entries: DataFrame, rules: DataFrame, ledger: DataFrame, cohorts: DataFrame, period: DateRange
+) -> DataFrame:
+    """What recalculating the period would do to each cohort's monthly cost, for sign-off before it is run.
+
+    A recalculation also removes rows made by hand; ``by_hand_total`` is what they amount to. A cohort and month
+    is listed if its total would change or if it would lose such an amount.
+    """
+    key = ["cohort_id", "month"]
+    stored = with_entry(ledger, entries_in(entries, period)).withColumnRenamed("allocated_amount", "stored")
+    due = due_shares(entries, rules, period).select(*key, F.col("allocated_amount").alias("due"))
+    changes = (
+        stored.unionByName(due, allowMissingColumns=True)
+        .groupBy(*key)
+        .agg(
+            total("stored").alias("stored_total"),
+            total(F.when(F.col("method") != RULE_METHOD, F.col("stored"))).alias("by_hand_total"),
+            total("due").alias("recalculated_total"),
+        )
+        .withColumn("difference", or_zero(F.col("recalculated_total") - F.col("stored_total")))
+        .where((F.col("difference") != 0) | (F.col("by_hand_total") != 0))
+    )
+    return with_cohort(changes, cohorts, "cohort_code").select("cohort_code", *changes.drop("cohort_id").columns)
+
+
 def gap_breakdown(entries: DataFrame, rules: DataFrame, ledger: DataFrame) -> DataFrame:
     """Each center's monthly allocation gap, split by cause into three parts that add up to it.
 
@@ -189,7 +214,8 @@ def proposed_rules_impact(entries: DataFrame, rules: DataFrame, proposed: DataFr
     terms = ["center_id", "cohort_id", "percent", "effective_start", "effective_end"]
 
     def ranked(source: DataFrame, is_proposed: bool, order: str) -> DataFrame:
-        return source.select(F.struct(F.lit(is_proposed).alias("is_proposed"), F.col(order).alias("order")).alias("id"), *terms)
+        precedence = F.struct(F.lit(is_proposed).alias("is_proposed"), F.col(order).alias("order"))
+        return source.select(precedence.alias("id"), *terms)
 
     is_proposed, amount = F.col("rule_id.is_proposed"), F.col("allocated_amount")
     changes = (

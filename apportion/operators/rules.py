@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from apportion.functions.money import coverage_status
 from apportion.model import PERCENT_TOTAL
-from apportion.operators.joins import skew_safe_join
+from apportion.operators.joins import skew_safe_join, with_cohort
 
 PAIR = ("center_id", "cohort_id")
 
@@ -42,6 +42,29 @@ def conflict_periods(rules: DataFrame) -> DataFrame:
     return _steady_periods(rules, PAIR).where(F.col("rule_count") > 1).drop("total_percent")
 
 
+def rules_outside_cohort_dates(rules: DataFrame, cohorts: DataFrame) -> DataFrame:
+    """The rules that can charge a cohort before it starts or after it ends, which allocation does not prevent.
+
+    ``trimmed_start`` and ``trimmed_end`` are the days that rule and cohort share; both are null if there are none.
+    """
+    early = F.col("effective_start") < F.col("start_date")
+    late = F.coalesce(F.col("effective_end") > F.col("end_date"), F.col("end_date").isNotNull())
+    first, last = F.greatest("effective_start", "start_date"), F.least("effective_end", "end_date")
+    shares_days = last.isNull() | (first <= last)
+    return (
+        with_cohort(rules.where(ever_in_force()), cohorts, "cohort_code", "start_date", "end_date")
+        .where(early | late)
+        .select(
+            F.col("id").alias("rule_id"),
+            "cohort_code",
+            early.alias("starts_early"),
+            late.alias("ends_late"),
+            F.when(shares_days, first).alias("trimmed_start"),
+            F.when(shares_days, last).alias("trimmed_end"),
+        )
+    )
+
+
 def rule_overlaps(rules: DataFrame) -> DataFrame:
     """Each two rules of one center and cohort that share a day, with the days that they share.
 

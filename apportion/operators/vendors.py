@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-import unicodedata
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from apportion.functions.choosing import best
 from apportion.functions.dates import month_number, month_of
 from apportion.functions.money import or_zero, total
-from apportion.model import TEXT
+from apportion.functions.text import plain_form
 from apportion.operators.graph import connected_components, with_component
 from apportion.operators.identity import assign_ids
 from apportion.operators.joins import skew_safe_join, with_cohort, with_entry
@@ -33,8 +30,9 @@ def cohort_top_vendors(ledger: DataFrame, entries: DataFrame, top: int = 5) -> D
         with_entry(ledger, entries, "vendor")
         .groupBy("cohort_id", "vendor")
         .agg(total("allocated_amount").alias("allocated_total"), F.count("*").alias("entry_count"))
-        .select("cohort_id", F.row_number().over(by_amount).alias("vendor_rank"), "vendor", "allocated_total", "entry_count")
+        .withColumn("vendor_rank", F.row_number().over(by_amount))
         .where(F.col("vendor_rank") <= top)
+        .select("cohort_id", "vendor_rank", "vendor", "allocated_total", "entry_count")
     )
 
 
@@ -42,7 +40,7 @@ def vendor_concentration(entries: DataFrame, tier_a_percent: int = 80, tier_b_pe
     """All vendors ranked by spend, in tier A, B or C by how much of all spend is ranked ahead of them."""
     vendors = entries.groupBy("vendor").agg(total("amount_usd").alias("total_spend"))
     sums = {"vendor_rank": F.lit(1), "cumulative_spend": F.col("total_spend")}
-    ahead = (or_zero("cumulative_spend") - F.col("total_spend")) * 100
+    ahead = (F.col("cumulative_spend") - F.col("total_spend")) * 100
     tier = (
         F.when(ahead < F.col("all_spend") * tier_a_percent, "A")
         .when(ahead < F.col("all_spend") * tier_b_percent, "B")
@@ -51,7 +49,8 @@ def vendor_concentration(entries: DataFrame, tier_a_percent: int = 80, tier_b_pe
     return (
         running_totals(vendors, [], [F.desc("total_spend"), "vendor"], sums)
         .withColumn("all_spend", entries.agg(total("amount_usd")).scalar())
-        .select("vendor", "vendor_rank", "total_spend", or_zero("cumulative_spend").alias("cumulative_spend"), tier.alias("tier"))
+        .withColumn("cumulative_spend", or_zero("cumulative_spend"))
+        .select("vendor", "vendor_rank", "total_spend", "cumulative_spend", tier.alias("tier"))
     )
 
 
@@ -119,17 +118,6 @@ def vendor_name_clusters(entries: DataFrame) -> DataFrame:
     )
 
 
-def plain_form(name: Column) -> Column:
-    """``name`` in Unicode NFC and lower case, with outer spaces removed and inner ones single."""
-
-    # Spark has no built-in for Unicode normalization.
-    @F.pandas_udf(TEXT)
-    def composed_lower(names: pd.Series) -> pd.Series:
-        return names.map(lambda text: unicodedata.normalize("NFC", text).lower(), na_action="ignore")
-
-    return F.regexp_replace(F.trim(composed_lower(name)), " +", " ")
-
-
 def _one_edit_links(forms: DataFrame) -> DataFrame:
     """Links that connect all forms one edit apart, without comparing any two.
 

@@ -34,7 +34,7 @@ JOURNAL = Table("journal", {"center_id": ID, "account": TEXT, "amount": MONEY_TO
 
 
 def export_reports(tables: Tables, output: str) -> DataFrame:
-    """Write the nine standard reports as Parquet, and return a row count and a control total for each.
+    """Write the nine standard reports as Parquet, and return each one's row count, control total and folder.
 
     Each report gets a new folder under ``output``, in which the files, taken by name, keep the report's order.
     The set replaces the previous one as a whole once all nine are written. The first failure stops the export,
@@ -45,10 +45,12 @@ def export_reports(tables: Tables, output: str) -> DataFrame:
 
         def write(name: str) -> DataFrame:
             table = Table(name, {field.name: field.dataType for field in reports[name].schema})
-            return export.replace(table, reports[name]).agg(
+            written = export.replace(table, reports[name])
+            return written.agg(
                 F.lit(name).alias("report"),
                 F.count("*").alias("row_count"),
                 total(CONTROL_COLUMNS[name]).alias("control_total"),
+                F.lit(export.paths(name)[0]).alias("folder"),
             )
 
         return union_all(map_concurrently(tables.spark, write, reports))

@@ -90,7 +90,7 @@ def recalculate_allocations(store: Store, period: DateRange) -> RunCounts:
         return RunCounts(deleted, changes.insert(MONTHLY_LEDGER, due_shares(entries, changes.rules, period)))
 
 
-def backfill_allocations(store: Store, run: str, months_per_step: int = 12, max_steps: int | None = None) -> list[date]:
+def backfill_allocations(store: Store, run: str, months_per_step: int = 1, max_steps: int | None = None) -> list[date]:
     """Apply the rules to all history, oldest months first, and return the months done in this call.
 
     Each step commits its rows together with the list of finished months. Called again for the same
@@ -98,7 +98,8 @@ def backfill_allocations(store: Store, run: str, months_per_step: int = 12, max_
     """
     mark = f"backfill.{run}"
     state = store.snapshot()
-    pending = sorted(months_in(state.entries, "incurred_on") - set(map(date.fromisoformat, state.marks.get(mark, []))))
+    finished = set(map(date.fromisoformat, state.marks.get(mark, [])))
+    pending = sorted(months_in(state.entries, "incurred_on") - finished)
     steps = [pending[at : at + months_per_step] for at in range(0, len(pending), months_per_step)][:max_steps]
     for months in steps:
         with store.transaction() as changes:
@@ -122,10 +123,11 @@ def recalculate_month_by_month(store: Store) -> DataFrame:
         remove_shares(changes, entries, months)
         changes.insert(MONTHLY_LEDGER, due_shares(entries, changes.rules))
 
+    refused_months = local_frame(store.spark, {"month": DATE, "conflict_count": COUNT}, conflict_counts.items())
     refused = F.col("conflict_count") > 0
     return (
         compare_months(before, changes)
-        .join(local_frame(store.spark, {"month": DATE, "conflict_count": COUNT}, conflict_counts.items()), "month", "left")
+        .join(refused_months, "month", "left")
         .fillna(0, "conflict_count")
         .select(
             "month",
@@ -141,7 +143,11 @@ def recalculate_month_by_month(store: Store) -> DataFrame:
 def compare_months(before: Snapshot, after: Snapshot) -> DataFrame:
     """Per month with entries: their count, the ledger rows in both states, and the total in the later one."""
     old = monthly_ledger(before).groupBy("month").agg(F.count("*").alias("rows_before"))
-    new = monthly_ledger(after).groupBy("month").agg(F.count("*").alias("rows_after"), total("allocated_amount").alias("allocated_total"))
+    new = (
+        monthly_ledger(after)
+        .groupBy("month")
+        .agg(F.count("*").alias("rows_after"), total("allocated_amount").alias("allocated_total"))
+    )
     return (
         after.entries.groupBy(month_of("incurred_on").alias("month"))
         .agg(F.count("*").alias("entry_count"))

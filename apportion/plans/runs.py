@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from apportion.errors import RuleConflict
 from apportion.functions.dates import DateRange
-from apportion.model import COUNT, LEDGER, MONTHLY_LEDGER, STORED_TABLES, TEXT
+from apportion.model import CENTERS, COHORTS, COUNT, ENTRIES, MONTHLY_LEDGER, RULES, TEXT
 from apportion.operators.joins import union_all
 from apportion.operators.reports import REPORTS
 from apportion.plans.exports import export_reports
@@ -57,7 +57,10 @@ def row_count_audit(store: Store, period: DateRange) -> DataFrame:
 
     relations = {"cost_centers": final.centers, "cohorts": final.cohorts, "allocations": applied.ledger}
     relations |= {measure: REPORTS[report](final) for measure, report in AUDITED_REPORTS.items()}
-    counted = [rows.agg(F.lit(measure).alias("measure"), F.count("*").alias("row_count")) for measure, rows in relations.items()]
+    counted = [
+        rows.agg(F.lit(measure).alias("measure"), F.count("*").alias("row_count"))
+        for measure, rows in relations.items()
+    ]
     reported = {"inserted_allocations": inserted, **recalculated._asdict()}
     return union_all([*counted, local_frame(store.spark, {"measure": TEXT, "row_count": COUNT}, reported.items())])
 
@@ -69,6 +72,6 @@ def compact(store: Store) -> None:
     """
     with store.transaction() as changes:
         changes.replace(MONTHLY_LEDGER, monthly_ledger(changes))
-        for table in STORED_TABLES:
-            if table is not LEDGER:
-                changes.replace(table, changes.read(table) if table.month_from else changes.read(table).hint("rebalance"))
+        changes.replace(ENTRIES, changes.entries)
+        for table in (CENTERS, COHORTS, RULES):
+            changes.replace(table, changes.read(table).hint("rebalance"))

@@ -94,7 +94,8 @@ ALLOCATION_RUN_COUNTS_SQL = f"""
 def apply_allocations(spark: SparkSession, folder: str, period: DateRange = DEFAULT_PERIOD) -> DataFrame:
     """The whole ledger after adding the shares that it lacks for the period."""
     store = Workspace(spark, folder).trial_store()
-    ledger.apply_allocations(store, period)
+    inserted = ledger.apply_allocations(store, period)
+    log.info("applied %s: %d rows inserted", period, inserted)
     return store.snapshot().ledger.select(*LEDGER_VALUE_COLUMNS)
 
 
@@ -129,7 +130,8 @@ def recalculate_allocations(spark: SparkSession, folder: str, period: DateRange
     """The whole ledger after recalculating the period. A refused run is logged and leaves it as it was."""
     store = Workspace(spark, folder).trial_store()
     try:
-        ledger.recalculate_allocations(store, period)
+        counts = ledger.recalculate_allocations(store, period)
+        log.info("recalculated %s: %d rows deleted, %d inserted", period, *counts)
     except RuleConflict as refusal:
         log.error("%s", refusal)
     return store.snapshot().ledger.select(*LEDGER_VALUE_COLUMNS)
@@ -141,11 +143,11 @@ RECALCULATE_ALLOCATIONS_SQL = f"""
 
 
 def backfill_allocations(spark: SparkSession, folder: str) -> DataFrame:
-    """Allocate all history, pausing after the first step and then resuming; report on each month."""
+    """Allocate all history, pausing after the first month and then resuming; report on each month."""
     store = Workspace(spark, folder).trial_store()
     before = store.snapshot()
     ledger.backfill_allocations(store, run="trial", max_steps=1)
-    ledger.backfill_allocations(store, run="trial")
+    ledger.backfill_allocations(store, run="trial", months_per_step=24)
     inserted = (F.col("rows_after") - F.col("rows_before")).alias("inserted_count")
     return ledger.compare_months(before, store.snapshot()).select(
         "month", "entry_count", "rows_before", inserted, "allocated_total"

@@ -57,9 +57,12 @@ def center_cohort_chargeback(spark: SparkSession, folder: str) -> DataFrame:
 
 
 CENTER_COHORT_CHARGEBACK_SQL = f"""
-    SELECT year, cost_center, cohort_code, allocated_total, allocated_total::DOUBLE / nullif(spend, 0) AS share_of_center,
-           allocated_total::DOUBLE / nullif(sum(allocated_total) OVER (PARTITION BY year, cohort_id), 0) AS share_of_cohort
-    FROM (SELECT year(incurred_on)::INT AS year, center_id, cohort_id, {sql_total("allocated_amount")} AS allocated_total
+    SELECT year, cost_center, cohort_code, allocated_total,
+           allocated_total::DOUBLE / nullif(spend, 0) AS share_of_center,
+           allocated_total::DOUBLE / nullif(sum(allocated_total) OVER (PARTITION BY year, cohort_id), 0)
+               AS share_of_cohort
+    FROM (SELECT year(incurred_on)::INT AS year, center_id, cohort_id,
+                 {sql_total("allocated_amount")} AS allocated_total
           FROM {CHARGES} GROUP BY ALL)
     JOIN (SELECT year(incurred_on)::INT AS year, center_id, sum(amount_usd) AS spend FROM cost_entries GROUP BY ALL)
         USING (year, center_id)
@@ -86,7 +89,8 @@ def spread_unallocated_spend(spark: SparkSession, folder: str) -> DataFrame:
 
 SPREAD_UNALLOCATED_SPEND_SQL = f"""
     WITH centers AS (
-        SELECT center_id, month, (sum(amount_usd) * 100)::HUGEINT AS spent, (sum(allocated_total) * 100)::HUGEINT AS whole
+        SELECT center_id, month, (sum(amount_usd) * 100)::HUGEINT AS spent,
+               (sum(allocated_total) * 100)::HUGEINT AS whole
         FROM {BALANCES} GROUP BY ALL),
     portions AS (
         SELECT *, (portion * 100)::HUGEINT AS part,

@@ -7,7 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from apportion.model import ENTRY_FEED
 from apportion.operators import audit, checks, duplicates
 from apportion.operators.loading import screen, valid_rows
-from apportion.queries.common import BALANCES, ENTRY_LINES, RULE_LINES, sql_date, sql_is_number, sql_number
+from apportion.queries.common import (
+    BALANCES,
+    ENTRY_LINES,
+    RULE_LINES,
+    sql_date,
+    sql_is_number,
+    sql_number,
+    sql_plain_form,
+)
 from apportion.sources.workspace import Workspace
 
 
@@ -101,6 +109,26 @@ CHECK_FOREIGN_KEYS_SQL = " UNION ALL ".join(
 )
 
 
+def unresolved_names(spark: SparkSession, folder: str) -> DataFrame:
+    """The center names and cohort codes that keep feed lines from loading, and what was probably meant."""
+    return checks.unresolved_names(Workspace(spark, folder))
+
+
+UNRESOLVED_NAMES_SQL = " UNION ALL ".join(
+    f"""
+    SELECT '{feed}' AS table_name, '{column}' AS column_name, l.{column} AS as_written,
+           count(DISTINCT line_id) AS line_count, count(DISTINCT p.id) AS candidate_count,
+           if(candidate_count = 1, min(p.{name}), NULL) AS suggestion
+    FROM {feed} l LEFT JOIN {parents} p ON {sql_plain_form(f"l.{column}")} = {sql_plain_form(f"p.{name}")}
+    WHERE l.{column} IS NOT NULL AND l.{column} NOT IN (SELECT {name} FROM {parents}) GROUP BY l.{column}"""
+    for feed, column, parents, name in (
+        ("incoming_entries", "center_name", "cost_centers", "name"),
+        ("incoming_rules", "center_name", "cost_centers", "name"),
+        ("incoming_rules", "cohort_code", "program_cohorts", "cohort_code"),
+    )
+)
+
+
 def conform_types(spark: SparkSession, folder: str) -> DataFrame:
     """The feeds' dates and numbers in their declared types, with an error where the text does not convert."""
     return checks.conform_types(Workspace(spark, folder))
@@ -139,7 +167,7 @@ def _audit(table: str, required: str, out_of_range: str, key: str) -> str:
     def any_null(columns: str) -> str:
         return " OR ".join(f"t.{column} IS NULL" for column in columns.split(", "))
 
-    repeated = [f"(NOT ({any_null(columns)}) AND count(*) OVER (PARTITION BY {columns}) > 1)" for columns in ("id", key)]
+    repeated = [f"(NOT ({any_null(names)}) AND count(*) OVER (PARTITION BY {names}) > 1)" for names in ("id", key)]
     orphaned = [
         f"({column} IS NOT NULL AND NOT EXISTS (FROM {parent} p WHERE p.id = t.{column}))"
         for column, parent in _PARENTS.items()

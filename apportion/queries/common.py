@@ -37,6 +37,10 @@ def sql_number(text: str, digits: int) -> str:
     return f"CASE WHEN {sql_is_number(text)} THEN try_cast({value} AS DECIMAL({digits}, 2)) END"
 
 
+def sql_plain_form(name: str) -> str:
+    return f"regexp_replace(trim(lower(nfc_normalize({name})), ' '), ' +', ' ', 'g')"
+
+
 def sql_matches(entries: str = "cost_entries", rules: str = "allocation_rules") -> str:
     """A subquery of every entry with every rule in force for it, priced."""
     return f"""(

@@ -74,11 +74,14 @@ def rebalance_shares(spark: SparkSession, folder: str) -> DataFrame:
 REBALANCE_SHARES_SQL = f"""
     WITH RECURSIVE cells AS (
         SELECT center_id, cohort_id, spend::DOUBLE AS spend, sum(allocated_amount)::DOUBLE AS value
-        FROM {CHARGES} JOIN (SELECT center_id, sum(amount_usd) AS spend FROM cost_entries GROUP BY ALL) USING (center_id)
+        FROM {CHARGES}
+        JOIN (SELECT center_id, sum(amount_usd) AS spend FROM cost_entries GROUP BY ALL) USING (center_id)
         WHERE spend > 0 GROUP BY ALL HAVING value > 0),
     fitted AS (
-        SELECT 0 AS pass, center_id, cohort_id, spend, sum(value) OVER (PARTITION BY cohort_id) AS target, value FROM cells
+        SELECT 0 AS pass, center_id, cohort_id, spend, sum(value) OVER (PARTITION BY cohort_id) AS target, value
+        FROM cells
         UNION ALL
         SELECT pass + 1, center_id, cohort_id, spend, target, scaled * spend / sum(scaled) OVER (PARTITION BY center_id)
-        FROM (SELECT *, value * target / sum(value) OVER (PARTITION BY cohort_id) AS scaled FROM fitted WHERE pass < 10))
+        FROM (SELECT *, value * target / sum(value) OVER (PARTITION BY cohort_id) AS scaled
+              FROM fitted WHERE pass < 10))
     SELECT center_id, cohort_id, 100 * value / spend AS proposed_percent FROM fitted WHERE pass = 10"""

@@ -94,7 +94,8 @@ LOAD_COHORTS_SQL = f"""
 
 def load_cost_entries(spark: SparkSession, folder: str) -> DataFrame:
     """The entries after appending every valid line of the feed that names a stored center."""
-    return _load(spark, folder, ENTRY_FEED, "center_id", "incurred_on", "vendor", "category", "amount_usd", "description")
+    columns = ("center_id", "incurred_on", "vendor", "category", "amount_usd", "description")
+    return _load(spark, folder, ENTRY_FEED, *columns)
 
 
 LOAD_COST_ENTRIES_SQL = f"""
@@ -192,7 +193,8 @@ LOAD_ALLOCATE_REPORT_SQL = f"""
     all_entries AS (
         SELECT [0, e.id] AS id, name AS center_id, incurred_on, amount_usd
         FROM cost_entries e JOIN cost_centers c ON c.id = e.center_id
-        UNION ALL SELECT [1, row_number() OVER ()], center_name, spent_on, amount FROM entry_lines WHERE known AND valid),
+        UNION ALL SELECT [1, row_number() OVER ()], center_name, spent_on, amount
+        FROM entry_lines WHERE known AND valid),
     all_rules (id, center_id, cohort_id, percent, effective_start, effective_end) AS (
         SELECT * REPLACE ([0, id] AS id) FROM stored_rules
         UNION ALL SELECT [1, line_id], center_name, cohort_code, rate, first_day, last_day FROM new_rules),

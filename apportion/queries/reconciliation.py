@@ -4,8 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from apportion.functions.dates import DateRange
 from apportion.operators import reconciliation
-from apportion.queries.common import BALANCES, CHARGES, COHORT_DETAILS, MATCHES, SHARES, sql_total
+from apportion.queries.common import (
+    BALANCES,
+    CHARGES,
+    COHORT_DETAILS,
+    DEFAULT_PERIOD,
+    IN_PERIOD,
+    MATCHES,
+    SHARES,
+    sql_total,
+)
 from apportion.sources.workspace import Workspace
 
 
@@ -24,6 +34,22 @@ LEDGER_DRIFT_SQL = f"""
     WHERE stored_amount IS DISTINCT FROM expected_amount"""
 
 
+def recalculation_impact(spark: SparkSession, folder: str, period: DateRange = DEFAULT_PERIOD) -> DataFrame:
+    """How recalculating the period would change each cohort's monthly cost, and what hand-made amounts it drops."""
+    tables = Workspace(spark, folder)
+    return reconciliation.recalculation_impact(tables.entries, tables.rules, tables.ledger, tables.cohorts, period)
+
+
+RECALCULATION_IMPACT_SQL = f"""
+    SELECT cohort_code, month, {sql_total("allocated_amount", "is_stored")} AS stored_total,
+           {sql_total("allocated_amount", "method <> 'rule'")} AS by_hand_total,
+           {sql_total("allocated_amount", "NOT is_stored")} AS recalculated_total,
+           (recalculated_total - stored_total)::DECIMAL(22, 2) AS difference
+    FROM (SELECT *, true AS is_stored FROM {CHARGES} UNION ALL BY NAME SELECT *, false AS is_stored FROM {SHARES})
+    JOIN {COHORT_DETAILS} USING (cohort_id) WHERE {IN_PERIOD}
+    GROUP BY cohort_code, month HAVING difference <> 0 OR by_hand_total <> 0"""
+
+
 def gap_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     """Each center's monthly allocation gap, explained as coverage, rounding and posting."""
     tables = Workspace(spark, folder)

@@ -138,7 +138,7 @@ CENTER_ALLOCATION_VARIANCE_SQL = f"""
 
 def export_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Write the nine standard reports; return each one's row count and control total as read back."""
-    return exports.export_reports(Workspace(spark, folder), scratch_folder(spark, "reports"))
+    return exports.export_reports(Workspace(spark, folder), scratch_folder(spark, "reports")).drop("folder")
 
 
 EXPORT_REPORTS_SQL = " UNION ALL ".join(

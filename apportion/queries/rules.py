@@ -73,6 +73,22 @@ RULE_OVERLAPS_SQL = """
     WHERE a.id < b.id AND overlap_start <= coalesce(overlap_end, 'infinity')"""
 
 
+def rules_outside_cohort_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """The rules that reach beyond their cohort's own dates, with the period that they could be trimmed to."""
+    tables = Workspace(spark, folder)
+    return rules.rules_outside_cohort_dates(tables.rules, tables.cohorts)
+
+
+RULES_OUTSIDE_COHORT_DATES_SQL = f"""
+    SELECT id AS rule_id, cohort_code, effective_start < start_date AS starts_early, rule_end > cohort_end AS ends_late,
+           if(first_day <= least(rule_end, cohort_end), first_day, NULL) AS trimmed_start,
+           if(trimmed_start IS NULL, NULL, nullif(least(rule_end, cohort_end), 'infinity')) AS trimmed_end
+    FROM (SELECT *, coalesce(effective_end, 'infinity') AS rule_end, coalesce(end_date, 'infinity') AS cohort_end,
+                 greatest(effective_start, start_date) AS first_day
+          FROM allocation_rules JOIN {COHORT_DETAILS} USING (cohort_id))
+    WHERE effective_start <= rule_end AND (starts_early OR ends_late)"""
+
+
 def flatten_rule_overlaps(spark: SparkSession, folder: str) -> DataFrame:
     """The rules as periods without conflicts that allocate the same amounts."""
     return rules.flatten_rule_overlaps(Workspace(spark, folder).rules)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from apportion.operators import amounts, vendors
 from apportion.plans import summaries
-from apportion.queries.common import CHARGES, MONTH, sql_total
+from apportion.queries.common import CHARGES, MONTH, sql_plain_form, sql_total
 from apportion.sources.workspace import Workspace
 
 
@@ -56,10 +56,9 @@ def vendor_name_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return vendors.vendor_name_clusters(Workspace(spark, folder).entries)
 
 
-VENDOR_NAME_CLUSTERS_SQL = """
+VENDOR_NAME_CLUSTERS_SQL = f"""
     WITH RECURSIVE spellings AS (
-        SELECT vendor, regexp_replace(trim(lower(nfc_normalize(vendor)), ' '), ' +', ' ', 'g') AS form,
-               count(*) AS uses, sum(amount_usd) AS spend
+        SELECT vendor, {sql_plain_form("vendor")} AS form, count(*) AS uses, sum(amount_usd) AS spend
         FROM cost_entries GROUP BY vendor),
     forms AS (SELECT DISTINCT form FROM spellings),
     cuts AS (
@@ -111,7 +110,8 @@ def monetary_unit_sample(spark: SparkSession, folder: str) -> DataFrame:
 
 MONETARY_UNIT_SAMPLE_SQL = """
     WITH laid_out AS (
-        SELECT id AS cost_entry_id, amount_usd, (sum(amount_usd) OVER (ORDER BY id))::DECIMAL(22, 2) AS cumulative_amount
+        SELECT id AS cost_entry_id, amount_usd,
+               (sum(amount_usd) OVER (ORDER BY id))::DECIMAL(22, 2) AS cumulative_amount
         FROM cost_entries),
     points AS (SELECT unnest(generate_series(7500, ceil(sum(amount_usd))::BIGINT, 25000)) AS point FROM cost_entries)
     SELECT laid_out.*, count(*) AS hit_count

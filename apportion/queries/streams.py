@@ -85,7 +85,8 @@ def stream_overdue_entries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 STREAM_OVERDUE_ENTRIES_SQL = """
-    FROM (SELECT id AS cost_entry_id, center_id, amount_usd, created_at + INTERVAL 240 HOUR AS due_at FROM cost_entries) e
+    FROM (SELECT id AS cost_entry_id, center_id, amount_usd, created_at + INTERVAL 240 HOUR AS due_at
+          FROM cost_entries) e
     WHERE NOT EXISTS (FROM allocations a WHERE a.cost_entry_id = e.cost_entry_id AND a.created_at <= due_at)
       AND due_at < greatest((SELECT max(created_at) FROM cost_entries), (SELECT max(created_at) FROM allocations))"""
 

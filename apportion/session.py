@@ -19,6 +19,8 @@ STARTUP_SETTINGS = {
 # These apply unless the cluster or the caller has chosen otherwise.
 TUNING = {
     "spark.sql.session.timeZone": "UTC",
+    # Spark's default encoding of timestamps has no statistics, so a filter on the load time could skip no file.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # The rows of a hot key compress well, so their partition is slow long before it is large.
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",

@@ -91,6 +91,15 @@ class Snapshot(Tables):
         """The version of the table's last change other than an insert, which load times do not reveal."""
         return self.marks.get(f"{table.name}.last_revised", 0)
 
+    def unused_folders(self) -> list[str]:
+        """The folders of earlier and of failed writes of which this state reads nothing."""
+        root = SharedPath(self.spark, self.location)
+        used = {folder.path.split(f"/{MONTH_FOLDER}=")[0] for parts in self.folders.values() for folder in parts}
+        # A write whose name sorts later belongs to a transaction that may still commit.
+        writes = [(name, write) for name in self.folders for write in (root / name).names()]
+        earlier = [f"{name}/{write}" for name, write in writes if write < f"{self.version + 1:010d}"]
+        return [f"{self.location}/{path}" for path in earlier if path not in used]
+
     def _scan(self, table: Table, paths: list[str]) -> DataFrame:
         if not paths:
             return local_frame(self.spark, table.columns, [])

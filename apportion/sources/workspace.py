@@ -26,6 +26,13 @@ class Workspace(TableFolder):
             return self._committed.read(table)
         return super().read(table)
 
+    def derived_tables(self) -> dict[str, DataFrame]:
+        """What jobs have written to the store besides the five tables: quarantines, summaries and alerts."""
+        if not self._committed:
+            return {}
+        names = self._committed.folders.keys() - {table.name for table in STORED_TABLES}
+        return {name: self.spark.read.parquet(*paths) for name in names if (paths := self._committed.paths(name))}
+
     def trial_store(self) -> Store:
         """A scratch store that starts from these tables without copying them, for a job to change."""
         location = scratch_folder(self.spark, "store")

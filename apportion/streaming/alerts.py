@@ -33,7 +33,9 @@ DUPLICATE_ALERTS = Table(
 )
 
 
-def overdue_entries(entries: DataFrame, ledger: DataFrame, store: Store, grace: timedelta = timedelta(hours=240)) -> StreamJob:
+def overdue_entries(
+    entries: DataFrame, ledger: DataFrame, store: Store, grace: timedelta = timedelta(hours=240)
+) -> StreamJob:
     """Keep in :data:`OVERDUE_ALERTS` each expense that got no ledger row within ``grace`` of being loaded.
 
     Time is the latest ``created_at`` seen on either stream. An expense waits in :data:`AWAITED_ENTRIES`
@@ -41,8 +43,8 @@ def overdue_entries(entries: DataFrame, ledger: DataFrame, store: Store, grace:
     alert, the alert is withdrawn, where a watermark would have dropped the row.
     """
     loaded_at = F.unix_micros("created_at")
-    due_at = F.timestamp_micros(loaded_at + grace // timedelta(microseconds=1))
-    expenses = entries.select(F.col("id").alias("cost_entry_id"), "center_id", "amount_usd", due_at.alias("due_at"), "created_at")
+    due_at = F.timestamp_micros(loaded_at + grace // timedelta(microseconds=1)).alias("due_at")
+    expenses = entries.select(F.col("id").alias("cost_entry_id"), "center_id", "amount_usd", due_at, "created_at")
     postings = ledger.select("cost_entry_id", F.col("created_at").alias("posted_at"), "created_at")
     per_entry = (
         expenses.unionByName(postings, allowMissingColumns=True)
@@ -76,14 +78,15 @@ def duplicate_alerts(entries: DataFrame, store: Store, days: int = 7) -> StreamJ
     """Keep in :data:`DUPLICATE_ALERTS` each expense that looks like a second payment of an earlier one.
 
     Payments are remembered in the store for good. A batch can change the alerts of equal payments within
-    ``days`` of its own, and those depend on payments within twice that, so only these are judged again.
+    ``days`` of its own, and those depend on payments within twice that, so only these are looked at again.
     """
 
     def merge(changes: Transaction, batch: DataFrame) -> None:
         arrived = changes.append(SEEN_PAYMENTS, batch).select(*PAYMENT, F.col("incurred_on").alias("day")).distinct()
 
         def near_arrivals(rows: DataFrame, reach: int) -> DataFrame:
-            return skew_safe_join(rows, arrived, PAYMENT, "left_semi", where=F.abs(F.datediff("incurred_on", "day")) <= reach)
+            is_near = F.abs(F.datediff("incurred_on", "day")) <= reach
+            return skew_safe_join(rows, arrived, PAYMENT, "left_semi", where=is_near)
 
         steps = F.explode(F.sequence(F.lit(-2 * days), F.lit(2 * days))).alias("step")
         context_days = batch.select("incurred_on").distinct().select("incurred_on", steps)

@@ -20,7 +20,9 @@ STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStor
 
 def watch(spark: SparkSession, table: Table, folder: str, files_per_batch: int = 10_000) -> DataFrame:
     """The rows of the Parquet files that land in ``folder``, as a stream under the declared schema."""
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    # By default Spark passes over a file that was written a week before the newest one, however late it lands.
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return reader.schema(table.schema).parquet(folder)
 
 
 @dataclass(frozen=True)

@@ -13,8 +13,8 @@ from apportion.functions.money import allocation_status, total
 from apportion.model import COUNT, DATE, ID, MONEY, MONEY_TOTAL, TEXT, Table
 from apportion.operators.allocation import shares_under
 from apportion.operators.joins import with_center_name, with_cohort
-from apportion.operators.totals import center_month_spend
 from apportion.operators.rules import flatten_rule_overlaps
+from apportion.operators.totals import center_month_spend
 from apportion.plans.summaries import add_to_totals, upsert
 from apportion.scratch import materialize
 from apportion.sources.store import Snapshot, Store, Transaction
@@ -34,7 +34,13 @@ COHORT_ACCRUALS = Table(
 )
 STATUS_CHANGES = Table(
     "entry_status_changes",
-    {"cost_entry_id": ID, "amount_usd": MONEY, "allocation_count": COUNT, "allocated_total": MONEY_TOTAL, "status": TEXT},
+    {
+        "cost_entry_id": ID,
+        "amount_usd": MONEY,
+        "allocation_count": COUNT,
+        "allocated_total": MONEY_TOTAL,
+        "status": TEXT,
+    },
 )
 
 

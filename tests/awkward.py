@@ -11,15 +11,18 @@ from random import Random
 
 from tests.builders import center, cohort, entry, instant, rule, share
 
-TEXTS = [None, "", " ", "NULL", "null", 'say "hi", twice', "back\\slash\\", "tab\t", "a\nb", "a\r\nb\r", "日本語", "x" * 20_000]
-CENTER_NAMES = ["Outreach", "outreach", "Outreach ", "Café", "Café", " ", "Labs", "Library", "\U0001f393", "～"]
-COHORT_CODES = ["A/1", "a/1", " A/1", "B,2", 'C"3', "D\n4", "É/5", "É/5", "F6", "G7", "H8", "\U0001f393", "～"]
+TEXTS = [None, "", " ", "NULL", "null", "x" * 20_000]
+TEXTS += ['say "hi", twice', "back\\slash\\", "tab\t", "a\nb", "a\r\nb\r", "日本語"]
+# These two sort one way by code point and the other way in UTF-16.
+FAR_APART = ["\U0001f393", "\uff5e"]
+CENTER_NAMES = ["Outreach", "outreach", "Outreach ", "Caf\xe9", "Cafe\u0301", " ", "Labs", "Library", *FAR_APART]
+COHORT_CODES = ["A/1", "a/1", " A/1", "B,2", 'C"3', "D\n4", "\xc9/5", "E\u0301/5", "F6", "G7", "H8", *FAR_APART]
 VENDORS = [
-    *("Acme Co", "acme  co ", "Acme Cp", "Acme Cpp", "Acm Cpp", "cAme Co", "Café Lune", "CAFÉ LUNE"),
-    *("Cafe Lune", "", " ", "z", "\U0001f600 Toys", "\U0001f601 Toys", "～ Toys", "Acme\tCo", "Unlike Any"),
+    *("Acme Co", "acme  co ", "Acme Cp", "Acme Cpp", "Acm Cpp", "cAme Co", "Caf\xe9 Lune", "CAFE\u0301 LUNE"),
+    *("Cafe Lune", "", " ", "z", "\U0001f600 Toys", "\U0001f601 Toys", "\uff5e Toys", "Acme\tCo", "Unlike Any"),
 ]
 CATEGORIES = ["Travel", "Travel", "Travel", "travel", "Travel ", "Books", ""]
-AMOUNTS = ["0.00", "0.01", "0.05", "0.10", "0.29", "0.70", "100.00", "100.00", "100.00", "333.33", "7500.00", "25000.00"]
+AMOUNTS = ["0.00", "0.01", "0.05", "0.10", "0.29", "0.70", *["100.00"] * 3, "333.33", "7500.00", "25000.00"]
 PERCENTS = ["0.01", "33.33", "33.34", "45.00", "50.00", "50.00", "99.99", "100.00"]
 DAYS = [
     *("2024-01-31", "2024-02-29", "2024-08-01", "2024-12-31", "2025-01-01", "2025-05-20", "2025-06-30", "2025-07-31"),
@@ -33,10 +36,11 @@ INSTANTS = [
 ]
 ODD_DATES = [
     *(None, "", "2025", "2025-8-1", "2025-02-29", "2025-13-01", "0000-01-01", "0001-01-01", "1582-10-10", "9999-12-30"),
-    *(" 2025-08-01 ", "\t2025-08-01", "2025-08-01\n", "2025-08-01T00:00", "01/08/2025", "٢025-08-01", "infinity"),
+    *(" 2025-08-01 ", "\t2025-08-01", "2025-08-01\n", "2025-08-01T00:00", "01/08/2025", "\u0662025-08-01", "infinity"),
 ]
 ODD_NUMBERS = [
-    *(None, "", "NaN", "1e2", "$5", "1,000", ".5", "5.", "+5", " 7.5 ", "7.5\n", " 7", "٥", "-1", "-0.004", "-0.005"),
+    *(None, "", "NaN", "1e2", "$5", "1,000", ".5", "5.", "+5", " 7.5 ", "7.5\n", "\xa07", "\u0665"),
+    *("-1", "-0.004", "-0.005"),
     *("0", "0.004", "0.005", "100.004", "100.005", "999.994", "999.995", "9999999999.994", "9999999999.995"),
     *("-9999999999.995", "9" * 60, "0" * 60 + "1", "0.004" + "9" * 60),
 ]
@@ -70,7 +74,9 @@ def _stored_tables(random: Random) -> dict[str, list[dict]]:
     rule_keys = dict.fromkeys((_hot(random, center_ids[:-3]), _hot(random, cohort_ids), pick(DAYS)) for _ in range(90))
     pairs = dict.fromkeys((_hot(random, entries[:450])["id"], _hot(random, cohort_ids[:-1])) for _ in range(1100))
     return {
-        "cost_centers": [center(id, name, notes=pick(TEXTS)) for id, name in zip(center_ids, CENTER_NAMES, strict=True)],
+        "cost_centers": [
+            center(id, name, notes=pick(TEXTS)) for id, name in zip(center_ids, CENTER_NAMES, strict=True)
+        ],
         "program_cohorts": [
             cohort(
                 id,
@@ -194,7 +200,10 @@ def _targets(rows: list[dict]) -> list[int | None]:
 
 def _log(random: Random, id_column: str, count: int, **choices: list) -> list[dict]:
     """Rows with a value drawn for each column, a tenth of them redelivered, out of order."""
-    rows = [{id_column: id} | {name: random.choice(options) for name, options in choices.items()} for id in _ids(random, count)]
+    rows = [
+        {id_column: id} | {name: random.choice(options) for name, options in choices.items()}
+        for id in _ids(random, count)
+    ]
     rows += random.choices(rows, k=count // 10)
     random.shuffle(rows)
     return rows

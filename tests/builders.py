@@ -50,6 +50,16 @@ def share(id, entry_id, cohort_id, amount, method="rule", **other):
     return row | {"method": method, "created_at": LOADED} | other
 
 
+def cohort_line(line_id, code, start="2025-01-01", end=None):
+    row = {"line_id": line_id, "cohort_code": code, "program_name": "program", "region": "north"}
+    return row | {"start_date": start, "end_date": end}
+
+
+def share_line(line_id, entry_id, cohort_id, amount):
+    row = {"line_id": line_id, "cost_entry_id": entry_id, "cohort_id": cohort_id}
+    return row | {"allocated_amount": amount, "method": "posted"}
+
+
 def entry_line(line_id, day="2025-08-15", amount="100.00", center_name="center 1", **other):
     row = {"line_id": line_id, "batch_id": 1, "center_name": center_name, "incurred_on": day, "amount_usd": amount}
     return row | {"vendor": "vendor", "category": "travel", "sent_at": LOADED} | other

@@ -34,13 +34,14 @@ def tuples(table: pa.Table) -> list[tuple]:
 def assert_matches_sql(result: DataFrame, statement: str, folder: str) -> None:
     """Same columns, types and rows, in any order. Doubles may differ in their last digits."""
     actual, expected = result.toArrow(), run_sql(statement, folder)
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     doubles = [field.name for field in actual.schema if field.type == pa.float64()]
     got, wanted = (Counter(tuples(table.drop_columns(doubles))) for table in (actual, expected))
     assert (got - wanted, wanted - got) == ({}, {})
     order = [(name, "ascending") for name in actual.column_names if name not in doubles]
     for name in doubles:
-        assert actual.sort_by(order)[name].to_pylist() == pytest.approx(expected.sort_by(order)[name].to_pylist(), rel=1e-9)
+        got, wanted = (table.sort_by(order)[name].to_pylist() for table in (actual, expected))
+        assert got == pytest.approx(wanted, rel=1e-9)
 
 
 def values(rows: DataFrame, *columns: str) -> list:

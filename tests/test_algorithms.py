@@ -89,7 +89,8 @@ def test_the_timeline_totals_the_rules_of_every_day(tables_of, tangled_rules):
     for row in tangled_rules:
         expected.update({(row["center_id"], day): float(row["percent"]) for day in in_force(row)})
     actual = Counter()
-    for center_id, start, end, percent, *_ in values(rule_periods.rule_coverage_timeline(tables_of(allocation_rules=tangled_rules).rules)):
+    timeline = rule_periods.rule_coverage_timeline(tables_of(allocation_rules=tangled_rules).rules)
+    for center_id, start, end, percent, *_ in values(timeline):
         actual.update({(center_id, day): float(percent) for day in days_of(start, end)})
     assert actual == expected
 
@@ -124,11 +125,12 @@ def test_vendor_clusters_miss_no_link_and_invent_none(tables_of):
         return any(long[:place] + long[place + 1 :] == short for place in range(len(long)))
 
     random = Random(6)
-    names = {"".join(random.choices("ab\U0001f600é", k=random.randint(0, 8))) for _ in range(250)}
+    names = {"".join(random.choices("ab\U0001f600\xe9", k=random.randint(0, 8))) for _ in range(250)}
     names |= {"q" * 3000 + "a", "q" * 3000 + "b", "q" * 3000 + "cd"}
     links = [pair for pair in combinations(sorted(names, key=len), 2) if one_edit_apart(*pair)]
     entries = tables_of(cost_entries=[entry(number, vendor=name) for number, name in enumerate(names)]).entries
-    assert grouped_by_label(values(vendor_name_clusters(entries), "vendor", "canonical_vendor")) == groups_of(links, names)
+    clusters = values(vendor_name_clusters(entries), "vendor", "canonical_vendor")
+    assert grouped_by_label(clusters) == groups_of(links, names)
 
 
 def test_keys_of_different_widths_still_match(spark):

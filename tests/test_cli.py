@@ -7,7 +7,18 @@ import pytest
 from apportion import Store
 from apportion.cli import URL_VARIABLE, main
 from apportion.model import ENTRY_FEED
-from tests.builders import LOADED, center, cohort, entry, entry_line, rule, rule_line, write_rows
+from tests.builders import (
+    LOADED,
+    center,
+    cohort,
+    cohort_line,
+    entry,
+    entry_line,
+    rule,
+    rule_line,
+    share_line,
+    write_rows,
+)
 from tests.support import values
 
 AUGUST = ("2025-08-01", "2025-08-31")
@@ -46,7 +57,7 @@ def test_a_month_end_from_an_empty_folder(spark, run, tables_of, tmp_path):
     store = tmp_path / "store"
     feeds = tables_of(
         incoming_centers=[{"line_id": 1, "name": "center 1", "owner": "finance"}],
-        incoming_cohorts=[{"line_id": 1, "cohort_code": "C1", "program_name": "p", "region": "r", "start_date": "2025-01-01"}],
+        incoming_cohorts=[cohort_line(1, "C1")],
         incoming_entries=[entry_line(1), entry_line(2, amount="oops")],
         incoming_rules=[rule_line(1, "C1", "62.5")],
     ).location
@@ -73,7 +84,7 @@ def test_upkeep_of_adopted_tables(run, tables_of, tmp_path):
         program_cohorts=[cohort(1)],
         cost_entries=[entry(1), entry(2)],
         allocation_rules=[rule(1, 1, "50")],
-        incoming_allocations=[{"line_id": 1, "cost_entry_id": 1, "cohort_id": 1, "allocated_amount": "5", "method": "m"}],
+        incoming_allocations=[share_line(1, 1, 1, "5.00")],
         rule_edits=[{"edit_id": 1, "rule_id": 1, "edit_kind": "update", "percent": "70", "edited_at": LOADED}],
         entry_edits=[{"edit_id": 1, "cost_entry_id": 2, "edit_kind": "delete", "edited_at": LOADED}],
     ).location
@@ -91,7 +102,8 @@ def test_upkeep_of_adopted_tables(run, tables_of, tmp_path):
 
 def test_refused_jobs_say_why_and_fail(run, store_of, tmp_path, monkeypatch):
     monkeypatch.delenv(URL_VARIABLE, raising=False)
-    store = store_of(cost_entries=[entry(1)], allocation_rules=[rule(1, 1, "50"), rule(2, 1, "50", "2025-02-01")]).location
+    overlapping = [rule(1, 1, "50"), rule(2, 1, "50", "2025-02-01")]
+    store = store_of(cost_entries=[entry(1)], allocation_rules=overlapping).location
     assert "several rules" in run("recalculate", store, *AUGUST, status=1)
     assert "cost_entries fail foreign_key" in run("audit", store, status=1)
     assert "no store" in run("apply", tmp_path / "nowhere", *AUGUST, status=1)

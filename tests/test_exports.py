@@ -37,7 +37,7 @@ def test_an_export_replaces_the_previous_one_whole_or_not_at_all(spark, tables_o
     exports.export_reports(first, output)
 
     failing = spark.range(1).selectExpr("int(raise_error('made up for the test')) AS allocation_gap")
-    monkeypatch.setattr(exports, "standard_reports", lambda tables: standard_reports(tables) | {"allocation_gaps": failing})
+    monkeypatch.setattr(exports, "standard_reports", lambda t: standard_reports(t) | {"allocation_gaps": failing})
     with pytest.raises(Exception, match="made up for the test"):
         exports.export_reports(second, output)
     assert values(exports.read_report(spark, output, "center_monthly"), "total_spend") == ["1.00"]
@@ -65,7 +65,8 @@ def test_a_journal_that_does_not_balance_is_not_written(tables_of, tmp_path):
 
 def test_csv_files_keep_awkward_text_in_any_column(spark, tables_of, tmp_path):
     # This text is made up to trip a CSV reader.
-    texts = [*TEXTS, '"', '""', '\\"', "\r", "\n", "\n\r", "a\rb", "\x00", "a\x00b", "#", "﻿", " \x85", "\\N", ",", ' "a" ']
+    texts = [*TEXTS, '"', '""', '\\"', ' "a" ', ",", "#", "\\N"]
+    texts += ["\r", "\n", "\n\r", "a\rb", "\x00", "a\x00b", "\N{BYTE ORDER MARK}", "\N{LINE SEPARATOR}\x85"]
     rows = [{"line_id": number, "name": text, "owner": text, "notes": text} for number, text in enumerate(texts)]
     feed = tables_of(incoming_centers=rows).read(CENTER_FEED)
     write_csv(feed, str(tmp_path / "incoming_centers.csv"), rows_per_file=2)
@@ -73,7 +74,7 @@ def test_csv_files_keep_awkward_text_in_any_column(spark, tables_of, tmp_path):
 
 
 def test_csv_files_from_a_spreadsheet_are_understood(spark, tmp_path):
-    (tmp_path / "upload.csv").write_bytes('﻿line_id,name,owner,notes\r\n1,a,"",\r\n2,b,c,"d\ne"\r\n'.encode())
+    (tmp_path / "upload.csv").write_bytes('\ufeffline_id,name,owner,notes\r\n1,a,"",\r\n2,b,c,"d\ne"\r\n'.encode())
     assert values(read_csv(spark, CENTER_FEED, str(tmp_path))) == [(1, "a", "", None), (2, "b", "c", "d\ne")]
 
 

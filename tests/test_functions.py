@@ -85,7 +85,8 @@ def test_prorating_large_totals_is_exact(spark, rows):
         (DATE, "0001-01-01", "0001-01-01", None),
         (DATE, "1582-10-10", "1582-10-10", None),
         (DATE, None, None, None),
-        *[(DATE, text, None, "bad_date") for text in ("", "2025", "2025-8-1", "2025-02-29", "0000-01-01", "2025-08-01\n")],
+        *[(DATE, text, None, "bad_date") for text in ("", "2025", "2025-8-1", "2025-08-01\n")],
+        *[(DATE, text, None, "bad_date") for text in ("2025-02-29", "0000-01-01")],
         (MONEY, "+007.005", "7.01", None),
         (MONEY, "-0.004", "0.00", None),
         (MONEY, "-0.005", "-0.01", None),
@@ -93,7 +94,7 @@ def test_prorating_large_totals_is_exact(spark, rows):
         (MONEY, "9999999999.994", "9999999999.99", None),
         (MONEY, "9999999999.995", None, "overflow"),
         (PERCENT, "-999.995", None, "overflow"),
-        *[(MONEY, text, None, "bad_number") for text in ("", "NaN", "1e3", "1,000", ".5", "5.", "\t5", "٥")],
+        *[(MONEY, text, None, "bad_number") for text in ("", "NaN", "1e3", "1,000", ".5", "5.", "\t5", "\u0665")],
     ],
 )
 def test_conversion_of_feed_text(spark, kind, text, value, error):

@@ -2,7 +2,6 @@
 
 import math
 from collections import Counter, defaultdict
-from datetime import date
 from random import Random
 
 import numpy as np
@@ -55,12 +54,13 @@ def test_the_last_word_of_a_long_description_counts_and_no_clue_gives_the_common
     known = [("Books", "novels")] * 4 + [("Travel", "flights")] * 6
     training = [entry(id, category=category, description=word) for id, (category, word) in enumerate(known)]
     unseen = [entry(1, vendor="?", description="and " * 6000 + "novels"), entry(2, amount="0.00", vendor="?")]
-    predicted = categories.predict_category(tables_of(cost_entries=training).entries, tables_of(cost_entries=unseen).entries)
+    predicted = categories.predict_category(*(tables_of(cost_entries=rows).entries for rows in (training, unseen)))
     assert values(predicted, "cost_entry_id", "predicted_category") == [(1, "Books"), (2, "Travel")]
 
 
 def test_cohorts_are_suggested_at_least_as_well_as_by_the_centers_habit(spark, any_folder):
-    label = "SELECT first(cohort_id ORDER BY allocated_amount DESC, cohort_id) FROM allocations WHERE cost_entry_id = e.id"
+    label = """SELECT first(cohort_id ORDER BY allocated_amount DESC, cohort_id)
+               FROM allocations WHERE cost_entry_id = e.id"""
     entries = rows_of(f"SELECT id, center_id, ({label}) FROM cost_entries e ORDER BY id", any_folder)
     seen = grouped((center_id, label) for id, center_id, label in entries if id % 5 and label is not None)
     habits = {center_id: commonest(labels) for center_id, labels in seen.items()}
@@ -78,10 +78,8 @@ def test_cohorts_are_suggested_at_least_as_well_as_by_the_centers_habit(spark, a
 @pytest.mark.parametrize(("tables", "error_ratio"), [("medium_folder", 1.0), ("small_folder", 1.1)])
 def test_forecast_error_against_that_of_the_monthly_average(spark, request, tables, error_ratio):
     folder = request.getfixturevalue(tables)
-    spent = {
-        (center_id, month): amount
-        for center_id, month, amount in rows_of(f"SELECT center_id, {MONTH}, sum(amount_usd) FROM cost_entries GROUP BY ALL", folder)
-    }
+    totals = rows_of(f"SELECT center_id, {MONTH}, sum(amount_usd) FROM cost_entries GROUP BY ALL", folder)
+    spent = {(center_id, month): amount for center_id, month, amount in totals}
     months = sorted({month for _, month in spent})
     past = grouped((center_id, float(amount)) for (center_id, month), amount in spent.items() if month < months[-3])
 
@@ -115,8 +113,8 @@ def test_segments_are_at_least_as_tight_as_groups_by_leading_category(spark, any
     profiles = {center_id: [seen.count(name) / len(seen) for name in names] for center_id, seen in booked.items()}
 
     def cost(group_of):
-        groups = map(np.array, grouped((group_of[center_id], profile) for center_id, profile in profiles.items()).values())
-        return sum(((group - group.mean(axis=0)) ** 2).sum() for group in groups)
+        groups = grouped((group_of[center_id], profile) for center_id, profile in profiles.items())
+        return sum(np.var(group, axis=0).sum() * len(group) for group in groups.values())
 
     leaders = {center_id: commonest(seen) for center_id, seen in booked.items()}
     top = sorted(set(leaders.values()), key=lambda name: (-list(leaders.values()).count(name), name))[:7]
@@ -153,26 +151,34 @@ def test_planted_anomalies_rank_first_each_for_its_reason(tables_of):
         row = entry(id, "2025-08-13", f"{random.randint(70, 400)}.00", vendor=random.choice("abcde"))
         return row | {"created_at": "2025-08-14 09:00:00"} | odd
 
-    planted = [usual(-1, amount_usd="90000.00"), usual(-2, vendor="new"), usual(-3, created_at="2026-06-01 00:00:00"), usual(-4)]
-    all_at_once = usual(-5, amount_usd="0.01", vendor="other", incurred_on=str(date(2025, 8, 16)))
+    planted = [
+        usual(-1, amount_usd="90000.00"),
+        usual(-2, vendor="new"),
+        usual(-3, created_at="2026-06-01 00:00:00"),
+        usual(-4),
+    ]
+    all_at_once = usual(-5, amount_usd="0.01", vendor="other", incurred_on="2025-08-16")
     tables = tables_of(
         cost_entries=[*map(usual, range(300)), *planted, all_at_once], allocations=[share(1, -4, 1, "999.00", "manual")]
     )
-    ranked = values(anomalies.entry_anomaly_scores(tables.entries, tables.ledger), "anomaly_rank", "cost_entry_id", "main_reason")
+    scores = anomalies.entry_anomaly_scores(tables.entries, tables.ledger)
+    ranked = values(scores, "anomaly_rank", "cost_entry_id", "main_reason")
     assert [rank for rank, *_ in ranked] == list(range(1, 306))
     assert ranked[0][1] == -5
     assert {row[1:] for row in ranked[1:5]} == {(-1, "amount"), (-2, "vendor"), (-3, "timing"), (-4, "by_hand")}
 
 
 def test_every_awkward_entry_gets_a_score(spark, awkward_folder):
-    scores = values(learning.entry_anomaly_scores(spark, awkward_folder), "anomaly_rank", "anomaly_score")
+    ranked = values(learning.entry_anomaly_scores(spark, awkward_folder), "anomaly_rank", "anomaly_score")
+    scores = [score for _, score in ranked if 0 <= score < math.inf]
     assert len(scores) == 600
-    assert [score for _, score in scores] == sorted((score for _, score in scores if 0 <= score < math.inf), reverse=True)
+    assert scores == sorted(scores, reverse=True)
 
 
 def test_vendor_estimates_are_close(spark, any_folder):
     exact = rows_of(
-        f"""SELECT program_name, month::VARCHAR, count(DISTINCT vendor) FROM {CHARGES} JOIN {COHORT_DETAILS} USING (cohort_id)
+        f"""SELECT program_name, month::VARCHAR, count(DISTINCT vendor)
+            FROM {CHARGES} JOIN {COHORT_DETAILS} USING (cohort_id)
             GROUP BY program_name, ROLLUP (month) ORDER BY ALL NULLS FIRST""",
         any_folder,
     )

@@ -22,7 +22,7 @@ from apportion.plans.loading import load_feeds
 from apportion.plans.runs import compact
 from apportion.sources.store import Transaction
 from apportion.sources.workspace import Workspace
-from tests.builders import LOADED, center, cohort, days, entry, instant, rule, share
+from tests.builders import LOADED, center, cohort, days, entry, instant, rule, share, share_line
 from tests.support import values
 
 JULY, AUGUST, SEPTEMBER = (date(2025, month, 1) for month in (7, 8, 9))
@@ -31,7 +31,11 @@ TABLES = {
     "cost_centers": [center(1), center(2)],
     "program_cohorts": [cohort(1), cohort(2), cohort(3)],
     "cost_entries": [entry(1, "2025-07-31"), entry(2, "2025-08-01"), entry(3, "2025-08-31"), entry(4, "2025-09-01")],
-    "allocation_rules": [rule(1, 1, "60"), rule(2, 2, "40", "2025-08-31", "2025-08-31"), rule(3, 3, "100", center_id=2)],
+    "allocation_rules": [
+        rule(1, 1, "60"),
+        rule(2, 2, "40", "2025-08-31", "2025-08-31"),
+        rule(3, 3, "100", center_id=2),
+    ],
     "allocations": [share(10, 1, 1, "55.00"), share(11, 2, 1, "5.00", "manual"), share(12, 3, 3, "9.00", "manual")],
 }
 STORED = [(1, 1, "55.00", "rule"), (2, 1, "5.00", "manual"), (3, 3, "9.00", "manual")]
@@ -148,14 +152,12 @@ def test_a_backfill_resumes_after_its_finished_months(make_store, stop_at_insert
 
 
 def test_posting_by_hand_keeps_ids_and_quarantines_invalid_lines(make_store, tables_of):
-    def line(line_id, entry_id, amount):
-        return {"line_id": line_id, "cost_entry_id": entry_id, "cohort_id": 1, "allocated_amount": amount, "method": "m"}
-
     store = make_store()
-    feed = [line(1, 1, "1.00"), line(2, 1, "2.00"), line(3, 1, "-3.00"), line(4, 4, "4.00"), line(5, 99, "5.00")]
+    charges = [(1, "1.00"), (1, "2.00"), (1, "-3.00"), (4, "4.00"), (99, "5.00")]
+    feed = [share_line(line_id, entry_id, 1, amount) for line_id, (entry_id, amount) in enumerate(charges, start=1)]
     ledger.post_manual_allocations(store, tables_of(incoming_allocations=feed).read(ALLOCATION_FEED))
     state = store.snapshot()
-    assert rows(store) == [(1, 1, "2.00", "m"), *STORED[1:], (4, 1, "4.00", "m")]
+    assert rows(store) == [(1, 1, "2.00", "posted"), *STORED[1:], (4, 1, "4.00", "posted")]
     assert values(state.ledger.where("id <= 12"), "id", "cost_entry_id") == [(10, 1), (11, 2), (12, 3)]
     assert values(state.read(quarantine_of(ALLOCATION_FEED)), "line_id", "reason") == [
         (3, "allocated_amount: out_of_range"),
@@ -165,7 +167,11 @@ def test_posting_by_hand_keeps_ids_and_quarantines_invalid_lines(make_store, tab
 
 def test_rule_edits_and_their_reallocation_commit_together(make_store, tables_of, stop_at_insert, monkeypatch):
     store = make_store()
-    log = [edit(1, "update", rule_id=2, percent="25"), edit(2, "UPDATE", rule_id=1, percent="1"), edit(3, "update", rule_id=1)]
+    log = [
+        edit(1, "update", rule_id=2, percent="25"),
+        edit(2, "UPDATE", rule_id=1, percent="1"),
+        edit(3, "update", rule_id=1),
+    ]
     log = tables_of(rule_edits=log).read(RULE_EDITS)
     stop_at_insert()
     with pytest.raises(InterruptedError):
@@ -232,6 +238,6 @@ def test_a_long_series_of_jobs_keeps_every_constraint_and_every_row_in_its_month
 
     state = store.snapshot()
     assert set(values(store_integrity_audit(state), "violations")) == {0}
-    dated = state.read(MONTHLY_LEDGER).join(state.entries.selectExpr("id AS cost_entry_id", "incurred_on"), "cost_entry_id")
+    dated = state.read(MONTHLY_LEDGER).join(state.entries.withColumnRenamed("id", "cost_entry_id"), "cost_entry_id")
     assert dated.where("NOT month <=> trunc(incurred_on, 'month')").count() == 0
     assert ledger.apply_allocations(store, days("0001-01-01", "9999-12-31")) == 0

@@ -61,7 +61,8 @@ def test_overlaps_are_settled_without_moving_the_matches(spark, tables):
 
 
 def test_top_vendors_are_cut_down_before_the_shuffle(tables):
-    assert re.search(r"WindowGroupLimit .* Partial", final_plan(vendors.cohort_top_vendors(tables.ledger, tables.entries)))
+    plan = final_plan(vendors.cohort_top_vendors(tables.ledger, tables.entries))
+    assert re.search(r"WindowGroupLimit .* Partial", plan)
 
 
 def test_a_bucketed_copy_joins_entries_and_ledger_without_a_shuffle(spark, tables, tmp_path):

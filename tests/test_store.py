@@ -34,7 +34,8 @@ def local(path: str) -> Path:
 
 
 def new_centers(spark, count):
-    return spark.range(0, count, numPartitions=4).selectExpr("string(id) AS name", "'finance' AS owner", "NULL AS notes")
+    numbers = spark.range(0, count, numPartitions=4)
+    return numbers.selectExpr("string(id) AS name", "'finance' AS owner", "NULL AS notes")
 
 
 def test_a_new_store_has_five_empty_tables_and_creating_it_again_keeps_its_rows(spark, tmp_path):
@@ -156,6 +157,17 @@ def test_a_compacted_store_can_be_copied_elsewhere(spark, store_of, tmp_path):
         assert values(copy.read(table)) == values(store.snapshot().read(table))
 
 
+def test_unused_folders_are_those_that_no_table_reads_and_no_writer_is_filling(spark, store_of):
+    store = store_of(**TWO_MONTHS)
+    compact(store)
+    old_centers = store.snapshot().paths(CENTERS.name)
+    with store.transaction() as changes:
+        changes.replace(CENTERS, changes.centers)
+        changes.truncate(LEDGER, {JULY})
+        assert store.snapshot().unused_folders() == []
+    assert store.snapshot().unused_folders() == old_centers
+
+
 def test_a_scope_removes_only_the_scratch_folders_that_it_made(spark, tmp_path):
     outside = local(scratch_folder(spark, "test"))
     with scratch_scope():

@@ -7,7 +7,7 @@ from apportion.operators.reports import REPORTS, register_views
 from apportion.plans.ledger import apply_allocations
 from apportion.plans.loading import load_feeds
 from apportion.plans.runs import row_count_audit
-from tests.builders import days, entry_line, rule_line, write_tables
+from tests.builders import cohort_line, days, entry_line, rule_line, write_tables
 from tests.support import values
 
 PERIOD = days("2025-08-01", "2025-10-31")
@@ -17,10 +17,9 @@ FEEDS = {
         for line_id, name in enumerate(["delivery", "support", "platform"])
     ],
     "incoming_cohorts": [
-        {"line_id": line_id, "cohort_code": code, "program_name": "p", "region": "r", "start_date": start, "end_date": end}
-        for line_id, (code, start, end) in enumerate(
-            [("FALL", "2025-08-15", "2025-12-15"), ("SUM", "2025-06-01", "2025-09-30"), ("ALUM", "2025-01-01", None)]
-        )
+        cohort_line(1, "FALL", "2025-08-15", "2025-12-15"),
+        cohort_line(2, "SUM", "2025-06-01", "2025-09-30"),
+        cohort_line(3, "ALUM", "2025-01-01"),
     ],
     "incoming_entries": [
         entry_line(1, "2025-08-20", "1840.50", "delivery", category="travel"),
