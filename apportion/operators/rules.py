@@ -84,7 +84,8 @@ def rule_overlaps(rules: DataFrame) -> DataFrame:
         F.col("stop").alias("earlier_stop"),
         F.explode(F.sequence(F.col("place") + 1, "last_place")).alias("place"),
     )
-    return skew_safe_join(earlier, placed, [*PAIR, "place"]).select(
+    # The optimizer cannot see how many pairs there are, and must not take them for few enough to broadcast.
+    return skew_safe_join(earlier.hint("merge"), placed, [*PAIR, "place"]).select(
         F.least("id", "earlier_id").alias("rule_id"),
         F.greatest("id", "earlier_id").alias("other_rule_id"),
         *PAIR,

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from apportion.model import ENTRIES, ENTRY_EDITS, MONTHLY_LEDGER, RULE_EDITS, RULES, quarantine_of
+from apportion.model import ENTRIES, ENTRY_EDITS, MONTHLY_LEDGER, RULE_EDITS, RULES
 from apportion.operators import edits as edit_logs
 from apportion.operators.allocation import due_shares
-from apportion.operators.loading import set_aside
 from apportion.plans.ledger import RunCounts, remove_shares
-from apportion.scratch import cached, materialize
+from apportion.plans.loading import quarantine
+from apportion.scratch import materialize
 from apportion.sources.store import Store, Transaction, months_in
 
 _PRICED_FROM = ("id", "center_id", "incurred_on", "amount_usd")
@@ -42,9 +42,9 @@ def reallocate_after_entry_edits(store: Store, edits: DataFrame) -> RunCounts:
     center and month it has moved to.
     """
     with store.transaction() as changes:
-        with cached(edit_logs.screen_entry_edits(edits, changes.entries, changes.centers)) as screened:
-            changes.append(quarantine_of(ENTRY_EDITS), set_aside(screened))
-            decisions = materialize(edit_logs.entry_decisions(screened))
+        screened = materialize(edit_logs.screen_entry_edits(edits, changes.entries, changes.centers))
+        quarantine(changes, ENTRY_EDITS, screened)
+        decisions = materialize(edit_logs.entry_decisions(screened))
         edited = materialize(changes.entries.select(*_PRICED_FROM).join(decisions, "id", "left_semi"))
         old_months = months_in(edited, "incurred_on")
 
@@ -56,7 +56,7 @@ def reallocate_after_entry_edits(store: Store, edits: DataFrame) -> RunCounts:
 
 def _edit_rules(changes: Transaction, edits: DataFrame) -> DataFrame:
     screened = edit_logs.screen_rule_edits(edits, changes.rules)
-    changes.append(quarantine_of(RULE_EDITS), set_aside(screened))
+    quarantine(changes, RULE_EDITS, screened)
     decisions = materialize(edit_logs.rule_decisions(screened))
     changes.replace(RULES, edit_logs.merge_decisions(changes.rules, decisions))
     return decisions

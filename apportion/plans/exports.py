@@ -12,7 +12,7 @@ from apportion.model import DATE, ID, MONEY_TOTAL, TEXT, Table
 from apportion.operators.chargeback import journal_lines, unbalanced_journals
 from apportion.operators.joins import union_all
 from apportion.operators.reports import standard_reports
-from apportion.scratch import cached
+from apportion.scratch import materialize
 from apportion.sources.csv_files import read_csv, write_csv
 from apportion.sources.store import Store
 from apportion.sources.tables import Tables
@@ -69,10 +69,10 @@ def read_report(spark: SparkSession, output: str, name: str) -> DataFrame:
 def export_journal(tables: Tables, output: str) -> DataFrame:
     """Write the journal lines as CSV to the new folder ``output``, by month, and return them as read back.
 
-    Nothing is written unless every journal balances.
+    Nothing is exported unless every journal balances.
     """
-    with cached(journal_lines(tables.ledger, tables.entries, tables.cohorts)) as lines:
-        if unbalanced := unbalanced_journals(lines).count():
-            raise UnbalancedJournal(f"{unbalanced} journals do not add up to 0")
-        write_csv(lines.hint("rebalance", "month").select(*JOURNAL.columns), output, folder_per=["month"])
+    lines = materialize(journal_lines(tables.ledger, tables.entries, tables.cohorts))
+    if unbalanced := unbalanced_journals(lines).count():
+        raise UnbalancedJournal(f"{unbalanced} journals do not add up to 0")
+    write_csv(lines.hint("rebalance", "month").select(*JOURNAL.columns), output, folder_per=["month"])
     return read_csv(tables.spark, JOURNAL, output).select(*lines.columns)

@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 from apportion.errors import RuleConflict
 from apportion.functions.dates import DateRange, day_literal, month_of
 from apportion.functions.money import or_zero, total
-from apportion.model import ALLOCATION_FEED, COUNT, DATE, ENTRIES, LEDGER, MONTHLY_LEDGER, quarantine_of
+from apportion.model import ALLOCATION_FEED, COUNT, DATE, ENTRIES, LEDGER, MONTHLY_LEDGER
 from apportion.operators.allocation import allocation_conflicts, due_shares, entries_in, missing_shares, without_entries
 from apportion.operators.joins import with_entry
-from apportion.operators.loading import latest_rows, screen, set_aside
-from apportion.scratch import cached, materialize
+from apportion.operators.loading import latest_rows, screen
+from apportion.plans.loading import quarantine
+from apportion.scratch import materialize
 from apportion.sources.store import Months, Snapshot, Store, Transaction, months_in
 from apportion.sources.tables import local_frame
 
@@ -165,8 +166,9 @@ def post_manual_allocations(store: Store, lines: DataFrame) -> DataFrame:
     and load time. Totals may exceed the entry's amount. Invalid lines go to quarantine.
     """
     key = list(LEDGER.key)
-    with store.transaction() as changes, cached(screen(lines, ALLOCATION_FEED, changes)) as screened:
-        changes.append(quarantine_of(ALLOCATION_FEED), set_aside(screened))
+    with store.transaction() as changes:
+        screened = materialize(screen(lines, ALLOCATION_FEED, changes))
+        quarantine(changes, ALLOCATION_FEED, screened)
         posted = materialize(with_entry(latest_rows(screened, ALLOCATION_FEED), changes.entries))
         months = months_in(posted, "month")
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from apportion.errors import RejectedLines
-from apportion.model import ENTRIES, ENTRY_FEED, RULES, SETUP_FEEDS, Feed, quarantine_of
+from apportion.model import ENTRIES, ENTRY_FEED, RULES, SETUP_FEEDS, Feed, Table, quarantine_of
 from apportion.operators.joins import skew_safe_join
 from apportion.operators.loading import (
     REJECTED,
@@ -22,7 +22,7 @@ from apportion.operators.loading import (
     set_aside,
     valid_rows,
 )
-from apportion.scratch import cached, materialize
+from apportion.scratch import materialize
 from apportion.sources.store import Store, Transaction
 from apportion.sources.tables import Tables
 
@@ -37,27 +37,31 @@ class LoadCounts(NamedTuple):
     inserted: int
 
 
+def quarantine(changes: Transaction, source: Table, screened: DataFrame) -> None:
+    """Keep the lines or edits that have a reason against them, as they were sent, for their senders to fix."""
+    changes.append(quarantine_of(source), set_aside(screened).hint("rebalance"))
+
+
 def load_feed(changes: Transaction, feed: Feed, lines: DataFrame, strict: bool = False) -> LoadCounts:
     """Add a feed's new rows to its table, leaving stored rows as they are.
 
     Lines that are invalid or name an unknown center or cohort go to the feed's quarantine with a reason.
-    If ``strict``, an invalid line fails the load before anything is written; an unknown name never does.
+    If ``strict``, an invalid line fails the load before the store is touched; an unknown name never does.
     """
-    with cached(screen(lines, feed, changes)) as screened:
-        verdicts = Counter(dict(screened.groupBy("verdict").count().collect()))
-        if strict and verdicts[REJECTED]:
-            first = screened.where(F.col("verdict") == REJECTED).orderBy("line_id").first()
-            raise RejectedLines(
-                f"{feed.name} has {verdicts[REJECTED]} invalid lines; line {first.line_id} has {first.reason}"
-            )
-        if verdicts[REJECTED] or verdicts[UNRESOLVED]:
-            changes.append(quarantine_of(feed), set_aside(screened))
-
-        rows = new_rows(screened, feed, changes.read(feed.target))
-        if feed.target is RULES:
-            # Of overlapping rules the lowest id wins, so their ids must follow the order of the lines.
-            rows = rows.orderBy("line_id")
-        inserted = changes.insert(feed.target, rows)
+    screened = materialize(screen(lines, feed, changes))
+    verdicts = Counter(dict(screened.groupBy("verdict").count().collect()))
+    if strict and verdicts[REJECTED]:
+        first = screened.where(F.col("verdict") == REJECTED).orderBy("line_id").first()
+        example = f"line {first.line_id} has {first.reason}"
+        raise RejectedLines(f"{feed.name} has {verdicts[REJECTED]} invalid lines; {example}")
+    if verdicts[REJECTED] or verdicts[UNRESOLVED]:
+        quarantine(changes, feed, screened)
+
+    rows = new_rows(screened, feed, changes.read(feed.target))
+    if feed.target is RULES:
+        # Of overlapping rules the lowest id wins, so their ids must follow the order of the lines.
+        rows = rows.orderBy("line_id")
+    inserted = changes.insert(feed.target, rows)
     return LoadCounts(verdicts.total(), verdicts[UNRESOLVED], verdicts[REJECTED], verdicts[VALID] - inserted, inserted)
 
 
@@ -87,10 +91,11 @@ def load_entry_batches(store: Store, lines: DataFrame) -> DataFrame:
 
     The lines that refused a batch are in the feed's quarantine, where the sender can look them up.
     """
-    with store.transaction() as changes, cached(screen(lines, ENTRY_FEED, changes)) as screened:
+    with store.transaction() as changes:
+        screened = materialize(screen(lines, ENTRY_FEED, changes))
         outcomes = materialize(batch_outcomes(screened))
         refused = outcomes.where(F.col("outcome") == "refused").select("batch_id")
         accepted = skew_safe_join(screened, refused, ["batch_id"], "left_anti")
-        changes.append(quarantine_of(ENTRY_FEED), set_aside(screened))
+        quarantine(changes, ENTRY_FEED, screened)
         changes.insert(ENTRIES, valid_rows(accepted, ENTRY_FEED))
     return outcomes

@@ -11,7 +11,7 @@ from pyspark.sql.types import BinaryType
 from apportion.model import COUNT, DATE, ID, LEDGER, MONEY_TOTAL, TEXT, Table
 from apportion.operators.vendors import vendor_sketches
 from apportion.plans.ledger import monthly_ledger
-from apportion.scratch import cached
+from apportion.scratch import materialize
 from apportion.sources.store import Store, Transaction, months_in
 
 COHORT_MONTHLY = Table(
@@ -29,20 +29,22 @@ def upsert(changes: Transaction, table: Table, rows: DataFrame, delete: DataFram
     Only their months are rewritten, so a key must stay in its month.
     """
     located = list(dict.fromkeys([*table.key, table.month_from]))
-    with cached(rows):
-        touched = rows.select(*located) if delete is None else rows.select(*located).union(delete.select(*located))
-        if months := months_in(touched, table.month_from):
-            kept = changes.read(table, months).join(touched, list(table.key), "left_anti")
-            changes.replace(table, kept.unionByName(rows.select(*table.columns)), months)
+    rows = materialize(rows.select(*table.columns))
+    touched = rows.select(*located) if delete is None else rows.select(*located).union(delete.select(*located))
+    if months := months_in(touched, table.month_from):
+        kept = changes.read(table, months).join(touched, list(table.key), "left_anti")
+        changes.replace(table, kept.unionByName(rows), months)
 
 
 def add_to_totals(changes: Transaction, table: Table, increments: DataFrame) -> None:
-    """Add ``increments`` to the sums that ``table`` holds per key. Only their months are rewritten."""
+    """Add ``increments``, which are read twice, to the sums that ``table`` holds per key.
+
+    Only their months are rewritten.
+    """
     sums = [F.sum(name).alias(name) for name in table.columns if name not in table.key]
-    with cached(increments.select(*table.columns)) as increments:
-        if months := months_in(increments, table.month_from):
-            merged = changes.read(table, months).union(increments).groupBy(*table.key).agg(*sums)
-            changes.replace(table, merged, months)
+    if months := months_in(increments, table.month_from):
+        merged = changes.read(table, months).union(increments.select(*table.columns))
+        changes.replace(table, merged.groupBy(*table.key).agg(*sums), months)
 
 
 def refresh_cohort_monthly(store: Store, before: datetime | None = None) -> None:
@@ -70,9 +72,9 @@ def refresh_cohort_monthly(store: Store, before: datetime | None = None) -> None
             F.count("*").alias("allocation_count"),
             F.max(loaded_at).alias("reach"),
         )
-        with cached(increments):
-            add_to_totals(changes, COHORT_MONTHLY, increments)
-            (reach,) = increments.agg(F.coalesce(F.max("reach"), F.lit(reach))).first()
+        increments = materialize(increments)
+        add_to_totals(changes, COHORT_MONTHLY, increments)
+        (reach,) = increments.agg(F.coalesce(F.max("reach"), F.lit(reach))).first()
         changes.marks[mark] = (reach, changes.last_revised(LEDGER))
 
 

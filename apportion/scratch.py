@@ -57,13 +57,3 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     path = f"{scratch_folder(spark, 'rows')}/table"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors for the length of a block. Lost parts are computed again."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()

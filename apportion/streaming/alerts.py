@@ -12,7 +12,7 @@ from apportion.model import COUNT, DATE, ENTRIES, ID, INSTANT, MONEY, Table
 from apportion.operators.duplicates import PAYMENT, possible_double_payments
 from apportion.operators.joins import skew_safe_join
 from apportion.plans.summaries import upsert
-from apportion.scratch import cached
+from apportion.scratch import materialize
 from apportion.sources.store import Store, Transaction, months_in
 from apportion.streaming.runtime import StreamJob
 
@@ -91,8 +91,8 @@ def duplicate_alerts(entries: DataFrame, store: Store, days: int = 7) -> StreamJ
         steps = F.explode(F.sequence(F.lit(-2 * days), F.lit(2 * days))).alias("step")
         context_days = batch.select("incurred_on").distinct().select("incurred_on", steps)
         months = months_in(context_days.select(F.date_add("incurred_on", "step").alias("day")), "day")
-        with cached(near_arrivals(changes.read(SEEN_PAYMENTS, months), 2 * days)) as context:
-            upsert(changes, DUPLICATE_ALERTS, near_arrivals(possible_double_payments(context, days), days))
+        context = materialize(near_arrivals(changes.read(SEEN_PAYMENTS, months), 2 * days))
+        upsert(changes, DUPLICATE_ALERTS, near_arrivals(possible_double_payments(context, days), days))
 
     payments = entries.where(F.col("amount_usd") > 0).select(*SEEN_PAYMENTS.columns)
     return StreamJob("duplicate_alerts", payments, store, merge)

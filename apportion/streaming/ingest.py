@@ -10,18 +10,21 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from apportion.model import ENTRIES, ENTRY_FEED, ID, quarantine_of
+from apportion.functions.dates import utc_day
+from apportion.model import DATE, ENTRIES, ENTRY_FEED, ID, Table, quarantine_of
 from apportion.operators.allocation import shares_under
 from apportion.operators.loading import screen, set_aside, valid_rows
 from apportion.operators.rules import flatten_rule_overlaps
 from apportion.plans.ledger import add_shares
-from apportion.scratch import cached, materialize
+from apportion.scratch import materialize
 from apportion.sources.store import Store, Transaction, months_in
 from apportion.streaming.runtime import StreamJob
 
 # The entries table, with the feed line of each entry that came from the stream.
 STREAMED_ENTRIES = replace(ENTRIES, columns={**ENTRIES.columns, "line_id": ID})
-STREAM_QUARANTINE = replace(quarantine_of(ENTRY_FEED), name="quarantined_streamed_entries")
+STREAM_QUARANTINE = Table(
+    "quarantined_streamed_entries", {**quarantine_of(ENTRY_FEED).columns, "sent_on": DATE}, month_from="sent_on"
+)
 
 
 def load_entries(lines: DataFrame, store: Store) -> StreamJob:
@@ -31,13 +34,15 @@ def load_entries(lines: DataFrame, store: Store) -> StreamJob:
     """
 
     def merge(changes: Transaction, batch: DataFrame) -> None:
-        with cached(screen(batch.distinct(), ENTRY_FEED, changes)) as screened:
-            rows = valid_rows(screened, ENTRY_FEED)
-            # Copies of a line are equal, so an earlier copy can only be in the same month.
-            loaded = changes.read(STREAMED_ENTRIES, months_in(rows, "incurred_on"))
-            changes.insert(STREAMED_ENTRIES, rows.join(loaded, "line_id", "left_anti"))
-            quarantined = changes.read(STREAM_QUARANTINE)
-            changes.append(STREAM_QUARANTINE, set_aside(screened).join(quarantined, "line_id", "left_anti"))
+        screened = materialize(screen(batch.distinct(), ENTRY_FEED, changes))
+        rows = valid_rows(screened, ENTRY_FEED)
+        # Copies of a line are equal, so an earlier copy can only be in the same month.
+        loaded = changes.read(STREAMED_ENTRIES, months_in(rows, "incurred_on"))
+        changes.insert(STREAMED_ENTRIES, rows.join(loaded, "line_id", "left_anti"))
+
+        faulty = set_aside(screened).withColumn("sent_on", utc_day("sent_at"))
+        quarantined = changes.read(STREAM_QUARANTINE, months_in(faulty, "sent_on"))
+        changes.append(STREAM_QUARANTINE, faulty.join(quarantined, "line_id", "left_anti"))
 
     return StreamJob("load_entries", lines, store, merge)
 

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,10 +11,15 @@ from pyspark.sql.streaming import StreamingQuery
 from apportion.errors import StoreError
 from apportion.model import Table
 from apportion.scratch import materialize, scratch_scope
+from apportion.session import defaults
 from apportion.sources.store import Store, Transaction
 
-STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State per expense outgrows any heap, so it is kept in RocksDB unless the session says otherwise.
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def watch(spark: SparkSession, table: Table, folder: str, files_per_batch: int = 10_000) -> DataFrame:
@@ -52,7 +56,7 @@ class StreamJob:
             .foreachBatch(self._commit_batch)
             .trigger(**trigger)
         )
-        with _state_on_disk(self.rows.sparkSession):
+        with defaults(self.rows.sparkSession, STATE_ON_DISK):
             return writer.start()
 
     def catch_up(self) -> None:
@@ -71,16 +75,3 @@ class StreamJob:
                 with self.store.transaction() as changes:
                     self.merge(changes, batch)
                     changes.marks[mark] = (stream, number)
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """State per expense outgrows any heap, so streams start on RocksDB unless the session says otherwise."""
-    if spark.conf.get(STATE_PROVIDER, None):
-        yield
-        return
-    spark.conf.set(STATE_PROVIDER, STATE_ON_DISK)
-    try:
-        yield
-    finally:
-        spark.conf.unset(STATE_PROVIDER)

@@ -67,7 +67,7 @@ def cohort_monthly(entries: DataFrame, store: Store) -> StreamJob:
             .groupBy("cohort_id", "month")
             .agg(total("allocated_amount").alias("accrued_total"), F.count("*").alias("entry_count"))
         )
-        add_to_totals(changes, COHORT_ACCRUALS, with_cohort(accrued, changes.cohorts, "cohort_code"))
+        add_to_totals(changes, COHORT_ACCRUALS, materialize(with_cohort(accrued, changes.cohorts, "cohort_code")))
 
     return StreamJob("cohort_monthly", entries.select("id", "center_id", "incurred_on", "amount_usd"), store, merge)
 
