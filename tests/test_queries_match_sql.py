@@ -1,7 +1,9 @@
-"""Every query gives the rows of the SQL that stands beside it."""
+"""Every query gives the rows of the SQL that stands beside it, through plans that can scale."""
 
 import re
 import sys
+from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -11,7 +13,6 @@ from tests.support import AS_IF_LARGE, assert_matches_sql, physical_plan, run_sq
 
 QUERIES = catalog()
 SQL = {name: getattr(sys.modules[query.__module__], f"{name.upper()}_SQL", None) for name, query in QUERIES.items()}
-WITH_SQL = [name for name in QUERIES if SQL[name]]
 ORDERED = [
     "rule_coverage",
     "cohort_monthly",
@@ -21,42 +22,54 @@ ORDERED = [
     "center_allocation_variance",
 ]
 
+# Each fixture of tables, with the session settings to run on it.
+TABLES = {
+    "small_folder": {},
+    "awkward_folder": {**AS_IF_LARGE, "spark.sql.session.timeZone": "America/Los_Angeles"},
+    "empty_folder": {},
+}
 
-@pytest.fixture
-def written(monkeypatch):
-    """Every DataFrame that the test writes on its way."""
-    frames, start_writer = [], DataFrameWriter.__init__
+
+@pytest.fixture(scope="module")
+def written():
+    """Every DataFrame that gets written, by session."""
+    frames, start_writer = defaultdict(list), DataFrameWriter.__init__
 
     def note_and_start(writer, rows):
-        frames.append(rows)
+        frames[rows.sparkSession].append(rows)
         start_writer(writer, rows)
 
-    monkeypatch.setattr(DataFrameWriter, "__init__", note_and_start)
-    return frames
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "__init__", note_and_start)
+        yield frames
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_typical_tables_without_cross_joins_or_python_per_row(spark, small_folder, written, name):
-    result = QUERIES[name](spark, small_folder)
-    if SQL[name]:
-        assert_matches_sql(result, SQL[name], small_folder)
-    for rows in (*written, result):
-        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(rows))
+@pytest.fixture(scope="module")
+def checks(request, spark, written):
+    """The selected cases, started side by side in sessions of their own: on tiny tables a query mostly waits."""
+    folders = {tables: request.getfixturevalue(tables) for tables in TABLES}
 
+    def check(name, tables):
+        session = spark.newSession()
+        with settings(session, TABLES[tables]):
+            result = QUERIES[name](session, folders[tables])
+            if SQL[name]:
+                assert_matches_sql(result, SQL[name], folders[tables])
+            else:
+                assert result.isEmpty() == (tables == "empty_folder")
+            for rows in (*written.pop(session, []), result):
+                assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(rows))
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_awkward_tables_with_shuffled_joins_in_another_time_zone(spark, awkward_folder, name):
-    with settings(spark, {**AS_IF_LARGE, "spark.sql.session.timeZone": "America/Los_Angeles"}):
-        assert_matches_sql(QUERIES[name](spark, awkward_folder), SQL[name], awkward_folder)
+    cases = [item.callspec.params for item in request.session.items if "checks" in item.fixturenames]
+    pool = ThreadPoolExecutor(6)
+    yield {(case["name"], case["tables"]): pool.submit(check, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("tables", TABLES)
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_folder, name):
-    result = QUERIES[name](spark, empty_folder)
-    if SQL[name]:
-        assert_matches_sql(result, SQL[name], empty_folder)
-    else:
-        assert result.count() == 0
+def test_query(checks, name, tables):
+    checks[name, tables].result()
 
 
 @pytest.mark.parametrize("name", ORDERED)
