@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from apportion.functions.choosing import best
@@ -19,7 +19,7 @@ def fit_category_votes(training: DataFrame) -> DataFrame:
     telling word outweighs many common ones. One imagined miss keeps rare clues modest.
     """
     clues = (
-        training.select(_clues(), "category")
+        _with_clues(training)
         .groupBy("clue", "category")
         .count()
         .groupBy("clue")
@@ -35,7 +35,7 @@ def predict_category(training: DataFrame, entries: DataFrame) -> DataFrame:
 
     Where the two differ, the entry may be miscoded. Without a known clue, the commonest category is given.
     """
-    clues = entries.select(F.col("id").alias("cost_entry_id"), "category", _clues())
+    clues = _with_clues(entries).select(F.col("id").alias("cost_entry_id"), "category", "clue")
     commonest = training.groupBy("category").count().agg(best("category", by="count")).scalar()
     return (
         skew_safe_join(clues, fit_category_votes(training), ["clue"], "left")
@@ -47,11 +47,10 @@ def predict_category(training: DataFrame, entries: DataFrame) -> DataFrame:
     )
 
 
-def _clues() -> Column:
-    def words(column: str) -> Column:
-        found = F.regexp_extract_all(F.lower(F.coalesce(column, F.lit(""))), F.lit(WORD), 0)
-        return F.transform(found, lambda word: F.xxhash64(F.lit(column), word))
-
-    magnitude = F.floor(F.log2(F.col("amount_usd") + 1))
-    whole = F.array(F.xxhash64("vendor"), F.xxhash64(magnitude))
-    return F.explode(F.array_distinct(F.concat(whole, words("vendor"), words("description")))).alias("clue")
+def _with_clues(entries: DataFrame) -> DataFrame:
+    """Each entry once for every distinct ``clue``, hashed so that a long word costs no more than a short one."""
+    words = F.regexp_extract_all(F.lower(F.concat_ws(" ", "vendor", "description")), F.lit(WORD), 0)
+    vendor = F.concat(F.lit("vendor:"), "vendor")
+    magnitude = F.concat(F.lit("amount:"), F.floor(F.log2(F.col("amount_usd") + 1)))
+    clues = F.array_distinct(F.concat(F.array(vendor, magnitude), words))
+    return entries.withColumn("clue", F.explode(clues)).withColumn("clue", F.xxhash64("clue"))

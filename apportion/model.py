@@ -163,6 +163,9 @@ STORED_TABLES = (CENTERS, COHORTS, ENTRIES, RULES, LEDGER)
 # The ledger as it is written: each row carries the month in which its entry was incurred.
 MONTHLY_LEDGER = replace(LEDGER, columns={**LEDGER.columns, "month": DATE}, month_from="month")
 
+# The entries as they are written: those loaded from a stream carry the feed line that they came from.
+TRACED_ENTRIES = replace(ENTRIES, columns={**ENTRIES.columns, "line_id": ID})
+
 _CENTER_BY_NAME = ForeignKey("center_name", CENTERS, "name", "center_id")
 _COHORT_BY_CODE = ForeignKey("cohort_code", COHORTS, "cohort_code", "cohort_id")
 

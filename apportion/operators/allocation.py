@@ -77,7 +77,7 @@ def apply_allocations(entries: DataFrame, rules: DataFrame, ledger: DataFrame, p
 def without_entries(ledger: DataFrame, entries: DataFrame) -> DataFrame:
     """The ledger less every row of the given entries."""
     ids = entries.select(F.col("id").alias("cost_entry_id"))
-    return ledger.join(ids, "cost_entry_id", "left_anti").select(*ledger.columns)
+    return skew_safe_join(ledger, ids, ["cost_entry_id"], "left_anti")
 
 
 def clear_allocations(entries: DataFrame, ledger: DataFrame, period: DateRange) -> DataFrame:

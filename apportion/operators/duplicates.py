@@ -35,13 +35,12 @@ def duplicate_entries(entries: DataFrame, ledger: DataFrame) -> DataFrame:
 
 def feed_reload_check(lines: DataFrame, entries: DataFrame) -> DataFrame:
     """Those of the valid, typed feed ``lines`` that equal stored expenses, which a load would append again."""
-    lines = materialize(lines.select("line_id", "batch_id", _expense()))
+    lines = materialize(lines.select("line_id", "batch_id", _expense()).distinct())
     stored = _equal_entries(entries).join(lines.select("expense").distinct(), "expense", "left_semi")
     return (
         skew_safe_join(lines, stored, ["expense"])
         .select("line_id", "batch_id", "group_size", "original_id")
         .withColumnsRenamed({"group_size": "stored_count", "original_id": "first_entry_id"})
-        .distinct()
     )
 
 

@@ -26,7 +26,7 @@ def screen(lines: DataFrame, feed: Feed, tables: Tables) -> DataFrame:
     constraint, else ``valid``; ``reason`` is the first fault found. The feed's own columns stay as sent, and
     converted values and the parents' ids stand beside them as ``typed_<column>``.
     """
-    lines = lines.select(*feed.columns, *(typed_field(feed, name).alias(_typed(name)) for name in feed.converted))
+    lines = lines.withColumns({_typed(name): typed_field(feed, name) for name in feed.converted})
     for link in feed.foreign_keys:
         parents = tables.read(link.parent).select(link.parent_column, "id").toDF(link.column, _typed(link.id_column))
         lines = skew_safe_join(lines, parents, [link.column], "left")

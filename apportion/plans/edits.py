@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from apportion.model import ENTRIES, ENTRY_EDITS, MONTHLY_LEDGER, RULE_EDITS, RULES
+from apportion.model import ENTRY_EDITS, MONTHLY_LEDGER, RULE_EDITS, RULES, TRACED_ENTRIES
 from apportion.operators import edits as edit_logs
 from apportion.operators.allocation import due_shares
 from apportion.plans.ledger import RunCounts, remove_shares
@@ -49,7 +49,8 @@ def reallocate_after_entry_edits(store: Store, edits: DataFrame) -> RunCounts:
         old_months = months_in(edited, "incurred_on")
 
         deleted = remove_shares(changes, edited, old_months)
-        changes.replace(ENTRIES, edit_logs.merge_decisions(changes.read(ENTRIES, old_months), decisions), old_months)
+        merged = edit_logs.merge_decisions(changes.read(TRACED_ENTRIES, old_months), decisions)
+        changes.replace(TRACED_ENTRIES, merged, old_months)
         shares = due_shares(edit_logs.merge_decisions(edited, decisions), changes.rules)
         return RunCounts(deleted, changes.insert(MONTHLY_LEDGER, shares))
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from apportion.errors import RuleConflict
 from apportion.functions.dates import DateRange
-from apportion.model import CENTERS, COHORTS, COUNT, ENTRIES, MONTHLY_LEDGER, RULES, TEXT
+from apportion.model import CENTERS, COHORTS, COUNT, MONTHLY_LEDGER, RULES, TEXT, TRACED_ENTRIES
 from apportion.operators.joins import union_all
 from apportion.operators.reports import REPORTS
 from apportion.plans.exports import export_reports
@@ -72,6 +72,6 @@ def compact(store: Store) -> None:
     """
     with store.transaction() as changes:
         changes.replace(MONTHLY_LEDGER, monthly_ledger(changes))
-        changes.replace(ENTRIES, changes.entries)
+        changes.replace(TRACED_ENTRIES, changes.read(TRACED_ENTRIES))
         for table in (CENTERS, COHORTS, RULES):
             changes.replace(table, changes.read(table).hint("rebalance"))

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from apportion.model import ENTRIES, ENTRY_FEED, LEDGER, Table
+from apportion.model import ENTRIES, ENTRY_FEED, LEDGER, TRACED_ENTRIES, Table
 from apportion.queries.checks import POSSIBLE_DOUBLE_PAYMENTS_SQL
 from apportion.queries.common import (
     BALANCES,
@@ -32,7 +32,7 @@ from apportion.streaming.runtime import StreamJob
 def stream_load_entries(spark: SparkSession, folder: str) -> DataFrame:
     """The entries that streaming the expense feed adds, each line exactly once."""
     state = _replay(spark, folder, ingest.load_entries, ENTRY_FEED, timed_by="sent_at")
-    streamed = state.read(ingest.STREAMED_ENTRIES).where(F.col("line_id").isNotNull())
+    streamed = state.read(TRACED_ENTRIES).where(F.col("line_id").isNotNull())
     return streamed.select("line_id", "center_id", "incurred_on", "vendor", "category", "amount_usd", "description")
 
 

@@ -244,4 +244,4 @@ class Store:
 
     def _commit(self, version: int, folders: dict[str, list[Folder]], marks: dict[str, Any]) -> None:
         if not self._commit_file(version).publish_text(json.dumps({"tables": folders, "marks": marks})):
-            raise StoreError(f"another writer has committed version {version} of {self.location}")
+            raise StoreError(f"{self.location} has a version {version} already, from another writer")

@@ -6,55 +6,53 @@ the months that it touches, so a row may come any time later and still be recogn
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 
 from apportion.functions.dates import utc_day
-from apportion.model import DATE, ENTRIES, ENTRY_FEED, ID, Table, quarantine_of
+from apportion.model import DATE, ENTRIES, ENTRY_FEED, ID, TRACED_ENTRIES, Table
 from apportion.operators.allocation import shares_under
-from apportion.operators.loading import screen, set_aside, valid_rows
+from apportion.operators.loading import screen, valid_rows
 from apportion.operators.rules import flatten_rule_overlaps
 from apportion.plans.ledger import add_shares
+from apportion.plans.loading import quarantine
 from apportion.scratch import materialize
 from apportion.sources.store import Store, Transaction, months_in
 from apportion.streaming.runtime import StreamJob
 
-# The entries table, with the feed line of each entry that came from the stream.
-STREAMED_ENTRIES = replace(ENTRIES, columns={**ENTRIES.columns, "line_id": ID})
-STREAM_QUARANTINE = Table(
-    "quarantined_streamed_entries", {**quarantine_of(ENTRY_FEED).columns, "sent_on": DATE}, month_from="sent_on"
-)
+SEEN_LINES = Table("seen_entry_lines", {"line_id": ID, "sent_on": DATE}, month_from="sent_on")
 
 
 def load_entries(lines: DataFrame, store: Store) -> StreamJob:
     """Add each valid line of the expense feed to the store's entries, once however often it is delivered.
 
-    Names resolve against the centers stored when the line arrives. Other lines go to quarantine, also once.
+    Names resolve against the centers stored when the line first arrives. Other lines go to quarantine, also once.
     """
 
     def merge(changes: Transaction, batch: DataFrame) -> None:
-        screened = materialize(screen(batch.distinct(), ENTRY_FEED, changes))
-        rows = valid_rows(screened, ENTRY_FEED)
-        # Copies of a line are equal, so an earlier copy can only be in the same month.
-        loaded = changes.read(STREAMED_ENTRIES, months_in(rows, "incurred_on"))
-        changes.insert(STREAMED_ENTRIES, rows.join(loaded, "line_id", "left_anti"))
-
-        faulty = set_aside(screened).withColumn("sent_on", utc_day("sent_at"))
-        quarantined = changes.read(STREAM_QUARANTINE, months_in(faulty, "sent_on"))
-        changes.append(STREAM_QUARANTINE, faulty.join(quarantined, "line_id", "left_anti"))
+        # Copies of a line are equal, so an earlier copy can only have been sent in the same month.
+        seen = changes.read(SEEN_LINES, months_in(batch, "sent_on"))
+        fresh = batch.distinct().join(seen, "line_id", "left_anti")
+        screened = materialize(screen(fresh, ENTRY_FEED, changes))
+        changes.insert(TRACED_ENTRIES, valid_rows(screened, ENTRY_FEED))
+        quarantine(changes, ENTRY_FEED, screened)
+        changes.append(SEEN_LINES, screened)
 
-    return StreamJob("load_entries", lines, store, merge)
+    return StreamJob("load_entries", lines.withColumn("sent_on", utc_day("sent_at")), store, merge)
 
 
 def apply_allocations(entries: DataFrame, store: Store) -> StreamJob:
     """Add to the ledger the shares that it lacks for each arriving entry, under the rules stored at the start.
 
-    The stream announces entries of the store, of any date; it does not load them.
+    The entries bring their ids. Any that the store lacks are added in the same commit, so that no ledger row
+    ever points at a missing entry. Corrections to stored entries belong in the edit log, not in this stream.
     """
     rules = materialize(flatten_rule_overlaps(store.snapshot().rules))
 
     def merge(changes: Transaction, batch: DataFrame) -> None:
-        add_shares(changes, shares_under(batch, rules), months_in(batch, "incurred_on"))
+        months = months_in(batch, "incurred_on")
+        unknown = materialize(batch.join(changes.read(ENTRIES, months), "id", "left_anti"))
+        if not unknown.isEmpty():
+            changes.append(ENTRIES, unknown)
+        add_shares(changes, shares_under(batch, rules), months)
 
-    return StreamJob("apply_allocations", entries.select("id", "center_id", "incurred_on", "amount_usd"), store, merge)
+    return StreamJob("apply_allocations", entries, store, merge)

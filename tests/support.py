@@ -41,7 +41,7 @@ def assert_matches_sql(result: DataFrame, statement: str, folder: str) -> None:
     order = [(name, "ascending") for name in actual.column_names if name not in doubles]
     for name in doubles:
         got, wanted = (table.sort_by(order)[name].to_pylist() for table in (actual, expected))
-        assert got == pytest.approx(wanted, rel=1e-9)
+        assert got == [None if number is None else pytest.approx(number, rel=1e-9) for number in wanted]
 
 
 def values(rows: DataFrame, *columns: str) -> list:

@@ -11,6 +11,7 @@ from tests.builders import days
 from tests.support import AS_IF_LARGE, final_plan, settings, values
 
 SPLIT_EAGERLY = AS_IF_LARGE | {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
 }

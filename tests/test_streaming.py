@@ -1,18 +1,21 @@
 """Streaming jobs under late copies, disorder and restarts."""
 
+import os
 from pathlib import Path
 from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from apportion.model import ENTRIES, ENTRY_FEED, LEDGER
+from apportion.model import ENTRIES, ENTRY_EDITS, ENTRY_FEED, LEDGER, TRACED_ENTRIES, quarantine_of
+from apportion.plans.edits import reallocate_after_entry_edits
+from apportion.plans.runs import compact
 from apportion.queries import streams
 from apportion.sources.workspace import Workspace
 from apportion.streaming import alerts, ingest, totals
 from apportion.streaming.runtime import StreamJob, watch
 from tests.awkward import awkward_tables
-from tests.builders import center, entry, entry_line, share, write_rows
+from tests.builders import LOADED, center, entry, entry_line, rule, share, write_rows
 from tests.support import assert_matches_sql, run_sql, values
 
 # Each job with its streams, how to read its result, and the SQL of that result.
@@ -20,7 +23,7 @@ JOBS = {
     "load_entries": (
         ingest.load_entries,
         [ENTRY_FEED],
-        lambda state: state.read(ingest.STREAMED_ENTRIES).where("line_id IS NOT NULL"),
+        lambda state: state.read(TRACED_ENTRIES).where("line_id IS NOT NULL"),
         streams.STREAM_LOAD_ENTRIES_SQL,
     ),
     "apply_allocations": (
@@ -68,7 +71,9 @@ class Landing:
 
     def put(self, table, rows):
         self.deliveries += 1
-        write_rows(self.folder / table.name / f"{self.deliveries}.parquet", table, rows)
+        file = self.folder / table.name / f"{self.deliveries}.parquet"
+        write_rows(file, table, rows)
+        return file
 
     def deliver(self, table, *rows):
         self.put(table, list(rows))
@@ -102,14 +107,36 @@ def test_rows_in_any_order_and_a_batch_handed_over_twice(spark, awkward_folder,
     assert_matches_sql(read_result(landing.store.snapshot()).select(*columns), statement, awkward_folder)
 
 
-def test_late_copies_are_neither_loaded_nor_quarantined_again(store_of, tmp_path):
-    landing = Landing(tmp_path, ingest.load_entries, [ENTRY_FEED], store_of(cost_centers=[center(1)]))
-    lines = [entry_line(1), entry_line(2, amount="-1")]
-    landing.deliver(ENTRY_FEED, *lines, *lines)
-    state = landing.deliver(ENTRY_FEED, *lines, entry_line(3, sent_at="2001-01-01 00:00:00"))
-    assert values(state.read(ingest.STREAMED_ENTRIES), "line_id") == [1, 3]
+def test_late_copies_are_neither_loaded_nor_quarantined_again(store_of, tables_of, tmp_path):
+    store = store_of(cost_centers=[center(1)])
+    landing = Landing(tmp_path, ingest.load_entries, [ENTRY_FEED], store)
+    lines = [entry_line(1), entry_line(2, amount="-1"), entry_line(3)]
+    state = landing.deliver(ENTRY_FEED, *lines, *lines)
+
+    third = dict(values(state.read(TRACED_ENTRIES), "line_id", "id"))[3]
+    deletion = {"edit_id": 1, "cost_entry_id": third, "edit_kind": "delete", "edited_at": LOADED}
+    reallocate_after_entry_edits(store, tables_of(entry_edits=[deletion]).read(ENTRY_EDITS))
+    compact(store)
+
+    state = landing.deliver(ENTRY_FEED, *lines, entry_line(4, sent_at="2001-01-01 00:00:00"))
+    assert values(state.read(TRACED_ENTRIES), "line_id") == [1, 4]
     assert len(set(values(state.entries, "id"))) == 2
-    assert values(state.read(ingest.STREAM_QUARANTINE), "line_id", "reason") == [(2, "amount_usd: out_of_range")]
+    assert values(state.read(quarantine_of(ENTRY_FEED)), "line_id", "reason") == [(2, "amount_usd: out_of_range")]
+
+
+def test_an_entry_that_the_store_lacks_is_added_with_its_shares(store_of, tmp_path):
+    store = store_of(cost_entries=[entry(1)], allocation_rules=[rule(1, 1, "50")])
+    state = Landing(tmp_path, ingest.apply_allocations, [ENTRIES], store).deliver(ENTRIES, entry(1), entry(9))
+    assert values(state.entries, "id") == values(state.ledger, "cost_entry_id") == [1, 9]
+    assert state.last_id(ENTRIES) == 9
+
+
+def test_a_file_written_long_before_it_lands_is_still_read(store_of, tmp_path):
+    landing = Landing(tmp_path, totals.center_monthly, [ENTRIES], store_of(cost_centers=[center(1)]))
+    landing.deliver(ENTRIES, entry(1))
+    os.utime(landing.put(ENTRIES, [entry(2)]), (1e9, 1e9))
+    landing.job.catch_up()
+    assert values(landing.store.snapshot().read(totals.CENTER_SPEND), "entry_count") == [2]
 
 
 def test_only_changed_statuses_are_published_and_early_ledger_rows_count(store_of, tmp_path):
