@@ -12,15 +12,27 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from apportion import queries
 from apportion.errors import ApportionError, StoreError
 from apportion.functions.dates import DateRange
-from apportion.model import ALLOCATION_FEED, ENTRIES, ENTRY_EDITS, ENTRY_FEED, LEDGER, RULE_EDITS, SETUP_FEEDS
-from apportion.operators import allocation, reports
+from apportion.model import (
+    ALLOCATION_FEED,
+    ENTRIES,
+    ENTRY_EDITS,
+    ENTRY_FEED,
+    FEEDS,
+    LEDGER,
+    RULE_EDITS,
+    SETUP_FEEDS,
+    quarantine_of,
+)
+from apportion.operators import reports
 from apportion.operators.audit import store_integrity_audit
 from apportion.plans import edits, exports, ledger, loading, runs, summaries
+from apportion.queries.allocation import allocation_run_counts
 from apportion.session import build_session
 from apportion.sources.csv_files import write_csv
 from apportion.sources.database import Database
@@ -43,6 +55,14 @@ STREAM_JOBS = {
     "duplicates": (alerts.duplicate_alerts, [ENTRIES]),
 }
 
+# The tables that gain a folder with every load or batch.
+APPENDED_LOGS = (
+    *map(quarantine_of, (*FEEDS, RULE_EDITS, ENTRY_EDITS)),
+    ingest.SEEN_LINES,
+    totals.STATUS_CHANGES,
+    alerts.SEEN_PAYMENTS,
+)
+
 
 def calendar_day(text: str) -> date:
     if not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", text):
@@ -85,7 +105,8 @@ ARGUMENTS: dict[str, dict[str, Any]] = {
 }
 PRINTS_TABLE = ("--save", "--csv", "--rows")
 
-Handler = Callable[[SparkSession, argparse.Namespace], DataFrame | dict[str, Any] | None]
+Result = DataFrame | dict[str, Any] | None
+Handler = Callable[[SparkSession, argparse.Namespace], Result]
 COMMANDS: dict[str, tuple[Handler, Sequence[str]]] = {}
 
 
@@ -129,8 +150,7 @@ def load_batches(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 @command("store", "start", "end", *PRINTS_TABLE)
 def preview(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Count what applying or recalculating a date range would change."""
-    state = Store(spark, args.store).snapshot()
-    return allocation.allocation_run_counts(state.entries, state.rules, state.ledger, _period(args))
+    return allocation_run_counts(spark, args.store, _period(args))
 
 
 @command("store", "start", "end")
@@ -230,8 +250,8 @@ def audit(spark: SparkSession, args: argparse.Namespace) -> dict[str, Any]:
 
 @command("store")
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Rewrite the five tables into few files, entries and ledger by month."""
-    runs.compact(Store(spark, args.store))
+    """Rewrite the store's tables into few files, entries and ledger by month."""
+    runs.compact(Store(spark, args.store), APPENDED_LOGS)
 
 
 @command("store")
@@ -296,24 +316,24 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 2 for bad arguments and 1 for a job that was refused."""
     args = build_parser().parse_args(argv)
     try:
-        result = args.handler(build_session(), args)
-    except ApportionError as failure:
+        _deliver(args.handler(build_session(), args), args)
+    except (ApportionError, AnalysisException) as failure:
         print(f"apportion: {failure}", file=sys.stderr)
         return 1
-    if isinstance(result, DataFrame):
-        _deliver(result, args)
-    elif result is not None:
-        print(json.dumps(result))
     return 0
 
 
-def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
-    if not args.save:
-        rows.show(args.rows, truncate=False)
+def _deliver(result: Result, args: argparse.Namespace) -> None:
+    if result is None:
+        return
+    if not isinstance(result, DataFrame):
+        print(json.dumps(result))
+    elif not args.save:
+        result.show(args.rows, truncate=False)
     elif args.csv:
-        write_csv(rows, args.save)
+        write_csv(result, args.save)
     else:
-        rows.write.parquet(args.save)
+        result.write.parquet(args.save)
 
 
 def _period(args: argparse.Namespace) -> DateRange:

@@ -10,7 +10,7 @@ from apportion.functions.money import fraction, or_zero, prorate, total
 from apportion.model import MONEY_TOTAL
 from apportion.operators.joins import skew_safe_join, union_all, with_center_name, with_cohort, with_entry
 from apportion.operators.ordering import running_totals
-from apportion.operators.totals import center_month_spend, cohort_month_totals
+from apportion.operators.totals import center_month_spend, cohort_month_totals, cohort_month_totals_by
 from apportion.scratch import materialize
 
 
@@ -33,7 +33,7 @@ def cohort_statements(ledger: DataFrame, entries: DataFrame, centers: DataFrame,
     )
 
 
-def cohort_running_totals(ledger: DataFrame, entries: DataFrame) -> DataFrame:
+def cohort_running_totals(monthly_ledger: DataFrame) -> DataFrame:
     """Each cohort's cost in every month from its first to its last, with changes and totals to date.
 
     The windows hold one row per calendar month, however many ledger rows a cohort has.
@@ -42,7 +42,7 @@ def cohort_running_totals(ledger: DataFrame, entries: DataFrame) -> DataFrame:
     months_to_next = F.coalesce(month_number(F.lead("month").over(by_month)) - month_number("month"), F.lit(1))
     amount = F.col("allocated_total")
     unbroken = (
-        cohort_month_totals(ledger, entries)
+        cohort_month_totals(monthly_ledger)
         .withColumn("months_to_next", months_to_next)
         .withColumn("step", F.explode(F.sequence(F.lit(0), F.col("months_to_next") - 1)))
         .select(
@@ -124,7 +124,7 @@ def spread_unallocated_spend(ledger: DataFrame, entries: DataFrame) -> DataFrame
     allocate. A center that allocated nothing, or too much, spreads nothing.
     """
     journal = ["center_id", "month"]
-    portions = materialize(cohort_month_totals(ledger, entries, "center_id"))
+    portions = materialize(cohort_month_totals_by(ledger, entries, "center_id"))
     remainders = (
         portions.groupBy(*journal)
         .agg(total("allocated_total").alias("center_allocated"))
@@ -147,7 +147,7 @@ def journal_lines(ledger: DataFrame, entries: DataFrame, cohorts: DataFrame) ->
     The spend is credited to ``center`` and debited to each ``cohort:<code>``; the rest goes to ``suspense``.
     """
     journal = ["center_id", "month"]
-    charged = cohort_month_totals(ledger, entries, "center_id").withColumnRenamed("allocated_total", "amount")
+    charged = cohort_month_totals_by(ledger, entries, "center_id").withColumnRenamed("allocated_total", "amount")
     charged = materialize(charged)
     spent = center_month_spend(entries).select(*journal, (-F.col("total_spend")).alias("amount"))
     both_sides = charged.select(*spent.columns).union(spent)

@@ -19,6 +19,7 @@ from apportion.operators.totals import (
     center_month_balances,
     center_month_spend,
     cohort_month_totals,
+    cohort_month_totals_by,
     entries_without_allocations,
     entry_balances,
 )
@@ -76,14 +77,14 @@ def rule_coverage(rules: DataFrame, centers: DataFrame) -> DataFrame:
     )
 
 
-def cohort_monthly(ledger: DataFrame, entries: DataFrame, cohorts: DataFrame) -> DataFrame:
-    """What each cohort was charged, by the month in which the cost was incurred, newest first."""
-    return _cohort_report(cohort_month_totals(ledger, entries), cohorts)
+def cohort_monthly(monthly_ledger: DataFrame, cohorts: DataFrame) -> DataFrame:
+    """What each cohort was charged per month, newest first, from ledger rows with the ``month`` of their entry."""
+    return _cohort_report(cohort_month_totals(monthly_ledger), cohorts)
 
 
 def cohort_category_monthly(ledger: DataFrame, entries: DataFrame, cohorts: DataFrame) -> DataFrame:
     """What each cohort was charged per expense category and month, newest first."""
-    return _cohort_report(cohort_month_totals(ledger, entries, "category"), cohorts, "category")
+    return _cohort_report(cohort_month_totals_by(ledger, entries, "category"), cohorts, "category")
 
 
 def center_monthly(entries: DataFrame, centers: DataFrame) -> DataFrame:
@@ -116,7 +117,7 @@ def standard_reports(tables: Tables) -> dict[str, DataFrame]:
     per_entry = with_center_name(entry_balances(entries.drop("created_at"), ledger), centers)
     shared = [
         per_entry.withColumn("description", F.when(is_unallocated, F.col("description"))),
-        cohort_month_totals(ledger, entries, "category"),
+        cohort_month_totals_by(ledger, entries, "category"),
     ]
     balances, by_category = map_concurrently(tables.spark, materialize, shared)
     by_center = materialize(center_month_balances(balances))
@@ -140,7 +141,7 @@ REPORTS: dict[str, Callable[[Tables], DataFrame]] = {
     "allocation_gaps": lambda t: allocation_gaps(t.entries, t.centers, t.ledger),
     "entry_allocation_status": lambda t: entry_allocation_status(t.entries, t.centers, t.ledger),
     "rule_coverage": lambda t: rule_coverage(t.rules, t.centers),
-    "cohort_monthly": lambda t: cohort_monthly(t.ledger, t.entries, t.cohorts),
+    "cohort_monthly": lambda t: cohort_monthly(t.monthly_ledger(), t.cohorts),
     "cohort_category_monthly": lambda t: cohort_category_monthly(t.ledger, t.entries, t.cohorts),
     "center_monthly": lambda t: center_monthly(t.entries, t.centers),
     "center_allocation_balance": lambda t: center_allocation_balance(t.entries, t.centers, t.ledger),

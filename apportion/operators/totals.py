@@ -50,10 +50,15 @@ def center_month_balances(balances: DataFrame) -> DataFrame:
     )
 
 
-def cohort_month_totals(ledger: DataFrame, entries: DataFrame, *entry_columns: str) -> DataFrame:
-    """``allocated_total`` per ``cohort_id``, ``month`` and ``entry_columns``."""
+def cohort_month_totals(monthly_ledger: DataFrame, *also_by: str) -> DataFrame:
+    """``allocated_total`` per ``cohort_id``, ``month`` and ``also_by``, from ledger rows that have these columns."""
     return (
-        with_entry(ledger, entries, *entry_columns)
-        .groupBy("cohort_id", "month", *entry_columns)
+        monthly_ledger.where(F.col("month").isNotNull())
+        .groupBy("cohort_id", "month", *also_by)
         .agg(total("allocated_amount").alias("allocated_total"))
     )
+
+
+def cohort_month_totals_by(ledger: DataFrame, entries: DataFrame, entry_column: str) -> DataFrame:
+    """``allocated_total`` per ``cohort_id``, ``month`` and one more column of the entries."""
+    return cohort_month_totals(with_entry(ledger, entries, entry_column), entry_column)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from apportion.errors import RuleConflict
-from apportion.functions.dates import DateRange, day_literal, month_of
+from apportion.functions.dates import DateRange, Months, day_literal, month_of
 from apportion.functions.money import or_zero, total
 from apportion.model import ALLOCATION_FEED, COUNT, DATE, ENTRIES, LEDGER, MONTHLY_LEDGER
 from apportion.operators.allocation import allocation_conflicts, due_shares, entries_in, missing_shares, without_entries
@@ -22,7 +22,7 @@ from apportion.operators.joins import with_entry
 from apportion.operators.loading import latest_rows, screen
 from apportion.plans.loading import quarantine
 from apportion.scratch import materialize
-from apportion.sources.store import Months, Snapshot, Store, Transaction, months_in
+from apportion.sources.store import Snapshot, Store, Transaction, months_in
 from apportion.sources.tables import local_frame
 
 
@@ -31,16 +31,6 @@ class RunCounts(NamedTuple):
     inserted_count: int
 
 
-def monthly_ledger(state: Snapshot, months: Months = None) -> DataFrame:
-    """The rows of ``state.read(LEDGER, months)``, each with its ``month``.
-
-    Adopted files do not record the month, so until they have been rewritten it comes from the entries.
-    """
-    if state.is_by_month(LEDGER):
-        return state.read(MONTHLY_LEDGER, months)
-    return with_entry(state.read(LEDGER, months), state.entries, how="left").select(*MONTHLY_LEDGER.columns)
-
-
 def add_shares(changes: Transaction, shares: DataFrame, months: Months) -> int:
     """Insert those of ``shares``, which lie in ``months``, that the ledger lacks. Return their number."""
     return changes.insert(MONTHLY_LEDGER, missing_shares(shares, changes.read(LEDGER, months)))
@@ -49,7 +39,7 @@ def add_shares(changes: Transaction, shares: DataFrame, months: Months) -> int:
 def remove_shares(changes: Transaction, entries: DataFrame, months: Months) -> int:
     """Delete every ledger row of ``entries``, which lie in ``months``. Return the number deleted."""
     before = changes.read(LEDGER, months).count()
-    kept = changes.replace(MONTHLY_LEDGER, without_entries(monthly_ledger(changes, months), entries), months)
+    kept = changes.replace(MONTHLY_LEDGER, without_entries(changes.monthly_ledger(months), entries), months)
     return before - kept.count()
 
 
@@ -143,9 +133,9 @@ def recalculate_month_by_month(store: Store) -> DataFrame:
 
 def compare_months(before: Snapshot, after: Snapshot) -> DataFrame:
     """Per month with entries: their count, the ledger rows in both states, and the total in the later one."""
-    old = monthly_ledger(before).groupBy("month").agg(F.count("*").alias("rows_before"))
+    old = before.monthly_ledger().groupBy("month").agg(F.count("*").alias("rows_before"))
     new = (
-        monthly_ledger(after)
+        after.monthly_ledger()
         .groupBy("month")
         .agg(F.count("*").alias("rows_after"), total("allocated_amount").alias("allocated_total"))
     )
@@ -172,7 +162,7 @@ def post_manual_allocations(store: Store, lines: DataFrame) -> DataFrame:
         posted = materialize(with_entry(latest_rows(screened, ALLOCATION_FEED), changes.entries))
         months = months_in(posted, "month")
 
-        stored = monthly_ledger(changes, months)
+        stored = changes.monthly_ledger(months)
         new_values = posted.select(*key, F.struct("allocated_amount", "method").alias("new"))
         updated = stored.join(new_values, key, "left").withColumns(
             {name: F.coalesce(F.col("new")[name], name) for name in ("allocated_amount", "method")}

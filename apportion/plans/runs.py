@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from apportion.model import CENTERS, COHORTS, COUNT, MONTHLY_LEDGER, RULES, TEXT
 from apportion.operators.joins import union_all
 from apportion.operators.reports import REPORTS
 from apportion.plans.exports import export_reports
-from apportion.plans.ledger import RunCounts, apply_allocations, monthly_ledger, recalculate_allocations
+from apportion.plans.ledger import RunCounts, apply_allocations, recalculate_allocations
 from apportion.plans.loading import load_feeds
 from apportion.scratch import scratch_folder
 from apportion.sources.store import Store
@@ -65,13 +66,14 @@ def row_count_audit(store: Store, period: DateRange) -> DataFrame:
     return union_all([*counted, local_frame(store.spark, {"measure": TEXT, "row_count": COUNT}, reported.items())])
 
 
-def compact(store: Store) -> None:
-    """Rewrite the five tables into few files inside the store, entries and ledger by month.
+def compact(store: Store, logs: Sequence[Table] = ()) -> None:
+    """Rewrite the five tables, and those of ``logs`` that exist, into few files inside the store.
 
     Run it after adopting tables, so that range jobs can pass over other months, and after many small loads.
     """
     with store.transaction() as changes:
-        changes.replace(MONTHLY_LEDGER, monthly_ledger(changes))
-        changes.replace(TRACED_ENTRIES, changes.read(TRACED_ENTRIES))
-        for table in (CENTERS, COHORTS, RULES):
-            changes.replace(table, changes.read(table).hint("rebalance"))
+        changes.replace(MONTHLY_LEDGER, changes.monthly_ledger())
+        for table in (CENTERS, COHORTS, TRACED_ENTRIES, RULES, *logs):
+            if changes.paths(table.name):
+                rows = changes.read(table)
+                changes.replace(table, rows if table.month_from else rows.hint("rebalance"))

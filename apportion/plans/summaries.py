@@ -10,7 +10,6 @@ from pyspark.sql.types import BinaryType
 
 from apportion.model import COUNT, DATE, ID, LEDGER, MONEY_TOTAL, TEXT, Table
 from apportion.operators.vendors import vendor_sketches
-from apportion.plans.ledger import monthly_ledger
 from apportion.scratch import materialize
 from apportion.sources.store import Store, Transaction, months_in
 
@@ -62,7 +61,7 @@ def refresh_cohort_monthly(store: Store, before: datetime | None = None) -> None
             changes.truncate(COHORT_MONTHLY)
             reach = None
 
-        rows = monthly_ledger(changes)
+        rows = changes.monthly_ledger()
         if reach is not None:
             rows = rows.where(F.col("created_at") > F.timestamp_micros(F.lit(reach)))
         if before is not None:

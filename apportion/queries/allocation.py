@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from apportion.errors import RuleConflict
 from apportion.functions.dates import DateRange
-from apportion.model import ALLOCATION_FEED, LEDGER, MONTHLY_LEDGER
+from apportion.model import ALLOCATION_FEED, ENTRIES, LEDGER, MONTHLY_LEDGER
 from apportion.operators import allocation, reports
+from apportion.operators.joins import with_entry
 from apportion.plans import ledger, runs
 from apportion.queries.common import (
     CHARGES,
@@ -36,7 +37,7 @@ _REFUSED = f"EXISTS (FROM {CONFLICTS} WHERE {IN_PERIOD})"
 def match_rules(spark: SparkSession, folder: str, period: DateRange = DEFAULT_PERIOD) -> DataFrame:
     """Each entry of the period with every rule of its center in force that day."""
     tables = Workspace(spark, folder)
-    return allocation.match_rules(tables.entries, tables.rules, period)
+    return allocation.match_rules(tables.read(ENTRIES, period.months()), tables.rules, period)
 
 
 MATCH_RULES_SQL = f"SELECT * EXCLUDE (center_id, month, allocated_amount, method) FROM {MATCHES} WHERE {IN_PERIOD}"
@@ -78,7 +79,8 @@ ALLOCATION_CONFLICTS_SQL = f"SELECT cost_entry_id, cohort_id, rule_count FROM {C
 def allocation_run_counts(spark: SparkSession, folder: str, period: DateRange = DEFAULT_PERIOD) -> DataFrame:
     """A preview of how many rows applying or recalculating the period would delete and insert."""
     tables = Workspace(spark, folder)
-    return allocation.allocation_run_counts(tables.entries, tables.rules, tables.ledger, period)
+    entries, stored = (tables.read(table, period.months()) for table in (ENTRIES, LEDGER))
+    return allocation.allocation_run_counts(entries, tables.rules, stored, period)
 
 
 ALLOCATION_RUN_COUNTS_SQL = f"""
@@ -108,7 +110,7 @@ def projected_cohort_monthly(spark: SparkSession, folder: str, period: DateRange
     """What each cohort will have been charged per month once the period is applied. Nothing is written."""
     tables = Workspace(spark, folder)
     applied = allocation.apply_allocations(tables.entries, tables.rules, tables.ledger, period)
-    return reports.cohort_monthly(applied, tables.entries, tables.cohorts)
+    return reports.cohort_monthly(with_entry(applied, tables.entries), tables.cohorts)
 
 
 PROJECTED_COHORT_MONTHLY_SQL = f"""

@@ -31,8 +31,7 @@ COHORT_STATEMENTS_SQL = f"""
 
 def cohort_running_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Each cohort's cost over an unbroken run of months, with totals to date and earlier figures."""
-    tables = Workspace(spark, folder)
-    return chargeback.cohort_running_totals(tables.ledger, tables.entries)
+    return chargeback.cohort_running_totals(Workspace(spark, folder).monthly_ledger())
 
 
 COHORT_RUNNING_TOTALS_SQL = f"""

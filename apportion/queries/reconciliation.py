@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from apportion.functions.dates import DateRange
+from apportion.model import ENTRIES, LEDGER
 from apportion.operators import reconciliation
 from apportion.queries.common import (
     BALANCES,
@@ -37,7 +38,8 @@ LEDGER_DRIFT_SQL = f"""
 def recalculation_impact(spark: SparkSession, folder: str, period: DateRange = DEFAULT_PERIOD) -> DataFrame:
     """How recalculating the period would change each cohort's monthly cost, and what hand-made amounts it drops."""
     tables = Workspace(spark, folder)
-    return reconciliation.recalculation_impact(tables.entries, tables.rules, tables.ledger, tables.cohorts, period)
+    entries, ledger = (tables.read(table, period.months()) for table in (ENTRIES, LEDGER))
+    return reconciliation.recalculation_impact(entries, tables.rules, ledger, tables.cohorts, period)
 
 
 RECALCULATION_IMPACT_SQL = f"""

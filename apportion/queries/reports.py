@@ -78,7 +78,7 @@ RULE_COVERAGE_SQL = f"""
 def cohort_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """What each cohort was charged per month."""
     tables = Workspace(spark, folder)
-    return reports.cohort_monthly(tables.ledger, tables.entries, tables.cohorts)
+    return reports.cohort_monthly(tables.monthly_ledger(), tables.cohorts)
 
 
 COHORT_MONTHLY_SQL = f"""

@@ -9,7 +9,6 @@ from apportion.model import ENTRY_EDITS, RULE_EDITS, RULE_FEED
 from apportion.operators import edits, pools, reconciliation, rules
 from apportion.operators.loading import new_rows, screen
 from apportion.plans import edits as edit_jobs
-from apportion.plans.ledger import monthly_ledger
 from apportion.queries.common import (
     CHARGES,
     COHORT_DETAILS,
@@ -225,7 +224,7 @@ def reallocate_after_entry_edits(spark: SparkSession, folder: str) -> DataFrame:
     tables = Workspace(spark, folder)
     store = tables.trial_store()
     edit_jobs.reallocate_after_entry_edits(store, tables.read(ENTRY_EDITS))
-    return monthly_ledger(store.snapshot()).select(*LEDGER_VALUE_COLUMNS, "month")
+    return store.snapshot().monthly_ledger().select(*LEDGER_VALUE_COLUMNS, "month")
 
 
 REALLOCATE_AFTER_ENTRY_EDITS_SQL = f"""

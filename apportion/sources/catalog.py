@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from apportion.functions.dates import Months
 from apportion.model import ENTRIES, LEDGER, STORED_TABLES, Table
 from apportion.sources.tables import Tables, require_schema
 
@@ -31,5 +32,5 @@ class CatalogTables(Tables):
             writer.saveAsTable(f"{database}.{table.name}", format="parquet")
         return cls(source.spark, database)
 
-    def read(self, table: Table) -> DataFrame:
+    def read(self, table: Table, months: Months = None) -> DataFrame:
         return require_schema(self.spark.table(f"{self.database}.{table.name}"), table)

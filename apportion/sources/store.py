@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, date, datetime
 from typing import Any, NamedTuple
@@ -23,17 +23,14 @@ from pyspark.sql import functions as F
 
 from apportion.concurrency import map_concurrently
 from apportion.errors import MissingTable, StoreError
-from apportion.functions.dates import month_of
-from apportion.model import STORED_TABLES, Table
+from apportion.functions.dates import Months, month_of
+from apportion.model import MONTHLY_LEDGER, STORED_TABLES, Table
 from apportion.operators.identity import assign_ids, highest_id, stamp_created_at
 from apportion.sources.files import SharedPath
 from apportion.sources.tables import TableFolder, Tables, local_frame
 
 MONTH_FOLDER = "for_month"
 
-# First days of the months that a read or a write is limited to; None means all months.
-Months = Collection[date] | None
-
 
 def months_in(rows: DataFrame, day: str) -> set[date]:
     """The months that a date column reaches into; there are only as many as the calendar has."""
@@ -77,8 +74,11 @@ class Snapshot(Tables):
         """The rows of every folder that may hold one of ``months``; other folders are not opened."""
         return self._scan(table, self.paths(table.name, months))
 
-    def is_by_month(self, table: Table) -> bool:
-        return all(folder.month for folder in self.folders.get(table.name, []))
+    def monthly_ledger(self, months: Months = None) -> DataFrame:
+        """The store writes each row's month down, so only adopted files need the join with the entries."""
+        if all(folder.month for folder in self.folders.get(MONTHLY_LEDGER.name, [])):
+            return self.read(MONTHLY_LEDGER, months)
+        return super().monthly_ledger(months)
 
     def last_id(self, table: Table) -> int:
         """The highest id that the table has ever held. It is scanned for only once."""
@@ -180,6 +180,7 @@ class Store:
         self.spark = spark
         self._root = SharedPath(spark, location)
         self.location = str(self._root)
+        self._known_version = 0
 
     @classmethod
     def create(cls, spark: SparkSession, location: str) -> Store:
@@ -216,7 +217,7 @@ class Store:
         return store
 
     def exists(self) -> bool:
-        return bool(self._versions())
+        return self._latest_version() > 0
 
     def snapshot(self) -> Snapshot:
         return Snapshot(self, *self._latest())
@@ -229,18 +230,25 @@ class Store:
         yield changes
         self._commit(changes.version, changes.folders, changes.marks)
 
-    def _versions(self) -> list[int]:
-        names = (self._root / "_commits").names()
-        return [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
+    def _latest_version(self) -> int:
+        """Streams make many commits, so they are listed only once; after that, it is enough to look for the next."""
+        version = self._known_version
+        if not version:
+            names = (self._root / "_commits").names()
+            version = max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
+        while self._commit_file(version + 1).exists():
+            version += 1
+        self._known_version = version
+        return version
 
     def _commit_file(self, version: int) -> SharedPath:
         return self._root / f"_commits/{version:010d}.json"
 
     def _latest(self) -> tuple[int, dict[str, Any]]:
-        versions = self._versions()
-        if not versions:
+        version = self._latest_version()
+        if not version:
             raise StoreError(f"there is no store at {self.location}")
-        return versions[-1], json.loads(self._commit_file(versions[-1]).read_text())
+        return version, json.loads(self._commit_file(version).read_text())
 
     def _commit(self, version: int, folders: dict[str, list[Folder]], marks: dict[str, Any]) -> None:
         if not self._commit_file(version).publish_text(json.dumps({"tables": folders, "marks": marks})):

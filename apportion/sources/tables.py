@@ -11,7 +11,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, StructField, StructType
 
 from apportion.errors import MissingTable, SchemaMismatch
-from apportion.model import CENTERS, COHORTS, ENTRIES, LEDGER, RULES, Table
+from apportion.functions.dates import Months
+from apportion.model import CENTERS, COHORTS, ENTRIES, LEDGER, MONTHLY_LEDGER, RULES, Table
+from apportion.operators.joins import with_entry
 from apportion.sources.csv_files import read_csv
 from apportion.sources.files import SharedPath
 
@@ -51,8 +53,12 @@ class Tables(ABC):
     spark: SparkSession
 
     @abstractmethod
-    def read(self, table: Table) -> DataFrame:
-        """All rows of ``table``, with its declared columns."""
+    def read(self, table: Table, months: Months = None) -> DataFrame:
+        """The rows of ``table``, with its declared columns. Files known to hold none of ``months`` are not opened."""
+
+    def monthly_ledger(self, months: Months = None) -> DataFrame:
+        """The rows of ``read(LEDGER, months)``, each with the ``month`` in which its entry was incurred."""
+        return with_entry(self.read(LEDGER, months), self.entries, how="left").select(*MONTHLY_LEDGER.columns)
 
     @property
     def centers(self) -> DataFrame:
@@ -86,7 +92,7 @@ class TableFolder(Tables):
     def path(self, table: Table, kind: str = "parquet") -> SharedPath:
         return SharedPath(self.spark, f"{self.location}/{table.name}.{kind}")
 
-    def read(self, table: Table) -> DataFrame:
+    def read(self, table: Table, months: Months = None) -> DataFrame:
         if table not in self._opened:
             self._opened[table] = self._open(table)
         return self._opened[table]

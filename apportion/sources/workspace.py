@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from apportion.functions.dates import Months
 from apportion.model import STORED_TABLES, Table
 from apportion.scratch import scratch_folder
 from apportion.sources.store import Store
@@ -21,10 +22,13 @@ class Workspace(TableFolder):
         self._store = Store(spark, location)
         self._committed = self._store.snapshot() if self._store.exists() else None
 
-    def read(self, table: Table) -> DataFrame:
+    def read(self, table: Table, months: Months = None) -> DataFrame:
         if self._committed and table in STORED_TABLES:
-            return self._committed.read(table)
-        return super().read(table)
+            return self._committed.read(table, months)
+        return super().read(table, months)
+
+    def monthly_ledger(self, months: Months = None) -> DataFrame:
+        return (self._committed or super()).monthly_ledger(months)
 
     def derived_tables(self) -> dict[str, DataFrame]:
         """What jobs have written to the store besides the five tables: quarantines, summaries and alerts."""

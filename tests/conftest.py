@@ -14,7 +14,7 @@ from tests.builders import write_tables
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"}
+    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g", "spark.ui.showConsoleProgress": "false"}
     # Two attempts per task let the tests lose one.
     session = build_session("local[*, 2]", settings)
     session.sparkContext.setLogLevel("ERROR")

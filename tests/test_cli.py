@@ -91,11 +91,13 @@ def test_upkeep_of_adopted_tables(run, tables_of, tmp_path):
     write_rows(tmp_path / "landing" / ENTRY_FEED.name / "1.parquet", ENTRY_FEED, [entry_line(1)])
 
     run("adopt", store, tables)
-    run("compact", store)
     assert json.loads(run("backfill", store, "first")) == {"months": ["2025-08-01"]}
     assert json.loads(run("post", store, tables)) == {"posted_count": 1}
     assert json.loads(run("edit-entries", store, tables)) == {"deleted_count": 1, "inserted_count": 0}
     run("stream", "load-entries", store, tmp_path / "landing")
+    run("compact", store)
+    assert "|1 " in run("sql", store, "SELECT count(*) FROM seen_entry_lines")
+    assert any("seen_entry_lines" in folder for folder in json.loads(run("unused", store))["folders"])
     assert json.loads(run("edit-rules", store, tables)) == {"deleted_count": 1, "inserted_count": 2}
     assert json.loads(run("clear", store, *AUGUST)) == {"deleted_count": 2}
 
@@ -107,4 +109,6 @@ def test_refused_jobs_say_why_and_fail(run, store_of, tmp_path, monkeypatch):
     assert "several rules" in run("recalculate", store, *AUGUST, status=1)
     assert "cost_entries fail foreign_key" in run("audit", store, status=1)
     assert "no store" in run("apply", tmp_path / "nowhere", *AUGUST, status=1)
+    assert "nope" in run("sql", store, "SELECT nope FROM cost_entries", status=1)
+    assert "takes no period" in run("query", "rule_usage", store, "--start", AUGUST[0], status=1)
     assert URL_VARIABLE in run("publish", store, status=1)

@@ -16,6 +16,7 @@ from apportion.model import (
     quarantine_of,
 )
 from apportion.operators.audit import store_integrity_audit
+from apportion.operators.joins import with_entry
 from apportion.operators.totals import cohort_month_totals
 from apportion.plans import edits, ledger, summaries
 from apportion.plans.loading import load_feeds
@@ -208,7 +209,7 @@ def test_the_summary_follows_appends_and_rewrites_and_a_repeated_refresh_adds_no
     def assert_current_after_refresh():
         summaries.refresh_cohort_monthly(store)
         state = store.snapshot()
-        rebuilt = cohort_month_totals(state.ledger, state.entries)
+        rebuilt = cohort_month_totals(with_entry(state.ledger, state.entries))
         summary = state.read(summaries.COHORT_MONTHLY)
         assert values(summary, *rebuilt.columns) == values(rebuilt)
         assert sum(values(summary, "allocation_count")) == state.ledger.count()

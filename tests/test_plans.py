@@ -4,8 +4,11 @@ import re
 
 import pytest
 
-from apportion import TableFolder
+from apportion import Store, TableFolder
 from apportion.operators import allocation, amounts, duplicates, reports, vendors
+from apportion.plans.runs import compact
+from apportion.queries.allocation import allocation_run_counts
+from apportion.queries.reports import cohort_monthly
 from apportion.sources.catalog import CatalogTables
 from tests.builders import days
 from tests.support import AS_IF_LARGE, final_plan, settings, values
@@ -55,6 +58,17 @@ def test_a_range_and_the_needed_columns_reach_the_scans(tables):
     assert "description" not in plan and "rationale" not in plan
 
 
+def test_on_a_store_a_range_opens_only_its_months_and_cohort_costs_need_no_entries(spark, tables, tmp_path):
+    store = Store.adopt(tables, str(tmp_path))
+    compact(store)
+    preview = allocation_run_counts(spark, store.location, days("2025-08-10", "2025-09-10"))
+    assert set(re.findall(r"for_month=([0-9-]+)", " ".join(preview.inputFiles()))) == {"2025-08-01", "2025-09-01"}
+
+    report = cohort_monthly(spark, store.location)
+    assert not any("/cost_entries/" in name for name in report.inputFiles())
+    assert values(report) == values(cohort_monthly(spark, tables.location))
+
+
 def test_overlaps_are_settled_without_moving_the_matches(spark, tables):
     with settings(spark, AS_IF_LARGE):
         plan = final_plan(allocation.due_shares(tables.entries, tables.rules))
