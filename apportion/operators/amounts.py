@@ -70,8 +70,11 @@ def monetary_unit_sample(
     )
 
 
-def approx_amount_quantiles(entries: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Typical and high amounts per category and month, off by about ``1 / accuracy`` of the rank."""
+def approx_amount_quantiles(entries: DataFrame, accuracy: int = 500) -> DataFrame:
+    """Typical and high amounts per category and month, off in rank by at most ``1 / accuracy`` of the entries.
+
+    Each task sends on about ``accuracy`` amounts per group, so a much higher value would hardly reduce a hot group.
+    """
     estimates = F.percentile_approx("amount_usd", list(QUANTILES.values()), accuracy)
     return (
         entries.groupBy("category", month_of("incurred_on").alias("month"))
