@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -9,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from apportion.functions.dates import month_of
+from apportion.session import splits_hot_keys
 
 
 def skew_safe_join(
@@ -21,6 +23,8 @@ def skew_safe_join(
     it, though, which is just what happens when rows meet the totals of their own group. A hash of the
     keys, as one more join key, gives the join a partitioning of its own and changes no match.
     """
+    if not splits_hot_keys(left.sparkSession):
+        warnings.warn("this session cannot split hot join keys; start it with build_session", stacklevel=1)
     other = {key: f"_right_{key}" for key in keys}
     # Equal numbers of different types hash differently.
     aligned = [F.col(other[key]).try_cast(left.schema[key].dataType) for key in keys]

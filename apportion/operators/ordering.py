@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from apportion.scratch import materialize
+from apportion.session import shuffle_partitions
 
 
 def running_totals(
@@ -42,11 +43,10 @@ def running_totals(
 
     so_far = Window.partitionBy(*piece).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
     # Hashing would give some tasks several slices and others none.
-    slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    one_slice_per_task = sliced.repartitionById(shuffle_partitions(rows.sparkSession), "_slice")
     # Only the first group of a slice can carry anything, so there are fewer such rows than slices.
     return (
-        sliced.repartitionById(slices, "_slice")
-        .withColumns({name: F.sum(value).over(so_far) for name, value in sums.items()})
+        one_slice_per_task.withColumns({name: F.sum(value).over(so_far) for name, value in sums.items()})
         .join(F.broadcast(carried), F.struct(*piece) == F.col("_piece"), "left")
         .withColumns({name: F.col(name) + F.coalesce(F.col("_carried")[name], F.lit(0)) for name in sums})
         .drop("_slice", "_piece", "_carried")

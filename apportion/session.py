@@ -7,8 +7,14 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Beyond this many shuffle partitions Spark records only the average size of a task's blocks, which hides a hot key
+# from adaptive execution, unless it is told to keep the sizes of unusually large ones.
+MAX_EXACT_PARTITIONS = 2000
+KEEP_LARGE_BLOCK_SIZES = "spark.shuffle.accurateBlockSkewedFactor"
+
 # These have to be given before Spark starts.
 STARTUP_SETTINGS = {
+    KEEP_LARGE_BLOCK_SIZES: "5",
     # Recording the Python call site of every column expression takes longer than building the plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A job of many steps, and every batch of a stream, repeats the same generated code.
@@ -42,6 +48,20 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return spark
 
 
+def splits_hot_keys(spark: SparkSession) -> bool:
+    """Whether the session is set up to notice an oversized partition of a join, and to split it."""
+    setting = spark.conf.get
+    if "false" in (setting("spark.sql.adaptive.enabled"), setting("spark.sql.adaptive.skewJoin.enabled")):
+        return False
+    return shuffle_partitions(spark) <= MAX_EXACT_PARTITIONS or float(setting(KEEP_LARGE_BLOCK_SIZES, "-1")) > 0
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions a shuffle has before small ones are merged."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """For the length of a block, apply those of ``settings`` that the session leaves open."""

@@ -18,6 +18,10 @@ SPLIT_EAGERLY = AS_IF_LARGE | {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
 }
+THOUSANDS_OF_PARTITIONS = {
+    "spark.sql.shuffle.partitions": "2500",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+}
 
 
 @pytest.fixture
@@ -51,6 +55,16 @@ def test_the_rows_of_a_hot_key_are_split_over_tasks(spark, tables, hot_entries,
         assert "skew=true" in final_plan(build())
 
 
+def test_a_hot_key_is_still_noticed_among_thousands_of_partitions(spark, tables, hot_entries):
+    with settings(spark, {**SPLIT_EAGERLY, **THOUSANDS_OF_PARTITIONS}):
+        assert "skew=true" in final_plan(allocation.match_rules(hot_entries, tables.rules))
+
+
+def test_a_session_that_cannot_split_hot_keys_is_warned_about(spark, tables):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}), pytest.warns(UserWarning, match="hot join keys"):
+        allocation.match_rules(tables.entries, tables.rules)
+
+
 def test_a_range_and_the_needed_columns_reach_the_scans(tables):
     plan = final_plan(allocation.match_rules(tables.entries, tables.rules, days("2025-08-01", "2025-10-31")))
     assert "GreaterThanOrEqual(incurred_on,2025-08-01)" in plan
