@@ -17,6 +17,7 @@ from apportion.model import ENTRY_EDITS, INSTANT, MONEY, PERCENT, RULE_EDITS
 from apportion.operators.allocation import join_in_force
 from apportion.operators.joins import skew_safe_join
 from apportion.operators.ordering import running_totals
+from apportion.operators.rules import rule_coverage_timeline
 
 RULE_VALUES = ("percent", "effective_end")
 ENTRY_VALUES = ("center_id", "incurred_on", "amount_usd")
@@ -67,9 +68,10 @@ def merge_decisions(rows: DataFrame, decisions: DataFrame) -> DataFrame:
 def entries_under_edited_rules(entries: DataFrame, rules: DataFrame, decisions: DataFrame) -> DataFrame:
     """The entries that an edited rule matches, as it was before or as it is after the edit."""
     before = rules.join(decisions, "id", "left_semi")
-    period = ["center_id", "effective_start", "effective_end"]
-    periods = before.select(*period).union(merge_decisions(before, decisions).select(*period)).distinct()
-    return join_in_force(entries, periods, "left_semi")
+    both_forms = before.unionByName(merge_decisions(before, decisions).drop("is_edited"))
+    # Merged into runs of days, the periods of a center stay few however many of its rules were edited.
+    covered = rule_coverage_timeline(both_forms).where(F.col("rule_count") > 0)
+    return join_in_force(entries, covered, "left_semi", bounds=("valid_from", "valid_to"))
 
 
 def rule_history(rules: DataFrame, edits: DataFrame) -> DataFrame:

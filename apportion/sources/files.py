@@ -12,7 +12,7 @@ class SharedPath:
     """A fully qualified path, resolved with the session's Hadoop settings."""
 
     def __init__(self, spark: SparkSession, location: str):
-        path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+        path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(location))
         self._spark = spark
         self._system = path.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._system.makeQualified(path)
