@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor, as_completed
+from concurrent.futures import ThreadPoolExecutor, as_completed, wait
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -30,6 +30,9 @@ def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], item
                 future.result()
         except BaseException:
             pool.shutdown(wait=False, cancel_futures=True)
-            context.cancelJobsWithTag(tag)
+            # An action that is between two jobs can be stopped only once it starts the next.
+            while running := [future for future in futures if not future.done()]:
+                context.cancelJobsWithTag(tag)
+                wait(running, timeout=0.2)
             raise
     return [future.result() for future in futures]
