@@ -1,27 +1,46 @@
 """Loading and allocating expenses as they arrive.
 
-These jobs keep no state in Spark. What was done before is in the store, and a batch looks only into
-the months that it touches, so a row may come any time later and still be recognized.
+These jobs keep no state in Spark. What was done before is in the store, so a row may come any time
+later and still be recognized. A batch looks only into its own months and range of ids. Ids mostly rise with time, so
+Parquet's statistics then rule out nearly all older files.
 """
 
 from __future__ import annotations
 
+from datetime import date
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from apportion.functions.dates import utc_day
-from apportion.model import DATE, ENTRIES, ENTRY_FEED, ID, TRACED_ENTRIES, Table
-from apportion.operators.allocation import shares_under
+from apportion.functions.dates import month_of, utc_day
+from apportion.model import DATE, ENTRIES, ENTRY_FEED, ID, LEDGER, MONTHLY_LEDGER, TRACED_ENTRIES, Table
+from apportion.operators.allocation import missing_shares, shares_under
 from apportion.operators.loading import screen, valid_rows
 from apportion.operators.rules import flatten_rule_overlaps
-from apportion.plans.ledger import add_shares
 from apportion.plans.loading import quarantine
 from apportion.scratch import materialize
-from apportion.sources.store import Store, Transaction, months_in
+from apportion.sources.store import Snapshot, Store, Transaction
 from apportion.streaming.runtime import StreamJob
 
 SEEN_LINES = Table("seen_entry_lines", {"line_id": ID, "sent_on": DATE}, month_from="sent_on")
 
 
+class _Reach(NamedTuple):
+    """The months and the range of ids of a batch: where in the store its rows could be already."""
+
+    months: list[date]
+    lowest: int | None
+    highest: int | None
+
+    @classmethod
+    def of(cls, batch: DataFrame, id_column: str, day: str) -> _Reach:
+        return cls(*batch.agg(F.collect_set(month_of(day)), F.min(id_column), F.max(id_column)).first())
+
+    def read(self, state: Snapshot, table: Table, id_column: str) -> DataFrame:
+        return state.read(table, self.months).where(F.col(id_column).between(self.lowest, self.highest))
+
+
 def load_entries(lines: DataFrame, store: Store) -> StreamJob:
     """Add each valid line of the expense feed to the store's entries, once however often it is delivered.
 
@@ -30,7 +49,7 @@ def load_entries(lines: DataFrame, store: Store) -> StreamJob:
 
     def merge(changes: Transaction, batch: DataFrame) -> None:
         # Copies of a line are equal, so an earlier copy can only have been sent in the same month.
-        seen = changes.read(SEEN_LINES, months_in(batch, "sent_on"))
+        seen = _Reach.of(batch, "line_id", "sent_on").read(changes, SEEN_LINES, "line_id")
         fresh = batch.distinct().join(seen, "line_id", "left_anti")
         screened = materialize(screen(fresh, ENTRY_FEED, changes))
         changes.insert(TRACED_ENTRIES, valid_rows(screened, ENTRY_FEED))
@@ -49,10 +68,11 @@ def apply_allocations(entries: DataFrame, store: Store) -> StreamJob:
     rules = materialize(flatten_rule_overlaps(store.snapshot().rules))
 
     def merge(changes: Transaction, batch: DataFrame) -> None:
-        months = months_in(batch, "incurred_on")
-        unknown = materialize(batch.join(changes.read(ENTRIES, months), "id", "left_anti"))
+        reach = _Reach.of(batch, "id", "incurred_on")
+        unknown = materialize(batch.join(reach.read(changes, ENTRIES, "id"), "id", "left_anti"))
         if not unknown.isEmpty():
             changes.append(ENTRIES, unknown)
-        add_shares(changes, shares_under(batch, rules), months)
+        posted = reach.read(changes, LEDGER, "cost_entry_id")
+        changes.insert(MONTHLY_LEDGER, missing_shares(shares_under(batch, rules), posted))
 
     return StreamJob("apply_allocations", entries, store, merge)
