@@ -125,7 +125,7 @@ def _one_edit_links(forms: DataFrame) -> DataFrame:
     them are linked to the first. A form that equals another's shortened text differs by an insertion.
     """
     place = F.col("place")
-    shortened = (
+    shortened = materialize(
         forms.where(F.length("form") > 0)
         .withColumn("place", F.explode(F.sequence(F.lit(1), F.length("form"))))
         .select(F.col("id").alias("a"), place, _digest(F.overlay("form", F.lit(""), place, 1)))
