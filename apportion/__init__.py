@@ -1,8 +1,15 @@
 """Split shared expenses across program cohorts by dated percentage rules, on Apache Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 from apportion.functions.dates import DateRange
 from apportion.session import build_session
 from apportion.sources.store import Store
 from apportion.sources.tables import TableFolder
 
 __all__ = ["DateRange", "Store", "TableFolder", "build_session"]
+
+# Code that runs inside tasks travels with them, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

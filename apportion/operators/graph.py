@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,24 +11,40 @@ from apportion.operators.joins import skew_safe_join
 from apportion.scratch import materialize
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """Give each ``node`` that has a link a ``component``, which is one of the nodes connected with it.
+def connected_components(links: DataFrame, links_per_task: int = 500_000) -> DataFrame:
+    """Give each ``node`` that has a link a ``component``, which is the smallest node connected with it.
 
-    ``links`` has two columns of node ids, ``a`` and ``b``. The method is randomized contraction
+    ``links`` has two columns of integer node ids, ``a`` and ``b``. The method is randomized contraction
     (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020): each pass orders the
     nodes by a fresh hash and merges every node into the first among itself and its neighbors. The graph
     shrinks by a constant factor per pass, long chains included, and a hub costs one partial aggregate.
+    Once it has shrunk to ``links_per_task``, one task does in memory what would take a dozen more passes.
     """
     links = materialize(_simplified(links))
     merges: list[DataFrame] = []
-    while not links.isEmpty():
+    while links.count() > links_per_task:
         merges.append(materialize(_first_neighbors(links, seed=len(merges))))
         links = materialize(_simplified(_follow(_follow(links, "a", merges[-1]), "b", merges[-1])))
 
-    components = merges.pop() if merges else links.toDF("node", "component")
+    remainder = links.coalesce(1).withColumn("graph", F.lit("remainder")).groupBy("graph")
+    components = materialize(remainder.applyInArrow(_label_in_memory, "node long, component long"))
+    if not merges:
+        return components
     for merge in reversed(merges):
-        components = _follow(merge, "component", components)
-    return components
+        components = materialize(_follow(merge, "component", components))
+    smallest = components.groupBy("component").agg(F.min("node")).toDF("node", "component")
+    return _follow(components, "component", smallest)
+
+
+def smallest_reachable(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of the nodes 0 to ``count`` - 1, the smallest one that the links from ``a`` to ``b`` lead to."""
+    roots = np.arange(count)
+    while (apart := roots[a] != roots[b]).any():
+        a, b = roots[a[apart]], roots[b[apart]]
+        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
+        while ((higher := roots[roots]) != roots).any():
+            roots = higher
+    return roots
 
 
 def with_component(rows: DataFrame, node: str, components: DataFrame) -> DataFrame:
@@ -36,7 +54,12 @@ def with_component(rows: DataFrame, node: str, components: DataFrame) -> DataFra
 
 def _simplified(links: DataFrame) -> DataFrame:
     proper = links.where(F.col("a") != F.col("b"))
-    return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    return proper.select(F.least("a", "b").cast("long"), F.greatest("a", "b").cast("long")).toDF("a", "b").distinct()
+
+
+def _label_in_memory(links: pa.Table) -> pa.Table:
+    nodes, ends = np.unique(np.concatenate([links["a"].to_numpy(), links["b"].to_numpy()]), return_inverse=True)
+    return pa.table({"node": nodes, "component": nodes[smallest_reachable(len(nodes), *np.split(ends, 2))]})
 
 
 def _first_neighbors(links: DataFrame, seed: int) -> DataFrame:

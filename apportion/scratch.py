@@ -12,8 +12,12 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from apportion.errors import ApportionError
+from apportion.session import defaults
 from apportion.sources.files import SharedPath
 
+# Spark otherwise keeps a finished job's shuffle files until its plan happens to be garbage collected.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _scoped_folders: ContextVar[list[SharedPath]] = ContextVar("scoped_folders")
 
 
@@ -50,10 +54,11 @@ def scratch_scope() -> Iterator[None]:
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Write ``rows`` to a scratch table and read them back, in their own session or in ``spark``.
 
-    This cuts the lineage, freezes values that a second evaluation could change, and tells the
-    optimizer the true size of the rows. Losing an executor loses none of it.
+    This cuts the lineage, freezes values that a second evaluation could change, frees the shuffle files
+    behind the rows, and tells the optimizer their true size. Losing an executor loses none of it.
     """
     spark = spark or rows.sparkSession
     path = f"{scratch_folder(spark, 'rows')}/table"
-    rows.write.parquet(path)
+    with defaults(rows.sparkSession, _RELEASE_SHUFFLES):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

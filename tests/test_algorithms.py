@@ -110,12 +110,15 @@ def test_running_totals_carry_across_slices(spark, group_by):
     assert values(result, "number", "total") == sorted(expected.items())
 
 
-def test_components_of_a_long_chain_a_hub_and_scattered_links(spark):
+@pytest.mark.parametrize("links_per_task", [0, 300, 10_000])
+def test_components_of_a_long_chain_a_hub_and_scattered_links(spark, links_per_task):
     random = Random(4)
     links = [(node, node + 1) for node in range(500)] + [(1000, leaf) for leaf in range(1001, 1200)]
     links += [tuple(random.sample(range(2000, 2300), 2)) for _ in range(150)]
-    components = values(connected_components(local_frame(spark, {"a": ID, "b": ID}, [*links, (7, 7), (1, 0)])))
-    assert grouped_by_label(components) == groups_of(links, {node for link in links for node in link})
+    given = local_frame(spark, {"a": ID, "b": ID}, [*links, (7, 7), (1, 0)])
+    groups = groups_of(links, {node for link in links for node in link})
+    expected = sorted((node, min(group)) for group in groups for node in group)
+    assert values(connected_components(given, links_per_task), "node", "component") == expected
 
 
 def test_vendor_clusters_miss_no_link_and_invent_none(tables_of):
