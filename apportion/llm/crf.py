@@ -82,8 +82,8 @@ def fit_crf(
     labels: np.ndarray,
     shape: tuple[int, int],
     epochs: int = 6,
-    rate: float = 0.4,
-    l2: float = 0.02,
+    rate: float = 1.0,
+    l2: float = 0.002,
     batch: int = 64,
 ) -> Crf:
     """Maximize the likelihood of ``labels`` by Adagrad. ``shape`` is the numbers of possible features and labels."""

@@ -13,14 +13,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from apportion.llm.arrays import GOLDEN, run_offsets
+from apportion.llm.arrays import GOLDEN, row_of
 from apportion.llm.crf import Crf, fit_crf
 from apportion.llm.frames import batched, replace_spans
 from apportion.llm.pii_patterns import is_card_number, is_ip_address, pattern_spans
 from apportion.llm.text import Words, alphabet
 
+Tags = tuple[tuple[str, bool], ...]
+
 _TOKENS = alphabet(string.whitespace + "\"'`,;:=<>[]{}|!?*#$%&", fold_case=False)
-_FEATURE_BITS = 16
+_FEATURE_BITS = 19
 _BATCH_BYTES = 1 << 21
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "by_pattern": pa.bool_()})
 # The tagger sees shapes only, so it cannot tell these kinds from numbers that just look like them.
@@ -29,9 +31,11 @@ _CHECKS = {"card": is_card_number, "ip": is_ip_address}
 
 @dataclass(frozen=True)
 class Tagger:
-    """Labels each token of each line with one of ``kinds``, counted from 1, or with 0 for none."""
+    """Label 0 marks a token that is no personal data. Label ``n`` is ``tags[n - 1]``: a kind of span, and whether the
+    token continues such a span rather than begins one. Each line is a sequence of its own.
+    """
 
-    kinds: tuple[str, ...]
+    tags: Tags
     crf: Crf
 
     def spans(self, text: Column | str = "text") -> Column:
@@ -40,11 +44,11 @@ class Tagger:
         Offsets count characters, and spans are sorted by start. Those of ``pattern_spans`` always stay; the tagger
         adds those of its own that overlap none of them. Null and empty texts give an empty array.
         """
-        kinds, transitions = self.kinds, self.crf.transitions
+        tags, transitions = self.tags, self.crf.transitions
         emissions = SparkSession.active().sparkContext.broadcast(self.crf.emissions)
 
         def find(texts: pa.Array) -> pa.Array:
-            return _personal_data(texts, kinds, Crf(emissions.value, transitions))
+            return _personal_data(texts, tags, Crf(emissions.value, transitions))
 
         return batched(find, "array<struct<kind:string,start:int,end:int,by_pattern:boolean>>", text, limit=_BATCH_BYTES)
 
@@ -67,17 +71,17 @@ def train_tagger(examples: DataFrame, max_examples: int = 20_000) -> Tagger:
         for span in spans or []
         if span and None not in span.values()
     ]
-    kinds = tuple(sorted({kind for _, kind, _, _ in marked}))
 
     tokens = Words(chosen["text"], _TOKENS)
-    text = tokens.text_of(np.arange(len(tokens.starts)))
+    text = row_of(tokens.offsets)
     starts, ends = tokens.code_points(text, tokens.starts), tokens.code_points(text, tokens.ends)
-    labels = np.zeros(len(text), np.int64)
+    tagged = {}
     for row, kind, start, end in marked:
-        own = slice(*tokens.offsets[row : row + 2])
-        labels[own][(starts[own] < end) & (ends[own] > start)] = 1 + kinds.index(kind)
-    lines = _lines(tokens)
-    return Tagger(kinds, fit_crf(_features(tokens, lines), lines, labels, (1 << _FEATURE_BITS, 1 + len(kinds))))
+        own = np.arange(*tokens.offsets[row : row + 2])
+        tagged |= {token: (kind, place > 0) for place, token in enumerate(own[(starts[own] < end) & (ends[own] > start)])}
+    tags, labels, lines = tuple(sorted(set(tagged.values()))), np.zeros(len(text), np.int64), _lines(tokens)
+    labels[list(tagged)] = [1 + tags.index(tag) for tag in tagged.values()]
+    return Tagger(tags, fit_crf(_features(tokens, lines), lines, labels, (1 << _FEATURE_BITS, 1 + len(tags))))
 
 
 def _lines(tokens: Words) -> np.ndarray:
@@ -93,9 +97,10 @@ def _features(tokens: Words, lines: np.ndarray) -> np.ndarray:
         shifted[lines[:-1]] = 0
         return shifted
 
-    lengths = (tokens.ends - tokens.starts).view(np.uint64)
-    shape, cue = tokens.shapes(), before(tokens.hashes(fold_case=True))
-    sized, following = shape + np.minimum(lengths, 24), np.roll(shape, -1)
+    length = np.minimum(tokens.ends - tokens.starts, 24).view(np.uint64)
+    # A colon or an equals sign is part of the cue, though not of the token.
+    shape, cue = tokens.shapes(), before(tokens.hashes(fold_case=True) + tokens.written[tokens.ends])
+    sized, following = shape + length, np.roll(shape, -1)
     following[lines[1:] - 1] = 0
     kinds = [
         np.zeros_like(shape),
@@ -103,29 +108,32 @@ def _features(tokens: Words, lines: np.ndarray) -> np.ndarray:
         sized,
         before(sized) * GOLDEN + sized,
         following * GOLDEN + sized,
-        cue,
+        cue * GOLDEN + length,
         cue * GOLDEN + shape,
         (before(cue) * GOLDEN + cue) * GOLDEN + shape,
+        (before(cue) * GOLDEN + before(shape)) * GOLDEN + shape,
     ]
-    features = np.empty((len(kinds), len(shape)), np.uint16)
+    features = np.empty((len(kinds), len(shape)), np.uint32)
     for number, hashes in enumerate(kinds):
         features[number] = ((hashes + np.uint64(number << 32)) * GOLDEN) >> (64 - _FEATURE_BITS)
     return features
 
 
-def _personal_data(texts: pa.Array, kinds: tuple[str, ...], crf: Crf) -> pa.Array:
+def _personal_data(texts: pa.Array, tags: Tags, crf: Crf) -> pa.Array:
     tokens = Words(texts, _TOKENS)
     lines = _lines(tokens)
     labels = crf.decode(_features(tokens, lines), lines)
-    runs = np.union1d(run_offsets(labels), lines)
-    tagged = np.flatnonzero(labels[runs[:-1]])
-    firsts, lasts = runs[tagged], runs[tagged + 1] - 1
+    # Tags are sorted, so the label that continues a span follows the one that begins it.
+    previous, continuing = np.roll(labels, 1), np.array([False, *(continues for _, continues in tags)])
+    joined = continuing[labels] & ((previous == labels) | (previous == labels - 1))
+    joined[lines[:-1]] = False
+    firsts, lasts = np.flatnonzero((labels > 0) & ~joined), np.flatnonzero((labels > 0) & ~np.roll(joined, -1))
     rows = tokens.text_of(firsts)
     starts, ends = tokens.code_points(rows, tokens.starts[firsts]), tokens.code_points(rows, tokens.ends[lasts])
 
     proposed = {row: [] for row in pc.indices_nonzero(pc.match_substring_regex(texts, "[0-9@]")).to_pylist()}
     for row, label, start, end in np.stack([rows, labels[firsts], starts, ends], axis=1).tolist():
-        proposed.setdefault(row, []).append((kinds[label - 1], start, end))
+        proposed.setdefault(row, []).append((tags[label - 1][0], start, end))
     found = [_combined(texts[row].as_py(), proposed[row]) if row in proposed else [] for row in range(len(texts))]
     return pa.array(found, pa.list_(_SPAN))
 

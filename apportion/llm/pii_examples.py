@@ -46,11 +46,11 @@ _PERSONAL = {
 _HARMLESS = [
     *("#", "##", "###", "####", "######", "########", "#.#", "##.##", "#,###,###", "$###.##", "## ## ##", "#### ####"),
     *("####-##-##", "##/##/####", "##.##.####", "##:##:##", "####-####", "##-###", "(####)", "(##)", "+#", "+##.#"),
-    *("version #.#.#", "v#.##", "CC BY-SA #.#", "ISBN ###-#-##-######-#", "~#", "~##", "#~", "~_~", "~-~", "^ ^", "^ ^ ^"),
+    *("version #.#.#", "v#.##", "CC BY-SA #.#", "ISBN ###-#-##-######-#", "~#", "~##", "#~", "~_~", "~-~", "^ ^", "^ ^ ^ ^ ^"),
     *("https://~.com/~/####", "www.~.org", "~.~", "@~", "~ = #", '~ = "~"', "^: ~", "commit " + "&" * 40),
     *("token ~", "password ~", "secret ~", "key ~", "name ~", "name is ~", "is ^", "call ~", "phone ~", "card ~", "Dear ~"),
 ]
-_SYLLABLES = [first + second for first in ["", *"bcdfghlmnprstvß"] for second in "aeiouéü"]
+_SYLLABLES = [first + second for first in ["", *"bcdfghlmnprstvw"] for second in "aeiouy"]
 
 
 def seed_examples(spark: SparkSession, count: int = 3000) -> DataFrame:
