@@ -12,7 +12,8 @@ from apportion.functions.dates import month_number
 from apportion.functions.money import or_zero
 from apportion.operators.totals import center_month_spend
 
-HISTORY_MONTHS = 36
+# A month with less than this part of the usual number of entries holds strays, and shows neither season nor trend.
+STRAY_SHARE = 0.1
 
 # Last year's swing for a month is partly chance, so only this much of it is expected again.
 SEASON_WEIGHT = 0.5
@@ -26,23 +27,23 @@ def forecast_center_spend(entries: DataFrame, horizon: int = 3, held_out: int =
 
     One center has too few entries to show a season or a trend, so both are taken from the number of entries
     that all centers book per month. A center's level is its monthly spend per unit of that activity, averaged
-    over the middle half of its months, idle ones included, so that mistyped amounts drop out.
+    over the middle half of all its months, idle ones included, so that mistyped amounts drop out. Each month
+    weighs as much as its activity, so a mistyped year does not make all centers look idle since then.
     """
     # One number per calendar month.
     activity = dict(entries.groupBy(month_number("incurred_on")).count().collect())
     first_ahead = max(activity, default=0) + 1 - held_out
-    history = range(min([*activity, first_ahead - 1]), first_ahead)[-HISTORY_MONTHS:]
-    past = {month: activity.get(month, 0) for month in history}
+    past = {month: count for month, count in activity.items() if month < first_ahead} or {first_ahead - 1: 1}
     ahead = {month: _expected_activity(past, month) for month in range(first_ahead, first_ahead + horizon)}
 
     spend = center_month_spend(entries).withColumn("number", month_number("month"))
-    spent = F.when(F.col("number") >= history.start, F.col("total_spend"))
-    rates = F.collect_list(spent.cast("double") / _lookup(past, "number"))
-    idle = F.array_repeat(F.lit(0.0), (len(history) - F.count(spent)).cast("int"))
+    weight = _lookup(past, "number")
+    rates = F.collect_list(F.struct((F.col("total_spend") / weight).alias("value"), weight.alias("weight")))
     return (
         spend.where(F.col("number") < first_ahead)
         .groupBy("center_id")
-        .agg(_middle_mean(F.concat(rates, idle), len(history)).alias("level"))
+        .agg(F.sort_array(rates, asc=False).alias("rates"))
+        .select("center_id", _middle_mean("rates", sum(past.values())).alias("level"))
         .withColumn("number", F.explode(F.lit(list(ahead))))
         .join(spend, ["center_id", "number"], "left")
         .select(
@@ -56,6 +57,8 @@ def forecast_center_spend(entries: DataFrame, horizon: int = 3, held_out: int =
 
 def _expected_activity(past: Mapping[int, int], month: int) -> float:
     """Between the last year's average, and the same month a year before times the last year's growth."""
+    usual = fmean(past.values(), weights=past.values())
+    past = {known: count for known, count in past.items() if count >= STRAY_SHARE * usual}
     last_year = sorted(past)[-12:]
     average = fmean(past[known] for known in last_year)
     comparable = [known for known in last_year if past.get(known - 12)]
@@ -69,8 +72,14 @@ def _lookup(values: Mapping[int, float], key: str) -> Column:
     return F.create_map(*(F.lit(item) for month, value in values.items() for item in (month, float(value))))[F.col(key)]
 
 
-def _middle_mean(numbers: Column, size: int) -> Column:
-    """The mean of an array of ``size`` numbers without its lowest and its highest quarter."""
-    quarter = size // 4
-    middle = F.slice(F.sort_array(numbers), quarter + 1, size - 2 * quarter)
-    return F.aggregate(middle, F.lit(0.0), lambda total, number: total + number) / (size - 2 * quarter)
+def _middle_mean(descending: str, total_weight: float) -> Column:
+    """The weighted mean of values without the highest and the lowest quarter of the weight. Missing weight is on 0."""
+
+    def add(so_far: Column, item: Column) -> Column:
+        reached = so_far["reached"] + item["weight"]
+        within = F.least(reached, F.lit(0.75 * total_weight)) - F.greatest(so_far["reached"], F.lit(total_weight / 4))
+        summed = so_far["sum"] + item["value"] * F.greatest(within, F.lit(0.0))
+        return F.struct(reached.alias("reached"), summed.alias("sum"))
+
+    start = F.struct(F.lit(0.0).alias("reached"), F.lit(0.0).alias("sum"))
+    return F.aggregate(descending, start, add)["sum"] / (total_weight / 2)

@@ -14,12 +14,13 @@ from apportion.scratch import materialize
 SCALE = 1_000_000
 
 
-def center_spend_segments(entries: DataFrame, segments: int = 8, passes: int = 3) -> DataFrame:
+def center_spend_segments(entries: DataFrame, segments: int = 8) -> DataFrame:
     """Give each center with entries a ``segment``, from 0 up, by the mix of categories that it books.
 
     This is k-means on the fraction of a center's entries in each category. It starts from the categories
-    that lead in the most centers, and no pass makes the grouping worse. Profiles and means both stay tables
-    with a row per category, so neither the number of centers nor that of categories is limited.
+    that lead in the most centers and goes on until no center moves. That must happen, as a center moves only to a
+    nearer mean or, on a tie, to a lower segment. Profiles and means both stay tables with a row per category, so
+    neither the number of centers nor that of categories is limited.
     """
     counts = entries.groupBy("center_id", "category").count()
     centers = counts.groupBy("center_id").agg(
@@ -33,8 +34,10 @@ def center_spend_segments(entries: DataFrame, segments: int = 8, passes: int = 3
     top = leading.groupBy("leader").count().orderBy(F.desc("count"), "leader").take(segments - 1)
     start = F.array_position(F.lit([row.leader for row in top]).cast("array<string>"), F.col("leader"))
     assigned = leading.select("center_id", "entry_count", start.cast("int").alias("segment"))
-    for _ in range(passes if top else 0):
-        assigned = materialize(_move_to_nearest_mean(profiles, assigned))
+    settled = not top
+    while not settled:
+        before, assigned = assigned, materialize(_move_to_nearest_mean(profiles, assigned))
+        settled = assigned.join(before, ["center_id", "segment"], "left_anti").isEmpty()
     return assigned
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from apportion.learning import anomalies, categories, cohorts, forecast, segments, shares
 from apportion.queries.common import CHARGES
+from apportion.scratch import materialize
 from apportion.sources.workspace import Workspace
 
 
@@ -24,7 +25,8 @@ def predict_category(spark: SparkSession, folder: str) -> DataFrame:
 def suggest_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     """The cohort that should bear most of each unallocated or held-out expense, and the one that does."""
     tables = Workspace(spark, folder)
-    labelled = tables.entries.join(cohorts.main_cohorts(tables.ledger), "id", "left")
+    entries = tables.entries.drop("description", "created_at")
+    labelled = materialize(entries.join(cohorts.main_cohorts(tables.ledger), "id", "left"))
     is_training = F.col("cohort_id").isNotNull() & ~is_held_out()
     return cohorts.suggest_cohorts(labelled.where(is_training), labelled.where(~is_training)).select(
         F.col("id").alias("cost_entry_id"), F.col("cohort_id").alias("actual_cohort_id"), "suggested_cohort_id"

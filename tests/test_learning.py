@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from apportion import TableFolder
 from apportion.learning import anomalies, categories, forecast, segments, shares
+from apportion.learning.segments import center_spend_segments
 from apportion.queries import learning, spend
 from apportion.queries.common import CHARGES, COHORT_DETAILS, MONTH
 from tests.builders import entry, share
@@ -107,6 +108,33 @@ def test_a_steady_center_is_forecast_into_the_future_despite_a_mistyped_amount(t
     assert values(ahead, "month", "forecast_spend") == [("2025-12-01", 100.0), ("2026-01-01", 100.0)]
 
 
+def test_the_oldest_of_many_months_count_in_a_forecast(tables_of):
+    rows = [entry(n, f"{2020 + n // 12}-{1 + n % 12:02}-15", "100.00" if n < 36 else "0.00") for n in range(72)]
+    ahead = forecast.forecast_center_spend(tables_of(cost_entries=rows).entries, horizon=1)
+    assert values(ahead, "forecast_spend") == [pytest.approx(50)]
+
+
+@pytest.mark.parametrize("day", ["2015-03-03", "2023-11-11"])
+def test_one_stray_old_entry_barely_moves_the_forecast(spark, small_folder, tables_of, day):
+    entries = TableFolder(spark, small_folder).entries
+    stray = tables_of(cost_entries=[entry(-1, day, center_id=entries.first().center_id)]).entries
+    plain, strayed = (
+        sum(values(forecast.forecast_center_spend(rows, held_out=3), "forecast_spend"))
+        for rows in (entries, entries.union(stray))
+    )
+    assert strayed == pytest.approx(plain, rel=0.01)
+
+
+def test_segments_are_refined_until_every_center_is_nearest_to_its_own_mean(tables_of):
+    # The border between the two segments starts at one end of this row of centers and moves a little in each pass.
+    shares = {center_id: 49 + center_id for center_id in range(52)}
+    categories = [(center_id, "ab"[place >= share]) for center_id, share in shares.items() for place in range(100)]
+    rows = [entry(id, center_id=center_id, category=category) for id, (center_id, category) in enumerate(categories)]
+    found = values(center_spend_segments(tables_of(cost_entries=rows).entries, segments=2), "segment", "center_id")
+    means = {key: np.mean(own) for key, own in grouped((segment, shares[id]) for segment, id in found).items()}
+    assert all(abs(shares[id] - means[segment]) <= abs(shares[id] - means[1 - segment]) for segment, id in found)
+
+
 def test_segments_are_at_least_as_tight_as_groups_by_leading_category(spark, any_folder):
     booked = grouped(rows_of("SELECT center_id, category FROM cost_entries", any_folder))
     names = sorted({category for seen in booked.values() for category in seen})
