@@ -69,6 +69,14 @@ def month_of(day: Column | str) -> Column:
     return F.trunc(day, "month")
 
 
+def in_months(day: str, months: Collection[date]) -> Column:
+    """Whether ``day`` lies in one of ``months``, with bounds on the column itself that a scan can use."""
+    if not months:
+        return F.lit(False)
+    bounded = F.col(day).between(day_literal(min(months)), F.last_day(day_literal(max(months))))
+    return bounded & month_of(day).isin(list(map(day_literal, months)))
+
+
 def month_number(day: Column | str) -> Column:
     """A number that rises by one from each calendar month to the next."""
     return F.year(day) * 12 + F.month(day) - 1

@@ -27,8 +27,8 @@ def from_cents(cents: Column) -> Column:
     return (cents.cast("decimal(14,0)") * CENT).cast(MONEY)
 
 
-def whole_times(number: Column, unit: int) -> Column:
-    """How often ``unit`` fits into a whole ``number`` that is not negative. Unlike ``/``, this is exact."""
+def whole_times(number: Column, unit: int | Decimal) -> Column:
+    """How often ``unit`` fits into a ``number`` that is not negative. Unlike ``/``, this is exact."""
     return F.call_function("div", number, F.lit(unit))
 
 

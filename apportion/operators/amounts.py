@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from apportion.functions.dates import month_of
-from apportion.functions.money import to_cents, whole_times
+from apportion.functions.money import whole_times
 from apportion.model import MONEY_TOTAL
 from apportion.operators.joins import skew_safe_join
 from apportion.operators.ordering import running_totals
@@ -51,18 +51,14 @@ def monetary_unit_sample(
     The expenses are laid end to end in id order, with a point at ``first_point`` and then every
     ``interval``. An expense is drawn ``hit_count`` times, once for each point that falls in it.
     """
-    start, step = int(first_point * 100), int(interval * 100)
-    if not 0 < start <= step:
-        raise ValueError("the first point must lie within the first interval")
+    if interval <= 0:
+        raise ValueError("the interval must be positive")
 
     def points_up_to(position: Column) -> Column:
-        return whole_times(position + step - start, step)
+        return F.when(position < first_point, 0).otherwise(whole_times(position - first_point, interval) + 1)
 
-    # Each whole interval in an amount holds one point wherever it lies, so only the remainders move the
-    # position. Unlike the running amount, their sum stays within 64 bits.
-    cents, position = to_cents("amount_usd"), F.col("position")
-    sums = {"cumulative_amount": F.col("amount_usd"), "position": cents % step}
-    hits = whole_times(cents, step) + points_up_to(position) - points_up_to(position - cents % step)
+    sums, reached = {"cumulative_amount": F.col("amount_usd")}, F.col("cumulative_amount")
+    hits = points_up_to(reached) - points_up_to(reached - F.col("amount_usd"))
     return (
         running_totals(entries.select(F.col("id").alias("cost_entry_id"), "amount_usd"), [], ["cost_entry_id"], sums)
         .select("cost_entry_id", "amount_usd", F.col("cumulative_amount").cast(MONEY_TOTAL), hits.alias("hit_count"))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import warnings
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -10,7 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from apportion.functions.dates import month_of
-from apportion.session import splits_hot_keys
+from apportion.session import shuffle_partitions, splits_hot_keys
+
+# Only this many keys can each have more than a thousandth of all rows.
+MAX_SALTED_KEYS = 1000
 
 
 def skew_safe_join(
@@ -22,9 +24,25 @@ def skew_safe_join(
     partitions. It cannot split a join that shares its partitioning with an aggregate before or after
     it, though, which is just what happens when rows meet the totals of their own group. A hash of the
     keys, as one more join key, gives the join a partitioning of its own and changes no match.
+
+    In a session that cannot split partitions, the hot keys are found in an extra pass over ``left`` and salted.
     """
-    if not splits_hot_keys(left.sparkSession):
-        warnings.warn("this session cannot split hot join keys; start it with build_session", stacklevel=1)
+    if splits_hot_keys(left.sparkSession):
+        return _join_apart(left, right, keys, how, where)
+    counts = left.groupBy(F.xxhash64(*keys).alias("hash")).count()
+    busiest = counts.orderBy(F.desc("count")).take(MAX_SALTED_KEYS)
+    salts = shuffle_partitions(left.sparkSession)
+    hot = [key for key, count in busiest if count > salts]
+    if not hot:
+        return _join_apart(left, right, keys, how, where)
+    right_hash = F.xxhash64(*(F.col(key).try_cast(left.schema[key].dataType) for key in keys))
+    salt = F.when(F.xxhash64(*keys).isin(hot), F.pmod(F.hash(*left.columns), F.lit(salts))).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(right_hash.isin(hot), salts - 1).otherwise(0)))
+    salted = left.withColumn("_salt", salt), right.withColumn("_salt", every_salt).hint("merge")
+    return _join_apart(*salted, [*keys, "_salt"], how, where).drop("_salt")
+
+
+def _join_apart(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, where: Column | None) -> DataFrame:
     other = {key: f"_right_{key}" for key in keys}
     # Equal numbers of different types hash differently.
     aligned = [F.col(other[key]).try_cast(left.schema[key].dataType) for key in keys]

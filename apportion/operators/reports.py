@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from apportion.concurrency import map_concurrently
 from apportion.functions.money import allocation_status, coverage_status, or_zero, percent_of, total
-from apportion.model import STORED_TABLES
+from apportion.model import STORED_TABLES, TEXT
 from apportion.operators.joins import with_center_name, with_cohort
 from apportion.operators.totals import (
     center_month_balances,
@@ -31,14 +31,11 @@ ENTRY_DETAILS = ("cost_entry_id", "incurred_on", "vendor", "category", "amount_u
 
 def entry_allocations(entries: DataFrame, centers: DataFrame, ledger: DataFrame, cohorts: DataFrame) -> DataFrame:
     """Every expense with each of its allocations, or once, with nulls, if it has none."""
-    expenses = with_center_name(entries, centers)
+    expenses = with_center_name(entries, centers).withColumnRenamed("id", "cost_entry_id")
     shares = with_cohort(ledger.drop("id", "created_at"), cohorts, "cohort_code", "program_name", how="left")
-    # An outer join could not be split on the side of the ledger, where one entry may have many rows.
-    return (
-        expenses.withColumnRenamed("id", "cost_entry_id")
-        .join(shares, "cost_entry_id")
-        .unionByName(entries_without_allocations(expenses, ledger), allowMissingColumns=True)
-        .select(*ENTRY_DETAILS, "cohort_code", "program_name", "allocated_amount", "method")
+    # The names are looked up on either side first, where they add no shuffle of the wider joined rows.
+    return expenses.join(shares, "cost_entry_id", "left").select(
+        *ENTRY_DETAILS, "cohort_code", "program_name", "allocated_amount", "method"
     )
 
 
@@ -106,13 +103,15 @@ def center_allocation_variance(entries: DataFrame, centers: DataFrame, ledger: D
     return _variance_report(center_month_balances(entry_balances(entries, ledger)), centers)
 
 
-def standard_reports(tables: Tables) -> dict[str, DataFrame]:
+def standard_reports(tables: Tables, free_text: bool = True) -> dict[str, DataFrame]:
     """All reports but the itemized ``entry_allocations``, by name.
 
     One by one, they would join the entries with the ledger seven times. Here two joins are written down
-    and all nine are read off those.
+    and all nine are read off those. Without ``free_text``, vendors and descriptions are left null, and unread.
     """
     entries, ledger, centers, cohorts = tables.entries, tables.ledger, tables.centers, tables.cohorts
+    if not free_text:
+        entries = entries.withColumns(dict.fromkeys(("vendor", "description"), F.lit(None).cast(TEXT)))
     is_unallocated = F.col("allocation_count") == 0
     per_entry = with_center_name(entry_balances(entries.drop("created_at"), ledger), centers)
     shared = [

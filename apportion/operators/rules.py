@@ -10,6 +10,7 @@ cohort, whose start days all differ. Their size is bounded by the calendar, not
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,6 +23,8 @@ PAIR = ("center_id", "cohort_id")
 
 # A day number later than that of any date; open rules stop here.
 NEVER = 2**32
+# The number of the calendar's last day. A rule may end on it, but nothing begins after it.
+LAST_DAY = (date.max - date(1970, 1, 1)).days
 
 
 def ever_in_force() -> Column:
@@ -32,7 +35,7 @@ def rule_coverage_timeline(rules: DataFrame) -> DataFrame:
     """Per center, each run of days on which the number and the total percent of its rules are constant.
 
     The runs leave no day out from the center's first rule on: gaps show as ``uncovered``, and the last
-    run has no end.
+    run has no end. A rule that ends with the calendar counts as open.
     """
     return _steady_periods(rules, ["center_id"]).withColumn("status", coverage_status())
 
@@ -123,7 +126,7 @@ def _winning_spans(spans: DataFrame) -> DataFrame:
         .withColumn("changes", ~F.col("winner").eqNullSafe(F.lag("winner").over(by_day)))
         .where("changes")
         .withColumn("stop", F.coalesce(F.lead("day").over(by_day), F.lit(NEVER)))
-        .where(F.col("winner").isNotNull())
+        .where(F.col("winner").isNotNull() & (F.col("day") <= LAST_DAY))
         .select(*PAIR, "winner.id", "winner.percent", F.col("day").alias("first"), "stop")
     )
 
@@ -176,7 +179,7 @@ def _steady_periods(rules: DataFrame, group_by: Sequence[str]) -> DataFrame:
     return (
         _spans(rules)
         .select(*group_by, "percent", F.inline(steps))
-        .where(F.col("day") < NEVER)
+        .where(F.col("day") <= LAST_DAY)
         .groupBy(*group_by, "day")
         .agg(F.sum(F.col("percent") * F.col("sign")).alias("percent_change"), F.sum("sign").alias("count_change"))
         .where((F.col("percent_change") != 0) | (F.col("count_change") != 0))

@@ -123,19 +123,26 @@ def _one_edit_links(forms: DataFrame) -> DataFrame:
 
     Forms that are equal after each drops its character at the same place differ by a replacement; all of
     them are linked to the first. A form that equals another's shortened text differs by an insertion.
+
+    A text's digest is the XOR of a hash of each character with its place. Dropping a character takes one term out
+    and moves all later ones, so a running XOR gives the digests of all shortened texts in linear time.
     """
-    place = F.col("place")
-    shortened = materialize(
-        forms.where(F.length("form") > 0)
-        .withColumn("place", F.explode(F.sequence(F.lit(1), F.length("form"))))
-        .select(F.col("id").alias("a"), place, _digest(F.overlay("form", F.lit(""), place, 1)))
-    )
-    alike = shortened.groupBy("digest", "place").agg(F.min("a").alias("b"), F.count("*").alias("forms"))
-    replaced = skew_safe_join(shortened, alike.where(F.col("forms") > 1), ["digest", "place"])
-    inserted = skew_safe_join(shortened, forms.select(F.col("id").alias("b"), _digest(F.col("form"))), ["digest"])
+    seeds, character, place = {"high": 1, "low": 2}, F.col("character"), F.col("place")
+
+    def whole(seed: int) -> Column:
+        terms = F.transform("characters", lambda sign, at: F.xxhash64(F.lit(seed), sign, at))
+        return F.aggregate(terms, F.lit(0).cast("long"), lambda digest, term: digest.bitwiseXOR(term))
+
+    def without_character(half: str) -> Column:
+        here, moved = (F.xxhash64(F.lit(seeds[half]), character, at) for at in (place, place - 1))
+        from_here_on = Window.partitionBy("a").orderBy(place.desc()).rowsBetween(Window.unboundedPreceding, 0)
+        return F.col(half).bitwiseXOR(F.bit_xor(here.bitwiseXOR(moved)).over(from_here_on)).bitwiseXOR(moved)
+
+    spelled = forms.select(F.col("id").alias("a"), F.regexp_extract_all("form", F.lit("(?s)."), 0).alias("characters"))
+    spelled = spelled.withColumns({half: whole(seed) for half, seed in seeds.items()})
+    shortened = spelled.repartition("a").select("a", *seeds, F.posexplode("characters").alias("place", "character"))
+    shortened = materialize(shortened.select("a", place, *(without_character(half).alias(half) for half in seeds)))
+    alike = shortened.groupBy(*seeds, "place").agg(F.min("a").alias("b"), F.count("*").alias("forms"))
+    replaced = skew_safe_join(shortened, alike.where(F.col("forms") > 1), [*seeds, "place"])
+    inserted = skew_safe_join(shortened, spelled.select(F.col("a").alias("b"), *seeds), list(seeds))
     return replaced.select("a", "b").union(inserted.select("a", "b"))
-
-
-def _digest(text: Column) -> Column:
-    """Sixteen bytes that stand for ``text`` in a shuffle, however long it is."""
-    return F.unhex(F.md5(text)).alias("digest")

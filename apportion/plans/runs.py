@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from apportion.errors import RuleConflict
 from apportion.functions.dates import DateRange
-from apportion.model import CENTERS, COHORTS, COUNT, MONTHLY_LEDGER, RULES, TEXT, TRACED_ENTRIES
+from apportion.model import CENTERS, COHORTS, COUNT, MONTHLY_LEDGER, RULES, TEXT, TRACED_ENTRIES, Table
 from apportion.operators.joins import union_all
-from apportion.operators.reports import REPORTS
+from apportion.operators.reports import standard_reports
 from apportion.plans.exports import export_reports
 from apportion.plans.ledger import RunCounts, apply_allocations, recalculate_allocations
 from apportion.plans.loading import load_feeds
@@ -57,7 +57,8 @@ def row_count_audit(store: Store, period: DateRange) -> DataFrame:
     final = trial.snapshot()
 
     relations = {"cost_centers": final.centers, "cohorts": final.cohorts, "allocations": applied.ledger}
-    relations |= {measure: REPORTS[report](final) for measure, report in AUDITED_REPORTS.items()}
+    reports = standard_reports(final, free_text=False)
+    relations |= {measure: reports[report] for measure, report in AUDITED_REPORTS.items()}
     counted = [
         rows.agg(F.lit(measure).alias("measure"), F.count("*").alias("row_count"))
         for measure, rows in relations.items()

@@ -129,7 +129,7 @@ def test_vendor_clusters_miss_no_link_and_invent_none(tables_of):
 
     random = Random(6)
     names = {"".join(random.choices("ab\U0001f600\xe9", k=random.randint(0, 8))) for _ in range(250)}
-    names |= {"q" * 3000 + "a", "q" * 3000 + "b", "q" * 3000 + "cd"}
+    names |= {"q" * 60_000 + "a", "q" * 60_000 + "b", "q" * 60_000 + "cd"}
     links = [pair for pair in combinations(sorted(names, key=len), 2) if one_edit_apart(*pair)]
     entries = tables_of(cost_entries=[entry(number, vendor=name) for number, name in enumerate(names)]).entries
     clusters = values(vendor_name_clusters(entries), "vendor", "canonical_vendor")

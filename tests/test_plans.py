@@ -1,11 +1,16 @@
 """The shape of the physical plans, which decides whether a job holds up on a cluster."""
 
 import re
+from collections import Counter
+from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from apportion import Store, TableFolder
+from apportion.functions.dates import in_months
 from apportion.operators import allocation, amounts, duplicates, reports, vendors
+from apportion.operators.joins import skew_safe_join
 from apportion.plans.runs import compact
 from apportion.queries.allocation import allocation_run_counts
 from apportion.queries.reports import cohort_monthly
@@ -60,9 +65,26 @@ def test_a_hot_key_is_still_noticed_among_thousands_of_partitions(spark, tables,
         assert "skew=true" in final_plan(allocation.match_rules(hot_entries, tables.rules))
 
 
-def test_a_session_that_cannot_split_hot_keys_is_warned_about(spark, tables):
-    with settings(spark, {"spark.sql.adaptive.enabled": "false"}), pytest.warns(UserWarning, match="hot join keys"):
-        allocation.match_rules(tables.entries, tables.rules)
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_session_that_cannot_split_partitions_salts_its_hot_keys(spark, hot_entries, how):
+    centers = spark.range(0, 500, 2).selectExpr("int(id) AS center_id")
+    expected = values(hot_entries.join(centers, "center_id", how), "id")
+    with settings(spark, AS_IF_LARGE | {"spark.sql.adaptive.enabled": "false"}):
+        joined = skew_safe_join(hot_entries, centers, ["center_id"], how).withColumn("task", F.spark_partition_id())
+        rows = values(joined, "id", "task")
+    assert [id for id, _ in rows] == expected
+    assert max(Counter(task for _, task in rows).values()) < len(rows) / 3
+
+
+def test_the_itemized_report_scans_each_table_once(spark, tables):
+    with settings(spark, AS_IF_LARGE):
+        plan = final_plan(reports.REPORTS["entry_allocations"](tables))
+    assert (plan.count("FileScan"), plan.count("SortMergeJoin"), plan.count("ReusedExchange")) == (4, 3, 0)
+
+
+def test_the_months_of_a_backfill_reach_the_scan(tables):
+    plan = final_plan(tables.entries.where(in_months("incurred_on", [date(2024, 2, 1)])).select("id"))
+    assert "GreaterThanOrEqual(incurred_on,2024-02-01)" in plan
 
 
 def test_a_range_and_the_needed_columns_reach_the_scans(tables):
