@@ -25,19 +25,21 @@ from apportion.model import (
     ENTRY_FEED,
     FEEDS,
     LEDGER,
+    LEDGER_BACKUP,
     RULE_EDITS,
     SETUP_FEEDS,
     quarantine_of,
 )
 from apportion.operators import reports
 from apportion.operators.audit import store_integrity_audit
+from apportion.operators.reconciliation import ledger_changes
 from apportion.plans import edits, exports, ledger, loading, runs, summaries
 from apportion.queries.allocation import allocation_run_counts
 from apportion.session import build_session
 from apportion.sources.csv_files import write_csv
 from apportion.sources.database import Database
 from apportion.sources.store import Store
-from apportion.sources.tables import TableFolder
+from apportion.sources.tables import TableFolder, read_table
 from apportion.sources.workspace import Workspace
 from apportion.streaming import alerts, ingest, totals
 from apportion.streaming.runtime import watch
@@ -83,6 +85,7 @@ ARGUMENTS: dict[str, dict[str, Any]] = {
     "feeds": {"type": location, "help": "folder that holds the feeds and edit logs as <name>.parquet or <name>.csv"},
     "landing": {"type": location, "help": "folder in which Parquet files land, in one subfolder per table"},
     "output": {"type": location, "help": "folder to write to"},
+    "backup": {"type": location, "help": "Parquet file or folder with a copy of the ledger"},
     "start": {"type": calendar_day, "help": "first day, as yyyy-mm-dd"},
     "end": {"type": calendar_day, "help": "last day, as yyyy-mm-dd"},
     "run": {"help": "name of the run; give it again to resume after a stop"},
@@ -98,6 +101,9 @@ ARGUMENTS: dict[str, dict[str, Any]] = {
     "--months-per-step": {"type": int, "default": 1, "help": "months to commit together (default: %(default)s)"},
     "--keep-ledger": {"action": "store_true", "help": "change the rules without reallocating"},
     "--every": {"help": 'keep running, with a batch this often, such as "1 minute"'},
+    "--format": {"choices": ["parquet", "csv"], "default": "parquet", "help": "file format (default: %(default)s)"},
+    "--since": {"type": int, "help": "the earlier version (default: the one before the later)"},
+    "--until": {"type": int, "help": "the later version (default: the latest)"},
     "--schema": {"help": "database schema that holds the tables"},
     "--save": {"type": location, "help": "write the whole result to this new folder instead of printing its start"},
     "--csv": {"action": "store_true", "help": "save as CSV rather than Parquet"},
@@ -191,6 +197,28 @@ def post(spark: SparkSession, args: argparse.Namespace) -> dict[str, Any]:
     return {"posted_count": ledger.post_manual_allocations(Store(spark, args.store), lines).count()}
 
 
+@command("store", "feeds", *PRINTS_TABLE)
+def insert(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Insert each entry's amounts charged by hand all or nothing, never changing a stored row."""
+    lines = TableFolder(spark, args.feeds).read(ALLOCATION_FEED)
+    return ledger.insert_allocations_strict(Store(spark, args.store), lines)
+
+
+@command("store", "backup", "start", "end")
+def restore(spark: SparkSession, args: argparse.Namespace) -> dict[str, Any]:
+    """Put the allocations of a date range back as a backup has them."""
+    backup = read_table(spark, LEDGER_BACKUP, args.backup)
+    return ledger.restore_allocations(Store(spark, args.store), backup, _period(args))._asdict()
+
+
+@command("store", "--since", "--until", *PRINTS_TABLE)
+def changes(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """List the ledger rows that were added, removed or changed between two versions of the store."""
+    store = Store(spark, args.store)
+    new = store.snapshot(args.until)
+    return ledger_changes(store.snapshot(args.since or max(new.version - 1, 1)).ledger, new.ledger)
+
+
 @command("store", "feeds", "--keep-ledger")
 def edit_rules(spark: SparkSession, args: argparse.Namespace) -> dict[str, Any]:
     """Merge the log of rule edits and reallocate the entries that it touches."""
@@ -213,10 +241,11 @@ def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     summaries.refresh_cohort_monthly(Store(spark, args.store))
 
 
-@command("store", "output", *PRINTS_TABLE)
+@command("store", "output", "--format", *PRINTS_TABLE)
 def export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Write the nine standard reports, and print where each one is."""
-    return exports.export_reports(Store(spark, args.store).snapshot(), args.output)
+    """Write the nine standard reports, each to the folder of its name, and print their control figures."""
+    write = exports.export_reports_csv if args.format == "csv" else exports.export_reports
+    return write(Store(spark, args.store).snapshot(), args.output)
 
 
 @command("store", "output")

@@ -21,6 +21,14 @@ class RejectedLines(ApportionError):
     """A strict load met invalid lines."""
 
 
+class ConstraintViolation(ApportionError):
+    """A write would break a constraint of its table."""
+
+
+class ExportRefused(ApportionError):
+    """An export has no output folder, or would displace something that no export made."""
+
+
 class RuleConflict(ApportionError):
     """Several rules would charge one entry to the same cohort."""
 

@@ -52,7 +52,8 @@ class Table:
     """A table's name, columns and constraints.
 
     ``key`` is unique, as ``id`` is. Columns outside ``optional`` are never null. A table with
-    ``month_from`` is stored in one folder per month of that date column.
+    ``month_from`` is stored in one folder per month of that date column. Files are sorted by ``sorted_by``,
+    so that Parquet's statistics let a look-up by that column skip most of them.
     """
 
     name: str
@@ -61,6 +62,7 @@ class Table:
     key: tuple[str, ...] = ()
     foreign_keys: tuple[ForeignKey, ...] = ()
     month_from: str | None = None
+    sorted_by: str | None = None
 
     @property
     def schema(self) -> T.StructType:
@@ -161,7 +163,12 @@ LEDGER = Table(
 STORED_TABLES = (CENTERS, COHORTS, ENTRIES, RULES, LEDGER)
 
 # The ledger as it is written: each row carries the month in which its entry was incurred.
-MONTHLY_LEDGER = replace(LEDGER, columns={**LEDGER.columns, "month": DATE}, month_from="month")
+MONTHLY_LEDGER = replace(
+    LEDGER, columns={**LEDGER.columns, "month": DATE}, month_from="month", sorted_by="cost_entry_id"
+)
+
+# A copy of the ledger as it once stood. Its entries and cohorts need not be stored any more.
+LEDGER_BACKUP = replace(LEDGER, name="allocations_backup", foreign_keys=())
 
 # The entries as they are written: those loaded from a stream carry the feed line that they came from.
 TRACED_ENTRIES = replace(ENTRIES, columns={**ENTRIES.columns, "line_id": ID})

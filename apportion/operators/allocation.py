@@ -15,6 +15,8 @@ from apportion.model import LEDGER, MONEY, RULE_METHOD
 from apportion.operators.joins import skew_safe_join
 from apportion.operators.rules import conflict_periods, flatten_rule_overlaps
 
+# The columns of an entry that its shares depend on.
+PRICED_FROM = ("id", "center_id", "incurred_on", "amount_usd")
 MATCH_COLUMNS = ("cost_entry_id", "rule_id", "cohort_id", "incurred_on", "amount_usd", "percent")
 
 # Cents times hundredths of a percent give a share in these parts of a cent, exactly.

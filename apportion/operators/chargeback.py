@@ -60,6 +60,40 @@ def cohort_running_totals(monthly_ledger: DataFrame) -> DataFrame:
     return unbroken.withColumns({name: figure.cast(MONEY_TOTAL) for name, figure in figures.items()})
 
 
+def cohort_cost_drivers(ledger: DataFrame, entries: DataFrame) -> DataFrame:
+    """Each cohort's change in cost from one month to the next, up to the latest month with entries, split by cause.
+
+    ``spend_effect`` is the change had the cohort kept its share of each center's spend, rounded per center.
+    ``share_effect`` is the rest, which includes all of a center that spent nothing the month before.
+    """
+
+    def beside_previous(rows: DataFrame, amount: str, *keys: str) -> DataFrame:
+        """Let each month's amount count in its own month and, as the previous one, in the next."""
+        later = F.col("later")
+        return (
+            rows.withColumn("later", F.explode(F.lit([0, 1])))
+            .groupBy(*keys, F.add_months("month", later).alias("month"))
+            .agg(*(total(F.when(later == step, F.col(amount))).alias(f"{amount}_{step}") for step in (0, 1)))
+        )
+
+    spend = materialize(center_month_spend(entries))
+    charges = with_entry(ledger, entries, "center_id").withColumnRenamed("allocated_amount", "cost")
+    costs = beside_previous(charges, "cost", "center_id", "cohort_id")
+    costs = costs.where(F.col("month") <= spend.agg(F.max("month")).scalar())
+    now, before = F.col("total_spend_0"), F.col("total_spend_1")
+    size = F.when(before > 0, prorate(F.col("cost_1"), F.abs(now - before), before))
+    return (
+        skew_safe_join(costs, beside_previous(spend, "total_spend", "center_id"), ["center_id", "month"])
+        .groupBy("cohort_id", "month")
+        .agg(
+            total("cost_1").alias("previous_total"),
+            total("cost_0").alias("allocated_total"),
+            total(F.when(now < before, -size).otherwise(size)).alias("spend_effect"),
+        )
+        .withColumn("share_effect", or_zero(F.col("allocated_total") - F.col("previous_total") - F.col("spend_effect")))
+    )
+
+
 def center_cohort_chargeback(
     ledger: DataFrame, entries: DataFrame, centers: DataFrame, cohorts: DataFrame
 ) -> DataFrame:

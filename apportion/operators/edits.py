@@ -41,12 +41,12 @@ def screen_entry_edits(edits: DataFrame, entries: DataFrame, centers: DataFrame)
 
 
 def rule_decisions(screened: DataFrame) -> DataFrame:
-    """Per edited rule: its ``id``, ``is_deleted``, and its ``new`` percent and end."""
+    """Per edited rule: its ``id``, ``is_deleted``, its ``new`` percent and end, and the edit's ``rank``."""
     return _decisions(screened, "rule_id", RULE_VALUES)
 
 
 def entry_decisions(screened: DataFrame) -> DataFrame:
-    """Per edited entry: its ``id``, ``is_deleted``, and its ``new`` center, date and amount."""
+    """Per edited entry: its ``id``, ``is_deleted``, its ``new`` center, date and amount, and the edit's ``rank``."""
     return _decisions(screened, "cost_entry_id", ENTRY_VALUES)
 
 
@@ -61,16 +61,14 @@ def merge_decisions(rows: DataFrame, decisions: DataFrame) -> DataFrame:
         rows.join(decisions, "id", "left")
         .where(~F.col("is_deleted").eqNullSafe(True))
         .withColumns({**values, "is_edited": is_edited})
-        .drop("is_deleted", "new")
+        .drop("is_deleted", "new", "rank")
     )
 
 
-def entries_under_edited_rules(entries: DataFrame, rules: DataFrame, decisions: DataFrame) -> DataFrame:
-    """The entries that an edited rule matches, as it was before or as it is after the edit."""
-    before = rules.join(decisions, "id", "left_semi")
-    both_forms = before.unionByName(merge_decisions(before, decisions).drop("is_edited"))
-    # Merged into runs of days, the periods of a center stay few however many of its rules were edited.
-    covered = rule_coverage_timeline(both_forms).where(F.col("rule_count") > 0)
+def entries_under_rules(entries: DataFrame, rules: DataFrame) -> DataFrame:
+    """The entries that at least one of ``rules`` matches."""
+    # Merged into runs of days, the periods of a center stay few however many rules it has.
+    covered = rule_coverage_timeline(rules).where(F.col("rule_count") > 0)
     return join_in_force(entries, covered, "left_semi", bounds=("valid_from", "valid_to"))
 
 
@@ -124,12 +122,11 @@ def _counting(screened: DataFrame) -> DataFrame:
 
 
 def _decisions(screened: DataFrame, target: str, values: Sequence[str]) -> DataFrame:
-    edit = F.struct(
-        "edited_at", "edit_id", (F.col("edit_kind") == "delete").alias("is_deleted"), F.struct(*values).alias("new")
-    )
+    rank, is_deleted = F.struct("edited_at", "edit_id"), F.col("edit_kind") == "delete"
+    edit = F.struct(rank.alias("rank"), is_deleted.alias("is_deleted"), F.struct(*values).alias("new"))
     return (
         _counting(screened)
         .groupBy(F.col(target).alias("id"))
         .agg(F.max(edit).alias("latest"))
-        .select("id", "latest.is_deleted", "latest.new")
+        .select("id", "latest.*")
     )

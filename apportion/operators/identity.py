@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from datetime import UTC, datetime
+from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from apportion.scratch import materialize
+
 
 def highest_id(rows: DataFrame) -> int:
     """The highest ``id``, and at least 0, so that the ids after it are positive."""
@@ -14,12 +18,25 @@ def highest_id(rows: DataFrame) -> int:
 
 
 def assign_ids(rows: DataFrame, after: int) -> DataFrame:
-    """Add a unique ``id`` above ``after``. Ids follow the order of sorted rows and have gaps.
+    """Add an ``id`` that counts on from ``after`` without gaps, in the order of the rows if they are sorted."""
+    return number_rows(rows, after)[0]
+
+
+def number_rows(rows: DataFrame, after: int) -> tuple[DataFrame, int]:
+    """The result of :func:`assign_ids`, and the number of rows.
 
-    Each task numbers its own rows, so nothing is shuffled. Write the result before any other use:
-    the ids are unique in every evaluation, but which row gets which is fixed only once written.
+    The rows are written down first. A row's id then follows from its place in its file and the sizes of the files
+    before it, so nothing is shuffled and every evaluation gives each row the same id.
     """
-    return rows.withColumn("id", F.monotonically_increasing_id() + F.lit(after + 1))
+    written, file = materialize(rows), F.col("_metadata.file_name")
+    # The names of files begin with the number of their task, which has five digits or more.
+    sizes = sorted(written.groupBy(file).count().collect(), key=lambda row: (int(row[0].split("-")[1]), row[0]))
+    firsts = list(accumulate((size for _, size in sizes), initial=after + 1))
+    by_file = pa.table({"_file": pa.array([name for name, _ in sizes], pa.string()), "_first": pa.array(firsts)[:-1]})
+    placed = written.withColumns({"_file": file, "id": F.col("_metadata.row_index")})
+    # There is one row per file, and Spark holds the list of these files in memory anyway.
+    numbered = placed.join(F.broadcast(rows.sparkSession.createDataFrame(by_file)), "_file")
+    return numbered.withColumn("id", F.col("_first") + F.col("id")).drop("_file", "_first"), firsts[-1] - firsts[0]
 
 
 def stamp_created_at(rows: DataFrame, at: datetime | None = None) -> DataFrame:

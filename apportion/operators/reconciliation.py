@@ -18,6 +18,31 @@ AGE_BANDS = ((30, "0-30"), (60, "31-60"), (90, "61-90"))
 OLDEST_BAND = "91+"
 
 
+def ledger_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Each entry and cohort whose row was ``added``, ``removed`` or ``changed`` between two states of the ledger.
+
+    Amounts and methods compare exactly. Ids and load times do not count, since a recalculation renews them.
+    """
+    before, after = (
+        rows.select(*LEDGER.key, F.struct("allocated_amount", "method").alias(name))
+        for name, rows in (("old", old), ("new", new))
+    )
+    kind = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
+    return (
+        before.join(after, list(LEDGER.key), "full")
+        .where(~F.col("old").eqNullSafe(F.col("new")))
+        .select(
+            *LEDGER.key,
+            kind.alias("change_kind"),
+            F.col("old.allocated_amount").alias("old_amount"),
+            F.col("old.method").alias("old_method"),
+            F.col("new.allocated_amount").alias("new_amount"),
+            F.col("new.method").alias("new_method"),
+            (or_zero("new.allocated_amount") - or_zero("old.allocated_amount")).cast(MONEY).alias("difference"),
+        )
+    )
+
+
 def ledger_drift(entries: DataFrame, rules: DataFrame, ledger: DataFrame) -> DataFrame:
     """Each entry and cohort whose ledger row is not what today's rules would give.
 

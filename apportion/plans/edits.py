@@ -1,24 +1,53 @@
-"""Applying logs of corrections to a store. Edits that do not count go to quarantine with a reason."""
+"""Applying logs of corrections to a store. Edits that do not count go to quarantine with a reason, once each.
+
+The store remembers, in the same commit, each edit that decided and the row that it met. Only a later edit can change
+that row again, and an update can bring a deleted row back. So the rules and entries come out the same however a log
+is split over runs, ordered or repeated.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
-from apportion.model import ENTRY_EDITS, MONTHLY_LEDGER, RULE_EDITS, RULES, TRACED_ENTRIES
+from apportion.model import (
+    ENTRY_EDITS,
+    ID,
+    INSTANT,
+    MONTHLY_LEDGER,
+    RULE_EDITS,
+    RULES,
+    TRACED_ENTRIES,
+    Table,
+    quarantine_of,
+)
 from apportion.operators import edits as edit_logs
-from apportion.operators.allocation import due_shares
+from apportion.operators.allocation import PRICED_FROM, due_shares
+from apportion.operators.joins import skew_safe_join
+from apportion.operators.loading import set_aside
 from apportion.plans.ledger import RunCounts, remove_shares
 from apportion.plans.loading import quarantine
 from apportion.scratch import materialize
-from apportion.sources.store import Store, Transaction, months_in
+from apportion.sources.store import Reach, Snapshot, Store, Transaction
+
+
+def applied_edits_of(table: Table) -> Table:
+    """The log of the edits that changed ``table``, each with the row as it was before."""
+    columns = {**table.columns, "edited_at": INSTANT, "edit_id": ID, "is_deleted": BooleanType()}
+    return Table(f"edited_{table.name}", columns, sorted_by="id")
+
 
-_PRICED_FROM = ("id", "center_id", "incurred_on", "amount_usd")
+def latest_edits(state: Snapshot, table: Table) -> DataFrame:
+    """The row of :func:`applied_edits_of` that last decided on each ``id``."""
+    latest = F.max_by(F.struct("*").dropFields("id"), F.struct("edited_at", "edit_id")).alias("latest")
+    return state.read(applied_edits_of(table)).groupBy("id").agg(latest).select("id", "latest.*")
 
 
 def merge_rule_edits(store: Store, edits: DataFrame) -> DataFrame:
-    """Merge a log of rule edits, leaving the ledger alone. Return the deciding edit of each rule."""
+    """Merge a log of rule edits, leaving the ledger alone. Return the edits that took effect, one per rule."""
     with store.transaction() as changes:
-        return _edit_rules(changes, edits)
+        return _edit_rules(changes, edits)[1]
 
 
 def reallocate_after_rule_edits(store: Store, edits: DataFrame) -> RunCounts:
@@ -27,11 +56,11 @@ def reallocate_after_rule_edits(store: Store, edits: DataFrame) -> RunCounts:
     These entries lose all their ledger rows, also those made by hand. Other entries are not looked at.
     """
     with store.transaction() as changes:
-        old_rules = changes.rules
-        decisions = _edit_rules(changes, edits)
-        entries = changes.entries.select(*_PRICED_FROM)
-        affected = materialize(edit_logs.entries_under_edited_rules(entries, old_rules, decisions))
-        deleted = remove_shares(changes, affected, months_in(affected, "incurred_on"))
+        before = changes.rules
+        edited, decisions = _edit_rules(changes, edits)
+        forms = before.join(decisions, "id", "left_semi").unionByName(edited.select(*RULES.columns))
+        affected = materialize(edit_logs.entries_under_rules(changes.entries.select(*PRICED_FROM), forms))
+        deleted = remove_shares(changes, affected)
         return RunCounts(deleted, changes.insert(MONTHLY_LEDGER, due_shares(affected, changes.rules)))
 
 
@@ -42,22 +71,46 @@ def reallocate_after_entry_edits(store: Store, edits: DataFrame) -> RunCounts:
     center and month it has moved to.
     """
     with store.transaction() as changes:
-        screened = materialize(edit_logs.screen_entry_edits(edits, changes.entries, changes.centers))
-        quarantine(changes, ENTRY_EDITS, screened)
-        decisions = materialize(edit_logs.entry_decisions(screened))
-        edited = materialize(changes.entries.select(*_PRICED_FROM).join(decisions, "id", "left_semi"))
-        old_months = months_in(edited, "incurred_on")
-
-        deleted = remove_shares(changes, edited, old_months)
-        merged = edit_logs.merge_decisions(changes.read(TRACED_ENTRIES, old_months), decisions)
-        changes.replace(TRACED_ENTRIES, merged, old_months)
-        shares = due_shares(edit_logs.merge_decisions(edited, decisions), changes.rules)
-        return RunCounts(deleted, changes.insert(MONTHLY_LEDGER, shares))
-
-
-def _edit_rules(changes: Transaction, edits: DataFrame) -> DataFrame:
-    screened = edit_logs.screen_rule_edits(edits, changes.rules)
-    quarantine(changes, RULE_EDITS, screened)
-    decisions = materialize(edit_logs.rule_decisions(screened))
-    changes.replace(RULES, edit_logs.merge_decisions(changes.rules, decisions))
-    return decisions
+        is_near = Reach.of(edits, "cost_entry_id").covers("id")
+        earlier = latest_edits(changes, TRACED_ENTRIES).where(is_near)
+        stored = changes.read(TRACED_ENTRIES).where(is_near)
+        known = stored.union(earlier.where("is_deleted").select(*stored.columns))
+        screened = materialize(edit_logs.screen_entry_edits(edits, known, changes.centers))
+        _quarantine_once(changes, ENTRY_EDITS, screened)
+
+        decisions = _later_than(earlier, edit_logs.entry_decisions(screened))
+        before, edited = _apply(changes, TRACED_ENTRIES, known, decisions)
+        deleted = remove_shares(changes, before)
+        return RunCounts(deleted, changes.insert(MONTHLY_LEDGER, due_shares(edited, changes.rules)))
+
+
+def _edit_rules(changes: Transaction, edits: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Return the updated rules in their new form, and the decisions."""
+    earlier = latest_edits(changes, RULES)
+    # A deleted rule cannot come back once a newly loaded one has taken its key.
+    deleted = earlier.where("is_deleted").join(changes.rules, list(RULES.key), "left_anti")
+    known = changes.rules.unionByName(deleted.select(*RULES.columns))
+    screened = materialize(edit_logs.screen_rule_edits(edits, known))
+    _quarantine_once(changes, RULE_EDITS, screened)
+    decisions = _later_than(earlier, edit_logs.rule_decisions(screened))
+    return _apply(changes, RULES, known, decisions)[1], decisions
+
+
+def _later_than(earlier: DataFrame, decisions: DataFrame) -> DataFrame:
+    ranks = earlier.select("id", F.struct("edited_at", "edit_id").alias("decided"))
+    later = decisions.join(ranks, "id", "left").where(F.col("decided").isNull() | (F.col("rank") > F.col("decided")))
+    return materialize(later.drop("decided"))
+
+
+def _apply(changes: Transaction, table: Table, known: DataFrame, decisions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Carry out and log the decisions. Return the edited rows as they were, and the updated ones as they are now."""
+    log = known.join(decisions.select("id", "rank.*", "is_deleted"), "id")
+    before = changes.append(applied_edits_of(table), log).select(*table.columns)
+    reach = Reach.of(before, "id", table.month_from)
+    changes.delete(table, before.select("id"), reach.months, reach.covers("id"))
+    return before, changes.append(table, edit_logs.merge_decisions(before, decisions))
+
+
+def _quarantine_once(changes: Transaction, log: Table, screened: DataFrame) -> None:
+    earlier = changes.read(quarantine_of(log)).select("edit_id")
+    quarantine(changes, log, skew_safe_join(set_aside(screened).distinct(), earlier, ["edit_id"], "left_anti"))

@@ -2,21 +2,30 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from apportion.concurrency import map_concurrently
-from apportion.errors import UnbalancedJournal
+from apportion.errors import ExportRefused, UnbalancedJournal
 from apportion.functions.money import total
-from apportion.model import DATE, ID, MONEY_TOTAL, TEXT, Table
+from apportion.model import COUNT, DATE, ID, MONEY_TOTAL, TEXT, Table
 from apportion.operators.chargeback import journal_lines, unbalanced_journals
 from apportion.operators.joins import union_all
 from apportion.operators.reports import standard_reports
 from apportion.scratch import materialize
-from apportion.sources.csv_files import read_csv, write_csv
-from apportion.sources.store import Store
+from apportion.sources.csv_files import read_own_csv, write_csv
+from apportion.sources.files import SharedPath
 from apportion.sources.tables import Tables
 
+# The empty file that marks a folder as an export's, and the folder that takes in the reports of earlier exports.
+EXPORT_MARK = "_EXPORTED"
+SUPERSEDED = "_superseded"
+
 # The column that the control total of each report adds up.
 CONTROL_COLUMNS = {
     "cohort_monthly": "allocated_total",
@@ -34,36 +43,47 @@ JOURNAL = Table("journal", {"center_id": ID, "account": TEXT, "amount": MONEY_TO
 
 
 def export_reports(tables: Tables, output: str) -> DataFrame:
-    """Write the nine standard reports as Parquet, and return each one's row count, control total and folder.
+    """Write the nine standard reports as Parquet, and return each one's row count and control total as read back.
 
-    Each report gets a new folder under ``output``, in which the files, taken by name, keep the report's order.
-    The set replaces the previous one as a whole once all nine are written. The first failure stops the export,
-    and :func:`read_report` then still gives the previous set.
+    Each report's files lie directly in ``<output>/<report>`` and, taken by name, keep its order. All nine are written
+    aside first, so a failure leaves the previous export as it was. That export then moves to ``<output>/_superseded``;
+    it is never deleted. If anything that no export made is in the way, the export is refused.
+    """
+    schemas = _publish(tables, output, lambda rows, folder: rows.write.parquet(folder))
+    return union_all(
+        tables.spark.read.schema(schema)
+        .parquet(f"{output}/{name}")
+        .agg(
+            F.lit(name).alias("report"),
+            F.count("*").alias("row_count"),
+            total(CONTROL_COLUMNS[name]).alias("control_total"),
+        )
+        for name, schema in schemas.items()
+    )
+
+
+def export_reports_csv(tables: Tables, output: str) -> DataFrame:
+    """Write the reports as :func:`export_reports` does, but as CSV files with a header each.
+
+    Return each report's header and its numbers of records, null fields and characters, as read back.
     """
-    reports = standard_reports(tables)
-    with Store.create(tables.spark, output).transaction() as export:
-
-        def write(name: str) -> DataFrame:
-            table = Table(name, {field.name: field.dataType for field in reports[name].schema})
-            written = export.replace(table, reports[name])
-            return written.agg(
-                F.lit(name).alias("report"),
-                F.count("*").alias("row_count"),
-                total(CONTROL_COLUMNS[name]).alias("control_total"),
-                F.lit(export.paths(name)[0]).alias("folder"),
-            )
-
-        return union_all(map_concurrently(tables.spark, write, reports))
 
+    def measured(name: str, columns: list[str]) -> DataFrame:
+        fields = read_own_csv(tables.spark, Table(name, dict.fromkeys(columns, TEXT)).schema, f"{output}/{name}")
+        characters = sum(F.coalesce(F.length(column), F.lit(0)).cast(COUNT) for column in columns)
+        return fields.agg(
+            F.lit(name).alias("report"),
+            F.lit(",".join(columns)).alias("header"),
+            F.count("*").alias("row_count"),
+            sum(F.count_if(F.col(column).isNull()) for column in columns).alias("null_count"),
+            F.coalesce(F.sum(characters), F.lit(0)).alias("character_count"),
+        )
 
-def report_folder(spark: SparkSession, output: str, name: str) -> str:
-    """The folder that holds a report of the latest export to ``output``."""
-    (folder,) = Store(spark, output).snapshot().paths(name)
-    return folder
+    return union_all(measured(name, schema.names) for name, schema in _publish(tables, output, write_csv).items())
 
 
 def read_report(spark: SparkSession, output: str, name: str) -> DataFrame:
-    return spark.read.parquet(report_folder(spark, output, name))
+    return spark.read.parquet(f"{output}/{name}")
 
 
 def export_journal(tables: Tables, output: str) -> DataFrame:
@@ -75,4 +95,30 @@ def export_journal(tables: Tables, output: str) -> DataFrame:
     if unbalanced := unbalanced_journals(lines).count():
         raise UnbalancedJournal(f"{unbalanced} journals do not add up to 0")
     write_csv(lines.hint("rebalance", "month").select(*JOURNAL.columns), output, folder_per=["month"])
-    return read_csv(tables.spark, JOURNAL, output).select(*lines.columns)
+    return read_own_csv(tables.spark, JOURNAL.schema, output).select(*lines.columns)
+
+
+def _publish(tables: Tables, output: str, write: Callable[[DataFrame, str], None]) -> dict[str, StructType]:
+    if not output:
+        raise ExportRefused("an output folder is required")
+    root, run = SharedPath(tables.spark, output), f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+    for name in CONTROL_COLUMNS:
+        if (contents := (root / name).names()) and EXPORT_MARK not in contents:
+            raise ExportRefused(f"{root / name} exists and was not made by an export")
+
+    reports, staged = standard_reports(tables), root / f"_staged-{run}"
+
+    def stage(name: str) -> None:
+        write(reports[name], str(staged / name))
+        (staged / name / EXPORT_MARK).publish_text("")
+
+    staged.make_temporary_folder()
+    try:
+        map_concurrently(tables.spark, stage, reports)
+        for name in reports:
+            if (root / name).exists():
+                (root / name).move_to(root / SUPERSEDED / run / name)
+            (staged / name).move_to(root / name)
+    finally:
+        staged.remove_temporary_folder()
+    return {name: rows.schema for name, rows in reports.items()}

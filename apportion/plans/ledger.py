@@ -1,7 +1,7 @@
 """Jobs that change the ledger.
 
-Entries and ledger rows are both stored by the month in which the cost was incurred, so a job opens and
-rewrites only the months that it touches.
+Entries and ledger rows are both stored by the month in which the cost was incurred, so a job opens only the
+months that it touches. Within those it rewrites only the files in which a row is deleted or changed.
 """
 
 from __future__ import annotations
@@ -14,40 +14,92 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from apportion.errors import RuleConflict
-from apportion.functions.dates import DateRange, Months, day_literal, month_of
+from apportion.functions.dates import DateRange, in_months, month_of
 from apportion.functions.money import or_zero, total
-from apportion.model import ALLOCATION_FEED, COUNT, DATE, ENTRIES, LEDGER, MONTHLY_LEDGER
-from apportion.operators.allocation import allocation_conflicts, due_shares, entries_in, missing_shares, without_entries
-from apportion.operators.joins import with_entry
+from apportion.model import ALLOCATION_FEED, COUNT, DATE, ENTRIES, LEDGER, LEDGER_BACKUP, MONTHLY_LEDGER
+from apportion.operators.allocation import allocation_conflicts, due_shares, entries_in, missing_shares
+from apportion.operators.constraints import require_constraints, with_violations
+from apportion.operators.joins import skew_safe_join, with_entry
 from apportion.operators.loading import latest_rows, screen
 from apportion.plans.loading import quarantine
 from apportion.scratch import materialize
-from apportion.sources.store import Snapshot, Store, Transaction, months_in
+from apportion.sources.store import Folder, Reach, Snapshot, Store, Transaction, months_in
 from apportion.sources.tables import local_frame
 
+# The column of a strict insert's report that counts the rows breaking each constraint.
+VIOLATION_COUNTS = {
+    "not_null": "null_rows",
+    "range": "negative_rows",
+    "foreign_key": "orphan_rows",
+    "unique": "repeated_rows",
+}
+
 
 class RunCounts(NamedTuple):
     deleted_count: int
     inserted_count: int
 
 
-def add_shares(changes: Transaction, shares: DataFrame, months: Months) -> int:
-    """Insert those of ``shares``, which lie in ``months``, that the ledger lacks. Return their number."""
-    return changes.insert(MONTHLY_LEDGER, missing_shares(shares, changes.read(LEDGER, months)))
+def add_shares(changes: Transaction, shares: DataFrame, entries: Reach) -> int:
+    """Insert those ``shares`` that the ledger lacks, given the reach of their ``entries``. Return their number."""
+    return changes.insert(MONTHLY_LEDGER, missing_shares(shares, entries.read(changes, LEDGER, "cost_entry_id")))
 
 
-def remove_shares(changes: Transaction, entries: DataFrame, months: Months) -> int:
-    """Delete every ledger row of ``entries``, which lie in ``months``. Return the number deleted."""
-    before = changes.read(LEDGER, months).count()
-    kept = changes.replace(MONTHLY_LEDGER, without_entries(changes.monthly_ledger(months), entries), months)
-    return before - kept.count()
+def remove_shares(changes: Transaction, entries: DataFrame) -> int:
+    """Delete every ledger row of ``entries``. Return the number deleted."""
+    reach, ids = Reach.of(entries, "id", "incurred_on"), entries.select(F.col("id").alias("cost_entry_id"))
+    return changes.delete(MONTHLY_LEDGER, ids, reach.months, reach.covers("cost_entry_id"))
 
 
 def write_ledger(store: Store, rows: DataFrame, mode: Literal["append", "replace"]) -> None:
-    """Store ledger rows, ids and all, in one folder per month, beside the earlier rows or in their place."""
+    """Store ledger rows, ids and all, in one folder per month, beside the earlier rows or in their place.
+
+    Raises :class:`ConstraintViolation`, before any write, for a null, a negative amount, an unknown entry or cohort,
+    or an id or a pair of entry and cohort that would occur twice.
+    """
+    rows = rows.select(*LEDGER.columns)
     with store.transaction() as changes:
         write = {"append": changes.append, "replace": changes.replace}[mode]
-        write(MONTHLY_LEDGER, with_entry(rows.select(*LEDGER.columns), changes.entries, how="left"))
+        require_constraints(rows, LEDGER, changes, _rivals(changes, rows) if mode == "append" else None)
+        write(MONTHLY_LEDGER, with_entry(rows, changes.entries))
+
+
+def insert_allocations_strict(store: Store, lines: DataFrame) -> DataFrame:
+    """Insert each entry's ``lines`` as one write, which is refused whole if any of them breaks a constraint.
+
+    Nothing is deduplicated or updated. Lines without an entry form one more write. Return, per write, the lines
+    ``received``, those that break each constraint, and the ``outcome``. Offending lines go to quarantine.
+    """
+    with store.transaction() as changes:
+        stored = Reach.of(lines, "cost_entry_id").read(changes, LEDGER, "cost_entry_id")
+        checked = materialize(with_violations(lines, LEDGER, changes, stored))
+        writes = materialize(
+            checked.groupBy("cost_entry_id").agg(
+                F.count("*").alias("received"),
+                *(F.count_if(f"breaks_{name}").alias(column) for name, column in VIOLATION_COUNTS.items()),
+                F.when(F.count("reason") > 0, "refused").otherwise("inserted").alias("outcome"),
+            )
+        )
+        accepted = writes.where(F.col("outcome") == "inserted").select("cost_entry_id")
+        rows = skew_safe_join(checked, accepted, ["cost_entry_id"], "left_semi")
+        quarantine(changes, ALLOCATION_FEED, checked)
+        changes.insert(MONTHLY_LEDGER, with_entry(rows, changes.entries))
+    return writes
+
+
+def restore_allocations(store: Store, backup: DataFrame, period: DateRange) -> RunCounts:
+    """Give the period's entries exactly the ledger rows that ``backup`` has for them, with their ids and load times.
+
+    A row that would break a constraint, as when its cohort is gone or a row outside the period has its id now, goes to
+    quarantine alone. Rows of entries that are no longer stored lie in no period.
+    """
+    with store.transaction() as changes:
+        entries = entries_in(changes.read(ENTRIES, period.months()), period)
+        deleted = remove_shares(changes, entries)
+        rows = materialize(with_entry(backup.select(*LEDGER.columns), entries))
+        checked = materialize(with_violations(rows, LEDGER, changes, _rivals(changes, rows)))
+        quarantine(changes, LEDGER_BACKUP, checked)
+        return RunCounts(deleted, changes.append(MONTHLY_LEDGER, checked.where(F.col("reason").isNull())).count())
 
 
 def apply_allocations(store: Store, period: DateRange) -> int:
@@ -55,16 +107,15 @@ def apply_allocations(store: Store, period: DateRange) -> int:
 
     Stored rows are never corrected, whatever their amount or method, so a second run adds nothing.
     """
-    months = period.months()
     with store.transaction() as changes:
-        return add_shares(changes, due_shares(changes.read(ENTRIES, months), changes.rules, period), months)
+        entries = entries_in(changes.read(ENTRIES, period.months()), period)
+        return add_shares(changes, due_shares(entries, changes.rules, period), Reach.of(entries, "id", "incurred_on"))
 
 
 def clear_allocations(store: Store, period: DateRange) -> int:
     """Delete all ledger rows of the period's entries, and return their number."""
-    months = period.months()
     with store.transaction() as changes:
-        return remove_shares(changes, entries_in(changes.read(ENTRIES, months), period), months)
+        return remove_shares(changes, entries_in(changes.read(ENTRIES, period.months()), period))
 
 
 def recalculate_allocations(store: Store, period: DateRange) -> RunCounts:
@@ -72,31 +123,34 @@ def recalculate_allocations(store: Store, period: DateRange) -> RunCounts:
 
     Raises :class:`RuleConflict`, before any write, if several rules match an entry for the same cohort.
     """
-    months = period.months()
     with store.transaction() as changes:
-        entries = entries_in(changes.read(ENTRIES, months), period)
+        entries = entries_in(changes.read(ENTRIES, period.months()), period)
         if conflicts := allocation_conflicts(entries, changes.rules, period).count():
             raise RuleConflict(f"cannot recalculate {period}: {conflicts} shares are claimed by several rules")
-        deleted = remove_shares(changes, entries, months)
+        deleted = remove_shares(changes, entries)
         return RunCounts(deleted, changes.insert(MONTHLY_LEDGER, due_shares(entries, changes.rules, period)))
 
 
 def backfill_allocations(store: Store, run: str, months_per_step: int = 1, max_steps: int | None = None) -> list[date]:
     """Apply the rules to all history, oldest months first, and return the months done in this call.
 
-    Each step commits its rows together with the list of finished months. Called again for the same
-    ``run``, after a failure or after ``max_steps``, the job goes on where it stopped.
+    The shares of all steps are computed and written in one job. Each step then commits its months' folders together
+    with the list of finished months. Called again for the same ``run``, after a failure or after ``max_steps``, the
+    job goes on where it stopped; ``max_steps`` thus also bounds the work that a failure can waste.
     """
     mark = f"backfill.{run}"
     state = store.snapshot()
     finished = set(map(date.fromisoformat, state.marks.get(mark, [])))
     pending = sorted(months_in(state.entries, "incurred_on") - finished)
     steps = [pending[at : at + months_per_step] for at in range(0, len(pending), months_per_step)][:max_steps]
+    taken_on = [month for months in steps for month in months]
     for months in steps:
         with store.transaction() as changes:
-            add_shares(changes, due_shares(_entries_of(changes, months), changes.rules), months)
+            if months is steps[0]:
+                written = _write_missing_shares(changes, taken_on)
+            changes.folders[LEDGER.name] += [folder for folder in written if folder.may_hold(months)]
             changes.marks.setdefault(mark, []).extend(month.isoformat() for month in months)
-    return [month for months in steps for month in months]
+    return taken_on
 
 
 def recalculate_month_by_month(store: Store) -> DataFrame:
@@ -111,7 +165,7 @@ def recalculate_month_by_month(store: Store) -> DataFrame:
         conflict_counts = dict(conflicts.groupBy("month").count().collect())
         months = months_in(changes.entries, "incurred_on") - set(conflict_counts)
         entries = _entries_of(changes, months)
-        remove_shares(changes, entries, months)
+        remove_shares(changes, entries)
         changes.insert(MONTHLY_LEDGER, due_shares(entries, changes.rules))
 
     refused_months = local_frame(store.spark, {"month": DATE, "conflict_count": COUNT}, conflict_counts.items())
@@ -155,22 +209,40 @@ def post_manual_allocations(store: Store, lines: DataFrame) -> DataFrame:
     Per entry and cohort, the last valid line sets the amount and the method. A stored row keeps its id
     and load time. Totals may exceed the entry's amount. Invalid lines go to quarantine.
     """
-    key = list(LEDGER.key)
+    key, values = list(LEDGER.key), ("allocated_amount", "method")
     with store.transaction() as changes:
         screened = materialize(screen(lines, ALLOCATION_FEED, changes))
         quarantine(changes, ALLOCATION_FEED, screened)
         posted = materialize(with_entry(latest_rows(screened, ALLOCATION_FEED), changes.entries))
-        months = months_in(posted, "month")
+        reach = Reach.of(posted, "cost_entry_id", "month")
+        stored = changes.locate(LEDGER, reach.months).where(reach.covers("cost_entry_id"))
+        matched = materialize(posted.join(stored.select(*key, "file", F.struct(*values).alias("old")), key, "left"))
 
-        stored = changes.monthly_ledger(months)
-        new_values = posted.select(*key, F.struct("allocated_amount", "method").alias("new"))
-        updated = stored.join(new_values, key, "left").withColumns(
-            {name: F.coalesce(F.col("new")[name], name) for name in ("allocated_amount", "method")}
-        )
-        changes.replace(MONTHLY_LEDGER, updated, months)
-        add_shares(changes, posted, months)
+        updates = matched.withColumn("new", F.struct(*values)).where(F.col("new") != F.col("old"))
+
+        def updated(rows: DataFrame) -> DataFrame:
+            rows = rows.join(updates.select(*key, "new"), key, "left")
+            return rows.withColumns({name: F.coalesce(F.col("new")[name], name) for name in values})
+
+        changes.rewrite(MONTHLY_LEDGER, [file for (file,) in updates.select("file").distinct().collect()], updated)
+        changes.insert(MONTHLY_LEDGER, matched.where(F.col("file").isNull()))
     return posted
 
 
 def _entries_of(state: Snapshot, months: Collection[date]) -> DataFrame:
-    return state.read(ENTRIES, months).where(month_of("incurred_on").isin(list(map(day_literal, months))))
+    return state.read(ENTRIES, months).where(in_months("incurred_on", months))
+
+
+def _write_missing_shares(changes: Transaction, months: Collection[date]) -> list[Folder]:
+    """Write the shares that some months lack and reserve their ids, but leave it to the caller to list the folders."""
+    entries, listed = _entries_of(changes, months), changes.folders.setdefault(LEDGER.name, [])
+    before = len(listed)
+    add_shares(changes, due_shares(entries, changes.rules), Reach.of(entries, "id", "incurred_on"))
+    changes.folders[LEDGER.name] = listed[:before]
+    return listed[before:]
+
+
+def _rivals(state: Snapshot, rows: DataFrame) -> DataFrame:
+    """The stored ledger rows that could have the id or the pair of one of ``rows``."""
+    ids, entries = Reach.of(rows, "id"), Reach.of(rows, "cost_entry_id")
+    return state.ledger.where(ids.covers("id") | entries.covers("cost_entry_id"))

@@ -11,7 +11,7 @@ from pyspark.sql.types import BinaryType
 from apportion.model import COUNT, DATE, ID, LEDGER, MONEY_TOTAL, TEXT, Table
 from apportion.operators.vendors import vendor_sketches
 from apportion.scratch import materialize
-from apportion.sources.store import Store, Transaction, months_in
+from apportion.sources.store import Reach, Store, Transaction, months_in
 
 COHORT_MONTHLY = Table(
     "cohort_monthly_summary",
@@ -22,17 +22,17 @@ COHORT_MONTHLY = Table(
 VENDOR_SKETCHES = Table("vendor_sketches", {"program_name": TEXT, "month": DATE, "sketch": BinaryType()})
 
 
-def upsert(changes: Transaction, table: Table, rows: DataFrame, delete: DataFrame | None = None) -> None:
-    """Replace or add ``rows`` by the table's key, after removing the keys in ``delete``.
+def upsert(changes: Transaction, table: Table, rows: DataFrame) -> DataFrame:
+    """Replace or add ``rows`` by the table's key, which must stay in its month. Return them as written down.
 
-    Only their months are rewritten, so a key must stay in its month.
+    New keys are appended, and only the files that hold a replaced row are rewritten.
     """
-    located = list(dict.fromkeys([*table.key, table.month_from]))
     rows = materialize(rows.select(*table.columns))
-    touched = rows.select(*located) if delete is None else rows.select(*located).union(delete.select(*located))
-    if months := months_in(touched, table.month_from):
-        kept = changes.read(table, months).join(touched, list(table.key), "left_anti")
-        changes.replace(table, kept.unionByName(rows), months)
+    reach = Reach.of(rows, table.key[0], table.month_from)
+    if reach.lowest is not None:
+        changes.delete(table, rows.select(*table.key), reach.months, reach.covers(table.key[0]))
+        changes.append(table, rows)
+    return rows
 
 
 def add_to_totals(changes: Transaction, table: Table, increments: DataFrame) -> None:
@@ -49,32 +49,33 @@ def add_to_totals(changes: Transaction, table: Table, increments: DataFrame) ->
 def refresh_cohort_monthly(store: Store, before: datetime | None = None) -> None:
     """Bring the stored monthly cohort summary up to date, or up to the load time ``before``.
 
-    The summary records the latest load time that it includes, and only later ledger rows are added to it,
-    so a repeated refresh adds nothing. Rows that were deleted or changed cannot be found that way: after
-    any job that rewrote part of the ledger, the summary is built anew.
+    The summary records how far it reaches: the ledger's last id, and the cutoff if there was one. Only rows beyond
+    that are added, so a repeated refresh adds nothing, and no clock can hide a new row. Rows that were deleted or
+    changed cannot be found that way: after any job other than an insert, the summary is built anew.
     """
-    mark = f"{COHORT_MONTHLY.name}.reach"
-    loaded_at = F.unix_micros("created_at")
+    mark = f"{COHORT_MONTHLY.name}.covers"
     with store.transaction() as changes:
-        reach, ledger_version = changes.marks.get(mark, (None, changes.last_revised(LEDGER)))
-        if ledger_version != changes.last_revised(LEDGER):
+        covered, rows = changes.marks.get(mark), changes.monthly_ledger()
+        if not covered or covered["revision"] != changes.last_revised(LEDGER):
             changes.truncate(COHORT_MONTHLY)
-            reach = None
+        elif covered["before"] is None:
+            rows, before = rows.where(F.col("id") > covered["last_id"]), None
+        else:
+            cutoff = datetime.fromisoformat(covered["before"])
+            rows = rows.where((F.col("id") > covered["last_id"]) | (F.col("created_at") >= cutoff))
+            before = before and max(before, cutoff)
 
-        rows = changes.monthly_ledger()
-        if reach is not None:
-            rows = rows.where(F.col("created_at") > F.timestamp_micros(F.lit(reach)))
         if before is not None:
             rows = rows.where(F.col("created_at") < before)
         increments = rows.groupBy(*COHORT_MONTHLY.key).agg(
-            F.sum("allocated_amount").alias("allocated_total"),
-            F.count("*").alias("allocation_count"),
-            F.max(loaded_at).alias("reach"),
+            F.sum("allocated_amount").alias("allocated_total"), F.count("*").alias("allocation_count")
         )
-        increments = materialize(increments)
-        add_to_totals(changes, COHORT_MONTHLY, increments)
-        (reach,) = increments.agg(F.coalesce(F.max("reach"), F.lit(reach))).first()
-        changes.marks[mark] = (reach, changes.last_revised(LEDGER))
+        add_to_totals(changes, COHORT_MONTHLY, materialize(increments))
+        changes.marks[mark] = {
+            "revision": changes.last_revised(LEDGER),
+            "last_id": changes.last_id(LEDGER),
+            "before": before and before.isoformat(),
+        }
 
 
 def sketch_vendors(store: Store) -> None:

@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apportion.errors import RuleConflict
 from apportion.functions.dates import DateRange
-from apportion.model import ALLOCATION_FEED, ENTRIES, LEDGER, MONTHLY_LEDGER
+from apportion.functions.money import or_zero
+from apportion.model import ALLOCATION_FEED, ENTRIES, LEDGER, LEDGER_BACKUP, MONTHLY_LEDGER
 from apportion.operators import allocation, reports
 from apportion.operators.joins import with_entry
+from apportion.operators.totals import entry_totals
 from apportion.plans import ledger, runs
 from apportion.queries.common import (
     CHARGES,
@@ -31,6 +34,8 @@ from apportion.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
+RESTORED_PERIOD = DateRange(date(2025, 7, 1), date(2025, 9, 30))
+
 _REFUSED = f"EXISTS (FROM {CONFLICTS} WHERE {IN_PERIOD})"
 
 
@@ -109,8 +114,9 @@ APPLY_ALLOCATIONS_SQL = f"""
 def projected_cohort_monthly(spark: SparkSession, folder: str, period: DateRange = DEFAULT_PERIOD) -> DataFrame:
     """What each cohort will have been charged per month once the period is applied. Nothing is written."""
     tables = Workspace(spark, folder)
-    applied = allocation.apply_allocations(tables.entries, tables.rules, tables.ledger, period)
-    return reports.cohort_monthly(with_entry(applied, tables.entries), tables.cohorts)
+    entries, stored = (tables.read(table, period.months()) for table in (ENTRIES, LEDGER))
+    added = allocation.missing_shares(allocation.due_shares(entries, tables.rules, period), stored)
+    return reports.cohort_monthly(tables.monthly_ledger().unionByName(added, allowMissingColumns=True), tables.cohorts)
 
 
 PROJECTED_COHORT_MONTHLY_SQL = f"""
@@ -149,7 +155,7 @@ def backfill_allocations(spark: SparkSession, folder: str) -> DataFrame:
     store = Workspace(spark, folder).trial_store()
     before = store.snapshot()
     ledger.backfill_allocations(store, run="trial", max_steps=1)
-    ledger.backfill_allocations(store, run="trial", months_per_step=24)
+    ledger.backfill_allocations(store, run="trial")
     inserted = (F.col("rows_after") - F.col("rows_before")).alias("inserted_count")
     return ledger.compare_months(before, store.snapshot()).select(
         "month", "entry_count", "rows_before", inserted, "allocated_total"
@@ -243,3 +249,62 @@ ROW_COUNT_AUDIT_SQL = f"""
               FROM allocation_rules
     UNION ALL SELECT 'cohort_category_rows', count(DISTINCT (cohort_id, category, {MONTH}))
               FROM final JOIN cost_entries ON id = cost_entry_id"""
+
+
+def insert_allocations_strict(spark: SparkSession, folder: str) -> DataFrame:
+    """Insert each entry's hand-made amounts all or nothing; tell what was wrong and what the entry has afterwards."""
+    tables = Workspace(spark, folder)
+    store = tables.trial_store()
+    writes = ledger.insert_allocations_strict(store, tables.read(ALLOCATION_FEED))
+    return writes.join(entry_totals(store.snapshot().ledger), "cost_entry_id", "left").select(
+        *writes.columns,
+        F.coalesce("allocation_count", F.lit(0)).alias("rows_after"),
+        or_zero("allocated_total").alias("total_after"),
+    )
+
+
+INSERT_ALLOCATIONS_STRICT_SQL = f"""
+    WITH pairs AS (SELECT {LEDGER_VALUES} FROM allocations UNION ALL SELECT {LEDGER_VALUES} FROM incoming_allocations),
+    counted AS (
+        SELECT cost_entry_id, count(*) AS received,
+               count(*) FILTER (cost_entry_id IS NULL OR cohort_id IS NULL OR allocated_amount IS NULL OR method IS NULL)
+                   AS null_rows,
+               count(*) FILTER (allocated_amount < 0) AS negative_rows,
+               count(*) FILTER (cost_entry_id IS NOT NULL AND cost_entry_id NOT IN (SELECT id FROM cost_entries)
+                                OR cohort_id IS NOT NULL AND cohort_id NOT IN (SELECT id FROM program_cohorts))
+                   AS orphan_rows,
+               count(*) FILTER (uses > 1) AS repeated_rows
+        FROM incoming_allocations
+        LEFT JOIN (SELECT cost_entry_id, cohort_id, count(*) AS uses FROM pairs GROUP BY ALL)
+            USING (cost_entry_id, cohort_id)
+        GROUP BY cost_entry_id),
+    writes AS (
+        SELECT *, if(null_rows + negative_rows + orphan_rows + repeated_rows > 0, 'refused', 'inserted') AS outcome
+        FROM counted),
+    ledger AS (
+        SELECT cost_entry_id, allocated_amount FROM allocations
+        UNION ALL SELECT cost_entry_id, allocated_amount FROM incoming_allocations JOIN writes USING (cost_entry_id)
+        WHERE outcome = 'inserted')
+    SELECT writes.*, count(allocated_amount) AS rows_after, {sql_total("allocated_amount")} AS total_after
+    FROM writes LEFT JOIN ledger USING (cost_entry_id) GROUP BY ALL"""
+
+
+def restore_allocations(spark: SparkSession, folder: str, period: DateRange = RESTORED_PERIOD) -> DataFrame:
+    """The whole ledger after putting the period's rows back as the backup has them."""
+    tables = Workspace(spark, folder)
+    store = tables.trial_store()
+    ledger.restore_allocations(store, tables.read(LEDGER_BACKUP), period)
+    restored = allocation.entries_in(tables.read(ENTRIES, period.months()), period)
+    rows = with_entry(store.snapshot().ledger, restored, how="left")
+    return rows.select(*LEDGER.columns, F.col("month").isNotNull().alias("is_restored"))
+
+
+RESTORE_ALLOCATIONS_SQL = f"""
+    WITH restored AS (
+        SELECT id FROM cost_entries
+        WHERE incurred_on BETWEEN DATE '{RESTORED_PERIOD.start}' AND DATE '{RESTORED_PERIOD.end}'),
+    kept AS (SELECT * FROM allocations WHERE cost_entry_id NOT IN (FROM restored))
+    SELECT *, false AS is_restored FROM kept
+    UNION ALL SELECT *, true FROM allocations_backup
+    WHERE cost_entry_id IN (FROM restored) AND cohort_id IN (SELECT id FROM program_cohorts)
+      AND id NOT IN (SELECT id FROM kept)"""

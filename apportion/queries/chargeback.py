@@ -137,3 +137,30 @@ REFRESH_COHORT_MONTHLY_SQL = f"""
            {sql_total("allocated_amount")} AS allocated_total,
            CASE WHEN bool_and(early) THEN 'kept' WHEN bool_or(early) THEN 'updated' ELSE 'inserted' END AS outcome
     FROM (SELECT *, created_at < TIMESTAMPTZ '{DEFAULT_CUTOFF}' AS early FROM {CHARGES}) GROUP BY ALL"""
+
+
+def cohort_cost_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each cohort's monthly change in cost is due to its centers' spend, and how much to its share."""
+    tables = Workspace(spark, folder)
+    return chargeback.cohort_cost_drivers(tables.ledger, tables.entries)
+
+
+COHORT_COST_DRIVERS_SQL = f"""
+    WITH spend AS (SELECT center_id, month, (sum(amount_usd) * 100)::HUGEINT AS cents FROM {BALANCES} GROUP BY ALL),
+    cost AS (
+        SELECT center_id, cohort_id, month, (sum(allocated_amount) * 100)::HUGEINT AS cents FROM {CHARGES} GROUP BY ALL),
+    paired AS (
+        SELECT cohort_id, month, coalesce(c, 0) AS c, coalesce(c0, 0) AS c0, coalesce(s, 0) AS s, nullif(s0, 0) AS s0
+        FROM (SELECT center_id, cohort_id, month, cents AS c FROM cost)
+        FULL JOIN (SELECT center_id, cohort_id, (month + INTERVAL 1 MONTH)::DATE AS month, cents AS c0 FROM cost)
+            USING (center_id, cohort_id, month)
+        LEFT JOIN (SELECT center_id, month, cents AS s FROM spend) USING (center_id, month)
+        LEFT JOIN (SELECT center_id, (month + INTERVAL 1 MONTH)::DATE AS month, cents AS s0 FROM spend)
+            USING (center_id, month)),
+    effects AS (
+        SELECT *, coalesce(sign(s - s0) * ((2 * c0 * abs(s - s0) + s0) // (2 * s0)), 0) AS effect FROM paired)
+    SELECT cohort_id, month, {sql_total("c0::DECIMAL(30, 0) * 0.01")} AS previous_total,
+           {sql_total("c::DECIMAL(30, 0) * 0.01")} AS allocated_total,
+           {sql_total("effect::DECIMAL(30, 0) * 0.01")} AS spend_effect,
+           {sql_total("(c - c0 - effect)::DECIMAL(30, 0) * 0.01")} AS share_effect
+    FROM effects WHERE month <= (SELECT max(month) FROM spend) GROUP BY ALL"""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apportion.functions.dates import DateRange
-from apportion.model import CENTER_FEED, COHORT_FEED, COUNT, ENTRY_FEED, RULE_FEED, SETUP_FEEDS, Feed
+from apportion.model import CENTER_FEED, COHORT_FEED, COUNT, ENTRY_FEED, RULE_FEED, SETUP_FEEDS, STORED_TABLES, Feed
 from apportion.operators import audit, reports
 from apportion.operators.identity import assign_ids, highest_id, stamp_created_at
 from apportion.operators.joins import union_all
@@ -36,6 +36,7 @@ DEFAULT_LOAD_TIME = datetime(2026, 2, 1, tzinfo=UTC)
 def read_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Open the five stored tables, register them for ``spark.sql``, and profile their columns."""
     tables = Workspace(spark, folder)
+    tables.verify(STORED_TABLES)
     reports.register_tables(tables)
     return audit.profile_tables(tables)
 

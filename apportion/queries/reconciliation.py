@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from apportion.functions.dates import DateRange
-from apportion.model import ENTRIES, LEDGER
+from apportion.model import ENTRIES, LEDGER, LEDGER_BACKUP
 from apportion.operators import reconciliation
 from apportion.queries.common import (
     BALANCES,
@@ -116,3 +116,19 @@ CHARGES_OUTSIDE_COHORT_DATES_SQL = f"""
            if(incurred_on < start_date, 'before_start', 'after_end') AS side,
            if(incurred_on < start_date, start_date - incurred_on, incurred_on - end_date)::INT AS days_outside
     FROM {CHARGES} JOIN {COHORT_DETAILS} USING (cohort_id) WHERE incurred_on < start_date OR incurred_on > end_date"""
+
+
+def ledger_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The ledger rows that were added, removed or changed since the backup was taken."""
+    tables = Workspace(spark, folder)
+    return reconciliation.ledger_changes(tables.read(LEDGER_BACKUP), tables.ledger)
+
+
+LEDGER_CHANGES_SQL = """
+    SELECT cost_entry_id, cohort_id,
+           CASE WHEN b.id IS NULL THEN 'added' WHEN a.id IS NULL THEN 'removed' ELSE 'changed' END AS change_kind,
+           b.allocated_amount AS old_amount, b.method AS old_method,
+           a.allocated_amount AS new_amount, a.method AS new_method,
+           (coalesce(a.allocated_amount, 0) - coalesce(b.allocated_amount, 0))::DECIMAL(12, 2) AS difference
+    FROM allocations_backup b FULL JOIN allocations a USING (cost_entry_id, cohort_id)
+    WHERE a.allocated_amount IS DISTINCT FROM b.allocated_amount OR a.method IS DISTINCT FROM b.method"""

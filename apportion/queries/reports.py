@@ -136,22 +136,39 @@ CENTER_ALLOCATION_VARIANCE_SQL = f"""
     JOIN {CENTER_NAMES} USING (center_id) GROUP BY ALL ORDER BY month DESC, cost_center"""
 
 
+_EXPORTED = (
+    ("cohort_monthly", "allocated_total", COHORT_MONTHLY_SQL),
+    ("center_monthly", "total_spend", CENTER_MONTHLY_SQL),
+    ("center_allocation_balance", "allocation_gap", CENTER_ALLOCATION_BALANCE_SQL),
+    ("cohort_category_monthly", "allocated_total", COHORT_CATEGORY_MONTHLY_SQL),
+    ("center_allocation_variance", "variance_amount", CENTER_ALLOCATION_VARIANCE_SQL),
+    ("unallocated_entries", "amount_usd", UNALLOCATED_ENTRIES_SQL),
+    ("entry_allocation_status", "allocated_total", ENTRY_ALLOCATION_STATUS_SQL),
+    ("allocation_gaps", "allocation_gap", ALLOCATION_GAPS_SQL),
+    ("rule_coverage", "total_percent", RULE_COVERAGE_SQL),
+)
+
+
 def export_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Write the nine standard reports; return each one's row count and control total as read back."""
-    return exports.export_reports(Workspace(spark, folder), scratch_folder(spark, "reports")).drop("folder")
+    return exports.export_reports(Workspace(spark, folder), scratch_folder(spark, "reports"))
 
 
 EXPORT_REPORTS_SQL = " UNION ALL ".join(
     f"""SELECT '{name}' AS report, count(*) AS row_count, {sql_total(control)} AS control_total FROM ({report})"""
-    for name, control, report in (
-        ("cohort_monthly", "allocated_total", COHORT_MONTHLY_SQL),
-        ("center_monthly", "total_spend", CENTER_MONTHLY_SQL),
-        ("center_allocation_balance", "allocation_gap", CENTER_ALLOCATION_BALANCE_SQL),
-        ("cohort_category_monthly", "allocated_total", COHORT_CATEGORY_MONTHLY_SQL),
-        ("center_allocation_variance", "variance_amount", CENTER_ALLOCATION_VARIANCE_SQL),
-        ("unallocated_entries", "amount_usd", UNALLOCATED_ENTRIES_SQL),
-        ("entry_allocation_status", "allocated_total", ENTRY_ALLOCATION_STATUS_SQL),
-        ("allocation_gaps", "allocation_gap", ALLOCATION_GAPS_SQL),
-        ("rule_coverage", "total_percent", RULE_COVERAGE_SQL),
-    )
+    for name, control, report in _EXPORTED
+)
+
+
+def export_reports_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the nine standard reports as CSV; return each one's header and size as read back."""
+    return exports.export_reports_csv(Workspace(spark, folder), scratch_folder(spark, "reports"))
+
+
+EXPORT_REPORTS_CSV_SQL = " UNION ALL ".join(
+    f"""SELECT '{name}' AS report, (SELECT string_agg(column_name, ',') FROM (DESCRIBE {report})) AS header,
+               count(*) AS row_count, coalesce(sum(len(fields) - list_count(fields)), 0)::BIGINT AS null_count,
+               coalesce(sum(length(array_to_string(fields, ''))), 0)::BIGINT AS character_count
+        FROM (SELECT [*COLUMNS(*)] AS fields FROM (SELECT COLUMNS(*)::VARCHAR FROM ({report})))"""
+    for name, _, report in _EXPORTED
 )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from apportion.model import ENTRY_EDITS, RULE_EDITS, RULE_FEED
+from apportion.model import ENTRY_EDITS, RULE_EDITS, RULE_FEED, RULES
 from apportion.operators import edits, pools, reconciliation, rules
 from apportion.operators.loading import new_rows, screen
 from apportion.plans import edits as edit_jobs
@@ -168,7 +168,8 @@ def merge_rule_edits(spark: SparkSession, folder: str) -> DataFrame:
     """The rules as read back after merging the log of edits, the latest edit of each rule winning."""
     tables = Workspace(spark, folder)
     store = tables.trial_store()
-    decisions = edit_jobs.merge_rule_edits(store, tables.read(RULE_EDITS))
+    edit_jobs.merge_rule_edits(store, tables.read(RULE_EDITS))
+    decisions = edit_jobs.latest_edits(store.snapshot(), RULES).select("id", "is_deleted")
     is_edited = F.col("is_deleted").isNotNull().alias("is_edited")
     merged = store.snapshot().rules.join(decisions, "id", "left")
     return merged.select("id", "center_id", "cohort_id", "percent", "effective_start", "effective_end", is_edited)

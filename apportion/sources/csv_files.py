@@ -10,9 +10,13 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from apportion.errors import SchemaMismatch
 from apportion.model import Table
 
 _FORMAT = {
@@ -34,11 +38,23 @@ def write_csv(rows: DataFrame, folder: str, folder_per: Sequence[str] = (), rows
 def read_csv(spark: SparkSession, table: Table, folder: str) -> DataFrame:
     """Read a folder of CSV files as ``table``.
 
-    A malformed record fails the job, and so does a header that does not list the declared columns in order.
-    As everywhere in Spark, the case of a column's name does not matter.
+    A malformed record fails the job, and so does a header that does not list exactly the declared columns in order.
     """
+    # Spark compares headers without regard to case. A line that differs from one in case alone may also be part of a
+    # value, so the file is asked for its header.
+    names = f'^\N{BYTE ORDER MARK}?("?({"|".join(table.columns)})"?(,|$))++$'
+    miscased = F.col("value").rlike(f"(?i){names}") & ~F.col("value").rlike(names)
+    for (file,) in spark.read.text(folder).where(miscased).select("_metadata.file_path").distinct().toLocalIterator():
+        header = spark.read.options(**_FORMAT).csv(unquote(file), multiLine=True).columns
+        if not table.columns.keys() >= set(header):
+            raise SchemaMismatch(f"{unquote(file)} has the header {','.join(header)}")
+    return read_own_csv(spark, table.schema, folder)
+
+
+def read_own_csv(spark: SparkSession, schema: StructType, folder: str) -> DataFrame:
+    """Read back what :func:`write_csv` wrote, without the extra pass over the headers."""
     # Spark reads an unquoted empty field as nullValue and then takes all text equal to nullValue for
     # null. A value that occurs in no file keeps quoted empty text, and any other text, apart from that.
     return spark.read.options(**_FORMAT).csv(
-        folder, table.schema, multiLine=True, enforceSchema=False, mode="FAILFAST", nullValue=uuid.uuid4().hex
+        folder, schema, multiLine=True, enforceSchema=False, mode="FAILFAST", nullValue=uuid.uuid4().hex
     )

@@ -33,6 +33,16 @@ class SharedPath:
             return []
         return sorted(status.getPath().getName() for status in self._system.listStatus(self._path))
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files below this folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
+    def move_to(self, target: SharedPath) -> None:
+        """Give this folder another name, which must be free."""
+        self._system.mkdirs(target._path.getParent())
+        if target.exists() or not self._system.rename(self._path, target._path):
+            raise OSError(f"cannot move {self} to {target}")
+
     def read_text(self) -> str:
         with closing(self._system.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()

@@ -12,36 +12,70 @@ nothing, and no file is ever overwritten::
 from __future__ import annotations
 
 import json
+import math
 import uuid
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
+from dataclasses import replace
 from datetime import UTC, date, datetime
 from typing import Any, NamedTuple
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from apportion.concurrency import map_concurrently
 from apportion.errors import MissingTable, StoreError
 from apportion.functions.dates import Months, month_of
-from apportion.model import MONTHLY_LEDGER, STORED_TABLES, Table
-from apportion.operators.identity import assign_ids, highest_id, stamp_created_at
+from apportion.model import LEDGER, MONTHLY_LEDGER, STORED_TABLES, TEXT, Table
+from apportion.operators.identity import highest_id, number_rows, stamp_created_at
+from apportion.operators.joins import skew_safe_join, with_entry
 from apportion.sources.files import SharedPath
 from apportion.sources.tables import TableFolder, Tables, local_frame
 
 MONTH_FOLDER = "for_month"
 
+# Once a month has this many small folders of about the same size, they are merged into one.
+MERGE_AT = 8
+SMALL_BYTES = 512 << 20
+
 
 def months_in(rows: DataFrame, day: str) -> set[date]:
     """The months that a date column reaches into; there are only as many as the calendar has."""
     return {month for (month,) in rows.select(month_of(day)).distinct().collect()}
 
 
+class Reach(NamedTuple):
+    """The months and the range of ids of some rows: where in the store the rows that belong to them can be.
+
+    Ids mostly rise with time, so for recent rows Parquet's statistics rule out nearly all files.
+    """
+
+    months: Months
+    lowest: int | None
+    highest: int | None
+
+    @classmethod
+    def of(cls, rows: DataFrame, id_column: str, day: str | None = None) -> Reach:
+        months = F.collect_set(month_of(day)) if day else F.lit(None)
+        return cls(*rows.agg(months, F.min(id_column), F.max(id_column)).first())
+
+    def covers(self, id_column: str) -> Column:
+        return F.col(id_column).between(self.lowest, self.highest)
+
+    def read(self, tables: Tables, table: Table, id_column: str) -> DataFrame:
+        return tables.read(table, self.months).where(self.covers(id_column))
+
+
 class Folder(NamedTuple):
-    """Part of a table. Without a month it may hold rows of any month."""
+    """Part of a table: a folder, or one file of it. Without a month it may hold rows of any month.
+
+    ``size`` is known for the folders that the store wrote.
+    """
 
     path: str
     month: str | None = None
+    size: int | None = None
 
     def under(self, store_location: str) -> str:
         """The full path. The store's own folders are relative to it; adopted ones lie elsewhere."""
@@ -76,9 +110,16 @@ class Snapshot(Tables):
 
     def monthly_ledger(self, months: Months = None) -> DataFrame:
         """The store writes each row's month down, so only adopted files need the join with the entries."""
-        if all(folder.month for folder in self.folders.get(MONTHLY_LEDGER.name, [])):
-            return self.read(MONTHLY_LEDGER, months)
-        return super().monthly_ledger(months)
+        parts = [folder for folder in self.folders.get(LEDGER.name, []) if folder.may_hold(months)]
+        dated = self._scan(MONTHLY_LEDGER, [folder.under(self.location) for folder in parts if folder.month])
+        if undated := [folder.under(self.location) for folder in parts if not folder.month]:
+            return dated.unionByName(with_entry(self._scan(LEDGER, undated), self.entries, how="left"))
+        return dated
+
+    def locate(self, table: Table, months: Months = None) -> DataFrame:
+        """The rows of ``read(table, months)``, each with the ``file`` that holds it."""
+        file = F.col("_metadata.file_path") if self.paths(table.name, months) else F.lit(None).cast(TEXT)
+        return self.read(table, months).withColumn("file", file)
 
     def last_id(self, table: Table) -> int:
         """The highest id that the table has ever held. It is scanned for only once."""
@@ -88,7 +129,7 @@ class Snapshot(Tables):
         return self.marks[mark]
 
     def last_revised(self, table: Table) -> int:
-        """The version of the table's last change other than an insert, which load times do not reveal."""
+        """The version of the table's last change other than an insert, which ids do not reveal."""
         return self.marks.get(f"{table.name}.last_revised", 0)
 
     def unused_folders(self) -> list[str]:
@@ -112,18 +153,23 @@ class Transaction(Snapshot):
     def __init__(self, store: Store, version: int, commit: dict[str, Any], created_at: datetime):
         super().__init__(store, version, commit)
         self.created_at = created_at
+        self._grown: dict[str, Table] = {}
 
     def insert(self, table: Table, rows: DataFrame) -> int:
-        """Append rows under new ids and the transaction's one load time. Return their number."""
-        numbered = assign_ids(_arrange(table, rows), after=self.last_id(table))
-        return self._note_ids(table, self._write(table, stamp_created_at(numbered, self.created_at)))
+        """Append rows under the next ids and the transaction's one load time. Return their number."""
+        values = rows.select(*(name for name in table.columns if name not in ("id", "created_at")))
+        numbered, count = number_rows(_arrange(table, values), after=self.last_id(table))
+        if count:
+            self._write(table, stamp_created_at(numbered, self.created_at))
+            self.marks[f"{table.name}.last_id"] += count
+        return count
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Append rows as they are, with the ids that they bring. Return them as read back."""
         written = self._write(table, _arrange(table, rows))
         self.marks[f"{table.name}.last_revised"] = self.version
         if "id" in table.columns:
-            self._note_ids(table, written)
+            self.marks[f"{table.name}.last_id"] = max(self.last_id(table), highest_id(written))
         return written
 
     def replace(self, table: Table, rows: DataFrame, months: Months = None) -> DataFrame:
@@ -133,9 +179,66 @@ class Transaction(Snapshot):
 
     def truncate(self, table: Table, months: Months = None) -> None:
         """Take all that ``read(table, months)`` gives out of the table. Its ids are never used again."""
+        self._keep_only(table, [folder for folder in self.folders.get(table.name, []) if not folder.may_hold(months)])
+
+    def delete(self, table: Table, keys: DataFrame, months: Months = None, where: Column | None = None) -> int:
+        """Delete the rows that equal one of ``keys`` in its columns. Return their number.
+
+        ``months`` and ``where`` narrow the search. Files without such a row stay as they are, files with nothing
+        else are let go, and only the remaining ones are rewritten.
+        """
+        if not self.paths(table.name, months):
+            return 0
+        rows = self.locate(table, months)
+        hits = skew_safe_join(rows if where is None else rows.where(where), keys, keys.columns, "left_semi")
+        if not (found := dict(hits.groupBy("file").count().collect())):
+            return 0
+        sizes = self._scan(table, list(map(unquote, found))).groupBy("_metadata.file_path").count().collect()
+        self._release(table, [file for file, size in sizes if size == found[file]])
+        mixed = [file for file, size in sizes if size > found[file]]
+        self.rewrite(table, mixed, lambda stored: skew_safe_join(stored, keys, keys.columns, "left_anti"))
+        return sum(found.values())
+
+    def rewrite(self, table: Table, files: Collection[str], change: Callable[[DataFrame], DataFrame]) -> None:
+        """Put ``change`` of their rows in the place of some ``files``, named as by :meth:`locate`."""
+        if files:
+            self._release(table, files)
+            self._write(table, _arrange(table, change(self._scan(table, list(map(unquote, files))))))
+
+    def merge_small_folders(self) -> None:
+        """Keep the tables that grew from falling into ever more folders. A row is merged a few times at most."""
+        for name, table in list(self._grown.items()):
+            alike = defaultdict(list)
+            for folder in self.folders[name]:
+                if folder.size is not None and folder.size < SMALL_BYTES:
+                    alike[folder.month, int(math.log(1 + (folder.size >> 20), MERGE_AT))].append(folder)
+            if small := {folder for group in alike.values() if len(group) >= MERGE_AT for folder in group}:
+                # Other writers may have stored more columns than this one knows of.
+                rows = self.spark.read.parquet(*(folder.under(self.location) for folder in small), mergeSchema=True)
+                stored = replace(table, columns={field.name: field.dataType for field in rows.schema})
+                self.folders[name] = [folder for folder in self.folders[name] if folder not in small]
+                self._write(stored, _arrange(stored, rows.hint("rebalance")))
+
+    def _release(self, table: Table, files: Collection[str]) -> None:
+        """Take files out of a table. The other files of their folders are then listed one by one."""
+        gone = set(map(unquote, files))
+        parents = {file.rpartition("/")[0] for file in gone}
+        parts = []
+        for folder in self.folders[table.name]:
+            if folder.under(self.location) in parents:
+                names = SharedPath(self.spark, folder.under(self.location)).names()
+                parts += [Folder(f"{folder.path}/{name}", folder.month) for name in names if name[0] not in "._"]
+            else:
+                parts.append(folder)
+        kept = [part for part in parts if part.under(self.location) not in gone]
+        if len(parts) - len(kept) != len(gone):
+            raise StoreError(f"{table.name} has files in nested folders; compact the store first")
+        self._keep_only(table, kept)
+
+    def _keep_only(self, table: Table, folders: list[Folder]) -> None:
         if "id" in table.columns:
             self.last_id(table)
-        self.folders[table.name] = [f for f in self.folders.get(table.name, []) if not f.may_hold(months)]
+        self.folders[table.name] = folders
         self.marks[f"{table.name}.last_revised"] = self.version
 
     def _write(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -147,7 +250,9 @@ class Transaction(Snapshot):
         else:
             rows.select(*columns).write.parquet(f"{self.location}/{path}")
             written = [Folder(path)]
-        self.folders.setdefault(table.name, []).extend(written)
+        sized = [folder._replace(size=SharedPath(self.spark, folder.under(self.location)).size()) for folder in written]
+        self.folders.setdefault(table.name, []).extend(sized)
+        self._grown[table.name] = table
         return self._scan(table, [folder.under(self.location) for folder in written])
 
     def _month_folders(self, path: str) -> list[Folder]:
@@ -158,17 +263,14 @@ class Transaction(Snapshot):
                 folders.append(Folder(f"{path}/{name}", month if month[0].isdigit() else None))
         return folders
 
-    def _note_ids(self, table: Table, written: DataFrame) -> int:
-        count, highest = written.agg(F.count("*"), F.max("id")).first()
-        self.marks[f"{table.name}.last_id"] = max(self.last_id(table), highest or 0)
-        return count
-
 
 def _arrange(table: Table, rows: DataFrame) -> DataFrame:
-    """Gather each month into files of a good size; a large month is split over many tasks."""
+    """Gather each month into sorted files of a good size; a large month is split over many tasks."""
+    order = [table.sorted_by] if table.sorted_by else []
     if not table.month_from:
-        return rows
-    return rows.withColumn(MONTH_FOLDER, month_of(table.month_from)).hint("rebalance", MONTH_FOLDER)
+        return rows.hint("rebalance").sortWithinPartitions(*order) if order else rows
+    rows = rows.withColumn(MONTH_FOLDER, month_of(table.month_from)).hint("rebalance", MONTH_FOLDER)
+    return rows.sortWithinPartitions(MONTH_FOLDER, *order)
 
 
 class Store:
@@ -196,10 +298,9 @@ class Store:
 
         Tables that ``source`` lacks start empty.
         """
-        present = [table for table in STORED_TABLES if source.path(table).exists()]
+        present = source.verify(STORED_TABLES)
         if not present:
             raise MissingTable(f"{source.location} has none of the stored tables as Parquet")
-        map_concurrently(source.spark, source.read, present)
         folders = {table.name: [Folder(str(source.path(table)))] for table in present}
         store = cls(source.spark, location)
         store._commit(1, folders, {})
@@ -209,7 +310,7 @@ class Store:
         """Start a separate store from the current state of this one, without copying rows."""
         state = self.snapshot()
         folders = {
-            name: [Folder(folder.under(self.location), folder.month) for folder in parts]
+            name: [folder._replace(path=folder.under(self.location)) for folder in parts]
             for name, parts in state.folders.items()
         }
         store = Store(self.spark, location)
@@ -219,8 +320,13 @@ class Store:
     def exists(self) -> bool:
         return self._latest_version() > 0
 
-    def snapshot(self) -> Snapshot:
-        return Snapshot(self, *self._latest())
+    def snapshot(self, version: int | None = None) -> Snapshot:
+        """The latest state, or the one that an earlier commit made."""
+        if version is None:
+            return Snapshot(self, *self._latest())
+        if not self._commit_file(version).exists():
+            raise StoreError(f"{self.location} has no version {version}")
+        return Snapshot(self, version, json.loads(self._commit_file(version).read_text()))
 
     @contextmanager
     def transaction(self, created_at: datetime | None = None) -> Iterator[Transaction]:
@@ -228,6 +334,7 @@ class Store:
         version, commit = self._latest()
         changes = Transaction(self, version + 1, commit, created_at or datetime.now(UTC))
         yield changes
+        changes.merge_small_folders()
         self._commit(changes.version, changes.folders, changes.marks)
 
     def _latest_version(self) -> int:

@@ -4,19 +4,35 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import replace
+from urllib.parse import unquote
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, StructField, StructType
 
+from apportion.concurrency import map_concurrently
 from apportion.errors import MissingTable, SchemaMismatch
+from apportion.functions.choosing import any_of
 from apportion.functions.dates import Months
 from apportion.model import CENTERS, COHORTS, ENTRIES, LEDGER, MONTHLY_LEDGER, RULES, Table
-from apportion.operators.joins import with_entry
+from apportion.operators.joins import union_all, with_entry
 from apportion.sources.csv_files import read_csv
 from apportion.sources.files import SharedPath
 
+# For each type, a value that lies beyond the range of any usual file.
+_OUTLIERS = {
+    "bigint": "-9223372036854775807L",
+    "string": "'\U0010ffff'",
+    "date": "DATE '+10000-01-01'",
+    "timestamp": "TIMESTAMP '9999-12-30 00:00:00Z'",
+    "decimal(12,2)": "-9999999999.98BD",
+    "decimal(5,2)": "-999.98BD",
+}
+
 
 def require_schema(rows: DataFrame, table: Table) -> DataFrame:
     """Select the declared columns, refusing rows that lack one or hold it under another type."""
@@ -34,12 +50,39 @@ def require_schema(rows: DataFrame, table: Table) -> DataFrame:
 def read_table(spark: SparkSession, table: Table, path: str) -> DataFrame:
     """Read Parquet files as ``table``.
 
-    The files' own schema is checked, because imposing the declared one would quietly turn a missing
-    column into nulls.
+    The schema of one of the files is checked, because imposing the declared one would quietly turn a missing
+    column into nulls. :func:`require_schema_of_every_file` checks them all.
     """
     return require_schema(spark.read.parquet(path), table)
 
 
+def require_schema_of_every_file(spark: SparkSession, table: Table, path: str) -> None:
+    """Refuse a table of which any one file lacks a declared column or holds it under another type.
+
+    Merging all schemas reveals other types, but hides gaps. So each column also gets an outlandish default value,
+    and the table is searched for those. A whole file is ruled out by the statistics in its footer, while one that
+    lacks a column has the default in every row. Both steps run on the executors.
+    """
+    try:
+        require_schema(spark.read.parquet(path, mergeSchema=True), table)
+    except Py4JJavaError as failure:
+        if "CANNOT_MERGE" not in str(failure):
+            raise
+        raise SchemaMismatch(f"{table.name}: its files differ in the type of a column") from failure
+
+    outliers = {name: _OUTLIERS[kind.simpleString()] for name, kind in table.columns.items()}
+    fields = [StructField(name, kind, metadata={"EXISTS_DEFAULT": outliers[name]}) for name, kind in table.columns.items()]
+    rows = spark.read.schema(StructType(fields)).parquet(path)
+    # Timestamps often have no statistics, and must not cause the other columns to be read.
+    instants = [name for name, kind in rows.dtypes if kind == "timestamp"]
+    suspects = union_all(
+        rows.where(any_of(F.col(name) == F.expr(outliers[name]) for name in names)).select("_metadata.file_path")
+        for names in (instants, outliers.keys() - instants)
+    )
+    for (file,) in suspects.distinct().toLocalIterator():
+        read_table(spark, replace(table, name=unquote(file)), unquote(file))
+
+
 def local_frame(spark: SparkSession, columns: Mapping[str, DataType], rows: Iterable[Sequence]) -> DataFrame:
     """A handful of rows, such as the counts that a job reports, as a DataFrame that needs no tasks."""
     schema = StructType([StructField(name, kind) for name, kind in columns.items()])
@@ -97,6 +140,17 @@ class TableFolder(Tables):
             self._opened[table] = self._open(table)
         return self._opened[table]
 
+    def verify(self, tables: Sequence[Table]) -> list[Table]:
+        """Check every file of those ``tables`` that the folder has as Parquet, and return these tables."""
+        present = [table for table in tables if self.path(table).exists()]
+
+        def check(table: Table) -> None:
+            if len(self.read(table).inputFiles()) > 1:
+                require_schema_of_every_file(self.spark, table, str(self.path(table)))
+
+        map_concurrently(self.spark, check, present)
+        return present
+
     def _open(self, table: Table) -> DataFrame:
         if (parquet := self.path(table)).exists():
             return read_table(self.spark, table, str(parquet))

@@ -2,34 +2,40 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from apportion.functions.dates import utc_day
+from apportion.functions.choosing import any_of
+from apportion.functions.dates import DateRange, month_of, utc_day
 from apportion.model import COUNT, DATE, ENTRIES, ID, INSTANT, MONEY, Table
 from apportion.operators.duplicates import PAYMENT, possible_double_payments
 from apportion.operators.joins import skew_safe_join
 from apportion.plans.summaries import upsert
 from apportion.scratch import materialize
-from apportion.sources.store import Store, Transaction, months_in
+from apportion.sources.store import Reach, Snapshot, Store, Transaction
 from apportion.streaming.runtime import StreamJob
 
 _DEADLINE = {"cost_entry_id": ID, "center_id": ID, "amount_usd": MONEY, "due_at": INSTANT, "due_on": DATE}
 AWAITED_ENTRIES = Table("awaited_entries", _DEADLINE)
-OVERDUE_ALERTS = Table("overdue_alerts", _DEADLINE, key=("cost_entry_id",), month_from="due_on")
+OVERDUE_ALERTS = Table(
+    "overdue_alerts", _DEADLINE, key=("cost_entry_id",), month_from="due_on", sorted_by="cost_entry_id"
+)
+FIRST_POSTINGS = Table("first_postings", {"cost_entry_id": ID, "posted_at": INSTANT}, sorted_by="cost_entry_id")
 
 SEEN_PAYMENTS = Table(
     "seen_payments",
     {name: ENTRIES.columns[name] for name in ("id", *PAYMENT, "incurred_on", "created_at")},
     month_from="incurred_on",
+    sorted_by="incurred_on",
 )
 DUPLICATE_ALERTS = Table(
     "duplicate_alerts",
     {"cost_entry_id": ID, "incurred_on": DATE, "match_count": COUNT, "first_match_id": ID},
     key=("cost_entry_id",),
     month_from="incurred_on",
+    sorted_by="cost_entry_id",
 )
 
 
@@ -41,37 +47,41 @@ def overdue_entries(
     Time is the latest ``created_at`` seen on either stream. An expense waits in :data:`AWAITED_ENTRIES`
     until that has passed its ``due_at``. If one stream lags and a timely ledger row shows up after the
     alert, the alert is withdrawn, where a watermark would have dropped the row.
+
+    Only the waiting expenses are carried from batch to batch, and Spark keeps no state. An expense that arrives after
+    its ledger rows finds them in the log :data:`FIRST_POSTINGS`, which is read by range of ids.
     """
     loaded_at = F.unix_micros("created_at")
     due_at = F.timestamp_micros(loaded_at + grace // timedelta(microseconds=1)).alias("due_at")
     expenses = entries.select(F.col("id").alias("cost_entry_id"), "center_id", "amount_usd", due_at, "created_at")
-    postings = ledger.select("cost_entry_id", F.col("created_at").alias("posted_at"), "created_at")
-    per_entry = (
-        expenses.unionByName(postings, allowMissingColumns=True)
-        .groupBy("cost_entry_id")
-        .agg(
-            *(F.max(name).alias(name) for name in ("center_id", "amount_usd", "due_at")),
-            F.min("posted_at").alias("posted_at"),
-            F.max(loaded_at).alias("last_seen"),
-        )
-        .withColumn("due_on", utc_day("due_at"))
-    )
-
-    def merge(changes: Transaction, changed: DataFrame) -> None:
+    arrivals = expenses.unionByName(ledger.select("cost_entry_id", "created_at"), allowMissingColumns=True)
+
+    def with_timely(deadlines: DataFrame, postings: DataFrame, how: str) -> DataFrame:
+        return skew_safe_join(deadlines, postings, ["cost_entry_id"], how, F.col("posted_at") <= F.col("due_at"))
+
+    def merge(changes: Transaction, batch: DataFrame) -> None:
         mark = f"{OVERDUE_ALERTS.name}.clock"
         then = changes.marks.get(mark)
-        (now,) = changed.agg(F.greatest(F.max("last_seen"), F.lit(then))).first()
+        (now,) = batch.agg(F.greatest(F.max(loaded_at), F.lit(then))).first()
         changes.marks[mark] = now
 
-        due = F.unix_micros("due_at")
-        on_time = F.col("posted_at") <= F.col("due_at")
-        unmet = changed.where(due.isNotNull() & ~on_time.eqNullSafe(True)).select(*_DEADLINE)
-        awaited = changes.read(AWAITED_ENTRIES).join(changed, "cost_entry_id", "left_anti").unionByName(unmet)
-        withdrawn = changed.where(on_time & (due < F.lit(then)))
-        upsert(changes, OVERDUE_ALERTS, awaited.where(due < F.lit(now)), delete=withdrawn)
-        changes.replace(AWAITED_ENTRIES, awaited.where(due >= F.lit(now)))
+        posted = batch.where(F.col("due_at").isNull()).groupBy("cost_entry_id")
+        posted = changes.append(FIRST_POSTINGS, posted.agg(F.min("created_at").alias("posted_at")))
+        # Only a posting from before the previous batch's time can have been timely for an alert.
+        lagging = Reach.of(posted.where(F.unix_micros("posted_at") < F.lit(then)), "cost_entry_id")
+        if lagging.lowest is not None:
+            withdrawn = with_timely(lagging.read(changes, OVERDUE_ALERTS, "cost_entry_id"), posted, "left_semi")
+            changes.delete(OVERDUE_ALERTS, withdrawn.select("cost_entry_id"), where=lagging.covers("cost_entry_id"))
+
+        new = batch.dropna(subset="due_at").withColumn("due_on", utc_day("due_at")).select(*_DEADLINE)
+        logged = Reach.of(new, "cost_entry_id").read(changes, FIRST_POSTINGS, "cost_entry_id")
+        waiting = with_timely(changes.read(AWAITED_ENTRIES), posted, "left_anti")
+        waiting = materialize(waiting.union(with_timely(new, logged, "left_anti")).distinct())
+        is_due = F.unix_micros("due_at") < F.lit(now)
+        upsert(changes, OVERDUE_ALERTS, waiting.where(is_due))
+        changes.replace(AWAITED_ENTRIES, waiting.where(~is_due))
 
-    return StreamJob("overdue_entries", per_entry, store, merge, keeps_state=True)
+    return StreamJob("overdue_entries", arrivals, store, merge)
 
 
 def duplicate_alerts(entries: DataFrame, store: Store, days: int = 7) -> StreamJob:
@@ -88,11 +98,19 @@ def duplicate_alerts(entries: DataFrame, store: Store, days: int = 7) -> StreamJ
             is_near = F.abs(F.datediff("incurred_on", "day")) <= reach
             return skew_safe_join(rows, arrived, PAYMENT, "left_semi", where=is_near)
 
-        steps = F.explode(F.sequence(F.lit(-2 * days), F.lit(2 * days))).alias("step")
-        context_days = batch.select("incurred_on").distinct().select("incurred_on", steps)
-        months = months_in(context_days.select(F.date_add("incurred_on", "step").alias("day")), "day")
-        context = materialize(near_arrivals(changes.read(SEEN_PAYMENTS, months), 2 * days))
+        context = materialize(near_arrivals(payments_around(changes, batch, 2 * days), 2 * days))
         upsert(changes, DUPLICATE_ALERTS, near_arrivals(possible_double_payments(context, days), days))
 
     payments = entries.where(F.col("amount_usd") > 0).select(*SEEN_PAYMENTS.columns)
     return StreamJob("duplicate_alerts", payments, store, merge)
+
+
+def payments_around(state: Snapshot, batch: DataFrame, days: int) -> DataFrame:
+    """At least the remembered payments within ``days`` of a batch's dates. Other days and months are not read."""
+    steps = F.explode(F.sequence(F.lit(-days), F.lit(days))).alias("step")
+    near = batch.select("incurred_on").distinct().select("incurred_on", steps)
+    near = near.select(F.date_add("incurred_on", "step").alias("day"))
+    near = near.where(DateRange(date.min, date.max).contains("day"))
+    by_month = near.groupBy(month_of("day")).agg(F.min("day"), F.max("day")).collect()
+    spans = [DateRange(first, last).contains("incurred_on") for _, first, last in by_month]
+    return state.read(SEEN_PAYMENTS, {month for month, _, _ in by_month}).where(any_of(spans))

@@ -7,38 +7,22 @@ Parquet's statistics then rule out nearly all older files.
 
 from __future__ import annotations
 
-from datetime import date
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from apportion.functions.dates import month_of, utc_day
-from apportion.model import DATE, ENTRIES, ENTRY_FEED, ID, LEDGER, MONTHLY_LEDGER, TRACED_ENTRIES, Table
-from apportion.operators.allocation import missing_shares, shares_under
+from apportion.functions.dates import utc_day
+from apportion.model import DATE, ENTRIES, ENTRY_FEED, ID, TRACED_ENTRIES, Table
+from apportion.operators.allocation import PRICED_FROM, shares_under
+from apportion.operators.constraints import with_violations
 from apportion.operators.loading import screen, valid_rows
 from apportion.operators.rules import flatten_rule_overlaps
+from apportion.plans.ledger import add_shares
 from apportion.plans.loading import quarantine
 from apportion.scratch import materialize
-from apportion.sources.store import Snapshot, Store, Transaction
+from apportion.sources.store import Reach, Store, Transaction
 from apportion.streaming.runtime import StreamJob
 
-SEEN_LINES = Table("seen_entry_lines", {"line_id": ID, "sent_on": DATE}, month_from="sent_on")
-
-
-class _Reach(NamedTuple):
-    """The months and the range of ids of a batch: where in the store its rows could be already."""
-
-    months: list[date]
-    lowest: int | None
-    highest: int | None
-
-    @classmethod
-    def of(cls, batch: DataFrame, id_column: str, day: str) -> _Reach:
-        return cls(*batch.agg(F.collect_set(month_of(day)), F.min(id_column), F.max(id_column)).first())
-
-    def read(self, state: Snapshot, table: Table, id_column: str) -> DataFrame:
-        return state.read(table, self.months).where(F.col(id_column).between(self.lowest, self.highest))
+SEEN_LINES = Table("seen_entry_lines", {"line_id": ID, "sent_on": DATE}, month_from="sent_on", sorted_by="line_id")
 
 
 def load_entries(lines: DataFrame, store: Store) -> StreamJob:
@@ -49,7 +33,7 @@ def load_entries(lines: DataFrame, store: Store) -> StreamJob:
 
     def merge(changes: Transaction, batch: DataFrame) -> None:
         # Copies of a line are equal, so an earlier copy can only have been sent in the same month.
-        seen = _Reach.of(batch, "line_id", "sent_on").read(changes, SEEN_LINES, "line_id")
+        seen = Reach.of(batch, "line_id", "sent_on").read(changes, SEEN_LINES, "line_id")
         fresh = batch.distinct().join(seen, "line_id", "left_anti")
         screened = materialize(screen(fresh, ENTRY_FEED, changes))
         changes.insert(TRACED_ENTRIES, valid_rows(screened, ENTRY_FEED))
@@ -63,16 +47,29 @@ def apply_allocations(entries: DataFrame, store: Store) -> StreamJob:
     """Add to the ledger the shares that it lacks for each arriving entry, under the rules stored at the start.
 
     The entries bring their ids. Any that the store lacks are added in the same commit, so that no ledger row
-    ever points at a missing entry. Corrections to stored entries belong in the edit log, not in this stream.
+    ever points at a missing entry. Copies count once. An entry that would break a constraint goes to quarantine, and so
+    does one that contradicts the stored entry of its id: corrections belong in the edit log.
     """
     rules = materialize(flatten_rule_overlaps(store.snapshot().rules))
 
     def merge(changes: Transaction, batch: DataFrame) -> None:
-        reach = _Reach.of(batch, "id", "incurred_on")
-        unknown = materialize(batch.join(reach.read(changes, ENTRIES, "id"), "id", "left_anti"))
+        reach = Reach.of(batch, "id", "incurred_on")
+        stored = reach.read(changes, ENTRIES, "id").select(*PRICED_FROM, F.lit(True).alias("is_stored"))
+        arrived = materialize(batch.distinct().join(stored, list(PRICED_FROM), "left"))
+        priced = arrived.where("is_stored").select(*PRICED_FROM).distinct()
+        unknown = arrived.where(F.col("is_stored").isNull())
         if not unknown.isEmpty():
-            changes.append(ENTRIES, unknown)
-        posted = reach.read(changes, LEDGER, "cost_entry_id")
-        changes.insert(MONTHLY_LEDGER, missing_shares(shares_under(batch, rules), posted))
+            priced = priced.union(_admit(changes, unknown).select(*PRICED_FROM))
+        add_shares(changes, shares_under(priced, rules), reach)
 
     return StreamJob("apply_allocations", entries, store, merge)
+
+
+def _admit(changes: Transaction, entries: DataFrame) -> DataFrame:
+    """Store those of ``entries`` that keep every constraint, and return them."""
+    # Only an id that is not above all earlier ones can be taken, and then in any month.
+    reused = Reach.of(entries.where(F.col("id") <= changes.last_id(ENTRIES)), "id")
+    rivals = None if reused.lowest is None else reused.read(changes, ENTRIES, "id")
+    checked = materialize(with_violations(entries, ENTRIES, changes, rivals))
+    quarantine(changes, ENTRIES, checked)
+    return changes.append(ENTRIES, checked.where(F.col("reason").isNull()))

@@ -14,7 +14,7 @@ from apportion.scratch import materialize, scratch_scope
 from apportion.session import defaults
 from apportion.sources.store import Store, Transaction
 
-# State per expense outgrows any heap, so it is kept in RocksDB unless the session says otherwise.
+# State per center and month can outgrow the heap, so it is kept in RocksDB unless the session says otherwise.
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,

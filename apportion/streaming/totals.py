@@ -17,7 +17,7 @@ from apportion.operators.rules import flatten_rule_overlaps
 from apportion.operators.totals import center_month_spend
 from apportion.plans.summaries import add_to_totals, upsert
 from apportion.scratch import materialize
-from apportion.sources.store import Snapshot, Store, Transaction
+from apportion.sources.store import Reach, Snapshot, Store, Transaction
 from apportion.streaming.runtime import StreamJob
 
 CENTER_SPEND = Table(
@@ -32,16 +32,10 @@ COHORT_ACCRUALS = Table(
     key=("cohort_code", "month"),
     month_from="month",
 )
-STATUS_CHANGES = Table(
-    "entry_status_changes",
-    {
-        "cost_entry_id": ID,
-        "amount_usd": MONEY,
-        "allocation_count": COUNT,
-        "allocated_total": MONEY_TOTAL,
-        "status": TEXT,
-    },
-)
+_BALANCE = {"cost_entry_id": ID, "amount_usd": MONEY, "allocation_count": COUNT, "allocated_total": MONEY_TOTAL}
+# The amount is null as long as only ledger rows of an entry have arrived.
+ENTRY_BALANCES = Table("live_entry_balances", _BALANCE, key=("cost_entry_id",), sorted_by="cost_entry_id")
+STATUS_CHANGES = Table("entry_status_changes", {**_BALANCE, "status": TEXT})
 
 
 def center_monthly(entries: DataFrame, store: Store) -> StreamJob:
@@ -75,33 +69,35 @@ def cohort_monthly(entries: DataFrame, store: Store) -> StreamJob:
 def entry_status(entries: DataFrame, ledger: DataFrame, store: Store) -> StreamJob:
     """Append to :data:`STATUS_CHANGES` the status of every expense that a batch brought or allocated.
 
-    Both streams feed one aggregate per entry. A ledger row may thus come before its entry or long after
-    it, and the state holds one small row per entry where a join of the streams would hold every row.
+    A ledger row may come before its entry or any time after it, so no entry is ever done with. Spark therefore keeps
+    no state. The sums are in :data:`ENTRY_BALANCES`, of which a batch reads only its own range of ids.
     """
     expenses = entries.select(F.col("id").alias("cost_entry_id"), "amount_usd")
-    statuses = (
-        expenses.unionByName(ledger.select("cost_entry_id", "allocated_amount"), allowMissingColumns=True)
-        .groupBy("cost_entry_id")
-        .agg(
-            F.max("amount_usd").alias("amount_usd"),
-            F.count("allocated_amount").alias("allocation_count"),
-            total("allocated_amount").alias("allocated_total"),
-        )
-        .where(F.col("amount_usd").isNotNull())
-        .withColumn("status", allocation_status())
+    postings = ledger.select(
+        "cost_entry_id", F.lit(1).alias("allocation_count"), F.col("allocated_amount").alias("allocated_total")
     )
 
-    def merge(changes: Transaction, changed: DataFrame) -> None:
-        changes.append(STATUS_CHANGES, changed)
+    def merge(changes: Transaction, batch: DataFrame) -> None:
+        stored = Reach.of(batch, "cost_entry_id").read(changes, ENTRY_BALANCES, "cost_entry_id")
+        so_far = stored.join(batch.select("cost_entry_id").distinct(), "cost_entry_id", "left_semi")
+        sums = (
+            batch.unionByName(so_far)
+            .groupBy("cost_entry_id")
+            .agg(
+                F.max("amount_usd").alias("amount_usd"),
+                F.coalesce(F.sum("allocation_count"), F.lit(0)).alias("allocation_count"),
+                total("allocated_total").alias("allocated_total"),
+            )
+        )
+        changes.append(STATUS_CHANGES, _statuses(upsert(changes, ENTRY_BALANCES, sums)))
 
-    return StreamJob("entry_status", statuses, store, merge, keeps_state=True)
+    return StreamJob("entry_status", expenses.unionByName(postings, allowMissingColumns=True), store, merge)
 
 
 def current_statuses(state: Snapshot) -> DataFrame:
-    """The latest status of each expense. Its count and total only grow, so the highest are the latest."""
-    return (
-        state.read(STATUS_CHANGES)
-        .groupBy("cost_entry_id", "amount_usd")
-        .agg(*(F.max(name).alias(name) for name in ("allocation_count", "allocated_total")))
-        .withColumn("status", allocation_status())
-    )
+    """The latest status of each expense."""
+    return _statuses(state.read(ENTRY_BALANCES))
+
+
+def _statuses(balances: DataFrame) -> DataFrame:
+    return balances.where(F.col("amount_usd").isNotNull()).withColumn("status", allocation_status())

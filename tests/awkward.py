@@ -50,7 +50,7 @@ KINDS = ["update"] * 6 + ["delete"] * 2 + ["UPDATE", "", None]
 def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     random = Random(seed)
     stored = _stored_tables(random)
-    return stored | _feeds(random, stored) | _edit_logs(random, stored)
+    return stored | _feeds(random, stored) | _edit_logs(random, stored) | _backup(random, stored)
 
 
 def _stored_tables(random: Random) -> dict[str, list[dict]]:
@@ -180,6 +180,17 @@ def _edit_logs(random: Random, stored: dict[str, list[dict]]) -> dict[str, list[
     }
 
 
+def _backup(random: Random, stored: dict[str, list[dict]]) -> dict[str, list[dict]]:
+    """Most of the ledger, with other values or swapped ids here and there, and rows whose parents are gone."""
+    rows = [dict(row) for row in stored["allocations"] if random.random() < 0.9]
+    for row, other in zip(rows[::7], rows[1::7], strict=False):
+        row["id"], other["id"] = other["id"], row["id"]
+        row["allocated_amount"], other["method"] = random.choice(AMOUNTS), other["method"].upper()
+    for number, row in enumerate(stored["cost_entries"][:40]):
+        rows += [share(10**6 + number, row["id"], -999, "0.00"), share(-(10**6) - number, -999, number, "1.00")]
+    return {"allocations_backup": rows}
+
+
 def _ids(random: Random, count: int) -> list[int]:
     """Distinct ids in no order: small ones, which tables share, and ones beyond 32 bits."""
     return random.sample([*range(-2, count), *range(2**40, 2**40 + count // 2)], count)

@@ -12,9 +12,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, DecimalType
 
 from apportion import DateRange
-from apportion.model import DATE, ENTRY_EDITS, FEEDS, INSTANT, RULE_EDITS, STORED_TABLES, Table
+from apportion.model import DATE, ENTRY_EDITS, FEEDS, INSTANT, LEDGER_BACKUP, RULE_EDITS, STORED_TABLES, Table
 
-ALL_TABLES = (*STORED_TABLES, *FEEDS, RULE_EDITS, ENTRY_EDITS)
+ALL_TABLES = (*STORED_TABLES, *FEEDS, RULE_EDITS, ENTRY_EDITS, LEDGER_BACKUP)
 LOADED = "2025-01-01 00:00:00"
 
 

@@ -69,6 +69,9 @@ def test_a_month_end_from_an_empty_folder(spark, run, tables_of, tmp_path):
     assert json.loads(run("audit", store)) == {"violations": 0}
     assert "62.50" in run("sql", store, "SELECT allocated_total FROM v_cohort_monthly")
     assert "37.50" in run("export", store, tmp_path / "reports")
+    assert "cost_center,month,total_spend" in run("export", store, tmp_path / "reports", "--format", "csv")
+    assert not list((tmp_path / "reports").glob("[!_]*/*.parquet"))
+    assert "added" in run("changes", store, "--since", "1")
 
     run("query", "gap_breakdown", store, "--save", tmp_path / "gaps", "--csv")
     assert values(spark.read.csv(str(tmp_path / "gaps"), header=True), "coverage_gap") == ["37.50"]

@@ -1,6 +1,6 @@
 """Reports, journals and CSV files."""
 
-from pathlib import Path
+import csv
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -8,7 +8,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from apportion import TableFolder
-from apportion.errors import UnbalancedJournal
+from apportion.errors import ExportRefused, UnbalancedJournal
 from apportion.model import CENTER_FEED
 from apportion.operators.reports import standard_reports
 from apportion.plans import exports
@@ -24,8 +24,7 @@ PARENTS = {"cost_centers": [center(1)], "program_cohorts": [cohort(1)]}
 def test_files_of_an_exported_report_keep_its_order(spark, awkward_folder, tmp_path):
     with settings(spark, AS_IF_LARGE):
         exports.export_reports(TableFolder(spark, awkward_folder), str(tmp_path))
-    folder = exports.report_folder(spark, str(tmp_path), "cohort_category_monthly")
-    files = sorted(Path(folder.removeprefix("file:")).glob("*.parquet"))
+    files = sorted((tmp_path / "cohort_category_monthly").glob("*.parquet"))
     assert len(files) > 1
     written = pa.concat_tables(map(pq.read_table, files))
     assert tuples(written) == tuples(run_sql(COHORT_CATEGORY_MONTHLY_SQL, awkward_folder))
@@ -44,7 +43,39 @@ def test_an_export_replaces_the_previous_one_whole_or_not_at_all(spark, tables_o
 
     monkeypatch.undo()
     exports.export_reports(second, output)
-    assert values(exports.read_report(spark, output, "center_monthly"), "total_spend") == ["2.00"]
+    assert values(spark.read.parquet(f"{output}/center_monthly"), "total_spend") == ["2.00"]
+    assert pq.read_table(f"{output}/center_monthly")["total_spend"].to_pylist() == [2]
+    (superseded,) = (tmp_path / "reports" / exports.SUPERSEDED).iterdir()
+    assert pq.read_table(superseded / "center_monthly")["total_spend"].to_pylist() == [1]
+    assert {path.name for path in (tmp_path / "reports").iterdir()} == {*exports.CONTROL_COLUMNS, exports.SUPERSEDED}
+
+
+def test_an_export_displaces_nothing_that_no_export_made(tables_of, tmp_path):
+    (tmp_path / "rule_coverage").mkdir()
+    (tmp_path / "rule_coverage" / "notes.txt").write_text("mine")
+    with pytest.raises(ExportRefused, match="rule_coverage"):
+        exports.export_reports(tables_of(), str(tmp_path))
+    with pytest.raises(ExportRefused, match="required"):
+        exports.export_reports_csv(tables_of(), "")
+    assert (tmp_path / "rule_coverage" / "notes.txt").exists() and not (tmp_path / "center_monthly").exists()
+
+
+def test_reports_as_csv_open_with_ordinary_tools(tables_of, tmp_path):
+    entries = [
+        entry(1, amount="0.50", vendor=' "A", é\U0001f600\n', category=""),
+        entry(2, "2025-09-01", "9999999999.99", vendor="a\rb", description=None),
+    ]
+    tables = tables_of(**PARENTS, cost_entries=entries, allocations=[share(1, 1, 1, "1.00")])
+    summary = {row[0]: row[1:] for row in values(exports.export_reports_csv(tables, str(tmp_path)))}
+
+    def text(report):
+        return "".join(file.read_bytes().decode() for file in sorted((tmp_path / report).glob("*.csv")))
+
+    assert '1,2025-08-15," ""A"", é\U0001f600\n","",0.50,center 1,1.00,-0.50,over\n' in text("allocation_gaps")
+    assert text("unallocated_entries").endswith('2,2025-09-01,"a\rb",travel,9999999999.99,center 1,\n')
+    assert [row["month"] for row in csv.DictReader(text("center_monthly").splitlines())] == ["2025-09-01", "2025-08-01"]
+    assert summary["unallocated_entries"][1:] == (1, 1, 1 + 10 + 3 + 6 + 13 + 8)
+    assert summary["rule_coverage"] == (text("rule_coverage").strip(), 0, 0, 0)
 
 
 def test_a_journal_is_written_by_month_with_the_remainder_in_suspense(tables_of, tmp_path):
@@ -65,7 +96,7 @@ def test_a_journal_that_does_not_balance_is_not_written(tables_of, tmp_path):
 
 def test_csv_files_keep_awkward_text_in_any_column(spark, tables_of, tmp_path):
     # This text is made up to trip a CSV reader.
-    texts = [*TEXTS, '"', '""', '\\"', ' "a" ', ",", "#", "\\N"]
+    texts = [*TEXTS, '"', '""', '\\"', ' "a" ', ",", "#", "\\N", "a\nNAME,owner\nb"]
     texts += ["\r", "\n", "\n\r", "a\rb", "\x00", "a\x00b", "\N{BYTE ORDER MARK}", "\N{LINE SEPARATOR}\x85"]
     rows = [{"line_id": number, "name": text, "owner": text, "notes": text} for number, text in enumerate(texts)]
     feed = tables_of(incoming_centers=rows).read(CENTER_FEED)
@@ -84,6 +115,8 @@ def test_csv_files_from_a_spreadsheet_are_understood(spark, tmp_path):
     [
         "line_id,owner,name,notes\n1,a,b,c\n",
         "line_id,name,owner\n1,a,b\n",
+        "LINE_ID,NAME,OWNER,NOTES\n1,a,b,c\n",
+        '\ufeff"line_id","Name",owner,notes\r\n1,a,b,c\r\n',
         "line_id,name,owner,notes,more\n1,a,b,c,d\n",
         "line_id,name,owner,remarks\n1,a,b,c\n",
     ],

@@ -4,27 +4,31 @@ from datetime import date
 
 import pytest
 
-from apportion import DateRange, Store
+from apportion import DateRange, Store, TableFolder
 from apportion.errors import RuleConflict
 from apportion.model import (
     ALLOCATION_FEED,
+    CENTERS,
+    COHORTS,
     ENTRIES,
     ENTRY_EDITS,
     LEDGER,
-    MONTHLY_LEDGER,
+    LEDGER_BACKUP,
     RULE_EDITS,
+    RULES,
     quarantine_of,
 )
 from apportion.operators.audit import store_integrity_audit
 from apportion.operators.joins import with_entry
+from apportion.operators.reconciliation import ledger_changes
 from apportion.operators.totals import cohort_month_totals
 from apportion.plans import edits, ledger, summaries
 from apportion.plans.loading import load_feeds
 from apportion.plans.runs import compact
 from apportion.sources.store import Transaction
 from apportion.sources.workspace import Workspace
-from tests.builders import LOADED, center, cohort, days, entry, instant, rule, share, share_line
-from tests.support import values
+from tests.builders import LOADED, center, cohort, days, entry, instant, rule, share, share_line, write_rows
+from tests.support import settings, values
 
 JULY, AUGUST, SEPTEMBER = (date(2025, month, 1) for month in (7, 8, 9))
 ALL_OF_AUGUST = days("2025-08-01", "2025-08-31")
@@ -67,6 +71,10 @@ def rows(store):
     return values(store.snapshot().ledger, "cost_entry_id", "cohort_id", "allocated_amount", "method")
 
 
+def files_of(store, table, month=None):
+    return {name for name in store.snapshot().read(table).inputFiles() if month is None or f"={month}/" in name}
+
+
 def edit(edit_id, kind, **other):
     return {"edit_id": edit_id, "edit_kind": kind, "edited_at": LOADED} | other
 
@@ -117,7 +125,7 @@ def test_recalculating_leaves_the_files_of_other_months_in_place(store_of):
 def test_a_month_that_no_rule_matches_ends_up_empty(make_store):
     store = make_store(allocation_rules=[])
     assert ledger.recalculate_allocations(store, ALL_OF_AUGUST) == (2, 0)
-    assert store.snapshot().paths(LEDGER.name, {AUGUST}) == []
+    assert not files_of(store, LEDGER, AUGUST)
     assert rows(store) == STORED[:1]
 
 
@@ -166,6 +174,107 @@ def test_posting_by_hand_keeps_ids_and_quarantines_invalid_lines(make_store, tab
     ]
 
 
+def test_a_posting_rewrites_only_the_file_of_a_row_that_it_changes(store_of, tables_of):
+    def post(*line):
+        before = files_of(store, LEDGER)
+        ledger.post_manual_allocations(store, tables_of(incoming_allocations=[share_line(1, *line)]).read(ALLOCATION_FEED))
+        return len(before - files_of(store, LEDGER)), len(files_of(store, LEDGER) - before)
+
+    store = store_of(**TABLES)
+    with settings(store.spark, {"spark.sql.files.maxRecordsPerFile": "1"}):
+        compact(store)
+    assert len(files_of(store, LEDGER, AUGUST)) == 2
+    assert [post(2, 2, "1.00"), post(2, 1, "2.00"), post(2, 1, "2.00"), post(3, 3, "3.00")] == [(0, 1), (1, 1), (0, 0), (1, 1)]
+    assert rows(store) == [STORED[0], (2, 1, "2.00", "posted"), (2, 2, "1.00", "posted"), (3, 3, "3.00", "posted")]
+
+
+def test_recalculating_adopted_files_rewrites_only_those_that_mix_periods(spark, tmp_path):
+    folder = tmp_path / "tables é 100%"
+    for table in (CENTERS, COHORTS, ENTRIES, RULES):
+        write_rows(folder / f"{table.name}.parquet", table, TABLES[table.name])
+    july, august, mixed = TABLES["allocations"]
+    for name, content in {"july": [july], "august": [august], "mixed": [mixed, share(13, 4, 1, "4.00")]}.items():
+        write_rows(folder / "allocations.parquet" / f"{name}.parquet", LEDGER, content)
+    store = Store.adopt(TableFolder(spark, str(folder)), str(tmp_path / "store"))
+    assert ledger.recalculate_allocations(store, ALL_OF_AUGUST) == (2, 3)
+    kept = store.snapshot().locate(LEDGER).where("id <= 13")
+    assert [(id, file.endswith("/july.parquet")) for id, file in values(kept, "id", "file")] == [(10, True), (13, False)]
+    assert values(store.snapshot().monthly_ledger().where("id = 13"), "month") == ["2025-09-01"]
+
+
+def test_strict_inserts_are_refused_per_entry_and_never_succeed_twice(make_store, tables_of):
+    store = make_store()
+    charges = [(1, 1, "1.00"), (1, 2, "1.00"), (2, 2, "500.00"), (2, 3, "0.00"), (3, None, "-0.01"), (3, 9, "1.00")]
+    lines = [share_line(number, *charge) for number, charge in enumerate([*charges, (4, 1, "1.00"), (None, 1, "1.00")])]
+    feed = tables_of(incoming_allocations=[*lines, *lines[-2:]]).read(ALLOCATION_FEED)
+    assert values(ledger.insert_allocations_strict(store, feed)) == [
+        (None, 2, 2, 0, 0, 0, "refused"),
+        (1, 2, 0, 0, 0, 1, "refused"),
+        (2, 2, 0, 0, 0, 0, "inserted"),
+        (3, 2, 1, 1, 1, 0, "refused"),
+        (4, 2, 0, 0, 0, 2, "refused"),
+    ]
+    assert values(store.snapshot().ledger.where("id > 12"), "cost_entry_id", "cohort_id") == [(2, 2), (2, 3)]
+    reasons = dict(values(store.snapshot().read(quarantine_of(ALLOCATION_FEED)), "line_id", "reason"))
+    assert reasons[4] == "cohort_id: not_null; allocated_amount: range"
+    assert set(values(ledger.insert_allocations_strict(store, feed), "outcome")) == {"refused"}
+
+
+def test_a_restore_brings_back_a_period_and_the_changes_show_what_it_did(make_store, tables_of):
+    store = make_store()
+    saved = [share(3, 1, 2, "1.00"), share(4, 2, 1, "5.00", "Manual"), share(12, 2, 2, "0.00"), share(10, 3, 1, "7.00")]
+    backup = tables_of(allocations_backup=[*saved, share(5, 3, 9, "8.00"), share(6, 99, 1, "9.00")]).read(LEDGER_BACKUP)
+    before = store.snapshot().version
+    assert ledger.restore_allocations(store, backup, days("2025-08-31", "2025-08-01")) == (0, 0)
+    assert ledger.restore_allocations(store, backup, ALL_OF_AUGUST) == (2, 2)
+    old, new = store.snapshot(before).ledger, store.snapshot().ledger
+    assert values(new, "id", "cost_entry_id", "cohort_id") == [(4, 2, 1), (10, 1, 1), (12, 2, 2)]
+    rejected = store.snapshot().read(quarantine_of(LEDGER_BACKUP))
+    assert values(rejected, "id", "reason") == [(5, "cohort_id: foreign_key"), (10, "id: unique")]
+    assert values(ledger_changes(old, new)) == [
+        (2, 1, "changed", "5.00", "manual", "5.00", "Manual", "0.00"),
+        (2, 2, "added", None, None, "0.00", "rule", "0.00"),
+        (3, 3, "removed", "9.00", "manual", None, None, "-9.00"),
+    ]
+    assert values(ledger_changes(new, old), "change_kind", "difference")[0] == ("added", "9.00")
+    ledger.restore_allocations(store, backup, ALL_OF_AUGUST)
+    assert values(store.snapshot().ledger) == values(new) and not values(ledger_changes(new, new))
+
+
+@pytest.mark.parametrize("calls", [[[0, 1, 2, 3, 4]], [[2, 4], [1], [0, 3]], [[1, 3], [0], [2, 4]]])
+def test_edits_come_out_the_same_however_they_are_split_and_redelivery_changes_nothing(store_of, tables_of, calls):
+    # The first target is updated, deleted and updated again. The second is updated and deleted at the same instant.
+    steps = [("update", 1, "01", "10"), ("delete", 1, "02", None), ("update", 1, "03", "90")]
+    steps += [("update", 2, "04", "5"), ("delete", 2, "04", None)]
+    rule_log, entry_log, store = [], [], store_of(**TABLES)
+    for number, (kind, target, month, value) in enumerate(steps):
+        common = edit(number, kind, edited_at=f"2025-{month}-01")
+        rule_log.append(common | {"rule_id": target, "percent": value})
+        entry_log.append(common | {"cost_entry_id": target, "amount_usd": value, "center_id": 1, "incurred_on": "2025-10-05"})
+
+    def deliver(numbers):
+        tables = tables_of(rule_edits=[rule_log[n] for n in numbers], entry_edits=[entry_log[n] for n in numbers])
+        by_rules = edits.reallocate_after_rule_edits(store, tables.read(RULE_EDITS))
+        return by_rules, edits.reallocate_after_entry_edits(store, tables.read(ENTRY_EDITS))
+
+    for numbers in calls:
+        deliver(numbers)
+    state = store.snapshot()
+    assert values(state.rules, "id", "cohort_id", "percent") == [(1, 1, "90.00"), (3, 3, "100.00")]
+    assert values(state.entries, "id", "vendor", "amount_usd")[:2] == [(1, "vendor", "90.00"), (3, "vendor", "100.00")]
+    assert rows(store) == [(1, 1, "81.00", "rule"), (3, 1, "90.00", "rule"), (4, 1, "90.00", "rule")]
+    assert deliver(range(5)) == ((0, 0), (0, 0))
+    assert values(store.snapshot().ledger) == values(state.ledger)
+
+
+def test_a_row_stamped_in_the_future_hides_no_later_insert_from_the_summary(store_of):
+    store = store_of(**TABLES | {"allocations": [share(10, 1, 1, "55.00", created_at="2999-01-01 00:00:00")]})
+    summaries.refresh_cohort_monthly(store)
+    ledger.apply_allocations(store, days("2025-09-01", "2025-09-01"))
+    summaries.refresh_cohort_monthly(store)
+    assert values(store.snapshot().read(summaries.COHORT_MONTHLY), "allocated_total") == ["55.00", "60.00"]
+
+
 def test_rule_edits_and_their_reallocation_commit_together(make_store, tables_of, stop_at_insert, monkeypatch):
     store = make_store()
     log = [
@@ -197,9 +306,9 @@ def test_a_moved_entry_leaves_nothing_under_its_old_month(make_store, tables_of)
     ]
     assert edits.reallocate_after_entry_edits(store, tables_of(entry_edits=log).read(ENTRY_EDITS)) == (2, 1)
     state = store.snapshot()
-    assert state.paths(ENTRIES.name, {JULY}) == state.paths(LEDGER.name, {JULY}) == []
+    assert state.paths(ENTRIES.name, {JULY}) == [] and not files_of(store, LEDGER, JULY)
     assert values(state.read(ENTRIES, {SEPTEMBER}), "id") == [1, 4]
-    assert values(state.read(MONTHLY_LEDGER), "cost_entry_id", "cohort_id", "allocated_amount", "month") == [
+    assert values(state.monthly_ledger(), "cost_entry_id", "cohort_id", "allocated_amount", "month") == [
         (1, 3, "7.00", "2025-09-01"),
         (3, 3, "9.00", "2025-08-01"),
     ]
@@ -239,6 +348,6 @@ def test_a_long_series_of_jobs_keeps_every_constraint_and_every_row_in_its_month
 
     state = store.snapshot()
     assert set(values(store_integrity_audit(state), "violations")) == {0}
-    dated = state.read(MONTHLY_LEDGER).join(state.entries.withColumnRenamed("id", "cost_entry_id"), "cost_entry_id")
+    dated = state.monthly_ledger().join(state.entries.withColumnRenamed("id", "cost_entry_id"), "cost_entry_id")
     assert dated.where("NOT month <=> trunc(incurred_on, 'month')").count() == 0
     assert ledger.apply_allocations(store, days("0001-01-01", "9999-12-31")) == 0

@@ -5,25 +5,28 @@ from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from apportion import Store, TableFolder
-from apportion.errors import ApportionError, MissingTable, SchemaMismatch, StoreError
-from apportion.model import CENTERS, ENTRIES, LEDGER, MONTHLY_LEDGER, STORED_TABLES
+from apportion.errors import ApportionError, ConstraintViolation, MissingTable, SchemaMismatch, StoreError
+from apportion.model import CENTERS, ENTRIES, LEDGER, MONTHLY_LEDGER, STORED_TABLES, TRACED_ENTRIES
 from apportion.plans.ledger import write_ledger
 from apportion.plans.runs import compact
-from apportion.queries.loading import assign_ids_and_load_time
+from apportion.queries.loading import assign_ids_and_load_time, read_tables
 from apportion.scratch import scratch_folder, scratch_scope
 from apportion.sources.files import SharedPath
+from apportion.sources.store import MERGE_AT
 from apportion.sources.tables import read_table
-from tests.builders import center, entry, instant, share
+from tests.builders import center, cohort, entry, instant, share, write_rows
 from tests.support import values
 
 JULY, AUGUST = date(2025, 7, 1), date(2025, 8, 1)
 TWO_MONTHS = {
     "cost_centers": [center(1)],
+    "program_cohorts": [cohort(1), cohort(2)],
     "cost_entries": [entry(1, "2025-07-31"), entry(2, "2025-08-01")],
     "allocations": [share(7, 1, 1, "1.00"), share(2**40, 2, 1, "2.00")],
 }
@@ -63,6 +66,24 @@ def test_tables_with_a_missing_or_mistyped_column_are_refused(spark, tables_of,
         read_table(spark, ENTRIES, path)
 
 
+@pytest.mark.parametrize("fault", ["amount_usd", "description", "created_at", "type", None])
+def test_every_file_of_a_table_must_have_every_column(spark, tables_of, tmp_path, fault):
+    folder = Path(tables_of(**TWO_MONTHS).location)
+    parts = shutil.copytree(folder, tmp_path / "a copy", ignore=lambda *_: ["cost_entries.parquet"]) / "cost_entries.parquet"
+    for number in range(3):
+        write_rows(parts / f"{number}.parquet", ENTRIES, [entry(number, amount="-9999999999.98")])
+    middle = pq.read_table(parts / "1.parquet")
+    if fault is None:
+        assert set(values(read_tables(spark, str(parts.parent)).where("table_name = 'cost_entries'"), "row_count")) == {3}
+        return
+    broken = middle.set_column(0, "id", [["text"]]) if fault == "type" else middle.drop_columns(fault)
+    pq.write_table(broken, parts / "1.parquet")
+    with pytest.raises(SchemaMismatch, match=fault):
+        read_tables(spark, str(parts.parent))
+    with pytest.raises(SchemaMismatch, match=fault):
+        Store.adopt(TableFolder(spark, str(parts.parent)), str(tmp_path / "store"))
+
+
 def test_a_failed_transaction_changes_no_table(spark, store_of):
     store = store_of(**TWO_MONTHS)
     with pytest.raises(RuntimeError), store.transaction() as changes:
@@ -90,13 +111,13 @@ def test_of_two_writers_the_later_commit_fails(store_of):
     assert (store.snapshot().centers.count(), store.snapshot().ledger.count()) == (1, 0)
 
 
-def test_ids_of_deleted_rows_are_not_used_again(spark, store_of):
+def test_ids_are_dense_and_those_of_deleted_rows_are_not_used_again(spark, store_of):
     store = store_of(cost_centers=[center(2**40)])
     with store.transaction(created_at=instant("2026-02-01 00:00:00")) as changes:
         changes.truncate(CENTERS)
         changes.insert(CENTERS, new_centers(spark, 50))
     ids = values(store.snapshot().centers, "id")
-    assert len(set(ids)) == 50 and min(ids) > 2**40
+    assert ids == list(range(2**40 + 1, 2**40 + 51)) and store.snapshot().last_id(CENTERS) == ids[-1]
     assert set(values(store.snapshot().centers, "created_at")) == {instant("2026-02-01 00:00:00")}
 
 
@@ -142,6 +163,35 @@ def test_the_ledger_can_be_appended_to_or_replaced(store_of, tables_of):
     assert values(store.snapshot().read(MONTHLY_LEDGER), "id", "month") == [(2**41, "2025-07-01")]
 
 
+@pytest.mark.parametrize(
+    ("rows", "reason"),
+    [
+        (TWO_MONTHS["allocations"], "2 rows .id: unique; cost_entry_id, cohort_id: unique"),
+        ([share(7, 1, 2, "1.00")], r"\(id: unique\)"),
+        ([share(8, 1, 2, "1.00"), share(9, 1, 2, "2.00")], "cohort_id: unique"),
+        ([share(8, 1, 2, "-0.01"), share(9, 2, 2, "0.00", None)], "allocated_amount: range.*method: not_null"),
+        ([share(8, 3, 2, "1.00"), share(9, 2, 3, "1.00")], "cohort_id: foreign_key.*cost_entry_id: foreign_key"),
+    ],
+)
+def test_a_write_that_breaks_a_constraint_is_refused_whole(store_of, tables_of, rows, reason):
+    store = store_of(**TWO_MONTHS)
+    with pytest.raises(ConstraintViolation, match=reason):
+        write_ledger(store, tables_of(allocations=rows).ledger, "append")
+    assert store.snapshot().version == 1
+
+
+def test_many_small_appends_stay_in_few_folders_and_keep_all_columns(spark, tables_of, tmp_path):
+    store = Store.create(spark, str(tmp_path / "store"))
+    row = tables_of(cost_entries=[entry(1)]).entries.withColumn("line_id", F.lit(5))
+    for number in range(MERGE_AT + 2):
+        with store.transaction() as changes:
+            changes.insert(ENTRIES if number else TRACED_ENTRIES, row)
+    state = store.snapshot()
+    assert len(state.paths(ENTRIES.name)) == len(state.paths(ENTRIES.name, {AUGUST})) == 3
+    assert values(state.read(TRACED_ENTRIES), "id", "line_id") == [(1, 5), *((id, None) for id in range(2, MERGE_AT + 3))]
+    assert state.last_revised(ENTRIES) == 0
+
+
 def test_a_ledger_row_without_an_entry_is_kept_for_the_audit_to_find(store_of):
     store = store_of(**TWO_MONTHS | {"cost_entries": [entry(2)]})
     compact(store)

@@ -16,7 +16,7 @@ from apportion.streaming import alerts, ingest, totals
 from apportion.streaming.runtime import StreamJob, watch
 from tests.awkward import awkward_tables
 from tests.builders import LOADED, center, entry, entry_line, rule, share, write_rows
-from tests.support import assert_matches_sql, run_sql, values
+from tests.support import assert_matches_sql, physical_plan, run_sql, values
 
 # Each job with its streams, how to read its result, and the SQL of that result.
 JOBS = {
@@ -124,13 +124,47 @@ def test_late_copies_are_neither_loaded_nor_quarantined_again(store_of, tables_o
     assert values(state.read(quarantine_of(ENTRY_FEED)), "line_id", "reason") == [(2, "amount_usd: out_of_range")]
 
 
-def test_an_entry_that_the_store_lacks_is_added_with_its_shares(store_of, tmp_path):
-    store = store_of(cost_entries=[entry(1)], allocation_rules=[rule(1, 1, "50")])
-    state = Landing(tmp_path, ingest.apply_allocations, [ENTRIES], store).deliver(ENTRIES, entry(1), entry(9))
+def test_an_entry_that_the_store_lacks_is_added_with_its_shares_once(store_of, tmp_path):
+    store = store_of(cost_centers=[center(1)], cost_entries=[entry(1)], allocation_rules=[rule(1, 1, "50")])
+    state = Landing(tmp_path, ingest.apply_allocations, [ENTRIES], store).deliver(ENTRIES, *[entry(1), entry(9)] * 2)
     assert values(state.entries, "id") == values(state.ledger, "cost_entry_id") == [1, 9]
     assert state.last_id(ENTRIES) == 9
 
 
+def test_streamed_entries_that_would_break_a_constraint_are_neither_stored_nor_charged(store_of, tmp_path):
+    store = store_of(cost_centers=[center(1)], cost_entries=[entry(1)], allocation_rules=[rule(1, 1, "50")])
+    faulty = [entry(1, "2025-02-02"), entry(2, amount="-1"), entry(3, center_id=9), entry(4, vendor=None)]
+    landing = Landing(tmp_path, ingest.apply_allocations, [ENTRIES], store)
+    state = landing.deliver(ENTRIES, *faulty, entry(5), entry(5, amount="5.00"), entry(6))
+    assert (values(state.entries, "id"), values(state.ledger, "cost_entry_id")) == ([1, 6], [6])
+    assert dict(values(state.read(quarantine_of(ENTRIES)), "id", "reason")) == {
+        1: "id: unique",
+        2: "amount_usd: range",
+        3: "center_id: foreign_key",
+        4: "vendor: not_null",
+        5: "id: unique",
+    }
+
+
+def test_only_open_entries_are_carried_and_rows_years_apart_still_meet(store_of, tmp_path):
+    landing = Landing(tmp_path, alerts.overdue_entries, [ENTRIES, LEDGER], store_of())
+    landing.deliver(LEDGER, *(share(id, id, 1, "1.00") for id in range(100)))
+    landing.deliver(ENTRIES, *map(entry, range(50)), entry(500, created_at="2030-01-01 00:00:00"))
+    state = landing.deliver(ENTRIES, *map(entry, range(50, 101)))
+    assert values(state.read(alerts.AWAITED_ENTRIES), "cost_entry_id") == [500]
+    assert values(state.read(alerts.OVERDUE_ALERTS), "cost_entry_id") == [100]
+    assert not list(tmp_path.glob("*/_streams/*/state"))
+
+
+def test_a_batch_of_one_day_reads_only_the_payments_of_nearby_days(store_of, tables_of, tmp_path):
+    payments = [entry(day, f"2025-{7 + day // 31:02}-{1 + day % 31:02}") for day in range(62)]
+    state = Landing(tmp_path, alerts.duplicate_alerts, [ENTRIES], store_of()).deliver(ENTRIES, *payments)
+    near = alerts.payments_around(state, tables_of(cost_entries=[entry(99, "2025-08-15")]).entries, days=2)
+    assert values(near, "incurred_on") == [f"2025-08-{day}" for day in range(13, 18)]
+    assert "GreaterThanOrEqual(incurred_on,2025-08-13)" in physical_plan(near)
+    assert all("=2025-08-01/" in name for name in near.inputFiles())
+
+
 def test_a_file_written_long_before_it_lands_is_still_read(store_of, tmp_path):
     landing = Landing(tmp_path, totals.center_monthly, [ENTRIES], store_of(cost_centers=[center(1)]))
     landing.deliver(ENTRIES, entry(1))
