@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from apportion.llm.arrays import flat_values, list_column, list_offsets, one_array, struct_column
+from apportion.llm.frames import sample_by_hash
 from apportion.llm.tiles import TILE, deal_to_tiles, tile_sides
 from apportion.operators.graph import connected_components, smallest_reachable, with_component
 from apportion.operators.joins import skew_safe_join
@@ -68,7 +69,7 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9, index: Pi
     usable = rows.where(F.col("id").isNotNull() & finite & F.exists("embedding", lambda number: number != 0))
     usable = materialize(usable.groupBy("id").agg(F.max("embedding").alias("embedding")))
 
-    sample = usable.orderBy(F.xxhash64("id")).limit(index.max_sample).toArrow()["embedding"]
+    sample = sample_by_hash(usable, index.max_sample, "id").toArrow()["embedding"]
     pivots = math.ceil(index.pivots_per_root * math.sqrt(usable.count()))
     points = vectors.sparkSession.sparkContext.broadcast(_reference_points(one_array(sample), pivots, threshold))
 

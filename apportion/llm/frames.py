@@ -52,6 +52,16 @@ def shard_count(rows: DataFrame, total: float, per_shard: int) -> int:
     return max(math.ceil(total / per_shard), rows.sparkSession.sparkContext.defaultParallelism)
 
 
+def sample_by_hash(rows: DataFrame, size: int, *columns: str) -> DataFrame:
+    """About the ``size`` rows whose ``columns`` hash lowest, and never more; all rows if there are no more than that.
+
+    Most rows are ruled out where they lie, so that what the tasks send on does not grow with their number.
+    """
+    rank = F.xxhash64(*columns)
+    share = (1.2 * size + 100) / max(rows.count(), 1)
+    return rows.where(rank / 2.0**64 + 0.5 <= share).orderBy(rank).limit(size)
+
+
 def split_by_ids(rows: DataFrame, row_id: Column, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows whose ``row_id`` is among ``ids``, and the others. ``ids`` is counted, so it should be a stored table."""
     name = unused_name(rows)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from apportion.llm.arrays import GOLDEN, row_of
 from apportion.llm.crf import Crf, fit_crf
-from apportion.llm.frames import batched, replace_spans
+from apportion.llm.frames import batched, replace_spans, sample_by_hash
 from apportion.llm.pii_patterns import is_card_number, is_ip_address, pattern_spans
 from apportion.llm.text import Words, alphabet
 
@@ -64,7 +64,7 @@ def train_tagger(examples: DataFrame, max_examples: int = 20_000) -> Tagger:
     ignored, and a null array marks nothing. With nothing to learn from, the tagger adds nothing to the patterns.
     """
     chosen = examples.select("text", "spans").where(F.col("text").isNotNull())
-    chosen = chosen.orderBy(F.xxhash64("text", "spans")).limit(max_examples).toArrow()
+    chosen = sample_by_hash(chosen, max_examples, "text", "spans").toArrow()
     marked = [
         (row, span["kind"], span["start"], span["end"])
         for row, spans in enumerate(chosen["spans"].to_pylist())

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apportion.llm.arrays import GOLDEN, one_array, row_of
-from apportion.llm.frames import batched, split_by_ids
+from apportion.llm.frames import batched, sample_by_hash, split_by_ids
 from apportion.llm.text import AS_WRITTEN, Words, text_batches
 from apportion.scratch import materialize
 
@@ -137,7 +137,7 @@ def train_quality_model(
     """
     usable = labels.where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1))
     usable = usable.groupBy("doc_id").agg(F.avg("label").alias("label")).join(docs.select("doc_id"), "doc_id", "semi")
-    chosen = materialize(usable.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
+    chosen = materialize(sample_by_hash(materialize(usable), max_examples, "doc_id"))
     shards = max(math.ceil(chosen.count() / _EXAMPLES_PER_SHARD), 1)
     labelled, _ = split_by_ids(docs.select("doc_id", "text"), F.col("doc_id"), chosen.select("doc_id"))
 

@@ -27,8 +27,6 @@ from apportion.llm.arrays import (
     list_offsets,
     merge_ranges,
     mix,
-    offsets_of,
-    ranges,
     row_of,
     run_offsets,
     span_column,
