@@ -2,8 +2,11 @@
 
 Close vectors see the same reference points, the pivots, as their nearest (Amato and Savino, "Approximate similarity
 search in metric spaces using inverted files", 2008). Each vector is described by its nearest pivots in order, and is
-posted to the inverted lists of the first few. Two vectors of one list are candidates if their descriptions share
-enough pivots, and the cosine of candidates is then computed exactly.
+posted to the inverted lists of the first few. Two vectors of one list are candidates if they share two of those first
+pivots and enough of the whole description. The cosine of candidates is then computed exactly.
+
+The lists of single pivots grow with the root of the number of vectors. From some millions of vectors on, there is a
+list for every two pivots instead. That yields the same candidates from lists that each fit one task.
 
 A large group of copies would make that quadratic. But all vectors within half the threshold's angle of one point are
 linked with each other, by the triangle inequality. The index finds such centers of dense groups in its sample, and
@@ -18,7 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from apportion.llm.arrays import flat_values, list_column, list_offsets, one_array, struct_column
@@ -32,25 +35,35 @@ from apportion.scratch import materialize
 ReferencePoints = dict[int, tuple[np.ndarray, np.ndarray]]
 
 _NUMBERS_PER_STEP = 1 << 20
+_PIVOT_NUMBERS = 1 << 21
 
 
 @dataclass(frozen=True)
 class PivotIndex:
-    """The settings of the index. The defaults find about 99% of the pairs that lie just at a cosine of 0.9.
+    """The settings of the index.
+
+    Pivots come from a sample of at most ``max_sample`` vectors, chosen by a hash of the id. A description has
+    ``described_by`` pivots, of which the first ``posted_to`` list the vector, and candidates share ``min_shared``.
+    A task compares two blocks of about ``block_size`` vectors.
 
-    Pivots come from a sample of at most ``max_sample`` vectors, chosen by a hash of the id; there are about
-    ``pivots_per_root`` times the root of the number of vectors. A description has ``described_by`` pivots, of which the
-    first ``posted_to`` list the vector. Candidates share at least ``min_shared``. A task compares two blocks of about
-    ``block_size`` vectors.
+    Of pairs that lie just at a cosine of 0.9, the defaults find 99% among 50,000 vectors and 93% with the greatest
+    number of pivots. Closer pairs are found more surely, and a higher ``posted_to`` finds more.
     """
 
     max_sample: int = 20_000
-    pivots_per_root: float = 6
     described_by: int = 16
-    posted_to: int = 8
+    posted_to: int = 9
     min_shared: int = 3
     block_size: int = 1000
 
+    def layout(self, vectors: int) -> tuple[int, int]:
+        """How many pivots to choose, and whether one or two of them name a list: whichever moves fewer vectors."""
+        pivots = math.ceil(6 * math.sqrt(vectors + 1))
+        blocks = (self.posted_to - 1) * vectors / pivots / self.block_size
+        if (self.posted_to - 1) * blocks <= math.comb(self.posted_to, 2):
+            return pivots, 1
+        return math.ceil(self.posted_to * math.sqrt(vectors / self.block_size)), 2
+
 
 def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9, index: PivotIndex = PivotIndex()) -> DataFrame:
     """For each row of ``vectors`` (``vec_id``, ``embedding``): ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
@@ -70,7 +83,7 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9, index: Pi
     usable = materialize(usable.groupBy("id").agg(F.max("embedding").alias("embedding")))
 
     sample = sample_by_hash(usable, index.max_sample, "id").toArrow()["embedding"]
-    pivots = math.ceil(index.pivots_per_root * math.sqrt(usable.count()))
+    pivots, per_list = index.layout(usable.count())
     points = vectors.sparkSession.sparkContext.broadcast(_reference_points(one_array(sample), pivots, threshold))
 
     def describe(embeddings: pa.Array) -> pa.Array:
@@ -79,10 +92,11 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9, index: Pi
     description = F.arrow_udf(describe, "pivots array<int>, family long")("embedding").alias("description")
     described = materialize(usable.select("*", description).select("id", "embedding", "description.*"))
 
-    lists = F.transform(F.slice("pivots", 1, index.posted_to), lambda pivot: F.size("embedding") * F.lit(1 << 32) + pivot)
-    members = described.select(F.explode(lists).alias("bucket"), "id", "family", F.lit(1).alias("weight"))
+    lists = F.explode(_lists(index.posted_to, per_list)).alias("bucket")
+    members = described.select(lists, "id", "family", F.lit(1).alias("weight"))
     tiles = deal_to_tiles(members, index.block_size).join(described.drop("family"), "id").groupBy(*TILE)
-    found = materialize(tiles.applyInArrow(lambda tile: _links(tile, threshold, index), "id long, links long, root long"))
+    found = tiles.applyInArrow(lambda tile: _links(tile, threshold, index, per_list), "id long, links long, root long")
+    found = materialize(found)
 
     in_cliques = described.select("id", "family").where(F.col("family").isNotNull())
     cliques = in_cliques.groupBy("family").agg((F.count("*") - 1).alias("links"), F.min("id").alias("root"))
@@ -97,6 +111,24 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9, index: Pi
     )
 
 
+def _lists(posted_to: int, per_list: int) -> Column:
+    """The numbers of a vector's lists. Each is made of the vector's length and of ``per_list`` pivots, lowest first.
+
+    A pair counts in the list of its lowest shared pivots, so the highest pivot needs no list of its own.
+    """
+    posted = F.array_sort(F.slice("pivots", 1, posted_to))
+
+    def number(first: Column, last: Column) -> Column:
+        return (F.size("embedding").cast("long") * _PIVOT_NUMBERS + first) * _PIVOT_NUMBERS + last
+
+    def with_later(first: Column, place: Column) -> Column:
+        return F.transform(F.slice(posted, place + 2, posted_to), lambda last: number(first, last))
+
+    singles = F.transform(F.slice(posted, 1, posted_to - 1), lambda pivot: number(pivot, pivot))
+    pairs = F.flatten(F.transform(posted, with_later))
+    return singles if per_list == 1 else F.when(F.size(posted) > 1, pairs).otherwise(singles)
+
+
 def _matrix(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Equally long vectors in double precision, each scaled by a power of two so that its squares cannot overflow."""
     matrix = flat_values(embeddings).astype(np.float64).reshape(len(embeddings), -1)
@@ -169,14 +201,14 @@ def _shared_pivots(left: np.ndarray, right: np.ndarray, below: float = math.inf)
     return sum(lists[column] for column in local[: len(left)].T)
 
 
-def _links(tile: pa.Table, threshold: float, index: PivotIndex) -> pa.Table:
+def _links(tile: pa.Table, threshold: float, index: PivotIndex, per_list: int) -> pa.Table:
     """Each linked vector of a tile with its number of ``links`` there, and a ``root`` that they connect it with."""
     left, right = tile_sides(tile)
     pivots, family = flat_values(tile["pivots"]).reshape(len(tile), -1), tile["family"].fill_null(-1).to_numpy()
-    posted, pivot = pivots[:, : index.posted_to], tile["bucket"][0].as_py() % (1 << 32)
-    candidates = _shared_pivots(pivots[left], pivots[right]) >= min(index.min_shared, pivots.shape[1])
-    # A pair counts in the first of the lists that hold both.
-    candidates &= _shared_pivots(posted[left], posted[right], below=pivot) == 0
+    posted, last_pivot, known = pivots[:, : index.posted_to], tile["bucket"][0].as_py() % _PIVOT_NUMBERS, pivots.shape[1]
+    candidates = _shared_pivots(pivots[left], pivots[right]) >= min(index.min_shared, known)
+    candidates &= _shared_pivots(posted[left], posted[right]) >= min(2, known)
+    candidates &= _shared_pivots(posted[left], posted[right], below=last_pivot) == min(per_list, known) - 1
     candidates &= (family[left, None] != family[right]) | (family[right] < 0)
     rows, columns = np.nonzero(np.triu(candidates, 1) if left is right else candidates)
     a, b = left[rows], right[columns]

@@ -1,3 +1,5 @@
+import math
+
 import numpy as np
 import pytest
 
@@ -24,6 +26,21 @@ def brute_force(matrix):
     return [(row, count, component[row], component[row] == row) for row, count in enumerate((linked | linked.T).sum(axis=1))]
 
 
+@pytest.fixture(params=["single pivots", "pairs of pivots"])
+def either_layout(request, monkeypatch):
+    if request.param == "pairs of pivots":
+        monkeypatch.setattr(PivotIndex, "layout", lambda index, vectors: (50, 2))
+
+
+def test_lists_keep_their_size_however_many_vectors_there_are():
+    index = PivotIndex()
+    assert index.layout(10**6)[1] == 1
+    for vectors in (10**8, 4 * 10**9):
+        pivots, per_list = index.layout(vectors)
+        assert pivots <= index.max_sample
+        assert vectors * math.comb(index.posted_to, per_list) / math.comb(pivots, per_list) <= index.block_size
+
+
 @pytest.mark.parametrize("dimensions", [64, 384])
 def test_recall_at_the_very_threshold_and_no_link_below_it(spark, dimensions):
     random = np.random.default_rng(16)
@@ -35,7 +52,7 @@ def test_recall_at_the_very_threshold_and_no_link_below_it(spark, dimensions):
     assert links.sum() >= 0.97 * true_links.sum()
 
 
-def test_large_groups_and_chains_have_exact_counts(spark):
+def test_large_groups_and_chains_have_exact_counts(spark, either_layout):
     random = np.random.default_rng(17)
     centers, chain = unit(random.normal(size=(3, 32))), [unit(random.normal(size=(1, 32)))]
     for _ in range(20):
