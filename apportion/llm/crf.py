@@ -101,7 +101,8 @@ def fit_crf(
         for first in range(0, len(shuffled), batch):
             sequences = shuffled[first : first + batch]
             tokens = ranges(offsets[sequences], lengths[sequences])
-            by_score, by_transition = model.gradient(features[:, tokens], offsets_of(lengths[sequences]), labels[tokens])
+            own_offsets = offsets_of(lengths[sequences])
+            by_score, by_transition = model.gradient(features[:, tokens], own_offsets, labels[tokens])
             used, entry = np.unique(features[:, tokens].ravel(), return_inverse=True)
             by_emission = np.stack([np.bincount(entry, np.tile(label, len(features))) for label in by_score.T], axis=1)
             descend(model.emissions, emission_squares, used, by_emission)

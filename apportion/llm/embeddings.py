@@ -205,7 +205,8 @@ def _links(tile: pa.Table, threshold: float, index: PivotIndex, per_list: int) -
     """Each linked vector of a tile with its number of ``links`` there, and a ``root`` that they connect it with."""
     left, right = tile_sides(tile)
     pivots, family = flat_values(tile["pivots"]).reshape(len(tile), -1), tile["family"].fill_null(-1).to_numpy()
-    posted, last_pivot, known = pivots[:, : index.posted_to], tile["bucket"][0].as_py() % _PIVOT_NUMBERS, pivots.shape[1]
+    posted, known = pivots[:, : index.posted_to], pivots.shape[1]
+    last_pivot = tile["bucket"][0].as_py() % _PIVOT_NUMBERS
     candidates = _shared_pivots(pivots[left], pivots[right]) >= min(index.min_shared, known)
     candidates &= _shared_pivots(posted[left], posted[right]) >= min(2, known)
     candidates &= _shared_pivots(posted[left], posted[right], below=last_pivot) == min(per_list, known) - 1

@@ -40,7 +40,8 @@ def unused_name(rows: DataFrame, stem: str = "_") -> str:
 
 def text_key() -> list[Column]:
     """``id`` and ``version``, which find a document's text again even where ``doc_id`` is null or repeated."""
-    return [F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("id"), F.xxhash64("text").alias("version")]
+    version = F.xxhash64("text")
+    return [F.coalesce(F.col("doc_id").cast("long"), version).alias("id"), version.alias("version")]
 
 
 def text_bytes(rows: DataFrame) -> int:
@@ -63,7 +64,7 @@ def sample_by_hash(rows: DataFrame, size: int, *columns: str) -> DataFrame:
 
 
 def split_by_ids(rows: DataFrame, row_id: Column, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows whose ``row_id`` is among ``ids``, and the others. ``ids`` is counted, so it should be a stored table."""
+    """The rows whose ``row_id`` is among ``ids``, and the others. ``ids`` is counted, so it should be stored."""
     name = unused_name(rows)
     ids = ids.toDF(name)
     if ids.count() <= MAX_BROADCAST_IDS:

@@ -206,7 +206,8 @@ def _spanning_links(members: DataFrame, texts: DataFrame, measure: Similarity, c
         filled = tiles.join(candidates, "id").groupBy(*TILE)
         return materialize(filled.applyInArrow(lambda tile: measure.links(tile), "a long, b long"))
 
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("sets"), F.ceil(F.sum("weight") / capacity).alias("blocks"))
+    block_count = F.ceil(F.sum("weight") / capacity).alias("blocks")
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("sets"), block_count)
     members = materialize(skew_safe_join(members, sizes.where(F.col("sets") > 1), ["bucket"]))
     blocks = F.array_distinct(F.array(*(F.pmod(F.xxhash64("id", "bucket", F.lit(seed)), "blocks") for seed in (1, 2))))
     blocked = members.select("bucket", "id", F.col("id").alias("family"), F.explode(blocks).alias("block"))

@@ -206,4 +206,5 @@ def _looked_up(wanted: pa.Table, table: pa.Table) -> pa.Table:
     found, places = find_sorted(flat_values(table["grams"]), grams)
     counts = np.zeros(len(grams), np.int64)
     counts[found] = flat_values(table["counts"])[places]
-    return wanted.select(["block", "partition"]).append_column("counts", list_column(list_offsets(wanted["grams"]), counts))
+    by_row = list_column(list_offsets(wanted["grams"]), counts)
+    return wanted.select(["block", "partition"]).append_column("counts", by_row)

@@ -52,7 +52,7 @@ def pack_documents(
         return pa.table({**{name: shard[name] for name in _PIECE}, **places, "sequence_length": length[sequence]})
 
     shards = max(math.ceil(pieces.count() / pieces_per_shard), 1)
-    schema = "doc_id long, piece int, token_start long, n_tokens long, sequence_id long, offset long, sequence_length long"
+    schema = f"{pieces.select(_PIECE).schema.toDDL()}, sequence_id long, offset long, sequence_length long"
     sharded = pieces.withColumn("shard", F.pmod(F.xxhash64(*_PIECE), F.lit(shards)))
     return sharded.groupBy("shard").applyInArrow(packed, schema)
 

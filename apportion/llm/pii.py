@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from apportion.llm.arrays import GOLDEN, row_of
 from apportion.llm.crf import Crf, fit_crf
@@ -50,7 +51,7 @@ class Tagger:
         def find(texts: pa.Array) -> pa.Array:
             return _personal_data(texts, tags, Crf(emissions.value, transitions))
 
-        return batched(find, "array<struct<kind:string,start:int,end:int,by_pattern:boolean>>", text, limit=_BATCH_BYTES)
+        return batched(find, f"array<{from_arrow_type(_SPAN).simpleString()}>", text, limit=_BATCH_BYTES)
 
     def redacted(self, text: Column | str = "text") -> Column:
         """The text with a placeholder such as ``[EMAIL]`` for each of its ``spans``. Null stays null."""
@@ -78,7 +79,8 @@ def train_tagger(examples: DataFrame, max_examples: int = 20_000) -> Tagger:
     tagged = {}
     for row, kind, start, end in marked:
         own = np.arange(*tokens.offsets[row : row + 2])
-        tagged |= {token: (kind, place > 0) for place, token in enumerate(own[(starts[own] < end) & (ends[own] > start)])}
+        for place, token in enumerate(own[(starts[own] < end) & (ends[own] > start)]):
+            tagged[token] = (kind, place > 0)
     tags, labels, lines = tuple(sorted(set(tagged.values()))), np.zeros(len(text), np.int64), _lines(tokens)
     labels[list(tagged)] = [1 + tags.index(tag) for tag in tagged.values()]
     return Tagger(tags, fit_crf(_features(tokens, lines), lines, labels, (1 << _FEATURE_BITS, 1 + len(tags))))

@@ -41,14 +41,19 @@ _PERSONAL = {
         "password: {" + "?" * 10 + "#}",
         'password = "{~##}"',
     ],
-    "name": ["Mr. {^}", "Mrs. {^ ^}", "Ms. {^ ^}", "Dr. {^ ^}", "Prof. {^}", "my name is {^ ^}", "Name: {^ ^}", "Dear {^ ^},"],
+    "name": [
+        *("Mr. {^}", "Mrs. {^ ^}", "Ms. {^ ^}", "Dr. {^ ^}", "Prof. {^}"),
+        *("my name is {^ ^}", "Name: {^ ^}", "Dear {^ ^},"),
+    ],
 }
 _HARMLESS = [
     *("#", "##", "###", "####", "######", "########", "#.#", "##.##", "#,###,###", "$###.##", "## ## ##", "#### ####"),
     *("####-##-##", "##/##/####", "##.##.####", "##:##:##", "####-####", "##-###", "(####)", "(##)", "+#", "+##.#"),
-    *("version #.#.#", "v#.##", "CC BY-SA #.#", "ISBN ###-#-##-######-#", "~#", "~##", "#~", "~_~", "~-~", "^ ^", "^ ^ ^ ^ ^"),
+    *("version #.#.#", "v#.##", "CC BY-SA #.#", "ISBN ###-#-##-######-#"),
+    *("~#", "~##", "#~", "~_~", "~-~", "^ ^", "^ ^ ^ ^ ^"),
     *("https://~.com/~/####", "www.~.org", "~.~", "@~", "~ = #", '~ = "~"', "^: ~", "commit " + "&" * 40),
-    *("token ~", "password ~", "secret ~", "key ~", "name ~", "name is ~", "is ^", "call ~", "phone ~", "card ~", "Dear ~"),
+    *("token ~", "password ~", "secret ~", "key ~", "name ~", "name is ~", "is ^"),
+    *("call ~", "phone ~", "card ~", "Dear ~"),
 ]
 _SYLLABLES = [first + second for first in ["", *"bcdfghlmnprstvw"] for second in "aeiouy"]
 
@@ -62,7 +67,8 @@ def seed_examples(spark: SparkSession, count: int = 3000) -> DataFrame:
 def _example(random: Random) -> dict:
     # Some lines are shouted, are cells of a table, or have markup stuck to their words.
     case = random.choices([str, str.upper, str.capitalize], [8, 1, 1])[0]
-    gaps = random.choices([[" "] * 8 + [", ", ". "], [" | "], ["!! ", "?? ", "** ", "## ", "% ", "& ", "$ "]], [8, 1, 1])[0]
+    prose, markup = [" "] * 8 + [", ", ". "], ["!! ", "?? ", "** ", "## ", "% ", "& ", "$ "]
+    gaps = random.choices([prose, [" | "], markup], [8, 1, 1])[0]
     text, spans = "", []
     for _ in range(random.randint(1, 14)):
         if (draw := random.random()) < 0.1:

@@ -32,7 +32,8 @@ def pattern_spans(text: str) -> list[tuple[str, int, int]]:
 
 
 def is_ip_address(text: str) -> bool:
-    return all(len(part) <= 3 and int(part or 0) <= 255 for part in (part.lstrip("0") for part in _NOT_DIGITS.split(text)))
+    parts = [part.lstrip("0") for part in _NOT_DIGITS.split(text)]
+    return all(len(part) <= 3 and int(part or 0) <= 255 for part in parts)
 
 
 def is_card_number(text: str) -> bool:

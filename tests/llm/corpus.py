@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 DOCS = "doc_id long, text string"
 # Names that the operators use for columns of their own.
-CLASHING = ["id", "version", "key", "shard", "block", "start", "order", "score", "removed", "n_hit", "spans", "_", "a.b"]
+CLASHING = "id version key shard block start order score removed n_hit spans _ a.b".split()
 ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "x", "\x00", "É é \U0001f600 ÉÉ", "one two", "ONE\ntwo", "y" * 30_000]
 
 

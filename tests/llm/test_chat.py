@@ -19,7 +19,7 @@ def test_a_conversation_by_hand(spark):
 
 def test_any_turns_come_back_as_they_went_in(spark):
     random = Random(12)
-    pieces = ["<|im_end|>", "<|im_start|>", "<", "|", "\\", "<\\|", "\n", "\r", "assistant", "é\U0001f600", "%0A", "+", "$1"]
+    pieces = ["<|im_end|>", "<|im_start|>", *"<|\\", "<\\|", *"\n\r", "assistant", "é\U0001f600", "%0A", "+", "$1"]
 
     def text():
         return "".join(random.choices(pieces, k=random.randint(0, 8)))
@@ -27,7 +27,8 @@ def test_any_turns_come_back_as_they_went_in(spark):
     def role():
         return random.choice(["user", "assistant", "assistant", "Assistant", None, text()])
 
-    rows = [(random.choice([None, *range(30)]), random.choice([None, *range(-9, 9)]), role(), text()) for _ in range(300)]
+    conv_ids, numbers = [None, *range(30)], [None, *range(-9, 9)]
+    rows = [(random.choice(conv_ids), random.choice(numbers), role(), text()) for _ in range(300)]
     rows += [(77, turn, role(), text()) for turn in range(200)] + [(78, 0, "assistant", "again")] * 40
     rows += [(79, turn, "assistant", odd) for turn, odd in enumerate([*ODD_TEXTS, "<" + "\\" * 900_000])]
     random.shuffle(rows)

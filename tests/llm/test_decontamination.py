@@ -39,11 +39,13 @@ def test_hits_are_those_of_trying_every_window(spark, broadcast_bytes):
     random = Random(11)
     passages = [words(random, length) for length in [1, 2, 9, 10, 11, *range(12, 40)]]
     items = [(number, " ".join(passage)) for number, passage in enumerate(passages)]
-    items += [(100, items[8][1]), items[9], (9, items[10][1]), (None, "nameless item"), (101, None), (102, "?!"), (103, "x")]
+    items += [(100, items[8][1]), items[9], (9, items[10][1])]
+    items += [(None, "nameless item"), (101, None), (102, "?!"), (103, "x")]
     texts = [*ODD_TEXTS, "a nameless, ITEM", " ".join(passages[3][:5]), " ".join(passages[3][5:]), "x " * 20_000]
     for _ in range(150):
         parts = [passage[random.randint(0, 2) : random.randint(8, 30)] for passage in random.sample(passages, 2)]
-        text = random.choice([" ", ",\n", "_"]).join(words(random, 3) + parts[0] + words(random, random.randint(0, 1)) + parts[1])
+        gap = random.choice([" ", ",\n", "_"])
+        text = gap.join(words(random, 3) + parts[0] + words(random, random.randint(0, 1)) + parts[1])
         texts.append(random.choice([text, text.title(), text.upper()]))
     rows = [*enumerate(texts), (0, None), (None, texts[-1])]
 
@@ -51,7 +53,8 @@ def test_hits_are_those_of_trying_every_window(spark, broadcast_bytes):
     found = records(find_contamination(docs, frame(spark, items, ITEMS), broadcast_bytes=broadcast_bytes))
     expected = brute_force(texts, items)
     assert len(found) == len(rows) and {row["spans"] for row in found} == {"extra spans"}
-    assert [(row["n_words"], row["n_hit"], row["item_ids"]) for row in found] == [expected[row["text"]] for row in found]
+    for row in found:
+        assert (row["n_words"], row["n_hit"], row["item_ids"]) == expected[row["text"]]
 
 
 def test_spans_or_documents_are_removed_without_a_shuffle(spark):
@@ -73,4 +76,5 @@ def test_a_hit_of_the_hash_alone_does_not_count():
 
 def test_either_table_may_be_empty(spark):
     assert records(find_contamination(frame(spark, []), frame(spark, [(1, "a")], ITEMS))) == []
-    assert values(find_contamination(frame(spark, [(1, "a b")]), frame(spark, [], ITEMS)), "n_words", "n_hit") == [(2, 0)]
+    found = find_contamination(frame(spark, [(1, "a b")]), frame(spark, [], ITEMS))
+    assert values(found, "n_words", "n_hit") == [(2, 0)]

@@ -23,7 +23,8 @@ def at_cosine(random, vectors, cosine):
 def brute_force(matrix):
     linked = np.triu(unit(matrix) @ unit(matrix).T >= 0.9, 1)
     component = smallest_linked(range(len(matrix)), np.argwhere(linked).tolist())
-    return [(row, count, component[row], component[row] == row) for row, count in enumerate((linked | linked.T).sum(axis=1))]
+    counts = (linked | linked.T).sum(axis=1)
+    return [(row, count, component[row], component[row] == row) for row, count in enumerate(counts)]
 
 
 @pytest.fixture(params=["single pivots", "pairs of pivots"])
@@ -45,7 +46,8 @@ def test_lists_keep_their_size_however_many_vectors_there_are():
 def test_recall_at_the_very_threshold_and_no_link_below_it(spark, dimensions):
     random = np.random.default_rng(16)
     originals = unit(random.normal(size=(3000, dimensions)))
-    matrix = np.vstack([originals, at_cosine(random, originals[:1000], 0.9001), at_cosine(random, originals[2000:], 0.8999)])
+    above, below = at_cosine(random, originals[:1000], 0.9001), at_cosine(random, originals[2000:], 0.8999)
+    matrix = np.vstack([originals, above, below])
     found = values(near_duplicate_vectors(frame(spark, enumerate(matrix.tolist()), VECTORS)))
     links, true_links = (np.array([row[1] for row in rows]) for rows in (found, brute_force(matrix)))
     assert (links <= true_links).all() and true_links.sum() == 2000

@@ -75,7 +75,7 @@ def test_one_document_of_each_class_stays_with_all_its_columns(spark):
     docs = with_clashing_columns(frame(spark, rows))
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
-    assert Counter((row["doc_id"], row["a.b"]) for row in records(kept)) == {(n, "extra a.b"): 1 for n in (3, 8, 9, None)}
+    assert values(kept, "doc_id", "id") == [(doc_id, "extra id") for doc_id in (None, 3, 8, 9)]
 
 
 def test_an_empty_table_has_no_classes(spark):

@@ -14,6 +14,7 @@ from apportion.llm.pii_examples import seed_examples
 from apportion.llm.pii_patterns import pattern_spans
 from tests.llm.corpus import ODD_TEXTS, frame, records, with_clashing_columns
 
+FRAGMENTS = [*"a@.-_ +(é07", "a@b.c", "1.2", "255.", "256", "0000", "4111111111111111", "+1 555", "55512"]
 EXAMPLES = "text string, spans array<struct<kind:string,start:int,end:int>>"
 
 
@@ -41,7 +42,7 @@ def plain_pattern_spans(text):
 
 
 @settings(deadline=None, max_examples=1000)
-@given(st.lists(st.sampled_from([*"a@.-_ +(é07", "a@b.c", "1.2", "255.", "256", "0000", "4111111111111111", "+1 555", "55512"])))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_the_linear_time_patterns_match_what_the_plain_ones_do(parts):
     assert pattern_spans("".join(parts)) == plain_pattern_spans("".join(parts))
 
@@ -55,7 +56,7 @@ def random_model():
 def path_scores(model, features):
     own = model.emissions[features].sum(axis=0)
     return {
-        path: sum(own[at, label] + model.transitions[before, label] for at, (before, label) in enumerate(pairwise((0, *path))))
+        path: own[range(len(path)), path].sum() + sum(model.transitions[move] for move in pairwise((0, *path)))
         for path in product(range(3), repeat=len(own))
     }
 
@@ -63,7 +64,8 @@ def path_scores(model, features):
 def test_viterbi_finds_the_best_of_all_paths():
     model, features, offsets = random_model()
     scores = [path_scores(model, features[:, start:end]) for start, end in pairwise(offsets)]
-    assert model.decode(features, offsets).tolist() == [label for paths in scores for label in max(paths, key=paths.get)]
+    best = [label for paths in scores for label in max(paths, key=paths.get)]
+    assert model.decode(features, offsets).tolist() == best
 
 
 def test_the_gradient_is_that_of_the_likelihood():

@@ -36,7 +36,8 @@ def test_personal_data(spark, small_folder, texts):
 
 
 def test_jaccard_classes(spark, small_folder, texts):
-    assert values(queries.jaccard_classes(spark, small_folder)) == sorted(test_jaccard.brute_force(texts.items(), 3, 0.9))
+    expected = test_jaccard.brute_force(texts.items(), 3, 0.9)
+    assert values(queries.jaccard_classes(spark, small_folder)) == sorted(expected)
 
 
 def test_quality_scores_on_held_out_labels(spark, medium_folder):
@@ -67,7 +68,8 @@ def test_repeat_removal(spark, small_folder, texts):
 
 def test_line_dedup_accounts_for_every_character(spark, small_folder, texts):
     found = records(queries.line_dedup(spark, small_folder))
-    assert {row["doc_id"]: len(row["text"]) + row["n_removed"] for row in found} == {key: len(text) for key, text in texts.items()}
+    lengths = {row["doc_id"]: len(row["text"]) + row["n_removed"] for row in found}
+    assert lengths == {doc_id: len(text) for doc_id, text in texts.items()}
     assert any(row["n_spans"] for row in found)
 
 

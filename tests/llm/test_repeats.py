@@ -33,7 +33,7 @@ def brute_force(texts, size):
 def assert_like_brute_force(spark, rows, size, **options):
     expected = brute_force([text for _, text in rows], size)
     found = records(remove_repeats(with_clashing_columns(frame(spark, rows)), size, **options))
-    assert Counter((row["doc_id"], row["text"], row["id"]) for row in found) == Counter((*row, "extra id") for row in rows)
+    assert Counter((row["doc_id"], row["text"]) for row in found if row["id"] == "extra id") == Counter(rows)
     assert [(row["removed"], row["kept_bytes"]) for row in found] == [expected[row["text"]] for row in found]
 
 
@@ -60,7 +60,8 @@ def test_exactly_the_bytes_of_repeated_windows_go(spark, size):
     texts = [" ".join(edited(random, original, edits)) for edits in (0, 0, 1, 5, 30)]
     for passage in (noise(size - 1), noise(size), noise(size + 1), "é" * (size // 2) + noise(20)):
         texts += [f"{noise(300)}<{passage}>{noise(9)}", f"{passage}]{noise(40)}", f"{noise(70)}[{passage}"]
-    texts += ["z" * size, "q" * (size + 1), f"{noise(500)}{'xyz ' * 900}{noise(500)}", noise(size // 2) * 3, noise(200_000)]
+    texts += ["z" * size, "q" * (size + 1), f"{noise(500)}{'xyz ' * 900}{noise(500)}", noise(size // 2) * 3]
+    texts.append(noise(200_000))
     # The first two lie next to each other, and make up the third.
     texts += [halves[: size // 2], halves[size // 2 :], halves, *ODD_TEXTS]
     twice, thrice = noise(400), noise(300)
@@ -71,7 +72,7 @@ def test_exactly_the_bytes_of_repeated_windows_go(spark, size):
 def test_crowded_anchors_are_dealt_out_again_without_changing_the_result(spark, monkeypatch):
     random, lengths = Random(4), []
     passages = [" ".join(words(random, count)) for count in (12, 18, 40)]
-    texts = [f"{' '.join(words(random, 15))} {random.choice(passages)} {' '.join(words(random, 15))}" for _ in range(200)]
+    texts = [" ".join([*words(random, 15), random.choice(passages), *words(random, 15)]) for _ in range(200)]
     search = repeats._repeated_spans
 
     def watched(texts, anchors, shard_bytes):

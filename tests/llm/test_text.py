@@ -45,7 +45,8 @@ def test_shapes_and_character_offsets():
 def test_notes_reach_their_rows_with_and_without_a_broadcast(spark, monkeypatch, bound):
     monkeypatch.setattr(frames, "MAX_BROADCAST_IDS", bound)
     rows, notes = frame(spark, [(1, "a"), (2, "b"), (None, "c")]), frame(spark, [(2, "x")], "id long, note string")
-    assert values(frames.attach(rows, [F.col("doc_id")], notes), "text", "note") == [("a", None), ("b", "x"), ("c", None)]
+    noted = frames.attach(rows, [F.col("doc_id")], notes)
+    assert values(noted, "text", "note") == [("a", None), ("b", "x"), ("c", None)]
     among, others = frames.split_by_ids(rows, F.col("doc_id"), notes.select("id"))
     assert (values(among, "text"), values(others, "text")) == (["b"], ["a", "c"])
 
