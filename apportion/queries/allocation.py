@@ -267,7 +267,8 @@ INSERT_ALLOCATIONS_STRICT_SQL = f"""
     WITH pairs AS (SELECT {LEDGER_VALUES} FROM allocations UNION ALL SELECT {LEDGER_VALUES} FROM incoming_allocations),
     counted AS (
         SELECT cost_entry_id, count(*) AS received,
-               count(*) FILTER (cost_entry_id IS NULL OR cohort_id IS NULL OR allocated_amount IS NULL OR method IS NULL)
+               count(*) FILTER (cost_entry_id IS NULL OR cohort_id IS NULL OR allocated_amount IS NULL
+                                OR method IS NULL)
                    AS null_rows,
                count(*) FILTER (allocated_amount < 0) AS negative_rows,
                count(*) FILTER (cost_entry_id IS NOT NULL AND cost_entry_id NOT IN (SELECT id FROM cost_entries)

@@ -148,7 +148,8 @@ def cohort_cost_drivers(spark: SparkSession, folder: str) -> DataFrame:
 COHORT_COST_DRIVERS_SQL = f"""
     WITH spend AS (SELECT center_id, month, (sum(amount_usd) * 100)::HUGEINT AS cents FROM {BALANCES} GROUP BY ALL),
     cost AS (
-        SELECT center_id, cohort_id, month, (sum(allocated_amount) * 100)::HUGEINT AS cents FROM {CHARGES} GROUP BY ALL),
+        SELECT center_id, cohort_id, month, (sum(allocated_amount) * 100)::HUGEINT AS cents
+        FROM {CHARGES} GROUP BY ALL),
     paired AS (
         SELECT cohort_id, month, coalesce(c, 0) AS c, coalesce(c0, 0) AS c0, coalesce(s, 0) AS s, nullif(s0, 0) AS s0
         FROM (SELECT center_id, cohort_id, month, cents AS c FROM cost)

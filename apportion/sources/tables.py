@@ -71,7 +71,8 @@ def require_schema_of_every_file(spark: SparkSession, table: Table, path: str) -
         raise SchemaMismatch(f"{table.name}: its files differ in the type of a column") from failure
 
     outliers = {name: _OUTLIERS[kind.simpleString()] for name, kind in table.columns.items()}
-    fields = [StructField(name, kind, metadata={"EXISTS_DEFAULT": outliers[name]}) for name, kind in table.columns.items()]
+    defaults = {name: {"EXISTS_DEFAULT": value} for name, value in outliers.items()}
+    fields = [StructField(name, kind, metadata=defaults[name]) for name, kind in table.columns.items()]
     rows = spark.read.schema(StructType(fields)).parquet(path)
     # Timestamps often have no statistics, and must not cause the other columns to be read.
     instants = [name for name, kind in rows.dtypes if kind == "timestamp"]

@@ -47,8 +47,8 @@ given(
     {
         "incoming_centers": [{"line_id": 1}] * 2 + [{"line_id": 2, "name": "", "owner": " "}],
         "incoming_cohorts": [cohort_line(3, "new", start=None), cohort_line(4, "new", start="soon")],
-        "incoming_entries": [entry_line(5, amount=None), entry_line(6, amount="-0.004"), entry_line(7, None, " -0.005 ")],
-        "incoming_rules": [rule_line(8 + n, "C1", text) for n, text in enumerate(["0.004", "0.005", "100.005", "1000"])],
+        "incoming_entries": [entry_line(5, DAY, None), entry_line(6, DAY, "-0.004"), entry_line(7, None, " -0.005 ")],
+        "incoming_rules": [rule_line(id, "C1", text) for id, text in enumerate("0.004 0.005 100.005 1000".split(), 8)],
         "incoming_allocations": [share_line(12, None, 1, "-0.01")] * 2,
     },
     check_not_null=[
@@ -70,7 +70,9 @@ given(
 given(
     {
         "allocation_rules": [rule(1, 1, "50")],
-        "incoming_centers": [{"line_id": id, "name": name} for id, name in enumerate(["center 1", "new", "new", None, None])],
+        "incoming_centers": [
+            {"line_id": id, "name": name} for id, name in enumerate(["center 1", "new", "new", None, None])
+        ],
         "incoming_entries": [entry_line(5, center_name="new")] * 2 + [entry_line(6, center_name=None)],
         "incoming_rules": [
             rule_line(7, "C1", "bad", " 2025-01-01 "),
@@ -102,7 +104,12 @@ given(
 # Rules 1 and 2 clash on the day after the period. Rule 3 lasts one day, rule 4 is reversed, and rule 5 has no entries.
 given(
     {
-        "cost_entries": [entry(1, "2025-07-31"), entry(2, AUGUST), entry(3, "2025-10-31", "0.01"), entry(4, "2025-11-01", "0")],
+        "cost_entries": [
+            entry(1, "2025-07-31"),
+            entry(2, AUGUST),
+            entry(3, "2025-10-31", "0.01"),
+            entry(4, "2025-11-01", "0"),
+        ],
         "allocation_rules": [
             rule(1, 1, "50", AUGUST),
             rule(2, 1, "50", "2025-11-01"),
@@ -111,7 +118,11 @@ given(
             rule(5, 3, "100", center_id=2),
         ],
         "allocations": ledger((1, 1, "7.00"), (2, 1, "45.00"), (2, 3, "5.00", "Rule"), (4, 1, "0.00")),
-        "incoming_rules": [rule_line(1, "C1", "80", JULY), rule_line(2, "C1", "99", JULY), rule_line(3, "C2", "1", AUGUST)],
+        "incoming_rules": [
+            rule_line(1, "C1", "80", JULY),
+            rule_line(2, "C1", "99", JULY),
+            rule_line(3, "C2", "1", AUGUST),
+        ],
     },
     match_rules=[
         (2, 1, 1, AUGUST, "100.00", "50.00"),
@@ -208,7 +219,10 @@ given(
 # In August center 1 spends 200.00 and allocates 150.00; in October it spends 50.00 and allocates a cent more.
 given(
     {
-        "program_cohorts": [cohort(1, start_date=DAY, end_date="2025-09-30"), cohort(2, start_date=SEPTEMBER, end_date=JULY)],
+        "program_cohorts": [
+            cohort(1, start_date=DAY, end_date="2025-09-30"),
+            cohort(2, start_date=SEPTEMBER, end_date=JULY),
+        ],
         "cost_entries": [
             entry(1),
             entry(2, "2025-08-14", category="Travel"),
@@ -329,7 +343,11 @@ given(
             *(entry(id, amount="0.00") for id in (7, 8)),
         ],
         "allocations": ledger((1, 1, "9.00"), (2, 1, "3.00"), (2, 2, "4.00")),
-        "incoming_entries": [*[entry_line(1, f" {DAY}", "99.995")] * 2, entry_line(2, description=""), entry_line(3, None)],
+        "incoming_entries": [
+            *[entry_line(1, f" {DAY}", "99.995")] * 2,
+            entry_line(2, description=""),
+            entry_line(3, None),
+        ],
     },
     duplicate_entries=[(2, 1, 2, "100.00", "7.00"), (8, 7, 2, "0.00", "0.00")],
     feed_reload_check=[(1, 1, 2, 1), (2, 1, 1, 3)],
@@ -363,7 +381,7 @@ given(
 # The quartiles of eight amounts are the second and the sixth, so the limit is 6 + 3 * 4. Center 2 has one too few.
 AMOUNTS = ["0", "2", "3", "4", "5", "6", "18.00", "18.01"]
 given(
-    {"cost_entries": [entry(id, amount=amount, center_id=1 + id // 8) for id, amount in enumerate([*AMOUNTS, *"1111119"])]},
+    {"cost_entries": [entry(id, DAY, amount, 1 + id // 8) for id, amount in enumerate([*AMOUNTS, *"1111119"])]},
     amount_outliers=[(7, 1, "travel", "18.01", "2.00", "6.00")],
 )
 

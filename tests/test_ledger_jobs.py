@@ -177,14 +177,16 @@ def test_posting_by_hand_keeps_ids_and_quarantines_invalid_lines(make_store, tab
 def test_a_posting_rewrites_only_the_file_of_a_row_that_it_changes(store_of, tables_of):
     def post(*line):
         before = files_of(store, LEDGER)
-        ledger.post_manual_allocations(store, tables_of(incoming_allocations=[share_line(1, *line)]).read(ALLOCATION_FEED))
+        feed = tables_of(incoming_allocations=[share_line(1, *line)]).read(ALLOCATION_FEED)
+        ledger.post_manual_allocations(store, feed)
         return len(before - files_of(store, LEDGER)), len(files_of(store, LEDGER) - before)
 
     store = store_of(**TABLES)
     with settings(store.spark, {"spark.sql.files.maxRecordsPerFile": "1"}):
         compact(store)
     assert len(files_of(store, LEDGER, AUGUST)) == 2
-    assert [post(2, 2, "1.00"), post(2, 1, "2.00"), post(2, 1, "2.00"), post(3, 3, "3.00")] == [(0, 1), (1, 1), (0, 0), (1, 1)]
+    assert post(2, 2, "1.00") == (0, 1)
+    assert [post(2, 1, "2.00"), post(2, 1, "2.00"), post(3, 3, "3.00")] == [(1, 1), (0, 0), (1, 1)]
     assert rows(store) == [STORED[0], (2, 1, "2.00", "posted"), (2, 2, "1.00", "posted"), (3, 3, "3.00", "posted")]
 
 
@@ -198,7 +200,7 @@ def test_recalculating_adopted_files_rewrites_only_those_that_mix_periods(spark,
     store = Store.adopt(TableFolder(spark, str(folder)), str(tmp_path / "store"))
     assert ledger.recalculate_allocations(store, ALL_OF_AUGUST) == (2, 3)
     kept = store.snapshot().locate(LEDGER).where("id <= 13")
-    assert [(id, file.endswith("/july.parquet")) for id, file in values(kept, "id", "file")] == [(10, True), (13, False)]
+    assert values(kept.selectExpr("id", "file LIKE '%/july.parquet' AS is_adopted")) == [(10, True), (13, False)]
     assert values(store.snapshot().monthly_ledger().where("id = 13"), "month") == ["2025-09-01"]
 
 
@@ -250,7 +252,8 @@ def test_edits_come_out_the_same_however_they_are_split_and_redelivery_changes_n
     for number, (kind, target, month, value) in enumerate(steps):
         common = edit(number, kind, edited_at=f"2025-{month}-01")
         rule_log.append(common | {"rule_id": target, "percent": value})
-        entry_log.append(common | {"cost_entry_id": target, "amount_usd": value, "center_id": 1, "incurred_on": "2025-10-05"})
+        moved = {"center_id": 1, "incurred_on": "2025-10-05"}
+        entry_log.append(common | moved | {"cost_entry_id": target, "amount_usd": value})
 
     def deliver(numbers):
         tables = tables_of(rule_edits=[rule_log[n] for n in numbers], entry_edits=[entry_log[n] for n in numbers])

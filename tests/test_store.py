@@ -69,12 +69,14 @@ def test_tables_with_a_missing_or_mistyped_column_are_refused(spark, tables_of,
 @pytest.mark.parametrize("fault", ["amount_usd", "description", "created_at", "type", None])
 def test_every_file_of_a_table_must_have_every_column(spark, tables_of, tmp_path, fault):
     folder = Path(tables_of(**TWO_MONTHS).location)
-    parts = shutil.copytree(folder, tmp_path / "a copy", ignore=lambda *_: ["cost_entries.parquet"]) / "cost_entries.parquet"
+    parts = tmp_path / "a copy" / "cost_entries.parquet"
+    shutil.copytree(folder, parts.parent, ignore=lambda *_: [parts.name])
     for number in range(3):
         write_rows(parts / f"{number}.parquet", ENTRIES, [entry(number, amount="-9999999999.98")])
     middle = pq.read_table(parts / "1.parquet")
     if fault is None:
-        assert set(values(read_tables(spark, str(parts.parent)).where("table_name = 'cost_entries'"), "row_count")) == {3}
+        profile = read_tables(spark, str(parts.parent)).where("table_name = 'cost_entries'")
+        assert set(values(profile, "row_count")) == {3}
         return
     broken = middle.set_column(0, "id", [["text"]]) if fault == "type" else middle.drop_columns(fault)
     pq.write_table(broken, parts / "1.parquet")
@@ -188,7 +190,8 @@ def test_many_small_appends_stay_in_few_folders_and_keep_all_columns(spark, tabl
             changes.insert(ENTRIES if number else TRACED_ENTRIES, row)
     state = store.snapshot()
     assert len(state.paths(ENTRIES.name)) == len(state.paths(ENTRIES.name, {AUGUST})) == 3
-    assert values(state.read(TRACED_ENTRIES), "id", "line_id") == [(1, 5), *((id, None) for id in range(2, MERGE_AT + 3))]
+    later = [(id, None) for id in range(2, MERGE_AT + 3)]
+    assert values(state.read(TRACED_ENTRIES), "id", "line_id") == [(1, 5), *later]
     assert state.last_revised(ENTRIES) == 0
 
 
