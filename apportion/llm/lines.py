@@ -44,7 +44,9 @@ def remove_repeated_units(
     found = batched(split, "array<struct<high:long,low:long,start:int,end:int>>", "text")
     order = [] if rank is None else [rank.isNull().alias("unranked"), rank.alias("rank")]
     order = F.struct(*order, F.col("doc_id").isNull().alias("unnamed")).alias("order")
-    units = materialize(docs.select(order, *text_key(), F.inline(found)))
+    # The key is computed before the explode, or each unit would hash its whole text again.
+    keyed = docs.select(order, *text_key(), found.alias("units"))
+    units = materialize(keyed.select("order", "id", "version", F.inline("units")))
 
     place = F.struct("order", F.struct("id", "version", "start").alias("place"))
     earliest = units.groupBy(*_DIGEST).agg(F.min(place)["place"].alias("earliest"), F.count("*").alias("occurrences"))

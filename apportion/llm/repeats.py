@@ -13,6 +13,7 @@ One suffix array over a corpus fits no machine, so the corpus is dealt out such
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 
 from apportion.llm.arrays import (
     GOLDEN,
+    batches_of,
     eight_bytes_from,
     list_offsets,
     merge_ranges,
@@ -35,7 +37,7 @@ from apportion.llm.arrays import (
 from apportion.llm.frames import SPANS, attach, batched, shard_count, split_by_ids, text_bytes, text_key, with_fields
 from apportion.llm.postings import Postings, repeated_postings
 from apportion.llm.suffix_array import common_prefixes, suffix_array
-from apportion.llm.text import flat_bytes
+from apportion.llm.text import BATCH_BYTES, flat_bytes
 from apportion.operators.joins import skew_safe_join
 from apportion.scratch import materialize
 
@@ -150,17 +152,28 @@ def _repeated_spans(texts: DataFrame, anchors: Anchors, shard_bytes: int) -> Dat
     places = materialize(repeated_postings(texts, anchors.pieces, columns, 2 * text_bytes(texts) / (anchors.reach + 1)))
     first_place = F.min(F.struct("id", "version", "offset", "length")).alias("first")
     distinct = places.groupBy(*_PIECE).agg(F.count("*").alias("copies"), first_place)
-    distinct = materialize(distinct.select(*_PIECE, "copies", "first.*"))
+    cuts = F.collect_list(F.struct(*_PIECE, "copies", "first.offset", "first.length")).alias("cuts")
+    wanted = materialize(distinct.groupBy("first.id", "first.version").agg(cuts))
 
-    holders, _ = split_by_ids(texts, F.col("id"), distinct.select("id").distinct())
-    piece_text = F.substring("text", F.col("offset") + 1, F.col("length")).alias("text")
-    pieces = holders.dropDuplicates(["id", "version"]).join(distinct, ["id", "version"])
-    pieces = materialize(pieces.select(*_PIECE, "copies", piece_text))
+    holders, _ = split_by_ids(texts, F.col("id"), wanted.select("id"))
+    holders = holders.dropDuplicates(["id", "version"]).join(wanted, ["id", "version"]).select("text", "cuts")
+    pieces = materialize(holders.mapInArrow(_cut_into_pieces, "key long, digest long, copies long, text binary"))
 
     spans = skew_safe_join(places, _spans_of_pieces(pieces, anchors, shard_bytes), _PIECE)
     return spans.select("id", "version", *((F.col("offset") + F.col(end)).alias(end) for end in ("start", "end")))
 
 
+def _cut_into_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        (data, offsets), cuts = flat_bytes(batch["text"]), pa.RecordBatch.from_struct_array(batch["cuts"].flatten())
+        starts = offsets[row_of(list_offsets(batch["cuts"]))] + cuts["offset"].to_numpy()
+        lengths, view = cuts["length"].to_numpy(), memoryview(data)
+        for some in batches_of(lengths, 8 * BATCH_BYTES):
+            edges = zip(starts[some].tolist(), (starts[some] + lengths[some]).tolist(), strict=True)
+            pieces = pa.array([view[start:end] for start, end in edges], pa.binary())
+            yield cuts[some].select([*_PIECE, "copies"]).append_column("text", pieces)
+
+
 def _spans_of_pieces(pieces: DataFrame, anchors: Anchors, shard_bytes: int) -> DataFrame:
     shards = shard_count(pieces, text_bytes(pieces), shard_bytes)
 
