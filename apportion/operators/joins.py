@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -27,19 +28,26 @@ def skew_safe_join(
 
     In a session that cannot split partitions, the hot keys are found in an extra pass over ``left`` and salted.
     """
-    if splits_hot_keys(left.sparkSession):
+    if splits_hot_keys(left.sparkSession) or not (salts := _salts_of_hot_keys(left, keys)):
         return _join_apart(left, right, keys, how, where)
-    counts = left.groupBy(F.xxhash64(*keys).alias("hash")).count()
-    busiest = counts.orderBy(F.desc("count")).take(MAX_SALTED_KEYS)
-    salts = shuffle_partitions(left.sparkSession)
-    hot = [key for key, count in busiest if count > salts]
-    if not hot:
-        return _join_apart(left, right, keys, how, where)
-    right_hash = F.xxhash64(*(F.col(key).try_cast(left.schema[key].dataType) for key in keys))
-    salt = F.when(F.xxhash64(*keys).isin(hot), F.pmod(F.hash(*left.columns), F.lit(salts))).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(right_hash.isin(hot), salts - 1).otherwise(0)))
-    salted = left.withColumn("_salt", salt), right.withColumn("_salt", every_salt).hint("merge")
-    return _join_apart(*salted, [*keys, "_salt"], how, where).drop("_salt")
+
+    def salts_of(*key: Column | str) -> Column:
+        by_hash = F.map_from_arrays(F.lit(list(salts)), F.lit(list(salts.values())))
+        return F.coalesce(by_hash[F.xxhash64(*key)], F.lit(1))
+
+    aligned = [F.col(key).try_cast(left.schema[key].dataType) for key in keys]
+    left = left.withColumn("_salt", F.spark_partition_id() % salts_of(*keys))
+    right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts_of(*aligned) - 1)))
+    # The optimizer cannot see how much the right side has grown, and must not take it for small enough to broadcast.
+    return _join_apart(left, right.hint("merge"), [*keys, "_salt"], how, where).drop("_salt")
+
+
+def _salts_of_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """By its hash, each key with more rows than a partition should have, and into how many parts to cut it."""
+    counts = rows.select(F.xxhash64(*keys).alias("hash")).rollup("hash").count()
+    busiest = dict(counts.orderBy(F.desc("count")).take(MAX_SALTED_KEYS + 1))
+    fair_share = busiest.pop(None, 0) / shuffle_partitions(rows.sparkSession)
+    return {key: math.ceil(4 * count / fair_share) for key, count in busiest.items() if count > max(fair_share, 100)}
 
 
 def _join_apart(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, where: Column | None) -> DataFrame:

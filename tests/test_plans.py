@@ -7,7 +7,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from apportion import Store, TableFolder
+from apportion import Store, TableFolder, session
 from apportion.functions.dates import in_months
 from apportion.operators import allocation, amounts, duplicates, reports, vendors
 from apportion.operators.joins import skew_safe_join
@@ -16,7 +16,7 @@ from apportion.queries.allocation import allocation_run_counts
 from apportion.queries.reports import cohort_monthly
 from apportion.sources.catalog import CatalogTables
 from tests.builders import days
-from tests.support import AS_IF_LARGE, final_plan, settings, values
+from tests.support import AS_IF_LARGE, final_plan, physical_plan, settings, values
 
 SPLIT_EAGERLY = AS_IF_LARGE | {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
@@ -76,6 +76,15 @@ def test_a_session_that_cannot_split_partitions_salts_its_hot_keys(spark, hot_en
     assert max(Counter(task for _, task in rows).values()) < len(rows) / 3
 
 
+def test_hot_keys_are_salted_among_thousands_of_partitions_if_spark_was_started_elsewhere(
+    spark, tables, hot_entries, monkeypatch
+):
+    # The setting cannot be taken back once Spark runs, so the library is made to ask for one that nobody has set.
+    monkeypatch.setattr(session, "KEEP_LARGE_BLOCK_SIZES", "spark.never.set")
+    with settings(spark, THOUSANDS_OF_PARTITIONS):
+        assert re.search(r"hashpartitioning\(.*_salt", physical_plan(allocation.match_rules(hot_entries, tables.rules)))
+
+
 def test_the_itemized_report_scans_each_table_once(spark, tables):
     with settings(spark, AS_IF_LARGE):
         plan = final_plan(reports.REPORTS["entry_allocations"](tables))
