@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+import math
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from apportion.functions.dates import month_of
-from apportion.functions.money import whole_times
+from apportion.functions.money import total, whole_times
 from apportion.model import MONEY_TOTAL
 from apportion.operators.joins import skew_safe_join
 from apportion.operators.ordering import running_totals
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
+# How often each first digit occurs by Benford's law, and the chi-square that chance exceeds once in a thousand times.
+FIRST_DIGIT_SHARES = {digit: math.log10(1 + 1 / digit) for digit in range(1, 10)}
+SUSPECT_CHI_SQUARE = 26.124
+
 
 def amount_outliers(entries: DataFrame, spreads: int = 3, min_entries: int = 8) -> DataFrame:
     """The expenses far above what their center usually pays in their category.
@@ -78,3 +83,41 @@ def approx_amount_quantiles(entries: DataFrame, accuracy: int = 500) -> DataFram
         .withColumns({name: F.col("estimates")[place] for place, name in enumerate(QUANTILES)})
         .drop("estimates")
     )
+
+
+def split_purchases(entries: DataFrame, limit: Decimal = Decimal("1000.00")) -> DataFrame:
+    """The days on which a center paid one vendor ``limit`` or more in parts that each stay below it.
+
+    Splitting a purchase is the usual way around an approval limit. Amounts of zero are no parts.
+    """
+    return (
+        entries.where((F.col("amount_usd") > 0) & (F.col("amount_usd") < limit))
+        .groupBy("center_id", "vendor", "incurred_on")
+        .agg(
+            F.count("*").alias("entry_count"),
+            total("amount_usd").alias("total_spend"),
+            F.max("amount_usd").alias("largest_amount"),
+            F.min("id").alias("first_entry_id"),
+        )
+        .where(F.col("total_spend") >= limit)
+    )
+
+
+def first_digit_test(entries: DataFrame, min_amounts: int = 110) -> DataFrame:
+    """How far the first digits of each center's amounts are from Benford's law, as invented amounts tend to be.
+
+    Each distinct amount of 10.00 or more counts once, so standing charges and copies do not weigh in. Centers with
+    fewer than ``min_amounts`` are left out; with the default, five amounts are expected to begin with a 9.
+    ``overused_digit`` is the lowest of the digits that most exceed their expected count.
+    """
+    amounts = entries.where(F.col("amount_usd") >= 10).select("center_id", "amount_usd").distinct()
+    leading, count = F.left(F.col("amount_usd").cast("string"), F.lit(1)), F.count("*")
+    excess = {digit: F.count_if(leading == str(digit)) - count * share for digit, share in FIRST_DIGIT_SHARES.items()}
+    chi_square = sum(excess[digit] ** 2 / (count * share) for digit, share in FIRST_DIGIT_SHARES.items())
+    overused = F.array_position(F.array(*excess.values()), F.greatest(*excess.values())).cast("int")
+    return (
+        amounts.groupBy("center_id")
+        .agg(count.alias("amount_count"), chi_square.alias("chi_square"), overused.alias("overused_digit"))
+        .where(F.col("amount_count") >= min_amounts)
+        .withColumn("is_suspect", F.col("chi_square") > SUSPECT_CHI_SQUARE)
+    )

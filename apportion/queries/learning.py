@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from apportion.learning import anomalies, categories, cohorts, forecast, segments, shares
-from apportion.queries.common import CHARGES
+from apportion.learning import accruals, anomalies, categories, cohorts, forecast, segments, shares
+from apportion.queries.common import CHARGES, DEFAULT_PERIOD
 from apportion.scratch import materialize
 from apportion.sources.workspace import Workspace
 
@@ -87,3 +89,8 @@ REBALANCE_SHARES_SQL = f"""
         FROM (SELECT *, value * target / sum(value) OVER (PARTITION BY cohort_id) AS scaled
               FROM fitted WHERE pass < 10))
     SELECT center_id, cohort_id, 100 * value / spend AS proposed_percent FROM fitted WHERE pass = 10"""
+
+
+def late_spend_accruals(spark: SparkSession, folder: str, close: date = DEFAULT_PERIOD.end) -> DataFrame:
+    """What each center should accrue at a month's close for expenses that are yet to be loaded, and what came."""
+    return accruals.late_spend_accruals(Workspace(spark, folder).entries, close)

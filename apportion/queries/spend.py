@@ -116,3 +116,30 @@ MONETARY_UNIT_SAMPLE_SQL = """
     points AS (SELECT unnest(generate_series(7500, ceil(sum(amount_usd))::BIGINT, 25000)) AS point FROM cost_entries)
     SELECT laid_out.*, count(*) AS hit_count
     FROM laid_out JOIN points ON point > cumulative_amount - amount_usd AND point <= cumulative_amount GROUP BY ALL"""
+
+
+def split_purchases(spark: SparkSession, folder: str) -> DataFrame:
+    """The days on which a center paid a vendor 1,000.00 or more in parts below that approval limit."""
+    return amounts.split_purchases(Workspace(spark, folder).entries)
+
+
+SPLIT_PURCHASES_SQL = f"""
+    SELECT center_id, vendor, incurred_on, count(*) AS entry_count, {sql_total("amount_usd")} AS total_spend,
+           max(amount_usd) AS largest_amount, min(id) AS first_entry_id
+    FROM cost_entries WHERE amount_usd BETWEEN 0.01 AND 999.99 GROUP BY ALL HAVING sum(amount_usd) >= 1000"""
+
+
+def first_digit_test(spark: SparkSession, folder: str) -> DataFrame:
+    """The centers whose amounts begin with other digits than naturally arising amounts do."""
+    return amounts.first_digit_test(Workspace(spark, folder).entries)
+
+
+FIRST_DIGIT_TEST_SQL = """
+    WITH digits AS (
+        SELECT center_id, digit, count(*) AS amounts, count(*) * log10(1 + 1 / digit) AS expected,
+               count(*) FILTER (amount_usd::VARCHAR LIKE digit || '%') - expected AS excess
+        FROM (SELECT DISTINCT center_id, amount_usd FROM cost_entries WHERE amount_usd >= 10), range(1, 10) t(digit)
+        GROUP BY center_id, digit)
+    SELECT center_id, amounts AS amount_count, sum(excess * excess / expected) AS chi_square,
+           first(digit ORDER BY excess DESC, digit)::INTEGER AS overused_digit, chi_square > 26.124 AS is_suspect
+    FROM digits WHERE amounts >= 110 GROUP BY center_id, amounts"""

@@ -3,6 +3,7 @@
 Every case has centers 1 to 3 and cohorts 1 to 3 unless it says otherwise.
 """
 
+import math
 from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal
 
@@ -391,6 +392,41 @@ given(
     monetary_unit_sample=[(1, "0.01", "7500.00", 1), (4, "25000.01", "57500.00", 2)],
 )
 
+# Cohort 2 is charged by center 1 alone. Both centers and both cohorts are to end up with 200.00, which the cell of
+# center 1 and cohort 1 stands in the way of: after n passes it is 1 / (2n + 1) of the center's spend.
+given(
+    {
+        "cost_entries": [entry(1, amount="200.00"), entry(2, amount="200.00", center_id=2), entry(3, DAY, "0", 3)],
+        "allocations": ledger((1, 1, "10.00"), (2, 1, "10.00"), (1, 2, "20.00"), (2, 2, "0.00"), (3, 3, "5.00")),
+    },
+    rebalance_shares=[(1, 1, pytest.approx(100 / 21)), (1, 2, pytest.approx(2000 / 21)), (2, 1, pytest.approx(100))],
+)
+
+PARTS = [("999.99", "vendor"), ("0.01", "vendor"), ("1000.00", "vendor"), ("0", "vendor"), ("999.99", "Vendor")]
+given(
+    {"cost_entries": [entry(id, amount=amount, vendor=name) for id, (amount, name) in enumerate(PARTS)]},
+    split_purchases=[(1, "vendor", DAY, 2, "1000.00", "999.99", 0)],
+)
+
+# Center 1 has 110 amounts that begin with 9, each twice, and center 2 has one fewer.
+given(
+    {"cost_entries": [entry(id, DAY, f"{9000 + id % 110}", 1 + id // 220) for id in range(329)]},
+    first_digit_test=[(1, 110, pytest.approx(110 / math.log10(10 / 9) - 110), 9, True)],
+)
+
+# By the end of October, August has grown from 2 entries to 3 and then 4, and September from 2 to 3.
+LOADS = [(AUGUST, month) for month in (JULY, AUGUST, SEPTEMBER, OCTOBER)]
+LOADS += [(SEPTEMBER, month) for month in (SEPTEMBER, SEPTEMBER, "2025-10-31 23:59:59")]
+LOADS += [(OCTOBER, OCTOBER), (OCTOBER, "2025-11-01"), ("2025-11-01", OCTOBER)]
+given(
+    {"cost_entries": [entry(id, day, created_at=loaded) for id, (day, loaded) in enumerate(LOADS)]},
+    late_spend_accruals=[
+        (1, AUGUST, "400.00", "0.00", "0.00"),
+        (1, SEPTEMBER, "300.00", "100.00", "0.00"),
+        (1, OCTOBER, "100.00", "100.00", "100.00"),
+    ],
+)
+
 
 @pytest.fixture(scope="module")
 def results(request, spark, tmp_path_factory):
