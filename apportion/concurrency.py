@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor, as_completed, wait
 from contextvars import copy_context
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -36,3 +36,8 @@ def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], item
                 wait(running, timeout=0.2)
             raise
     return [future.result() for future in futures]
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """The results of independent ``actions``, which run as under :func:`map_concurrently`."""
+    return map_concurrently(spark, lambda action: action(), actions)

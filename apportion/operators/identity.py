@@ -2,41 +2,51 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import UTC, datetime
 from itertools import accumulate
+from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from apportion.scratch import materialize
 
+# Spark's increasing ids hold the number of the task above this many bits for the place in it.
+_PLACE_BITS = 33
+
 
 def highest_id(rows: DataFrame) -> int:
     """The highest ``id``, and at least 0, so that the ids after it are positive."""
     return max(rows.agg(F.max("id")).first()[0] or 0, 0)
 
 
+class Numbered(NamedTuple):
+    """Rows that are written down, with an ``id`` from 1 to their ``count``."""
+
+    rows: DataFrame
+    count: int
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> Numbered:
+        """Each task numbers its own rows as they are written, and the tasks' counts then close the gaps.
+
+        Nothing is shuffled, sorted rows are numbered in order, and every evaluation gives each row the same id.
+        """
+        written = materialize(rows.withColumn("id", F.monotonically_increasing_id()))
+        task, place = F.shiftright("id", _PLACE_BITS).cast("int"), F.col("id") % (1 << _PLACE_BITS)
+        counts = Counter(dict(written.groupBy(task).count().collect()))
+        firsts = accumulate((counts[number] for number in range(max(counts, default=0))), initial=1)
+        first_ids = F.expr("array(" + ", ".join(f"{first}L" for first in firsts) + ")")
+        return cls(written.withColumn("id", first_ids[task] + place), counts.total())
+
+    def after(self, last_id: int) -> DataFrame:
+        return self.rows.withColumn("id", F.col("id") + last_id)
+
+
 def assign_ids(rows: DataFrame, after: int) -> DataFrame:
     """Add an ``id`` that counts on from ``after`` without gaps, in the order of the rows if they are sorted."""
-    return number_rows(rows, after)[0]
-
-
-def number_rows(rows: DataFrame, after: int) -> tuple[DataFrame, int]:
-    """The result of :func:`assign_ids`, and the number of rows.
-
-    The rows are written down first. A row's id then follows from its place in its file and the sizes of the files
-    before it, so nothing is shuffled and every evaluation gives each row the same id.
-    """
-    written, file = materialize(rows), F.col("_metadata.file_name")
-    # The names of files begin with the number of their task, which has five digits or more.
-    sizes = sorted(written.groupBy(file).count().collect(), key=lambda row: (int(row[0].split("-")[1]), row[0]))
-    firsts = list(accumulate((size for _, size in sizes), initial=after + 1))
-    by_file = pa.table({"_file": pa.array([name for name, _ in sizes], pa.string()), "_first": pa.array(firsts)[:-1]})
-    placed = written.withColumns({"_file": file, "id": F.col("_metadata.row_index")})
-    # There is one row per file, and Spark holds the list of these files in memory anyway.
-    numbered = placed.join(F.broadcast(rows.sparkSession.createDataFrame(by_file)), "_file")
-    return numbered.withColumn("id", F.col("_first") + F.col("id")).drop("_file", "_first"), firsts[-1] - firsts[0]
+    return Numbered.of(rows).after(after)
 
 
 def stamp_created_at(rows: DataFrame, at: datetime | None = None) -> DataFrame:

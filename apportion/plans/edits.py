@@ -11,22 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
-from apportion.model import (
-    ENTRY_EDITS,
-    ID,
-    INSTANT,
-    MONTHLY_LEDGER,
-    RULE_EDITS,
-    RULES,
-    TRACED_ENTRIES,
-    Table,
-    quarantine_of,
-)
+from apportion.model import ENTRY_EDITS, ID, INSTANT, RULE_EDITS, RULES, TRACED_ENTRIES, Table, quarantine_of
 from apportion.operators import edits as edit_logs
 from apportion.operators.allocation import PRICED_FROM, due_shares
 from apportion.operators.joins import skew_safe_join
 from apportion.operators.loading import set_aside
-from apportion.plans.ledger import RunCounts, remove_shares
+from apportion.plans.ledger import RunCounts, replace_shares
 from apportion.plans.loading import quarantine
 from apportion.scratch import materialize
 from apportion.sources.store import Reach, Snapshot, Store, Transaction
@@ -60,8 +50,7 @@ def reallocate_after_rule_edits(store: Store, edits: DataFrame) -> RunCounts:
         edited, decisions = _edit_rules(changes, edits)
         forms = before.join(decisions, "id", "left_semi").unionByName(edited.select(*RULES.columns))
         affected = materialize(edit_logs.entries_under_rules(changes.entries.select(*PRICED_FROM), forms))
-        deleted = remove_shares(changes, affected)
-        return RunCounts(deleted, changes.insert(MONTHLY_LEDGER, due_shares(affected, changes.rules)))
+        return replace_shares(changes, affected, due_shares(affected, changes.rules))
 
 
 def reallocate_after_entry_edits(store: Store, edits: DataFrame) -> RunCounts:
@@ -80,8 +69,7 @@ def reallocate_after_entry_edits(store: Store, edits: DataFrame) -> RunCounts:
 
         decisions = _later_than(earlier, edit_logs.entry_decisions(screened))
         before, edited = _apply(changes, TRACED_ENTRIES, known, decisions)
-        deleted = remove_shares(changes, before)
-        return RunCounts(deleted, changes.insert(MONTHLY_LEDGER, due_shares(edited, changes.rules)))
+        return replace_shares(changes, before, due_shares(edited, changes.rules))
 
 
 def _edit_rules(changes: Transaction, edits: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -8,11 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from datetime import date
+from functools import partial
 from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from apportion.concurrency import side_by_side
 from apportion.errors import RuleConflict
 from apportion.functions.dates import DateRange, in_months, month_of
 from apportion.functions.money import or_zero, total
@@ -23,7 +25,7 @@ from apportion.operators.joins import skew_safe_join, with_entry
 from apportion.operators.loading import latest_rows, screen
 from apportion.plans.loading import quarantine
 from apportion.scratch import materialize
-from apportion.sources.store import Folder, Reach, Snapshot, Store, Transaction, months_in
+from apportion.sources.store import Folder, Reach, Snapshot, Store, Transaction, months_in, stage
 from apportion.sources.tables import local_frame
 
 # The column of a strict insert's report that counts the rows breaking each constraint.
@@ -51,17 +53,28 @@ def remove_shares(changes: Transaction, entries: DataFrame) -> int:
     return changes.delete(MONTHLY_LEDGER, ids, reach.months, reach.covers("cost_entry_id"))
 
 
+def replace_shares(changes: Transaction, entries: DataFrame, shares: DataFrame) -> RunCounts:
+    """Delete every ledger row of ``entries``, and insert ``shares``, which are computed meanwhile."""
+    steps = partial(remove_shares, changes, entries), partial(stage, MONTHLY_LEDGER, shares)
+    deleted, staged = side_by_side(changes.spark, *steps)
+    return RunCounts(deleted, changes.insert(MONTHLY_LEDGER, staged))
+
+
 def write_ledger(store: Store, rows: DataFrame, mode: Literal["append", "replace"]) -> None:
     """Store ledger rows, ids and all, in one folder per month, beside the earlier rows or in their place.
 
-    Raises :class:`ConstraintViolation`, before any write, for a null, a negative amount, an unknown entry or cohort,
+    Raises :class:`ConstraintViolation`, and stores nothing, for a null, a negative amount, an unknown entry or cohort,
     or an id or a pair of entry and cohort that would occur twice.
     """
     rows = rows.select(*LEDGER.columns)
     with store.transaction() as changes:
         write = {"append": changes.append, "replace": changes.replace}[mode]
-        require_constraints(rows, LEDGER, changes, _rivals(changes, rows) if mode == "append" else None)
-        write(MONTHLY_LEDGER, with_entry(rows, changes.entries))
+        rivals = _rivals(changes, rows) if mode == "append" else None
+        side_by_side(
+            store.spark,
+            partial(require_constraints, rows, LEDGER, changes, rivals),
+            partial(write, MONTHLY_LEDGER, with_entry(rows, changes.entries)),
+        )
 
 
 def insert_allocations_strict(store: Store, lines: DataFrame) -> DataFrame:
@@ -127,8 +140,7 @@ def recalculate_allocations(store: Store, period: DateRange) -> RunCounts:
         entries = entries_in(changes.read(ENTRIES, period.months()), period)
         if conflicts := allocation_conflicts(entries, changes.rules, period).count():
             raise RuleConflict(f"cannot recalculate {period}: {conflicts} shares are claimed by several rules")
-        deleted = remove_shares(changes, entries)
-        return RunCounts(deleted, changes.insert(MONTHLY_LEDGER, due_shares(entries, changes.rules, period)))
+        return replace_shares(changes, entries, due_shares(entries, changes.rules, period))
 
 
 def backfill_allocations(store: Store, run: str, months_per_step: int = 1, max_steps: int | None = None) -> list[date]:
@@ -165,8 +177,7 @@ def recalculate_month_by_month(store: Store) -> DataFrame:
         conflict_counts = dict(conflicts.groupBy("month").count().collect())
         months = months_in(changes.entries, "incurred_on") - set(conflict_counts)
         entries = _entries_of(changes, months)
-        remove_shares(changes, entries)
-        changes.insert(MONTHLY_LEDGER, due_shares(entries, changes.rules))
+        replace_shares(changes, entries, due_shares(entries, changes.rules))
 
     refused_months = local_frame(store.spark, {"month": DATE, "conflict_count": COUNT}, conflict_counts.items())
     refused = F.col("conflict_count") > 0

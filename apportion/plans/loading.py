@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from apportion.concurrency import side_by_side
 from apportion.errors import RejectedLines
 from apportion.model import ENTRIES, ENTRY_FEED, RULES, SETUP_FEEDS, Feed, Table, quarantine_of
 from apportion.operators.joins import skew_safe_join
@@ -54,14 +56,15 @@ def load_feed(changes: Transaction, feed: Feed, lines: DataFrame, strict: bool =
         first = screened.where(F.col("verdict") == REJECTED).orderBy("line_id").first()
         example = f"line {first.line_id} has {first.reason}"
         raise RejectedLines(f"{feed.name} has {verdicts[REJECTED]} invalid lines; {example}")
-    if verdicts[REJECTED] or verdicts[UNRESOLVED]:
-        quarantine(changes, feed, screened)
 
     rows = new_rows(screened, feed, changes.read(feed.target))
     if feed.target is RULES:
         # Of overlapping rules the lowest id wins, so their ids must follow the order of the lines.
         rows = rows.orderBy("line_id")
-    inserted = changes.insert(feed.target, rows)
+    writes = [partial(changes.insert, feed.target, rows)]
+    if verdicts[REJECTED] or verdicts[UNRESOLVED]:
+        writes.append(partial(quarantine, changes, feed, screened))
+    inserted = side_by_side(changes.spark, *writes)[0]
     return LoadCounts(verdicts.total(), verdicts[UNRESOLVED], verdicts[REJECTED], verdicts[VALID] - inserted, inserted)
 
 

@@ -19,16 +19,18 @@ from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import replace
 from datetime import UTC, date, datetime
+from functools import partial
 from typing import Any, NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from apportion.concurrency import side_by_side
 from apportion.errors import MissingTable, StoreError
 from apportion.functions.dates import Months, month_of
 from apportion.model import LEDGER, MONTHLY_LEDGER, STORED_TABLES, TEXT, Table
-from apportion.operators.identity import highest_id, number_rows, stamp_created_at
+from apportion.operators.identity import Numbered, highest_id, stamp_created_at
 from apportion.operators.joins import skew_safe_join, with_entry
 from apportion.sources.files import SharedPath
 from apportion.sources.tables import TableFolder, Tables, local_frame
@@ -155,14 +157,14 @@ class Transaction(Snapshot):
         self.created_at = created_at
         self._grown: dict[str, Table] = {}
 
-    def insert(self, table: Table, rows: DataFrame) -> int:
+    def insert(self, table: Table, rows: DataFrame | Numbered) -> int:
         """Append rows under the next ids and the transaction's one load time. Return their number."""
-        values = rows.select(*(name for name in table.columns if name not in ("id", "created_at")))
-        numbered, count = number_rows(_arrange(table, values), after=self.last_id(table))
-        if count:
-            self._write(table, stamp_created_at(numbered, self.created_at))
-            self.marks[f"{table.name}.last_id"] += count
-        return count
+        if not isinstance(rows, Numbered):
+            rows, _ = side_by_side(self.spark, partial(stage, table, rows), partial(self.last_id, table))
+        if rows.count:
+            self._write(table, stamp_created_at(rows.after(self.last_id(table)), self.created_at))
+            self.marks[f"{table.name}.last_id"] += rows.count
+        return rows.count
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Append rows as they are, with the ids that they bring. Return them as read back."""
@@ -191,7 +193,8 @@ class Transaction(Snapshot):
             return 0
         rows = self.locate(table, months)
         hits = skew_safe_join(rows if where is None else rows.where(where), keys, keys.columns, "left_semi")
-        if not (found := dict(hits.groupBy("file").count().collect())):
+        found, _ = side_by_side(self.spark, hits.groupBy("file").count().collect, partial(self._pin_last_id, table))
+        if not (found := dict(found)):
             return 0
         sizes = self._scan(table, list(map(unquote, found))).groupBy("_metadata.file_path").count().collect()
         self._release(table, [file for file, size in sizes if size == found[file]])
@@ -235,9 +238,13 @@ class Transaction(Snapshot):
             raise StoreError(f"{table.name} has files in nested folders; compact the store first")
         self._keep_only(table, kept)
 
-    def _keep_only(self, table: Table, folders: list[Folder]) -> None:
+    def _pin_last_id(self, table: Table) -> None:
+        """Note the highest id while its row is still there."""
         if "id" in table.columns:
             self.last_id(table)
+
+    def _keep_only(self, table: Table, folders: list[Folder]) -> None:
+        self._pin_last_id(table)
         self.folders[table.name] = folders
         self.marks[f"{table.name}.last_revised"] = self.version
 
@@ -264,6 +271,12 @@ class Transaction(Snapshot):
         return folders
 
 
+def stage(table: Table, rows: DataFrame) -> Numbered:
+    """Compute rows for :meth:`Transaction.insert` ahead of it, while the transaction does something else."""
+    values = rows.select(*(name for name in table.columns if name not in ("id", "created_at")))
+    return Numbered.of(_arrange(table, values))
+
+
 def _arrange(table: Table, rows: DataFrame) -> DataFrame:
     """Gather each month into sorted files of a good size; a large month is split over many tasks."""
     order = [table.sorted_by] if table.sorted_by else []

@@ -125,7 +125,8 @@ def test_vendor_clusters_miss_no_link_and_invent_none(tables_of):
     def one_edit_apart(short, long):
         if len(short) == len(long):
             return sum(a != b for a, b in zip(short, long, strict=True)) == 1
-        return any(long[:place] + long[place + 1 :] == short for place in range(len(long)))
+        places = range(len(long)) if len(long) == len(short) + 1 else []
+        return any(long[:place] + long[place + 1 :] == short for place in places)
 
     random = Random(6)
     names = {"".join(random.choices("ab\U0001f600\xe9", k=random.randint(0, 8))) for _ in range(250)}
