@@ -25,7 +25,16 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from apportion.llm.arrays import GOLDEN, bucket_of, find_sorted, offsets_of, ranges, row_of, run_offsets, struct_column
+from apportion.llm.arrays import (
+    bucket_of,
+    find_sorted,
+    list_column,
+    offsets_of,
+    ranges,
+    row_of,
+    run_offsets,
+    struct_column,
+)
 from apportion.llm.frames import batched, split_by_ids, unused_name
 from apportion.llm.postings import Postings, repeated_postings
 from apportion.llm.text import LOWER_CASE, Words
@@ -34,8 +43,9 @@ from apportion.operators.graph import connected_components, with_component
 from apportion.operators.joins import skew_safe_join
 from apportion.scratch import materialize
 
+_BANDS = 64
 # The largest size of each band.
-_BAND_TOPS = (32 * 1.5 ** np.arange(48)).astype(np.int64)
+_BAND_TOPS = (32 * 1.5 ** np.arange(_BANDS)).astype(np.int64)
 # What a set costs a task beyond its shingles, which bounds the number of tiny sets in a block.
 _SET_WEIGHT = 200
 
@@ -54,7 +64,7 @@ def similarity_classes(
     """
     measure = Similarity(width, Fraction(threshold).limit_denominator(1_000_000))
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
-    profile = batched(measure.profile, "size long, digest binary", "text")
+    profile = batched(measure.profile, "size long, digest binary, sketches array<struct<band:long,spare:long>>", "text")
     profiles = materialize(texts.select("id", profile.alias("set")).select("id", "set.*"))
 
     linkable = profiles.where(F.col("id").isNotNull() & (F.col("size") > 0))
@@ -66,7 +76,7 @@ def similarity_classes(
     redundant = materialize(copies.join(ambiguous, "a", "left_anti").select("a"))
     _, distinct = split_by_ids(texts.where(F.col("id").isNotNull()), F.col("id"), redundant)
 
-    members = _bucket_members(distinct, measure, linkable.agg(F.sum("size")).first()[0] or 0)
+    members = _bucket_members(distinct, linkable, measure)
     links = _spanning_links(members, texts, measure, block_shingles)
     classes = with_component(profiles, "id", connected_components(links.union(copies)))
     return classes.select("id", "size", "component").toDF("doc_id", "n_shingles", "component_id")
@@ -89,6 +99,20 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     return kept.union(repeated.groupBy("doc_id").agg(chosen.alias(row)).select(f"{row}.*"))
 
 
+@dataclass(frozen=True)
+class Sketches:
+    """Per sketch: its ``text``, its ``band``, and how many of its keys are ``spare``, not being needed for the join.
+
+    ``keys`` has the parity and the band of each filled cell, and ``owners`` the sketch that each belongs to.
+    """
+
+    text: np.ndarray
+    band: np.ndarray
+    spare: np.ndarray
+    keys: np.ndarray
+    owners: np.ndarray
+
+
 @dataclass(frozen=True)
 class Similarity:
     """What makes two texts similar, and the work on batches of texts that follows from it."""
@@ -111,7 +135,13 @@ class Similarity:
     def profile(self, texts: pa.Array) -> pa.Array:
         shingles, offsets = self.sets(texts)
         digests = [xxhash.xxh3_128_digest(shingles[start:end]) for start, end in pairwise(offsets.tolist())]
-        return struct_column(size=np.diff(offsets), digest=pa.array(digests, pa.binary()))
+        sketches = self.sketches(shingles, offsets)
+        by_text = np.searchsorted(sketches.text, np.arange(len(offsets)))
+        return struct_column(
+            size=np.diff(offsets),
+            digest=pa.array(digests, pa.binary()),
+            sketches=list_column(by_text, struct_column(band=sketches.band, spare=sketches.spare)),
+        )
 
     def max_difference(self, smaller: np.ndarray) -> np.ndarray:
         """In how many shingles two similar sets can differ, given the size of the smaller."""
@@ -121,9 +151,11 @@ class Similarity:
         """Whether two sets with these ``sizes`` in sum and this symmetric ``difference`` reach the threshold."""
         return (sizes - difference) * self.threshold.denominator >= (sizes + difference) * self.threshold.numerator
 
-    def cells(self, rows: pa.RecordBatch) -> Postings:
-        """A key for each filled cell of each sketch. ``spare`` of a sketch's keys are not needed for the join."""
-        shingles, offsets = self.sets(rows["text"])
+    def postings(self, rows: pa.RecordBatch) -> Postings:
+        sketches = self.sketches(*self.sets(rows["text"]))
+        return {"key": sketches.keys, "id": rows["id"].to_numpy()[sketches.text][sketches.owners]}
+
+    def sketches(self, shingles: np.ndarray, offsets: np.ndarray) -> Sketches:
         sizes = np.diff(offsets)
         lowest = np.searchsorted(_BAND_TOPS, -(-sizes * self.threshold.numerator // self.threshold.denominator))
         bands = np.where(sizes > 0, np.searchsorted(_BAND_TOPS, sizes) - lowest + 1, 0)
@@ -140,12 +172,8 @@ class Similarity:
         # sparse, and the two meet under the key of an empty cell.
         sparse = np.flatnonzero(spare < 0)
         parities, sketch = np.append(parities, np.zeros(len(sparse), np.uint64)), np.append(sketch, sparse)
-        return {
-            "key": (parities + band[sketch].view(np.uint64) * GOLDEN).view(np.int64),
-            "id": rows["id"].to_numpy()[text[sketch]],
-            "size": size.astype(np.int32)[sketch],
-            "spare": np.maximum(spare, 0).astype(np.int32)[sketch],
-        }
+        keys = parities.view(np.int64) * _BANDS + band[sketch]
+        return Sketches(text, band, np.maximum(spare, 0), keys, owners=sketch)
 
     def links(self, tile: pa.Table) -> pa.Table:
         """Links that connect all similar sets of a tile. Sets that are connected already are not compared."""
@@ -177,18 +205,21 @@ def _parity_bits(shingles: np.ndarray, offsets: np.ndarray, words: int) -> np.nd
     return np.packbits(flips & 1).view(np.uint64).reshape(sets, words)
 
 
-def _bucket_members(texts: DataFrame, measure: Similarity, shingles: int) -> DataFrame:
+def _bucket_members(texts: DataFrame, profiles: DataFrame, measure: Similarity) -> DataFrame:
     """Buckets of sets, such that any two similar sets share one.
 
     Near copies agree in many cells. All cells with the same first holder make one bucket, so that such sets meet a
     few times and not once per cell.
     """
-    columns = {"key": "long", "id": "long", "size": "int", "spare": "int"}
-    expected = shingles * (2.5 * float(1 / measure.threshold - 1) + 0.05)
-    shared = materialize(repeated_postings(texts, measure.cells, columns, expected))
+    expected = (profiles.agg(F.sum("size")).first()[0] or 0) * (2 * float(1 / measure.threshold - 1) + 0.05)
+    shared = materialize(repeated_postings(texts, measure.postings, {"key": "long", "id": "long"}, expected))
     cells = shared.groupBy("key").agg(F.count("*").alias("holders"), F.min("id").alias("bucket"))
-    sketches = skew_safe_join(shared, cells, ["key"]).groupBy("id", "size", "spare")
-    sketches = sketches.agg(F.sort_array(F.collect_list(F.struct("holders", "key", "bucket"))).alias("cells"))
+    sketches = (
+        skew_safe_join(shared, cells, ["key"])
+        .groupBy("id", F.pmod("key", F.lit(_BANDS)).alias("band"))
+        .agg(F.sort_array(F.collect_list(F.struct("holders", "key", "bucket"))).alias("cells"))
+        .join(profiles.select("id", "size", F.inline("sketches")), ["id", "band"])
+    )
     rarest = F.slice("cells.bucket", 1, F.greatest(F.size("cells") - F.col("spare"), F.lit(0)))
     weight = (F.col("size") + _SET_WEIGHT).alias("weight")
     return materialize(sketches.select(F.explode(F.array_distinct(rarest)).alias("bucket"), "id", weight).distinct())

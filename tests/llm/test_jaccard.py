@@ -60,11 +60,10 @@ def test_sets_at_the_threshold_share_a_cell_whichever_are_left_out(shared, thres
     differing = int(shared / threshold) - shared
     own = data.draw(st.integers(0, differing))
     texts = [range(shared + own), [*range(shared), *range(-differing + own, 0)]]
-    rows = pa.record_batch({"id": [0, 1], "text": [" ".join(map(str, text)) for text in texts]})
-    cells, salt = Similarity(1, threshold).cells(rows), data.draw(st.integers())
-    chosen = [set(), set()]
-    for owner, spare in set(zip(cells["id"].tolist(), cells["spare"].tolist(), strict=True)):
-        keys = cells["key"][(cells["id"] == owner) & (cells["spare"] == spare)].tolist()
+    measure, salt, chosen = Similarity(1, threshold), data.draw(st.integers()), [set(), set()]
+    sketches = measure.sketches(*measure.sets(pa.array([" ".join(map(str, text)) for text in texts])))
+    for sketch, (owner, spare) in enumerate(zip(sketches.text, sketches.spare, strict=True)):
+        keys = sketches.keys[sketches.owners == sketch].tolist()
         chosen[owner] |= set(sorted(keys, key=lambda key: hash((key, salt)))[: len(keys) - spare])
     assert chosen[0] & chosen[1]
 
