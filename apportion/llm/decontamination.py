@@ -27,7 +27,7 @@ from apportion.llm.arrays import (
     span_column,
     struct_column,
 )
-from apportion.llm.frames import SPANS, batched, replace_spans, unused_name, with_fields
+from apportion.llm.frames import SPANS, batched, cut_spans, unused_name, with_fields
 from apportion.llm.text import LETTERS_AND_DIGITS, Words, hash_windows
 from apportion.scratch import materialize
 
@@ -68,7 +68,7 @@ def cut_contamination(
     """All rows of ``docs``, with the spans that ``find_contamination`` finds cut out of ``text``."""
     name = unused_name(docs)
     scanned = _scanned(docs, benchmark, width, broadcast_bytes, name)
-    return scanned.withColumn("text", replace_spans("text", F.col(name)["hit_spans"], lambda span: "")).drop(name)
+    return scanned.withColumn("text", cut_spans("text", F.col(name)["hit_spans"])).drop(name)
 
 
 def _scanned(docs: DataFrame, benchmark: DataFrame, width: int, broadcast_bytes: int, name: str) -> DataFrame:

@@ -6,11 +6,10 @@ import math
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from apportion.llm.text import BATCH_BYTES, text_batches
+from apportion.llm.text import BATCH_BYTES, replace_spans, text_batches
 
 SPANS = "array<struct<start:int,end:int>>"
 # At most this many ids, 16 MB of them, are broadcast. More are joined through a shuffle.
@@ -91,20 +90,6 @@ def attach(rows: DataFrame, key: Sequence[Column], notes: DataFrame) -> DataFram
     return with_note(noted).union(others.withColumn(note.name, F.lit(None).cast(note.dataType)))
 
 
-def replace_spans(text: Column | str, spans: Column | str, replacement: Callable[[dict], str]) -> Column:
-    """``text`` with each of its sorted ``spans`` of characters replaced. Spans may overlap; null stays null."""
-
-    def rewrite(original: str, found: list[dict]) -> str:
-        parts, reached = [], 0
-        for span in found:
-            if span["end"] > reached:
-                parts += [original[reached : span["start"]], replacement(span)]
-                reached = span["end"]
-        return "".join([*parts, original[reached:]])
-
-    def rewrite_all(texts: pa.Array, found: pa.Array) -> pa.Array:
-        touched = pc.greater(found.value_lengths().fill_null(0), 0)
-        changed = map(rewrite, texts.filter(touched).to_pylist(), found.filter(touched).to_pylist())
-        return pc.replace_with_mask(texts, touched, pa.array(changed, texts.type))
-
-    return batched(rewrite_all, "string", text, spans)
+def cut_spans(text: Column | str, spans: Column | str) -> Column:
+    """``text`` without its sorted ``spans`` of characters. Null stays null."""
+    return batched(lambda texts, found: replace_spans(texts, found, lambda span: ""), "string", text, spans)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from apportion.llm.arrays import list_column, struct_column
-from apportion.llm.frames import SPANS, attach, batched, replace_spans, text_key
+from apportion.llm.frames import SPANS, attach, batched, cut_spans, text_key
 from apportion.operators.joins import skew_safe_join
 from apportion.scratch import materialize
 
@@ -55,7 +55,7 @@ def remove_repeated_units(
     spans = materialize(later.agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("removed")))
 
     marked = attach(docs, text_key(), spans).withColumn("removed", F.coalesce("removed", F.array().cast(SPANS)))
-    return marked.withColumn("kept_text", replace_spans("text", "removed", lambda span: ""))
+    return marked.withColumn("kept_text", cut_spans("text", "removed"))
 
 
 def _digested_units(texts: pa.Array, pattern: re.Pattern, min_chars: int) -> pa.Array:

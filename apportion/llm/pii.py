@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import string
 from bisect import bisect_left
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -16,15 +17,15 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from apportion.llm.arrays import GOLDEN, row_of
 from apportion.llm.crf import Crf, fit_crf
-from apportion.llm.frames import batched, replace_spans, sample_by_hash
+from apportion.llm.frames import batched, sample_by_hash
 from apportion.llm.pii_patterns import is_card_number, is_ip_address, pattern_spans
-from apportion.llm.text import Words, alphabet
+from apportion.llm.text import Words, alphabet, replace_spans
 
 Tags = tuple[tuple[str, bool], ...]
 
 _TOKENS = alphabet(string.whitespace + "\"'`,;:=<>[]{}|!?*#$%&", fold_case=False)
 _FEATURE_BITS = 19
-_BATCH_BYTES = 1 << 21
+_BATCH_BYTES = 1 << 20
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "by_pattern": pa.bool_()})
 # The tagger sees shapes only, so it cannot tell these kinds from numbers that just look like them.
 _CHECKS = {"card": is_card_number, "ip": is_ip_address}
@@ -45,17 +46,21 @@ class Tagger:
         Offsets count characters, and spans are sorted by start. Those of ``pattern_spans`` always stay; the tagger
         adds those of its own that overlap none of them. Null and empty texts give an empty array.
         """
-        tags, transitions = self.tags, self.crf.transitions
-        emissions = SparkSession.active().sparkContext.broadcast(self.crf.emissions)
-
-        def find(texts: pa.Array) -> pa.Array:
-            return _personal_data(texts, tags, Crf(emissions.value, transitions))
-
-        return batched(find, f"array<{from_arrow_type(_SPAN).simpleString()}>", text, limit=_BATCH_BYTES)
+        return batched(self._finder(), f"array<{from_arrow_type(_SPAN).simpleString()}>", text, limit=_BATCH_BYTES)
 
     def redacted(self, text: Column | str = "text") -> Column:
         """The text with a placeholder such as ``[EMAIL]`` for each of its ``spans``. Null stays null."""
-        return replace_spans(text, self.spans(text), lambda span: f"[{span['kind'].upper()}]")
+        find = self._finder()
+
+        def redact(texts: pa.Array) -> pa.Array:
+            return replace_spans(texts, find(texts), lambda span: f"[{span['kind'].upper()}]")
+
+        return batched(redact, "string", text, limit=_BATCH_BYTES)
+
+    def _finder(self) -> Callable[[pa.Array], pa.Array]:
+        tags, transitions = self.tags, self.crf.transitions
+        emissions = SparkSession.active().sparkContext.broadcast(self.crf.emissions)
+        return lambda texts: _personal_data(texts, tags, Crf(emissions.value, transitions))
 
 
 def train_tagger(examples: DataFrame, max_examples: int = 20_000) -> Tagger:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -49,6 +49,22 @@ def flat_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def replace_spans(texts: pa.Array, spans: pa.Array, replacement: Callable[[dict], str]) -> pa.Array:
+    """Each text with its sorted ``spans`` of characters replaced. Spans may overlap; null stays null."""
+
+    def rewrite(original: str, found: list[dict]) -> str:
+        parts, reached = [], 0
+        for span in found:
+            if span["end"] > reached:
+                parts += [original[reached : span["start"]], replacement(span)]
+                reached = span["end"]
+        return "".join([*parts, original[reached:]])
+
+    touched = pc.greater(spans.value_lengths().fill_null(0), 0)
+    changed = map(rewrite, texts.filter(touched).to_pylist(), spans.filter(touched).to_pylist())
+    return pc.replace_with_mask(texts, touched, pa.array(changed, texts.type))
+
+
 def hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of all bytes of each range, none of which may be empty."""
     eights, lengths = eight_bytes_from(data), ends - starts
