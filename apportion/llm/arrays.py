@@ -102,6 +102,13 @@ def span_column(offsets: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa
     return list_column(offsets, struct_column(start=pa.array(starts, pa.int32()), end=pa.array(ends, pa.int32())))
 
 
+def merged_spans(spans: pa.Array) -> pa.Array:
+    """Each row's spans as sorted spans that neither overlap nor touch. A null has none."""
+    apart, flat = row_of(list_offsets(spans)) << 32, spans.flatten()
+    starts, ends = merge_ranges(apart + flat.field("start").to_numpy(), apart + flat.field("end").to_numpy())
+    return span_column(np.searchsorted(starts >> 32, np.arange(len(spans) + 1)), starts % (1 << 32), ends % (1 << 32))
+
+
 def flat_values(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """The numbers of all rows of a column of lists, laid end to end. Nulls among floats become NaN."""
     return one_array(lists).flatten().to_numpy(zero_copy_only=False)

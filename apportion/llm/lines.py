@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import re
 import unicodedata
-from functools import partial
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,8 +15,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from apportion.llm.arrays import list_column, struct_column
-from apportion.llm.frames import SPANS, attach, batched, cut_spans, text_key
+from apportion.llm.arrays import merged_spans, struct_column
+from apportion.llm.frames import SPANS, attach, batched, text_bytes, text_key, with_fields
+from apportion.llm.postings import Postings, repeated_postings
+from apportion.llm.text import replace_spans
 from apportion.operators.joins import skew_safe_join
 from apportion.scratch import materialize
 
@@ -22,11 +27,13 @@ _UNITS = {
     "line": re.compile(r"[^\n]+\n?"),
     "paragraph": re.compile(r"(?:^[^\S\n]*+\S[^\n]*\n?)+(?:[^\S\n]*\n)*", re.MULTILINE),
 }
-_DIGEST = ["high", "low"]
+_SENTENCE_END = re.compile(r"[.!?][^\w\s]{0,3}\s+|[。！？]\s*")
+_DIGEST = ["key", "check"]
+_POSTING = dict.fromkeys([*_DIGEST, "id", "version"], "long") | {"unnamed": "boolean", "start": "int", "end": "int"}
 
 
 def remove_repeated_units(
-    docs: DataFrame, unit: str = "line", min_chars: int = 30, rank: Column | None = None
+    docs: DataFrame, unit: str = "line", min_chars: int = 40, rank: Column | None = None, sentences: bool = True
 ) -> DataFrame:
     """Keep the earliest occurrence of each ``line`` or ``paragraph`` in the corpus and remove all later ones.
 
@@ -35,37 +42,74 @@ def remove_repeated_units(
     The earliest has the lowest ``rank``, an expression over ``docs`` such as a crawl date, with nulls last; then the
     lowest ``doc_id``, also with nulls last; then the lowest offset.
 
-    Adds ``kept_text`` and ``removed``, the spans of the removed units in characters of the original text, each with
-    the break that ends it. A null text stays null. Rows with the same id and text are one document and fare alike.
+    A passage that was pasted into the middle of a line makes no line repeat. With ``sentences``, each sentence is
+    therefore a unit as well; a short one is taken together with enough of those before it, and of those after it.
+
+    Adds ``kept_text`` and ``removed``, the maximal removed spans in characters of the original text. A null text
+    stays null. Rows with the same id and text are one document and fare alike.
     """
     if unit not in _UNITS:
         raise ValueError(f"the unit must be one of {', '.join(_UNITS)}")
-    split = partial(_digested_units, pattern=_UNITS[unit], min_chars=max(min_chars, 1))
-    found = batched(split, "array<struct<high:long,low:long,start:int,end:int>>", "text")
-    order = [] if rank is None else [rank.isNull().alias("unranked"), rank.alias("rank")]
-    order = F.struct(*order, F.col("doc_id").isNull().alias("unnamed")).alias("order")
-    # The key is computed before the explode, or each unit would hash its whole text again.
-    keyed = docs.select(order, *text_key(), found.alias("units"))
-    units = materialize(keyed.select("order", "id", "version", F.inline("units")))
-
-    place = F.struct("order", F.struct("id", "version", "start").alias("place"))
-    earliest = units.groupBy(*_DIGEST).agg(F.min(place)["place"].alias("earliest"), F.count("*").alias("occurrences"))
-    later = skew_safe_join(units, earliest.where(F.col("occurrences") > 1), _DIGEST)
-    later = later.where(place["place"] != F.col("earliest")).groupBy("id", "version")
-    spans = materialize(later.agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("removed")))
-
-    marked = attach(docs, text_key(), spans).withColumn("removed", F.coalesce("removed", F.array().cast(SPANS)))
-    return marked.withColumn("kept_text", cut_spans("text", "removed"))
-
-
-def _digested_units(texts: pa.Array, pattern: re.Pattern, min_chars: int) -> pa.Array:
-    digests, edges, offsets = [], [], [0]
-    for text in texts.to_pylist():
-        for match in pattern.finditer(text or ""):
-            plain = " ".join(unicodedata.normalize("NFKC", match[0]).casefold().split())
-            if len(plain) >= min_chars:
-                digests.append(xxhash.xxh3_128_digest(plain.encode()))
-                edges += match.span()
-        offsets.append(len(digests))
-    halves, edges = np.frombuffer(b"".join(digests), np.int64), np.array(edges, np.int32)
-    return list_column(offsets, struct_column(high=halves[::2], low=halves[1::2], start=edges[::2], end=edges[1::2]))
+    splitter = Splitter(_UNITS[unit], max(min_chars, 1), sentences)
+    texts = docs.select(*text_key(), F.col("doc_id").isNull().alias("unnamed"), "text")
+    units, order = repeated_postings(texts, splitter.postings, _POSTING, text_bytes(docs) / 40), ["unnamed"]
+    if rank is not None:
+        ranks = docs.groupBy(*text_key()).agg(F.min(rank).alias("rank"))
+        units, order = units.join(ranks, ["id", "version"]), [F.col("rank").isNull(), "rank", *order]
+    units = materialize(units).withColumn("place", F.struct("id", "version", "start"))
+
+    first_place = F.min(F.struct(*order, "place"))["place"].alias("earliest")
+    later = skew_safe_join(units, units.groupBy(*_DIGEST).agg(first_place), _DIGEST).where("place != earliest")
+    spans = later.groupBy("id", "version").agg(F.collect_set(F.struct("start", "end")).alias("removed"))
+    cut = batched(_cut_out, f"removed {SPANS}, kept_text string", "text", "removed")
+    return with_fields(attach(docs, text_key(), materialize(spans)), cut)
+
+
+@dataclass(frozen=True)
+class Splitter:
+    """Cuts texts into the units that ``pattern`` matches and, if asked, into runs of ``sentences`` within those."""
+
+    pattern: re.Pattern
+    min_chars: int
+    sentences: bool
+
+    def postings(self, rows: pa.RecordBatch) -> Postings:
+        digests, edges, counts = bytearray(), [], np.zeros(len(rows), np.int64)
+        for row, text in enumerate(rows["text"].to_pylist()):
+            before = len(edges)
+            for plain, start, end in self.units(text or ""):
+                digests += xxhash.xxh3_128_digest(plain.encode())
+                edges.append((start, end))
+            counts[row] = len(edges) - before
+        key, check = np.frombuffer(digests, np.int64).reshape(-1, 2).T
+        start, end = np.array(edges, np.int32).reshape(-1, 2).T
+        owners = {name: np.repeat(rows[name], counts) for name in ("id", "version", "unnamed")}
+        return {"key": key, "check": check, **owners, "start": start, "end": end}
+
+    def units(self, text: str) -> Iterator[tuple[str, int, int]]:
+        """The plain form, start and end of each unit that is long enough."""
+        for match in self.pattern.finditer(text):
+            if len(plain := _plain(match[0])) >= self.min_chars:
+                yield plain, *match.span()
+                if self.sentences:
+                    yield from self._sentence_runs(text, match.start(), match.start() + len(match[0].rstrip()))
+
+    def _sentence_runs(self, text: str, start: int, end: int) -> Iterator[tuple[str, int, int]]:
+        """The shortest runs that are long enough and begin or end with each sentence, other than the whole."""
+        edges = [start, *(stop.end() for stop in _SENTENCE_END.finditer(text, start, end - 1)), end]
+        plain = [_plain(text[first:last]) for first, last in pairwise(edges)]
+        reached, needed = list(accumulate((len(sentence) + 1 for sentence in plain), initial=0)), self.min_chars + 1
+        runs = {(first, bisect_left(reached, before + needed)) for first, before in enumerate(reached)}
+        runs |= {(bisect_right(reached, through - needed) - 1, last) for last, through in enumerate(reached)}
+        for first, last in sorted(runs):
+            if first >= 0 and last <= len(plain) and last - first < len(plain):
+                yield " ".join(plain[first:last]), edges[first], edges[last]
+
+
+def _plain(text: str) -> str:
+    return " ".join(unicodedata.normalize("NFKC", text).casefold().split())
+
+
+def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    removed = merged_spans(spans)
+    return struct_column(removed=removed, kept_text=replace_spans(texts, removed, lambda span: ""))

@@ -64,7 +64,7 @@ def jaccard_classes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document without the lines that came earlier in the corpus, and where in its text they stood."""
+    """Each document without the lines and sentences that came earlier in the corpus, and where they stood."""
     return remove_repeated_units(read(spark, folder, "documents").select("doc_id", "text")).select(
         "doc_id",
         _covered("removed").alias("n_removed"),

@@ -27,11 +27,10 @@ from apportion.llm.arrays import (
     batches_of,
     eight_bytes_from,
     list_offsets,
-    merge_ranges,
+    merged_spans,
     mix,
     row_of,
     run_offsets,
-    span_column,
     struct_column,
 )
 from apportion.llm.frames import SPANS, attach, batched, shard_count, split_by_ids, text_bytes, text_key, with_fields
@@ -193,7 +192,7 @@ def _spans_of_pieces(pieces: DataFrame, anchors: Anchors, shard_bytes: int) -> D
     as_texts = materialize(heavy.select("digest", "key", "text").toDF("id", "version", "text").hint("rebalance"))
     finer = _repeated_spans(as_texts, anchors.longer(), shard_bytes).groupBy("version", "id")
     finer = finer.agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    merged = F.arrow_udf(_merged_spans, SPANS)("spans")
+    merged = F.arrow_udf(merged_spans, SPANS)("spans")
     return sorted_in_shards(light).union(materialize(finer.select("version", "id", F.inline(merged))))
 
 
@@ -214,15 +213,8 @@ def _repeats_in_shard(shard: pa.Table, window: int) -> pa.Table:
     return found.append_column("end", pa.array(last + window - begin, pa.int32()))
 
 
-def _merged_spans(spans: pa.Array) -> pa.Array:
-    """Each row's spans as sorted spans that neither overlap nor touch."""
-    apart, flat = row_of(list_offsets(spans)) << 32, spans.flatten()
-    starts, ends = merge_ranges(apart + flat.field("start").to_numpy(), apart + flat.field("end").to_numpy())
-    return span_column(np.searchsorted(starts >> 32, np.arange(len(spans) + 1)), starts % (1 << 32), ends % (1 << 32))
-
-
 def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    removed, kept = _merged_spans(spans), []
+    removed, kept = merged_spans(spans), []
     for text, gone in zip(texts.cast(pa.large_binary()).fill_null(b"").to_pylist(), removed.to_pylist(), strict=True):
         edges = [0, *(edge for span in gone for edge in (span["start"], span["end"])), len(text)]
         kept.append(b"".join(text[start:end] for start, end in zip(edges[::2], edges[1::2], strict=True)))

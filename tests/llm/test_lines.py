@@ -20,8 +20,9 @@ def test_the_first_occurrence_stays_and_offsets_point_into_the_original(spark):
         start, removed, kept = 0, [], ""
         for line in (text or "").split("\n"):
             plain, end = " ".join(line.lower().split()), min(start + len(line) + 1, len(text or ""))
-            if len(plain) >= 30 and plain in seen:
-                removed.append({"start": start, "end": end})
+            if len(plain) >= 40 and plain in seen:
+                touches = removed and removed[-1]["end"] == start
+                removed.append({"start": removed.pop()["start"] if touches else start, "end": end})
             elif text:
                 kept += text[start:end]
             seen.add(plain)
@@ -51,6 +52,14 @@ def test_paragraphs_go_by_rank_then_id_with_nulls_last(spark):
     ]
 
 
+def test_a_passage_within_a_line_goes_sentence_by_sentence(spark):
+    passage = "Yes. This sentence is long enough to count all alone. No. It is short. So is this one! Done."
+    texts = [f"First. {passage} Its own end", f"Second.  {passage.upper()}\nYes. No. Done.", "It is short. Done. " * 2]
+    docs = frame(spark, enumerate(texts))
+    assert values(remove_repeated_units(docs), "kept_text") == sorted([texts[0], "Second.  \nYes. No. Done.", texts[2]])
+    assert values(remove_repeated_units(docs, sentences=False), "kept_text") == sorted(texts)
+
+
 def test_an_empty_table_and_an_unknown_unit(spark):
     assert records(remove_repeated_units(frame(spark, []))) == []
     with pytest.raises(ValueError, match="unit"):
