@@ -62,8 +62,7 @@ def reallocate_after_entry_edits(store: Store, edits: DataFrame) -> RunCounts:
     with store.transaction() as changes:
         is_near = Reach.of(edits, "cost_entry_id").covers("id")
         earlier = latest_edits(changes, TRACED_ENTRIES).where(is_near)
-        stored = changes.read(TRACED_ENTRIES).where(is_near)
-        known = stored.union(earlier.where("is_deleted").select(*stored.columns))
+        known = _with_deleted(changes.read(TRACED_ENTRIES).where(is_near), earlier, ("id",))
         screened = materialize(edit_logs.screen_entry_edits(edits, known, changes.centers))
         _quarantine_once(changes, ENTRY_EDITS, screened)
 
@@ -75,15 +74,19 @@ def reallocate_after_entry_edits(store: Store, edits: DataFrame) -> RunCounts:
 def _edit_rules(changes: Transaction, edits: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Return the updated rules in their new form, and the decisions."""
     earlier = latest_edits(changes, RULES)
-    # A deleted rule cannot come back once a newly loaded one has taken its key.
-    deleted = earlier.where("is_deleted").join(changes.rules, list(RULES.key), "left_anti")
-    known = changes.rules.unionByName(deleted.select(*RULES.columns))
+    known = _with_deleted(changes.rules, earlier, RULES.key)
     screened = materialize(edit_logs.screen_rule_edits(edits, known))
     _quarantine_once(changes, RULE_EDITS, screened)
     decisions = _later_than(earlier, edit_logs.rule_decisions(screened))
     return _apply(changes, RULES, known, decisions)[1], decisions
 
 
+def _with_deleted(stored: DataFrame, earlier: DataFrame, key: tuple[str, ...]) -> DataFrame:
+    """Add the deleted rows that an update may bring back: those whose ``key`` no newer row has taken since."""
+    newest = earlier.where("is_deleted").groupBy(*key).agg(F.max_by(F.struct(*stored.columns), "id").alias("row"))
+    return stored.union(newest.join(stored, list(key), "left_anti").select("row.*"))
+
+
 def _later_than(earlier: DataFrame, decisions: DataFrame) -> DataFrame:
     ranks = earlier.select("id", F.struct("edited_at", "edit_id").alias("decided"))
     later = decisions.join(ranks, "id", "left").where(F.col("decided").isNull() | (F.col("rank") > F.col("decided")))
