@@ -32,6 +32,8 @@ TUNING = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Adaptive execution describes the whole plan anew after every stage, and the default format is slow to render.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 

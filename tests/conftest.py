@@ -14,7 +14,13 @@ from tests.builders import write_tables
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"}
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.ui.showConsoleProgress": "false",
+        # Thousands of tiny jobs gain nothing from the optimizing compiler, which would take the cores from them.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.memory": "4g",
+    }
     # Two attempts per task let the tests lose one.
     session = build_session("local[*, 2]", settings)
     session.sparkContext.setLogLevel("ERROR")
