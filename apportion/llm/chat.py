@@ -14,20 +14,22 @@ from urllib.parse import unquote_plus
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from apportion.llm.arrays import batches_of, list_offsets, offsets_of, ranges, span_column
-from apportion.llm.frames import SPANS
+from apportion.llm.frames import SPANS, split_by_ids
 from apportion.llm.text import BATCH_BYTES, flat_bytes
+from apportion.scratch import materialize
 
+TURNS_PER_PART = 1024
 TURN_START, ROLE_END, TURN_END = "<|im_start|>", "\n", "<|im_end|>\n"
 _TURN = re.compile(f"{re.escape(TURN_START)}(.*?){ROLE_END}(.*?){re.escape(TURN_END)}", re.DOTALL)
 _ESCAPED = re.compile(r"<\\(\\*+)\|")
 
 
 def format_conversations(
-    turns: DataFrame, loss_roles: Sequence[str] = ("assistant",), turns_per_part: int = 1024
+    turns: DataFrame, loss_roles: Sequence[str] = ("assistant",), turns_per_part: int = TURNS_PER_PART
 ) -> DataFrame:
     """Render ``turns`` (``conv_id``, ``turn``, ``role``, ``text``); other columns are ignored.
 
@@ -39,7 +41,7 @@ def format_conversations(
     Null roles and texts are empty. Turns without a number come last, and ties go by role, then text. Repeated rows
     are rendered as often as they occur. Rows without a ``conv_id`` form one conversation.
     """
-    section = F.call_function("div", F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1)), F.lit(turns_per_part))
+    section = _section(turns_per_part)
     plain = turns.select("conv_id", "turn", *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")))
     in_order = Window.partitionBy("conv_id", "section").orderBy(F.asc_nulls_last("turn"), "role", "text")
     numbered = plain.withColumn("section", section).withColumn("place", F.row_number().over(in_order) - 1)
@@ -56,6 +58,17 @@ def format_conversations(
     return parts.select("conv_id", F.array("section", "piece").alias("part"), "turns").mapInArrow(_rendered, schema)
 
 
+def split_long_conversations(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) -> tuple[DataFrame, DataFrame]:
+    """The turns of conversations that may be rendered in several parts, and of those that are sure to be one row.
+
+    Only ids and turn numbers are read to tell them apart. Rows without a ``conv_id`` stay together.
+    """
+    key, section = F.xxhash64("conv_id"), _section(turns_per_part)
+    in_parts = (F.count("*") > turns_per_part) | (F.min(section) < F.max(section))
+    conversations = turns.select(key.alias("key"), "turn").groupBy("key").agg(in_parts.alias("in_parts"))
+    return split_by_ids(turns, key, materialize(conversations.where("in_parts").select("key")))
+
+
 def read_turns(formatted: str) -> list[tuple[str, str]]:
     """The roles and texts that ``formatted`` was rendered from."""
     return [(unquote_plus(role), unescape(text)) for role, text in _TURN.findall(formatted)]
@@ -65,6 +78,10 @@ def unescape(text: str) -> str:
     return _ESCAPED.sub(r"<\1|", text)
 
 
+def _section(turns_per_part: int) -> Column:
+    return F.call_function("div", F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1)), F.lit(turns_per_part))
+
+
 def _rendered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         turns, by_row = batch["turns"].flatten(), list_offsets(batch["turns"])

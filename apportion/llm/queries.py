@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from apportion.llm.chat import read_turns, unescape
+from apportion.llm.chat import TURNS_PER_PART, format_conversations, read_turns, split_long_conversations, unescape
 from apportion.llm.decontamination import find_contamination
 from apportion.llm.embeddings import near_duplicate_vectors
 from apportion.llm.jaccard import similarity_classes
@@ -109,17 +109,14 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
 
     A digest takes a conversation's parts in order, but one at a time, so that memory does not grow with its length.
     """
-    digests = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
-    schema = StructType([formatted.schema["conv_id"], *StructType.fromDDL(digests)])
-    row_type = pa.struct(to_arrow_schema(schema))
+    return _digested(formatted.repartition("conv_id").sortWithinPartitions("conv_id", "part"))
 
-    def digested(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (part for batch in batches for part in batch.to_pylist())
-        rows = ((conv_id, *_digests(own)) for conv_id, own in groupby(parts, itemgetter("conv_id")))
-        while some := list(islice(rows, 10_000)):
-            yield pa.RecordBatch.from_struct_array(pa.array(some, row_type))
 
-    return formatted.repartition("conv_id").sortWithinPartitions("conv_id", "part").mapInArrow(digested, schema)
+def round_trip_digests(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+    """Format ``turns`` and give their ``conversation_digests``. Only conversations in parts are shuffled again."""
+    long, short = split_long_conversations(turns, turns_per_part)
+    in_parts, whole = (format_conversations(some, turns_per_part=turns_per_part) for some in (long, short))
+    return conversation_digests(in_parts).union(_digested(whole))
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -146,6 +143,21 @@ def _covered(spans: str) -> Column:
     return F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
 
 
+def _digested(formatted: DataFrame) -> DataFrame:
+    """The parts of each conversation have to follow each other in one partition."""
+    digests = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+    schema = StructType([formatted.schema["conv_id"], *StructType.fromDDL(digests)])
+    row_type = pa.struct(to_arrow_schema(schema))
+
+    def digested(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (part for batch in batches for part in batch.to_pylist())
+        rows = ((conv_id, *_digests(own)) for conv_id, own in groupby(parts, itemgetter("conv_id")))
+        while some := list(islice(rows, 10_000)):
+            yield pa.RecordBatch.from_struct_array(pa.array(some, row_type))
+
+    return formatted.mapInArrow(digested, schema)
+
+
 def _digests(parts: Iterator[dict]) -> tuple[int, str, int, str, int]:
     turns, loss = sha256(), sha256()
     n_turns = loss_chars = formatted_chars = 0

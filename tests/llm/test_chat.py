@@ -3,9 +3,10 @@
 from hashlib import sha256
 from random import Random
 
-from apportion.llm.chat import TURN_START, format_conversations, read_turns
-from apportion.llm.queries import conversation_digests
+from apportion.llm.chat import TURN_START, format_conversations, read_turns, split_long_conversations
+from apportion.llm.queries import conversation_digests, round_trip_digests
 from tests.llm.corpus import ODD_TEXTS, frame, records, with_clashing_columns
+from tests.support import values
 
 TURNS = "conv_id long, turn long, role string, text string"
 
@@ -55,5 +56,15 @@ def test_any_turns_come_back_as_they_went_in(spark):
         }
 
 
+def test_only_conversations_in_parts_are_gathered_for_their_digests(spark):
+    numbers = {1: [0, 1, 2, 3], 2: [3, 4], 3: [0] * 5, 4: [None, None], 5: [0, None], 6: [8, 11], None: [9, 0, 5]}
+    rows = [(conv_id, turn, "assistant", f"<|{turn}") for conv_id, own in numbers.items() for turn in own]
+    turns = with_clashing_columns(frame(spark, [*rows, (7, None, None, None)], TURNS))
+    long, short = ({row["conv_id"] for row in records(some)} for some in split_long_conversations(turns, 4))
+    assert (long, short) == ({2, 3, 5, None}, {1, 4, 6, 7})
+    assert values(round_trip_digests(turns, 4)) == values(conversation_digests(format_conversations(turns)))
+
+
 def test_an_empty_table_has_no_conversations(spark):
     assert records(conversation_digests(format_conversations(frame(spark, [], TURNS)))) == []
+    assert records(round_trip_digests(frame(spark, [], TURNS))) == []
