@@ -5,6 +5,9 @@ search in metric spaces using inverted files", 2008). Each vector is described b
 posted to the inverted lists of the first few. Two vectors of one list are candidates if they share two of those first
 pivots and enough of the whole description. The cosine of candidates is then computed exactly.
 
+The lists hold no vectors, only codes of four bits per dimension with the angle by which each is off. These rule out
+nearly all candidates and never a link, so a vector travels in full only to where it is likely to have one.
+
 The lists of single pivots grow with the root of the number of vectors. From some millions of vectors on, there is a
 list for every two pivots instead. That yields the same candidates from lists that each fit one task.
 
@@ -24,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from apportion.llm.arrays import flat_values, list_column, list_offsets, one_array, struct_column
+from apportion.llm.arrays import flat_values, list_column, list_offsets, offsets_of, one_array, struct_column
 from apportion.llm.frames import sample_by_hash
 from apportion.llm.tiles import TILE, deal_to_tiles, tile_sides
 from apportion.operators.graph import connected_components, smallest_reachable, with_component
@@ -36,6 +39,9 @@ ReferencePoints = dict[int, tuple[np.ndarray, np.ndarray]]
 
 _NUMBERS_PER_STEP = 1 << 20
 _PIVOT_NUMBERS = 1 << 21
+# The error of a code is counted in these parts of a radian.
+_ERROR_UNIT = 1 / 256
+_DESCRIPTION = "pivots array<int>, family long, code array<byte>, error int"
 
 
 @dataclass(frozen=True)
@@ -89,12 +95,18 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9, index: Pi
     def describe(embeddings: pa.Array) -> pa.Array:
         return _described(embeddings, points.value, threshold, index.described_by)
 
-    description = F.arrow_udf(describe, "pivots array<int>, family long")("embedding").alias("description")
-    described = materialize(usable.select("*", description).select("id", "embedding", "description.*"))
+    description = F.arrow_udf(describe, _DESCRIPTION)("embedding").alias("description")
+    described = usable.select("id", F.size("embedding").alias("length"), description)
+    described = materialize(described.select("id", "length", "description.*"))
+    if min(pivots, index.max_sample) <= 1 << 15:
+        described = described.withColumn("pivots", F.col("pivots").cast("array<short>"))
 
     lists = F.explode(_lists(index.posted_to, per_list)).alias("bucket")
-    members = described.select(lists, "id", "family", F.lit(1).alias("weight"))
-    tiles = deal_to_tiles(members, index.block_size).join(described.drop("family"), "id").groupBy(*TILE)
+    listed = deal_to_tiles(described.select("*", lists, F.lit(1).alias("weight")).drop("length"), index.block_size)
+    suspects = listed.groupBy(*TILE).applyInArrow(
+        lambda tile: _suspects(tile, threshold, index, per_list), listed.drop("code", "error").schema
+    )
+    tiles = materialize(suspects).join(usable, "id").groupBy(*TILE)
     found = tiles.applyInArrow(lambda tile: _links(tile, threshold, index, per_list), "id long, links long, root long")
     found = materialize(found)
 
@@ -119,7 +131,7 @@ def _lists(posted_to: int, per_list: int) -> Column:
     posted = F.array_sort(F.slice("pivots", 1, posted_to))
 
     def number(first: Column, last: Column) -> Column:
-        return (F.size("embedding").cast("long") * _PIVOT_NUMBERS + first) * _PIVOT_NUMBERS + last
+        return (F.col("length").cast("long") * _PIVOT_NUMBERS + first) * _PIVOT_NUMBERS + last
 
     def with_later(first: Column, place: Column) -> Column:
         return F.transform(F.slice(posted, place + 2, posted_to), lambda last: number(first, last))
@@ -173,13 +185,33 @@ def _clique_cosine(threshold: float) -> float:
     return math.sqrt((1 + threshold) / 2) + 1e-9
 
 
+def _angles(cosines: np.ndarray) -> np.ndarray:
+    return np.arccos(np.clip(cosines, -1, 1))
+
+
+def _encoded(directions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Unit vectors scaled and rounded to -7 to 7, two numbers to a byte, and an upper bound on each one's error."""
+    levels = np.rint(7 * directions / np.abs(directions).max(axis=1, keepdims=True))
+    error = _angles(np.einsum("ij,ij->i", levels, directions) / np.linalg.norm(levels, axis=1))
+    halves = np.pad(levels, ((0, 0), (0, levels.shape[1] % 2))).astype(np.int8)
+    return (halves[:, ::2] << 4) | (halves[:, 1::2] & 15), np.ceil((error + 1e-5) / _ERROR_UNIT)
+
+
+def _decoded(codes: np.ndarray) -> np.ndarray:
+    """The rounded vectors, with the even dimensions first, which changes no angle between them."""
+    return np.hstack([codes >> 4, (codes << 4) >> 4]).astype(np.float64)
+
+
 def _described(embeddings: pa.Array, points: ReferencePoints, threshold: float, described_by: int) -> pa.Array:
-    """Each vector's nearest ``pivots`` in order, and as its ``family`` the center whose clique it is in, if any.
+    """Each vector's nearest ``pivots`` in order, its ``code`` and ``error``, and as ``family`` its clique, if any.
 
     Vectors of a length that the sample lacks share a single list.
     """
     nearest, family = np.full((len(embeddings), described_by), -1, np.int32), np.full(len(embeddings), -1)
+    code_offsets = offsets_of((np.diff(list_offsets(embeddings)) + 1) // 2)
+    codes, error = np.empty(code_offsets[-1], np.int8), np.empty(len(embeddings), np.int32)
     for length, rows, directions in _directions(embeddings):
+        codes[code_offsets[rows, None] + np.arange((length + 1) // 2)], error[rows] = _encoded(directions)
         pivots, centers = points.get(length, (directions[:1], directions[:0]))
         count, step = min(described_by, len(pivots)), _NUMBERS_PER_STEP // len(pivots) + 1
         for some in (slice(first, first + step) for first in range(0, len(rows), step)):
@@ -189,8 +221,12 @@ def _described(embeddings: pa.Array, points: ReferencePoints, threshold: float,
             nearest[rows[some], :count] = np.take_along_axis(closest, order, axis=1)
             member, center = np.nonzero(directions[some] @ centers.T >= _clique_cosine(threshold))
             family[rows[some][member]] = (length << 32) + center
-    offsets = np.append(0, np.cumsum((nearest >= 0).sum(axis=1)))
-    return struct_column(pivots=list_column(offsets, nearest[nearest >= 0]), family=pa.array(family, mask=family < 0))
+    return struct_column(
+        pivots=list_column(offsets_of((nearest >= 0).sum(axis=1)), nearest[nearest >= 0]),
+        family=pa.array(family, mask=family < 0),
+        code=list_column(code_offsets, codes),
+        error=error,
+    )
 
 
 def _shared_pivots(left: np.ndarray, right: np.ndarray, below: float = math.inf) -> np.ndarray:
@@ -201,8 +237,8 @@ def _shared_pivots(left: np.ndarray, right: np.ndarray, below: float = math.inf)
     return sum(lists[column] for column in local[: len(left)].T)
 
 
-def _links(tile: pa.Table, threshold: float, index: PivotIndex, per_list: int) -> pa.Table:
-    """Each linked vector of a tile with its number of ``links`` there, and a ``root`` that they connect it with."""
+def _candidates(tile: pa.Table, index: PivotIndex, per_list: int) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of a tile's rows that share enough pivots, count in its list, and are not of one clique."""
     left, right = tile_sides(tile)
     pivots, family = flat_values(tile["pivots"]).reshape(len(tile), -1), tile["family"].fill_null(-1).to_numpy()
     posted, known = pivots[:, : index.posted_to], pivots.shape[1]
@@ -212,14 +248,29 @@ def _links(tile: pa.Table, threshold: float, index: PivotIndex, per_list: int) -
     candidates &= _shared_pivots(posted[left], posted[right], below=last_pivot) == min(per_list, known) - 1
     candidates &= (family[left, None] != family[right]) | (family[right] < 0)
     rows, columns = np.nonzero(np.triu(candidates, 1) if left is right else candidates)
-    a, b = left[rows], right[columns]
+    return left[rows], right[columns]
+
 
-    matrix = _matrix(tile["embedding"])
-    squares, linked = np.einsum("ij,ij->i", matrix, matrix), np.zeros(len(a), bool)
+def _cosines(matrix: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    squares, products = np.einsum("ij,ij->i", matrix, matrix), np.empty(len(a))
     step = _NUMBERS_PER_STEP // matrix.shape[1] + 1
     for some in (slice(first, first + step) for first in range(0, len(a), step)):
-        products = np.einsum("ij,ij->i", matrix[a[some]], matrix[b[some]])
-        linked[some] = products / np.sqrt(squares[a[some]] * squares[b[some]]) >= threshold
+        products[some] = np.einsum("ij,ij->i", matrix[a[some]], matrix[b[some]])
+    return products / np.sqrt(squares[a] * squares[b])
+
+
+def _suspects(tile: pa.Table, threshold: float, index: PivotIndex, per_list: int) -> pa.Table:
+    """The rows of a tile with a candidate that the codes cannot rule out, by the triangle inequality for angles."""
+    a, b = _candidates(tile, index, per_list)
+    rough, error = _decoded(flat_values(tile["code"]).reshape(len(tile), -1)), tile["error"].to_numpy()
+    close = _angles(_cosines(rough, a, b)) <= math.acos(threshold) + (error[a] + error[b]) * _ERROR_UNIT
+    return tile.drop_columns(["code", "error"]).take(np.union1d(a[close], b[close]))
+
+
+def _links(tile: pa.Table, threshold: float, index: PivotIndex, per_list: int) -> pa.Table:
+    """Each linked vector of a tile with its number of ``links`` there, and a ``root`` that they connect it with."""
+    a, b = _candidates(tile, index, per_list)
+    linked = _cosines(_matrix(tile["embedding"]), a, b) >= threshold
     a, b, ids = a[linked], b[linked], tile["id"].to_numpy()
     links = np.bincount(np.append(a, b), minlength=len(ids))
     return pa.table({"id": ids, "links": links, "root": ids[smallest_reachable(len(ids), a, b)]}).filter(links > 0)

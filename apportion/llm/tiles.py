@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from apportion.operators.joins import skew_safe_join
+from apportion.scratch import materialize
 
 TILE = ["bucket", "low", "high"]
 
@@ -19,6 +20,7 @@ def deal_to_tiles(members: DataFrame, capacity: int) -> DataFrame:
     ``block`` tells which one a member is in. Members with the same ``family``, which may be null, are known to belong
     together. A bucket's largest family gets blocks of its own that meet only those of the rest, so a huge group of
     copies costs work in proportion to its size. Any other two members of a bucket meet in exactly one tile.
+    Further columns go along with their member.
     """
     families = members.groupBy("bucket", "family").agg(F.sum("weight").alias("weight"))
     largest = F.max(F.when(F.col("family").isNotNull(), F.struct("weight", "family")))
@@ -28,15 +30,17 @@ def deal_to_tiles(members: DataFrame, capacity: int) -> DataFrame:
         F.ceil(core_weight / capacity).alias("core_blocks"),
         F.ceil((F.sum("weight") - core_weight) / capacity).alias("rest_blocks"),
     )
+    # Stored, the layouts have a known size, and the members need no shuffle to meet few of them.
+    layouts = materialize(layouts.where(F.col("rest_blocks") > 0))
 
     core, rest, spread = F.col("core_blocks"), F.col("rest_blocks"), F.xxhash64("id")
     in_core = F.coalesce(F.col("family") == F.col("core"), F.lit(False))
     return (
-        skew_safe_join(members, layouts.where(rest > 0), ["bucket"])
+        skew_safe_join(members, layouts, ["bucket"])
         .withColumn("block", F.when(in_core, rest + F.pmod(spread, core)).otherwise(F.pmod(spread, rest)))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.when(in_core, rest).otherwise(rest + core) - 1)))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .select(*TILE, "block", "id", "family")
+        .select(*TILE, "block", *members.drop("bucket", "weight").columns)
     )
 
 

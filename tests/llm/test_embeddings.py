@@ -54,6 +54,18 @@ def test_recall_at_the_very_threshold_and_no_link_below_it(spark, dimensions):
     assert links.sum() >= 0.97 * true_links.sum()
 
 
+def test_codes_lose_no_link_even_where_one_dimension_drowns_the_others(spark):
+    random = np.random.default_rng(19)
+    originals = random.normal(size=(300, 257))
+    originals[np.arange(300), random.integers(257, size=300)] = random.uniform(-60, 60, size=300)
+    originals = unit(originals)
+    matrix = np.vstack([originals, *(at_cosine(random, originals, cosine) for cosine in (0.900001, 0.899999))])
+    # With a single pivot every pair is a candidate, so only the codes could lose one.
+    index = PivotIndex(max_sample=1, block_size=300)
+    found = near_duplicate_vectors(frame(spark, enumerate(matrix.tolist()), VECTORS), index=index)
+    assert values(found) == brute_force(matrix)
+
+
 def test_large_groups_and_chains_have_exact_counts(spark, either_layout):
     random = np.random.default_rng(17)
     centers, chain = unit(random.normal(size=(3, 32))), [unit(random.normal(size=(1, 32)))]
