@@ -47,15 +47,17 @@ def add_shares(changes: Transaction, shares: DataFrame, entries: Reach) -> int:
     return changes.insert(MONTHLY_LEDGER, missing_shares(shares, entries.read(changes, LEDGER, "cost_entry_id")))
 
 
-def remove_shares(changes: Transaction, entries: DataFrame) -> int:
-    """Delete every ledger row of ``entries``. Return the number deleted."""
-    reach, ids = Reach.of(entries, "id", "incurred_on"), entries.select(F.col("id").alias("cost_entry_id"))
+def remove_shares(changes: Transaction, entries: DataFrame, reach: Reach | None = None) -> int:
+    """Delete every ledger row of ``entries``, whose ``reach`` may be known already. Return the number deleted."""
+    reach, ids = reach or Reach.of(entries, "id", "incurred_on"), entries.select(F.col("id").alias("cost_entry_id"))
     return changes.delete(MONTHLY_LEDGER, ids, reach.months, reach.covers("cost_entry_id"))
 
 
-def replace_shares(changes: Transaction, entries: DataFrame, shares: DataFrame) -> RunCounts:
+def replace_shares(
+    changes: Transaction, entries: DataFrame, shares: DataFrame, reach: Reach | None = None
+) -> RunCounts:
     """Delete every ledger row of ``entries``, and insert ``shares``, which are computed meanwhile."""
-    steps = partial(remove_shares, changes, entries), partial(stage, MONTHLY_LEDGER, shares)
+    steps = partial(remove_shares, changes, entries, reach), partial(stage, MONTHLY_LEDGER, shares)
     deleted, staged = side_by_side(changes.spark, *steps)
     return RunCounts(deleted, changes.insert(MONTHLY_LEDGER, staged))
 
@@ -138,9 +140,15 @@ def recalculate_allocations(store: Store, period: DateRange) -> RunCounts:
     """
     with store.transaction() as changes:
         entries = entries_in(changes.read(ENTRIES, period.months()), period)
-        if conflicts := allocation_conflicts(entries, changes.rules, period).count():
+        conflicts, shares, reach = side_by_side(
+            store.spark,
+            lambda: allocation_conflicts(entries, changes.rules, period).count(),
+            partial(due_shares, entries, changes.rules, period),
+            partial(Reach.of, entries, "id", "incurred_on"),
+        )
+        if conflicts:
             raise RuleConflict(f"cannot recalculate {period}: {conflicts} shares are claimed by several rules")
-        return replace_shares(changes, entries, due_shares(entries, changes.rules, period))
+        return replace_shares(changes, entries, shares, reach)
 
 
 def backfill_allocations(store: Store, run: str, months_per_step: int = 1, max_steps: int | None = None) -> list[date]:

@@ -51,20 +51,22 @@ def load_feed(changes: Transaction, feed: Feed, lines: DataFrame, strict: bool =
     If ``strict``, an invalid line fails the load before the store is touched; an unknown name never does.
     """
     screened = materialize(screen(lines, feed, changes))
-    verdicts = Counter(dict(screened.groupBy("verdict").count().collect()))
-    if strict and verdicts[REJECTED]:
-        first = screened.where(F.col("verdict") == REJECTED).orderBy("line_id").first()
-        example = f"line {first.line_id} has {first.reason}"
-        raise RejectedLines(f"{feed.name} has {verdicts[REJECTED]} invalid lines; {example}")
+    rejected = screened.where(F.col("verdict") == REJECTED)
+    if strict and (invalid := rejected.count()):
+        first = rejected.orderBy("line_id").first()
+        raise RejectedLines(f"{feed.name} has {invalid} invalid lines; line {first.line_id} has {first.reason}")
+
+    def count_and_quarantine() -> Counter[str]:
+        counts = Counter(dict(screened.groupBy("verdict").count().collect()))
+        if counts[REJECTED] or counts[UNRESOLVED]:
+            quarantine(changes, feed, screened)
+        return counts
 
     rows = new_rows(screened, feed, changes.read(feed.target))
     if feed.target is RULES:
         # Of overlapping rules the lowest id wins, so their ids must follow the order of the lines.
         rows = rows.orderBy("line_id")
-    writes = [partial(changes.insert, feed.target, rows)]
-    if verdicts[REJECTED] or verdicts[UNRESOLVED]:
-        writes.append(partial(quarantine, changes, feed, screened))
-    inserted = side_by_side(changes.spark, *writes)[0]
+    inserted, verdicts = side_by_side(changes.spark, partial(changes.insert, feed.target, rows), count_and_quarantine)
     return LoadCounts(verdicts.total(), verdicts[UNRESOLVED], verdicts[REJECTED], verdicts[VALID] - inserted, inserted)
 
 
