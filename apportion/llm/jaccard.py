@@ -10,11 +10,13 @@ most k shingles; by the pigeonhole principle they agree in one of any k + 1 cell
    that boilerplate fills are too frequent to be chosen.
 3. Sets that meet are screened by the Hamming distance of sketches with one bit per cell, and then compared in full.
 
-No similar pair is missed. Shingles are compared by 64-bit hashes.
+No similar pair is missed. Shingles are compared by 64-bit hashes. ``similarity_classes`` verifies just enough pairs to
+connect each class, while ``similarity_join`` gives every pair of different sets, and each document's number of links.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import pairwise
@@ -28,8 +30,11 @@ from pyspark.sql import functions as F
 from apportion.llm.arrays import (
     bucket_of,
     find_sorted,
+    flat_values,
     list_column,
+    list_offsets,
     offsets_of,
+    one_array,
     ranges,
     row_of,
     run_offsets,
@@ -48,6 +53,7 @@ _BANDS = 64
 _BAND_TOPS = (32 * 1.5 ** np.arange(_BANDS)).astype(np.int64)
 # What a set costs a task beyond its shingles, which bounds the number of tiny sets in a block.
 _SET_WEIGHT = 200
+_PAIR = "left_id long, right_id long, similarity double, left_copies long, right_copies long"
 
 
 def similarity_classes(
@@ -62,10 +68,9 @@ def similarity_classes(
     Null and blank texts link with nothing. Neither do rows without an id, whose component is null. Rows that share
     an id count as one document with the links of all of them. ``block_shingles`` sizes the tasks and changes no result.
     """
-    measure = Similarity(width, Fraction(threshold).limit_denominator(1_000_000))
+    measure = Similarity.of(width, threshold)
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
-    profile = batched(measure.profile, "size long, digest binary, sketches array<struct<band:long,spare:long>>", "text")
-    profiles = materialize(texts.select("id", profile.alias("set")).select("id", "set.*"))
+    profiles = _profiles(texts, measure)
 
     linkable = profiles.where(F.col("id").isNotNull() & (F.col("size") > 0))
     originals = linkable.groupBy("digest").agg(F.min("id").alias("b"), F.max("id").alias("last"))
@@ -99,6 +104,57 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     return kept.union(repeated.groupBy("doc_id").agg(chosen.alias(row)).select(f"{row}.*"))
 
 
+@dataclass(frozen=True)
+class SimilarityJoin:
+    """All links of a corpus, in a form that does not grow with the square of a number of exact copies.
+
+    ``members`` has each ``doc_id`` with its ``representative_id``, the smallest id that has the same set, and the
+    number of documents that have it, ``copies``. ``pairs`` has every two similar representatives once, as ``left_id``
+    and the greater ``right_id``, with their ``similarity``, ``left_copies`` and ``right_copies``.
+    """
+
+    members: DataFrame
+    pairs: DataFrame
+
+    def link_counts(self) -> DataFrame:
+        """``members`` with ``n_links``, the number of other documents similar to each. No pair is shuffled."""
+        ends = (
+            F.struct(F.col(f"{side}_id").alias("representative_id"), F.col(f"{other}_copies").alias("partners"))
+            for side, other in (("left", "right"), ("right", "left"))
+        )
+        partners = self.pairs.select(F.inline(F.array(*ends))).groupBy("representative_id")
+        partners = partners.agg(F.sum("partners").alias("n_links"))
+        counted = skew_safe_join(self.members, partners, ["representative_id"], "left")
+        return counted.withColumn("n_links", F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1)
+
+
+def similarity_join(
+    docs: DataFrame, width: int = 5, threshold: float = 0.8, block_shingles: int = 250_000
+) -> SimilarityJoin:
+    """Every link that ``similarity_classes`` describes, between the representatives of equal sets.
+
+    Near copies that all resemble each other have quadratically many links. They are verified in tasks of bounded
+    size, but to deduplicate, ``similarity_classes`` is the cheaper way.
+
+    Null and blank texts represent themselves and link with nothing. Rows without an id are left out, and of rows
+    that share one, the greatest text counts. Other columns are ignored.
+    """
+    measure, texts = Similarity.of(width, threshold), _one_text_per_id(docs)
+    profiles = _profiles(texts, measure)
+    linkable = profiles.where(F.col("size") > 0)
+    sets = linkable.groupBy("digest").agg(F.min("id").alias("original"), F.count("*").alias("copies"))
+    members = skew_safe_join(profiles, sets, ["digest"], "left").fillna(1, "copies")
+    members = materialize(members.select("id", F.coalesce("original", "id").alias("representative_id"), "copies"))
+    _, distinct = split_by_ids(texts, F.col("id"), members.where("id != representative_id").select("id"))
+
+    placed = _with_earlier_buckets(_bucket_members(distinct, linkable, measure))
+    placed = materialize(placed.join(members.select("id", "copies"), "id"))
+    candidates, _ = split_by_ids(texts, F.col("id"), placed.select("id"))
+    tiles = deal_to_tiles(placed.withColumn("family", F.lit(None).cast("long")), block_shingles)
+    pairs = tiles.join(candidates, "id").groupBy(*TILE).applyInArrow(lambda tile: measure.pairs(tile), _PAIR)
+    return SimilarityJoin(members.withColumnRenamed("id", "doc_id"), pairs)
+
+
 @dataclass(frozen=True)
 class Sketches:
     """Per sketch: its ``text``, its ``band``, and how many of its keys are ``spare``, not being needed for the join.
@@ -124,6 +180,11 @@ class Similarity:
         if self.width < 1 or not 0 < self.threshold <= 1:
             raise ValueError("the width must be positive, and the threshold above 0 and at most 1")
 
+    @classmethod
+    def of(cls, width: int, threshold: float) -> Similarity:
+        """Takes ``threshold`` as the fraction that it stands for, so that pairs which lie just on it link."""
+        return cls(width, Fraction(threshold).limit_denominator(1_000_000))
+
     def sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The sorted, distinct shingles of each text, and their offsets."""
         shingles, offsets = Words(texts, LOWER_CASE).shingles(self.width)
@@ -177,25 +238,57 @@ class Similarity:
 
     def links(self, tile: pa.Table) -> pa.Table:
         """Links that connect all similar sets of a tile. Sets that are connected already are not compared."""
-        shingles, offsets = self.sets(tile["text"])
-        sizes, families = np.diff(offsets), tile["family"].to_numpy()
-        bits = _parity_bits(shingles, offsets, words=int(self.max_difference(sizes.max())) // 8 + 2)
+        partners_of, families = self._matcher(tile["text"]), tile["family"].to_numpy()
         labels = families.copy()
         left, right = tile_sides(tile)
         for place, one in enumerate(left):
             others = right[place + 1 :] if left is right else right
-            others = others[labels[others] != labels[one]]
+            partners, _ = partners_of(one, others[labels[others] != labels[one]])
+            if len(partners):
+                joined = np.append(labels[partners], labels[one])
+                labels[np.isin(labels, joined)] = joined.min()
+        moved = labels != families
+        return pa.table({"a": families[moved], "b": labels[moved]})
+
+    def pairs(self, tile: pa.Table) -> pa.Table:
+        """The similar pairs of a tile, but for those that also meet in one of their ``earlier`` buckets."""
+        tile = tile.sort_by("id")
+        partners_of, earlier = self._matcher(tile["text"]), one_array(tile["earlier"])
+        buckets, offsets = flat_values(earlier), list_offsets(earlier)
+        left, right = tile_sides(tile)
+        found = [(left[:0], left[:0], np.zeros(0))]
+        for place, one in enumerate(left):
+            others = right[place + 1 :] if left is right else right
+            partners, similarity = partners_of(one, others[_overlaps(buckets, offsets, one, others) == 0])
+            found.append((np.minimum(partners, one), np.maximum(partners, one), similarity))
+        low, high, similarity = map(np.concatenate, zip(*found, strict=True))
+        ids, copies = tile["id"].to_numpy(), tile["copies"].to_numpy()
+        sides = {"left_id": ids[low], "right_id": ids[high], "left_copies": copies[low], "right_copies": copies[high]}
+        return pa.table({**sides, "similarity": similarity})
+
+    def _matcher(self, texts: pa.Array) -> Callable[[int, np.ndarray], tuple[np.ndarray, np.ndarray]]:
+        """A function of one row of ``texts`` and some others, which gives the similar ones and their similarity."""
+        shingles, offsets = self.sets(texts)
+        sizes = np.diff(offsets)
+        bits = _parity_bits(shingles, offsets, words=int(self.max_difference(sizes.max())) // 8 + 2)
+
+        def partners_of(one: int, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             distance = np.bitwise_count(bits[others] ^ bits[one]).sum(axis=1, dtype=np.int64)
             others = others[self.similar(sizes[one] + sizes[others], distance)]
             if not len(others) or not sizes[one]:
-                continue
-            theirs = shingles[ranges(offsets[others], sizes[others])]
-            shared, _ = find_sorted(shingles[offsets[one] : offsets[one + 1]], theirs)
-            overlap, both = np.diff(np.searchsorted(shared, offsets_of(sizes[others]))), sizes[one] + sizes[others]
-            joined = np.append(labels[others[self.similar(both, both - 2 * overlap)]], labels[one])
-            labels[np.isin(labels, joined)] = joined.min()
-        moved = labels != families
-        return pa.table({"a": families[moved], "b": labels[moved]})
+                return others[:0], np.zeros(0)
+            overlap, both = _overlaps(shingles, offsets, one, others), sizes[one] + sizes[others]
+            linked = self.similar(both, both - 2 * overlap)
+            return others[linked], (overlap / (both - overlap))[linked]
+
+        return partners_of
+
+
+def _overlaps(values: np.ndarray, offsets: np.ndarray, one: int, others: np.ndarray) -> np.ndarray:
+    """How many values the sorted set number ``one`` has in common with each of the ``others``."""
+    sizes = offsets[others + 1] - offsets[others]
+    shared, _ = find_sorted(values[offsets[one] : offsets[one + 1]], values[ranges(offsets[others], sizes)])
+    return np.diff(np.searchsorted(shared, offsets_of(sizes)))
 
 
 def _parity_bits(shingles: np.ndarray, offsets: np.ndarray, words: int) -> np.ndarray:
@@ -205,6 +298,20 @@ def _parity_bits(shingles: np.ndarray, offsets: np.ndarray, words: int) -> np.nd
     return np.packbits(flips & 1).view(np.uint64).reshape(sets, words)
 
 
+def _one_text_per_id(docs: DataFrame) -> DataFrame:
+    """Each ``id`` with its greatest ``text``. Only the texts of repeated ids are grouped."""
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").where(F.col("id").isNotNull())
+    repeated_ids = materialize(texts.groupBy("id").count().where(F.col("count") > 1).select("id"))
+    repeated, single = split_by_ids(texts, F.col("id"), repeated_ids)
+    return single.union(repeated.groupBy("id").agg(F.max("text")))
+
+
+def _profiles(texts: DataFrame, measure: Similarity) -> DataFrame:
+    """Each text's ``id`` with the ``size`` and ``digest`` of its set, and the bands of its ``sketches``."""
+    profile = batched(measure.profile, "size long, digest binary, sketches array<struct<band:long,spare:long>>", "text")
+    return materialize(texts.select("id", profile.alias("set")).select("id", "set.*"))
+
+
 def _bucket_members(texts: DataFrame, profiles: DataFrame, measure: Similarity) -> DataFrame:
     """Buckets of sets, such that any two similar sets share one.
 
@@ -225,6 +332,17 @@ def _bucket_members(texts: DataFrame, profiles: DataFrame, measure: Similarity)
     return materialize(sketches.select(F.explode(F.array_distinct(rarest)).alias("bucket"), "id", weight).distinct())
 
 
+def _with_earlier_buckets(members: DataFrame) -> DataFrame:
+    """The ``members`` that are not alone in their bucket, each with the set's ``earlier`` buckets in order."""
+    shared = members.groupBy("bucket").count().where(F.col("count") > 1)
+    by_set = skew_safe_join(members, shared, ["bucket"], "left_semi").groupBy("id", "weight")
+    return (
+        by_set.agg(F.sort_array(F.collect_list("bucket")).alias("buckets"))
+        .select("*", F.posexplode("buckets").alias("place", "bucket"))
+        .select("bucket", "id", "weight", F.slice("buckets", 1, F.col("place")).alias("earlier"))
+    )
+
+
 def _spanning_links(members: DataFrame, texts: DataFrame, measure: Similarity, capacity: int) -> DataFrame:
     """Links that connect what the similar pairs within the buckets connect.
 

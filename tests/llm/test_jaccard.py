@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from apportion.llm.jaccard import Similarity, drop_near_duplicates, similarity_classes
+from apportion.llm.jaccard import Similarity, drop_near_duplicates, similarity_classes, similarity_join
 from tests.llm.corpus import ODD_TEXTS, edited, frame, records, smallest_linked, with_clashing_columns, words
 from tests.support import values
 
@@ -54,6 +54,25 @@ def test_classes_are_those_of_comparing_all_pairs(spark, width, threshold, block
     assert Counter(values(found)) == brute_force(rows, width, threshold)
 
 
+def test_pairs_and_link_counts_are_those_of_comparing_all_pairs(spark):
+    rows = corpus()
+    greatest = dict(sorted((doc_id, text or "") for doc_id, text in rows if doc_id is not None))
+    sets = {doc_id: shingle_set(text, 5) for doc_id, text in greatest.items()}
+    links = {
+        (a, b): shared / union
+        for (a, one), (b, other) in combinations(sets.items(), 2)
+        if (shared := len(one & other)) and 5 * shared >= 4 * (union := len(one) + len(other) - shared)
+    }
+    first = {doc_id: doc_id for doc_id in sets} | {b: a for (a, b), share in reversed(links.items()) if share == 1}
+    copies, counts = Counter(first.values()), Counter(doc_id for pair in links for doc_id in pair)
+
+    join = similarity_join(with_clashing_columns(frame(spark, rows)), block_shingles=8000)
+    assert Counter(values(join.pairs)) == Counter(
+        (a, b, share, copies[a], copies[b]) for (a, b), share in links.items() if first[a] == a and first[b] == b
+    )
+    assert values(join.link_counts()) == [(one, first[one], copies[first[one]], counts[one]) for one in sets]
+
+
 @settings(deadline=None, max_examples=300)
 @given(st.integers(1, 400), st.sampled_from([Fraction(1, 2), Fraction(4, 5), Fraction(9, 10), Fraction(1)]), st.data())
 def test_sets_at_the_threshold_share_a_cell_whichever_are_left_out(shared, threshold, data):
@@ -79,3 +98,8 @@ def test_one_document_of_each_class_stays_with_all_its_columns(spark):
 
 def test_an_empty_table_has_no_classes(spark):
     assert records(drop_near_duplicates(frame(spark, []))) == []
+
+
+def test_an_empty_table_has_no_links(spark):
+    join = similarity_join(frame(spark, []))
+    assert records(join.pairs) == records(join.link_counts()) == []
