@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from apportion import Store, TableFolder, session
 from apportion.functions.dates import in_months
-from apportion.operators import allocation, amounts, duplicates, reports, vendors
+from apportion.model import LEDGER
+from apportion.operators import allocation, amounts, constraints, duplicates, reports, vendors
 from apportion.operators.joins import skew_safe_join
 from apportion.plans.runs import compact
 from apportion.queries.allocation import allocation_run_counts
@@ -133,3 +134,11 @@ def test_a_bucketed_copy_joins_entries_and_ledger_without_a_shuffle(spark, table
             report = reports.REPORTS[name](copy)
             assert not re.search(r"Exchange hashpartitioning\((cost_entry_)?id#", final_plan(report))
             assert values(report) == values(reports.REPORTS[name](tables))
+
+
+def test_a_sound_write_is_told_by_its_keys_without_joining_its_rows(spark, tables):
+    with settings(spark, AS_IF_LARGE):
+        found = constraints.offences(tables.ledger, LEDGER, tables, None)
+        plan = physical_plan(found)
+        assert "LeftOuter" not in plan and plan.count("Exchange hashpartitioning") == 6
+        assert found.count() == 0

@@ -173,6 +173,8 @@ def test_the_ledger_can_be_appended_to_or_replaced(store_of, tables_of):
         ([share(8, 1, 2, "1.00"), share(9, 1, 2, "2.00")], "cohort_id: unique"),
         ([share(8, 1, 2, "-0.01"), share(9, 2, 2, "0.00", None)], "allocated_amount: range.*method: not_null"),
         ([share(8, 3, 2, "1.00"), share(9, 2, 3, "1.00")], "cohort_id: foreign_key.*cost_entry_id: foreign_key"),
+        ([share(8, 1, 2, "-0.01")], "allocated_amount: range"),
+        ([share(9, 2, 3, "1.00")], "cohort_id: foreign_key"),
     ],
 )
 def test_a_write_that_breaks_a_constraint_is_refused_whole(store_of, tables_of, rows, reason):
