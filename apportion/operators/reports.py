@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from apportion.concurrency import map_concurrently
+from apportion.concurrency import side_by_side
 from apportion.functions.money import allocation_status, coverage_status, or_zero, percent_of, total
 from apportion.model import STORED_TABLES, TEXT
 from apportion.operators.joins import with_center_name, with_cohort
@@ -113,13 +113,15 @@ def standard_reports(tables: Tables, free_text: bool = True) -> dict[str, DataFr
     if not free_text:
         entries = entries.withColumns(dict.fromkeys(("vendor", "description"), F.lit(None).cast(TEXT)))
     is_unallocated = F.col("allocation_count") == 0
-    per_entry = with_center_name(entry_balances(entries.drop("created_at"), ledger), centers)
-    shared = [
-        per_entry.withColumn("description", F.when(is_unallocated, F.col("description"))),
-        cohort_month_totals_by(ledger, entries, "category"),
-    ]
-    balances, by_category = map_concurrently(tables.spark, materialize, shared)
-    by_center = materialize(center_month_balances(balances))
+
+    def by_entry_and_center() -> tuple[DataFrame, DataFrame]:
+        per_entry = with_center_name(entry_balances(entries.drop("created_at"), ledger), centers)
+        per_entry = materialize(per_entry.withColumn("description", F.when(is_unallocated, F.col("description"))))
+        return per_entry, materialize(center_month_balances(per_entry))
+
+    (balances, by_center), by_category = side_by_side(
+        tables.spark, by_entry_and_center, lambda: materialize(cohort_month_totals_by(ledger, entries, "category"))
+    )
     by_cohort = by_category.groupBy("cohort_id", "month").agg(total("allocated_total").alias("allocated_total"))
     return {
         "cohort_monthly": _cohort_report(by_cohort, cohorts),

@@ -124,7 +124,8 @@ def apply_allocations(store: Store, period: DateRange) -> int:
     """
     with store.transaction() as changes:
         entries = entries_in(changes.read(ENTRIES, period.months()), period)
-        return add_shares(changes, due_shares(entries, changes.rules, period), Reach.of(entries, "id", "incurred_on"))
+        steps = partial(due_shares, entries, changes.rules, period), partial(Reach.of, entries, "id", "incurred_on")
+        return add_shares(changes, *side_by_side(store.spark, *steps))
 
 
 def clear_allocations(store: Store, period: DateRange) -> int:

@@ -214,6 +214,6 @@ def _load(spark: SparkSession, folder: str, feed: Feed, *columns: str) -> DataFr
     tables = Workspace(spark, folder)
     store = tables.trial_store()
     with store.transaction() as changes:
-        last_id = changes.last_id(feed.target)
-        loading.load_feed(changes, feed, tables.read(feed))
+        counts = loading.load_feed(changes, feed, tables.read(feed))
+        last_id = changes.last_id(feed.target) - counts.inserted
     return store.snapshot().read(feed.target).select(*columns, (F.col("id") > last_id).alias("is_new"))
