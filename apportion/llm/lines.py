@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import unicodedata
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import accumulate, pairwise
 
@@ -29,18 +29,31 @@ _UNITS = {
 }
 _SENTENCE_END = re.compile(r"[.!?][^\w\s]{0,3}\s+|[。！？]\s*")
 _DIGEST = ["key", "check"]
-_POSTING = dict.fromkeys([*_DIGEST, "id", "version"], "long") | {"unnamed": "boolean", "start": "int", "end": "int"}
+_POSTING = dict.fromkeys([*_DIGEST, "id", "version"], "long")
+_POSTING |= {"unnamed": "boolean", "short": "boolean", "start": "int", "end": "int", "lead": "int"}
+
+# The plain form of a unit or run, the start and end of a stretch of it, and how far into it that stretch begins.
+Stretch = tuple[str, int, int, int]
 
 
 def remove_repeated_units(
-    docs: DataFrame, unit: str = "line", min_chars: int = 40, rank: Column | None = None, sentences: bool = True
+    docs: DataFrame,
+    unit: str = "line",
+    min_chars: int = 40,
+    rank: Column | None = None,
+    sentences: bool = True,
+    min_documents: int = 5,
 ) -> DataFrame:
     """Keep the earliest occurrence of each ``line`` or ``paragraph`` in the corpus and remove all later ones.
 
-    Units are equal if they differ only in case, white space or Unicode compatibility form. Those that are blank or
-    have fewer than ``min_chars`` characters in that plain form, such as headings, repeat by chance and always stay.
-    The earliest has the lowest ``rank``, an expression over ``docs`` such as a crawl date, with nulls last; then the
-    lowest ``doc_id``, also with nulls last; then the lowest offset.
+    Units are equal if they differ only in case, white space or Unicode compatibility form. The earliest has the lowest
+    ``rank``, an expression over ``docs`` such as a crawl date, with nulls last; then the lowest ``doc_id``, also with
+    nulls last; then the lowest offset.
+
+    A unit with fewer than ``min_chars`` characters in that plain form, such as a heading, can repeat by chance. A later
+    occurrence goes if at least ``min_documents`` documents have the unit, or if it lies in a repeated run of
+    neighbouring units that has ``min_chars`` characters in all, as in a menu or a verse. Blank lines are no units and
+    do not interrupt a run.
 
     A passage that was pasted into the middle of a line makes no line repeat. With ``sentences``, each sentence is
     therefore a unit as well; a short one is taken together with enough of those before it, and of those after it.
@@ -56,10 +69,13 @@ def remove_repeated_units(
     if rank is not None:
         ranks = docs.groupBy(*text_key()).agg(F.min(rank).alias("rank"))
         units, order = units.join(ranks, ["id", "version"]), [F.col("rank").isNull(), "rank", *order]
-    units = materialize(units).withColumn("place", F.struct("id", "version", "start"))
+    units = materialize(units).withColumn("place", F.struct("id", "version", F.col("start") - F.col("lead")))
 
     first_place = F.min(F.struct(*order, "place"))["place"].alias("earliest")
-    later = skew_safe_join(units, units.groupBy(*_DIGEST).agg(first_place), _DIGEST).where("place != earliest")
+    long = units.where(~F.col("short")).groupBy(*_DIGEST).agg(first_place)
+    short = units.where("short").groupBy(*_DIGEST).agg(first_place, F.count_distinct("id", "version").alias("shared"))
+    firsts = long.union(short.where(F.col("shared") >= min_documents).drop("shared"))
+    later = skew_safe_join(units, firsts, _DIGEST).where("place != earliest")
     spans = later.groupBy("id", "version").agg(F.collect_set(F.struct("start", "end")).alias("removed"))
     cut = batched(_cut_out, f"removed {SPANS}, kept_text string", "text", "removed")
     return with_fields(attach(docs, text_key(), materialize(spans)), cut)
@@ -67,7 +83,7 @@ def remove_repeated_units(
 
 @dataclass(frozen=True)
 class Splitter:
-    """Cuts texts into the units that ``pattern`` matches and, if asked, into runs of ``sentences`` within those."""
+    """Cuts texts into the units that ``pattern`` matches, runs of those and, if asked, runs of their ``sentences``."""
 
     pattern: re.Pattern
     min_chars: int
@@ -77,33 +93,50 @@ class Splitter:
         digests, edges, counts = bytearray(), [], np.zeros(len(rows), np.int64)
         for row, text in enumerate(rows["text"].to_pylist()):
             before = len(edges)
-            for plain, start, end in self.units(text or ""):
+            for plain, start, end, lead in self.units(text or ""):
                 digests += xxhash.xxh3_128_digest(plain.encode())
-                edges.append((start, end))
+                edges.append((start, end, lead, len(plain)))
             counts[row] = len(edges) - before
         key, check = np.frombuffer(digests, np.int64).reshape(-1, 2).T
-        start, end = np.array(edges, np.int32).reshape(-1, 2).T
+        start, end, lead, chars = np.array(edges, np.int32).reshape(-1, 4).T
         owners = {name: np.repeat(rows[name], counts) for name in ("id", "version", "unnamed")}
-        return {"key": key, "check": check, **owners, "start": start, "end": end}
-
-    def units(self, text: str) -> Iterator[tuple[str, int, int]]:
-        """The plain form, start and end of each unit that is long enough."""
-        for match in self.pattern.finditer(text):
-            if len(plain := _plain(match[0])) >= self.min_chars:
-                yield plain, *match.span()
-                if self.sentences:
-                    yield from self._sentence_runs(text, match.start(), match.start() + len(match[0].rstrip()))
-
-    def _sentence_runs(self, text: str, start: int, end: int) -> Iterator[tuple[str, int, int]]:
+        short = chars < self.min_chars
+        return {"key": key, "check": check, **owners, "short": short, "start": start, "end": end, "lead": lead}
+
+    def units(self, text: str) -> Iterator[Stretch]:
+        """Each unit that is not blank, and each run."""
+        units = [(plain, *match.span()) for match in self.pattern.finditer(text) if (plain := _plain(match[0]))]
+        for plain, start, end in units:
+            yield plain, start, end, 0
+            if self.sentences and len(plain) >= self.min_chars:
+                yield from self._sentence_runs(text, start, start + len(text[start:end].rstrip()))
+        if any(len(plain) < self.min_chars for plain, _, _ in units):
+            yield from self._unit_runs(units)
+
+    def _unit_runs(self, units: list[tuple[str, int, int]]) -> Iterator[Stretch]:
+        """The shortest runs that are long enough and begin or end with each short unit, split at blank lines."""
+        plain, starts, ends = zip(*units, strict=True)
+        for first, last in self._shortest_runs(plain):
+            if last - first > 1:
+                run = " ".join(plain[first:last])
+                gaps = (number for number in range(first + 1, last) if starts[number] > ends[number - 1])
+                for head, tail in pairwise([first, *gaps, last]):
+                    yield run, starts[head], ends[tail - 1], starts[head] - starts[first]
+
+    def _sentence_runs(self, text: str, start: int, end: int) -> Iterator[Stretch]:
         """The shortest runs that are long enough and begin or end with each sentence, other than the whole."""
         edges = [start, *(stop.end() for stop in _SENTENCE_END.finditer(text, start, end - 1)), end]
         plain = [_plain(text[first:last]) for first, last in pairwise(edges)]
-        reached, needed = list(accumulate((len(sentence) + 1 for sentence in plain), initial=0)), self.min_chars + 1
+        for first, last in self._shortest_runs(plain):
+            if last - first < len(plain):
+                yield " ".join(plain[first:last]), edges[first], edges[last], 0
+
+    def _shortest_runs(self, plain: Sequence[str]) -> list[tuple[int, int]]:
+        """The bounds of the shortest slices of ``plain`` that are long enough and begin or end with each part."""
+        reached, needed = list(accumulate((len(part) + 1 for part in plain), initial=0)), self.min_chars + 1
         runs = {(first, bisect_left(reached, before + needed)) for first, before in enumerate(reached)}
         runs |= {(bisect_right(reached, through - needed) - 1, last) for last, through in enumerate(reached)}
-        for first, last in sorted(runs):
-            if first >= 0 and last <= len(plain) and last - first < len(plain):
-                yield " ".join(plain[first:last]), edges[first], edges[last]
+        return [(first, last) for first, last in sorted(runs) if first >= 0 and last <= len(plain)]
 
 
 def _plain(text: str) -> str:

@@ -1,3 +1,4 @@
+from collections import Counter
 from random import Random
 
 import pytest
@@ -15,17 +16,26 @@ def test_the_first_occurrence_stays_and_offsets_point_into_the_original(spark):
     texts = ["\n".join(random.choice(forms)(line) for line in random.choices(lines, k=6)) for _ in range(80)]
     texts += [*ODD_TEXTS, *ODD_TEXTS, "\n".join(lines * 40)]
 
+    plain_lines = [[" ".join(line.lower().split()) for line in (text or "").split("\n")] for text in texts]
+    documents = Counter(line for plain in plain_lines for line in set(plain))
     seen, expected = set(), {}
-    for doc_id, text in enumerate(texts):
+    for doc_id, (text, plain) in enumerate(zip(texts, plain_lines, strict=True)):
+        filled, repeated = [number for number, line in enumerate(plain) if line], set()
+        for place, first in enumerate(filled):
+            # Any 21 lines have 40 characters, so longer runs repeat only where these do.
+            for last in filled[place : place + 21]:
+                run = " ".join(filter(None, plain[first : last + 1]))
+                if run in seen and (len(run) >= 40 or (first == last and documents[run] >= 5)):
+                    repeated.update(range(first, last + 1))
+                seen.add(run)
         start, removed, kept = 0, [], ""
-        for line in (text or "").split("\n"):
-            plain, end = " ".join(line.lower().split()), min(start + len(line) + 1, len(text or ""))
-            if len(plain) >= 40 and plain in seen:
+        for number, line in enumerate((text or "").split("\n")):
+            end = min(start + len(line) + 1, len(text or ""))
+            if number in repeated and plain[number]:
                 touches = removed and removed[-1]["end"] == start
                 removed.append({"start": removed.pop()["start"] if touches else start, "end": end})
             elif text:
                 kept += text[start:end]
-            seen.add(plain)
             start = end
         expected[doc_id] = (removed, text and kept, "extra order")
 
@@ -34,6 +44,27 @@ def test_the_first_occurrence_stays_and_offsets_point_into_the_original(spark):
     assert len(found) == len(texts)
 
 
+def test_a_short_line_goes_when_many_documents_share_it(spark):
+    common = [(number, f"Own {number}\nAll rights reserved.") for number in range(5)]
+    # Four documents have the heading, however often they repeat it or are themselves repeated.
+    rare = [(number, f"Notes\nOwn {number}\nNotes") for number in range(5, 9)] * 2
+    expected = [common[0], *((number, f"Own {number}\n") for number in range(1, 5)), *sorted(rare)]
+    assert values(remove_repeated_units(frame(spark, rare + common[::-1])), "doc_id", "kept_text") == expected
+
+
+@pytest.mark.parametrize("unit, gap, blank", [("line", "\n", ""), ("line", "\n\n", "\n"), ("paragraph", "\n\n", "")])
+def test_a_passage_in_short_lines_goes_whole(spark, unit, gap, blank):
+    menu = gap.join(f"Dish number {number}" for number in range(20))
+    sentence = "This line is long enough to count all alone."
+    texts = [
+        gap.join(["First", menu, "Its end", "Heading", sentence]),
+        gap.join(["Second", menu.upper()]),
+        gap.join(["Third", "Dish number 3", "Dish number 4", "Heading", sentence]),
+    ]
+    expected = [texts[0], f"Second{gap}{blank * 19}", gap.join(["Third", "Dish number 3", "Dish number 4", blank])]
+    assert values(remove_repeated_units(frame(spark, enumerate(texts)), unit), "kept_text") == expected
+
+
 def test_paragraphs_go_by_rank_then_id_with_nulls_last(spark):
     rows = [
         (1, "ﬁrst half\nsecond half\n\nown\n \nlast", None),
