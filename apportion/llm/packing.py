@@ -37,22 +37,53 @@ def pack_documents(
     Documents whose length is null or not positive have no pieces. Rows with a null or repeated id are packed like any
     others, and other columns are ignored. Ties go by id, so the result does not depend on the order of the rows.
     """
+    longest = _longest(costs)
+    lengths = materialize(lengths.select(F.col("doc_id").cast("long"), F.col("n_tokens").cast("long")))
+    return _placed(_pieces(lengths, longest).select(_PIECE), costs, pieces_per_shard)
+
+
+def pack_tokens(
+    encoded: DataFrame, costs: Mapping[int, float] = SEQUENCE_COSTS, pieces_per_shard: int = 20_000
+) -> DataFrame:
+    """The rows of ``pack_documents`` for ``encoded`` (``doc_id``, ``tokens``), each with the ``tokens`` of its piece.
+
+    That is all that ``assemble_sequences`` needs. Rows with a null or repeated id each keep their own tokens.
+    """
+    sized = encoded.select(F.col("doc_id").cast("long"), "tokens", F.size("tokens").cast("long").alias("n_tokens"))
+    own = F.slice("tokens", F.col("token_start") + 1, F.col("n_tokens")).alias("tokens")
+    # The digest breaks ties between pieces of one id, whatever the order of the rows.
+    keys = {"digest": F.xxhash64("tokens"), "row": F.monotonically_increasing_id()}
+    pieces = materialize(_pieces(sized, _longest(costs)).select(*_PIECE, own).withColumns(keys))
+    # Only sizes go to the task that packs a shard, so that it need not hold the shard's tokens.
+    places = _placed(pieces.drop("tokens"), costs, pieces_per_shard)
+    return places.join(pieces.select("row", "tokens"), "row").drop(*keys)
+
+
+def _longest(costs: Mapping[int, float]) -> int:
     if not costs or min(costs) < 1:
         raise ValueError("at least one sequence length is needed, and all must be positive")
-    costs, longest = dict(costs), max(costs)
-    lengths = materialize(lengths.select(F.col("doc_id").cast("long"), F.col("n_tokens").cast("long")))
-    starts = F.posexplode(F.sequence(F.lit(0), F.col("n_tokens") - 1, F.lit(longest))).alias("piece", "token_start")
-    pieces = lengths.where(F.col("n_tokens") > 0).select("*", starts)
-    pieces = pieces.withColumn("n_tokens", F.least(F.col("n_tokens") - F.col("token_start"), F.lit(longest)))
+    return max(costs)
+
+
+def _pieces(documents: DataFrame, longest: int) -> DataFrame:
+    starts = F.when(F.col("n_tokens") > 0, F.sequence(F.lit(0), F.col("n_tokens") - 1, F.lit(longest)))
+    pieces = documents.select("*", F.posexplode(starts).alias("piece", "token_start"))
+    return pieces.withColumn("n_tokens", F.least(F.col("n_tokens") - F.col("token_start"), F.lit(longest)))
+
+
+def _placed(pieces: DataFrame, costs: Mapping[int, float], pieces_per_shard: int) -> DataFrame:
+    """Add each piece's place. Pieces of one size are taken in the order of their other columns."""
+    costs, columns = dict(costs), pieces.columns
+    order = [("n_tokens", "descending"), *((name, "ascending") for name in columns if name != "n_tokens")]
 
     def packed(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by([("n_tokens", "descending"), ("doc_id", "ascending"), ("piece", "ascending")])
+        shard = shard.sort_by(order)
         sequence, offset, length = best_fit(shard["n_tokens"].to_pylist(), costs)
         places = {"sequence_id": (shard["shard"].to_numpy() << 32) + sequence, "offset": offset}
-        return pa.table({**{name: shard[name] for name in _PIECE}, **places, "sequence_length": length[sequence]})
+        return pa.table({**{name: shard[name] for name in columns}, **places, "sequence_length": length[sequence]})
 
     shards = max(math.ceil(pieces.count() / pieces_per_shard), 1)
-    schema = f"{pieces.select(_PIECE).schema.toDDL()}, sequence_id long, offset long, sequence_length long"
+    schema = f"{pieces.schema.toDDL()}, sequence_id long, offset long, sequence_length long"
     sharded = pieces.withColumn("shard", F.pmod(F.xxhash64(*_PIECE), F.lit(shards)))
     return sharded.groupBy("shard").applyInArrow(packed, schema)
 
@@ -87,7 +118,7 @@ def best_fit(sizes: list[int], costs: Mapping[int, float]) -> tuple[np.ndarray,
 def fill_sequences(places: DataFrame, encoded: DataFrame, padding: int) -> DataFrame:
     """Carry out the plan of ``pack_documents`` on ``encoded`` (``doc_id``, ``tokens``), whose ids must be unique.
 
-    Gives per ``sequence_id`` its ``tokens``, padded to its length, and the ``doc_ids`` and ``offsets`` of its pieces.
+    The result is that of ``assemble_sequences``.
     """
     wanted = places.groupBy("doc_id").agg(F.collect_list(F.struct("*")).alias("pieces"))
 
@@ -95,6 +126,14 @@ def fill_sequences(places: DataFrame, encoded: DataFrame, padding: int) -> DataF
         return piece.withField("tokens", F.slice("tokens", piece["token_start"] + 1, piece["n_tokens"]))
 
     pieces = encoded.select("doc_id", "tokens").join(wanted, "doc_id").select(F.inline(F.transform("pieces", cut)))
+    return assemble_sequences(pieces, padding)
+
+
+def assemble_sequences(pieces: DataFrame, padding: int) -> DataFrame:
+    """Lay the ``pieces`` of ``pack_tokens`` end to end.
+
+    Gives per ``sequence_id`` its ``tokens``, padded to its length, and the ``doc_ids`` and ``offsets`` of its pieces.
+    """
     contents = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "tokens"))).alias("contents")
     tokens = F.flatten("contents.tokens")
     rest = F.array_repeat(F.lit(padding), (F.col("sequence_length") - F.size(tokens)).cast("int"))

@@ -19,7 +19,7 @@ from apportion.llm.embeddings import near_duplicate_vectors
 from apportion.llm.jaccard import similarity_classes
 from apportion.llm.language_model import score_documents
 from apportion.llm.lines import remove_repeated_units
-from apportion.llm.packing import pack_documents
+from apportion.llm.packing import pack_tokens
 from apportion.llm.pii import train_tagger
 from apportion.llm.pii_examples import seed_examples
 from apportion.llm.pii_patterns import PATTERN_KINDS
@@ -120,8 +120,8 @@ def round_trip_digests(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) -
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The place of every document's tokens in sequences of 512 to 8,192 tokens."""
-    return pack_documents(read(spark, folder, "documents").select("doc_id", Tokenizer(spark).count().alias("n_tokens")))
+    """Every document's token ids, piece by piece, and their places in sequences of 512 to 8,192 tokens."""
+    return pack_tokens(read(spark, folder, "documents").select("doc_id", Tokenizer(spark).ids().alias("tokens")))
 
 
 def repeat_removal(spark: SparkSession, folder: str) -> DataFrame:

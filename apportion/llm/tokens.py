@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+from array import array
 from pathlib import Path
 
 import numpy as np
@@ -11,11 +12,11 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import Column, SparkSession
 
-from apportion.llm.arrays import list_column, offsets_of
+from apportion.llm.arrays import list_column
 from apportion.llm.frames import batched
 
-# How these vocabularies split text before merging bytes.
-_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How these vocabularies split text before merging bytes. The group has no look-ahead, so it is matched in one step.
+_SPLIT = r"""(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"""
 # Longer texts are encoded in stretches, since the splitter runs out of stack on a long enough run of one kind.
 _STRETCH = 100_000
 
@@ -46,8 +47,12 @@ class Tokenizer:
         encoding, end = self._encoding, self.end_of_text
 
         def encoded(texts: pa.Array) -> pa.Array:
-            rows = [np.array([*_encode(encoding.value, text), end], np.int32) for text in texts.to_pylist()]
-            return list_column(offsets_of(np.array(list(map(len, rows)))), np.concatenate(rows))
+            ids, offsets = array("I"), [0]
+            for text in texts.to_pylist():
+                ids.fromlist(_encode(encoding.value, text))
+                ids.append(end)
+                offsets.append(len(ids))
+            return list_column(np.array(offsets), np.frombuffer(ids, np.int32))
 
         return batched(encoded, "array<int>", text)
 

@@ -1,4 +1,4 @@
-"""From raw documents to a plan of packed training sequences.
+"""From raw documents to token ids with their places in packed training sequences.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of input tables. All but
 the last return the columns of the documents. A stage's result is written to shared storage before the next begins.
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from apportion.llm.decontamination import drop_contaminated
 from apportion.llm.jaccard import drop_near_duplicates
-from apportion.llm.packing import pack_documents
+from apportion.llm.packing import pack_tokens
 from apportion.llm.pii import train_tagger
 from apportion.llm.pii_examples import seed_examples
 from apportion.llm.queries import QUALITY_THRESHOLD, quality_model, read
@@ -41,8 +41,8 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every document's tokens a place in a sequence. A null or empty text is just its end-of-text token."""
-    return pack_documents(docs.select("doc_id", Tokenizer(spark).count().alias("n_tokens")))
+    """Give each piece's token ids and its place in a sequence. A null or empty text is just its end-of-text token."""
+    return pack_tokens(docs.select("doc_id", Tokenizer(spark).ids().alias("tokens")))
 
 
 STAGES = [

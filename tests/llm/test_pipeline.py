@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from apportion.llm.queries import read
+from apportion.llm.tokens import Tokenizer
 from apportion.scratch import materialize
 from tests.llm.corpus import ODD_TEXTS, frame, records, with_clashing_columns
 
@@ -45,6 +46,8 @@ def test_each_stage_takes_out_what_was_planted_for_it(spark, medium_folder):
     }
     texts = [planted[1], original, f"{private} [EMAIL]"]
     assert [(row["text"], row["n_chars"]) for row in kept["personal_data"]] == [(text, len(text)) for text in texts]
+    encoded = records(frame(spark, enumerate(texts)).select(Tokenizer(spark).ids().alias("tokens")))
+    assert [row["tokens"] for row in kept["packing"]] == [row["tokens"] for row in encoded]
 
 
 def test_every_stage_takes_odd_rows_and_empty_tables(spark, small_folder):

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from apportion.llm import queries
+from apportion.llm.tokens import Tokenizer
 from tests.llm import test_decontamination, test_jaccard, test_pii, test_repeats
 from tests.llm.corpus import records
 from tests.support import tuples, values
@@ -73,6 +74,14 @@ def test_line_dedup_accounts_for_every_character(spark, small_folder, texts):
     assert any(row["n_spans"] for row in found)
 
 
+def test_packed_documents_hold_every_token(spark, small_folder, texts):
+    found = {doc_id: [] for doc_id in texts}
+    for row in sorted(records(queries.packed_documents(spark, small_folder)), key=lambda row: row["piece"]):
+        found[row["doc_id"]] += row["tokens"]
+    encoded = queries.read(spark, small_folder, "documents").select("doc_id", Tokenizer(spark).ids().alias("tokens"))
+    assert found == {row["doc_id"]: row["tokens"] for row in records(encoded)}
+
+
 @pytest.mark.parametrize("query", [queries.backoff_scores, queries.packed_documents])
 def test_no_document_is_left_out(spark, small_folder, texts, query):
     assert values(query(spark, small_folder).select("doc_id").distinct()) == list(texts)
