@@ -8,10 +8,18 @@ from pyspark.sql import functions as F
 from apportion.functions.dates import month_number
 from apportion.functions.money import fraction, or_zero, prorate, total
 from apportion.model import MONEY_TOTAL
-from apportion.operators.joins import skew_safe_join, union_all, with_center_name, with_cohort, with_entry
+from apportion.operators.joins import (
+    skew_safe_join,
+    union_all,
+    with_center_name,
+    with_cohort,
+    with_entry,
+    with_entry_in_parts,
+)
 from apportion.operators.ordering import running_totals
 from apportion.operators.totals import center_month_spend, cohort_month_totals, cohort_month_totals_by
 from apportion.scratch import materialize
+from apportion.session import tasks_for
 
 
 def cohort_statements(ledger: DataFrame, entries: DataFrame, centers: DataFrame, cohorts: DataFrame) -> DataFrame:
@@ -123,10 +131,13 @@ def program_region_rollup(ledger: DataFrame, entries: DataFrame, cohorts: DataFr
 
     A plain cube with two distinct counts would copy each ledger row 24 times. Amounts and cohorts come
     from one row per cohort and year instead, and since an entry lies in one year, its counts add up
-    over the years.
+    over the years. Entries are dealt out to tasks of bounded size, so their counts add up over the tasks too.
     """
     dimensions = ["program_name", "region", "year"]
-    charges = with_entry(ledger, entries, F.year("incurred_on").alias("year"))
+    year = F.year("incurred_on").alias("year")
+    # A row counts under its program, its region, both and neither.
+    parts = tasks_for(ledger.sparkSession, 4 * ledger.count())
+    charges = with_entry_in_parts(ledger, entries, parts, year)
 
     cohort_years = charges.groupBy("cohort_id", "year").agg(F.sum("allocated_amount").alias("amount"))
     amounts = (
@@ -136,12 +147,13 @@ def program_region_rollup(ledger: DataFrame, entries: DataFrame, cohorts: DataFr
     )
 
     entry_counts = (
-        with_cohort(charges, cohorts, "program_name", "region")
+        with_entry_in_parts(with_cohort(ledger, cohorts, "program_name", "region"), entries, parts, year)
         .select("cost_entry_id", *dimensions)
         .transform(_also_under_all, "program_name")
         .transform(_also_under_all, "region")
+        .distinct()
         .groupBy(*dimensions)
-        .agg(F.count_distinct("cost_entry_id").alias("entry_count"))
+        .agg(F.count("*").alias("entry_count"))
         .transform(_also_under_all, "year")
         .groupBy(F.struct(*dimensions).alias("cell"))
         .agg(F.sum("entry_count").alias("entry_count"))
