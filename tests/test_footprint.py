@@ -5,9 +5,10 @@ import re
 import pytest
 
 from apportion import TableFolder, session
-from apportion.operators import chargeback
+from apportion.model import LEDGER
+from apportion.operators import chargeback, constraints
 from tests.builders import center, cohort, entry, share
-from tests.support import AS_IF_LARGE, final_plan, settings, values
+from tests.support import AS_IF_LARGE, final_plan, physical_plan, settings, values
 
 ROWS_PER_TASK = 200
 
@@ -39,3 +40,11 @@ def test_the_rollup_counts_distinct_entries_in_tasks_of_bounded_size(tables):
     rollup = chargeback.program_region_rollup(tables.ledger, tables.entries, tables.cohorts)
     assert min(shuffles_by("cost_entry_id", final_plan(rollup))) >= tasks_needed(tables)
     assert values(rollup, "entry_count") == [1000] * 12
+
+
+def test_ledger_keys_are_checked_in_tasks_of_bounded_size_and_busy_cohorts_are_grouped_first(tables):
+    found = constraints.offences(tables.ledger, LEDGER, tables, None)
+    plan = physical_plan(found)
+    assert min(shuffles_by("cost_entry_id", plan)) >= tasks_needed(tables)
+    assert sorted(count >= tasks_needed(tables) for count in shuffles_by("id", plan)) == [False] * 2 + [True] * 3
+    assert found.count() == 0
