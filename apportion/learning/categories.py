@@ -7,9 +7,13 @@ from pyspark.sql import functions as F
 
 from apportion.functions.choosing import best
 from apportion.operators.joins import skew_safe_join
+from apportion.session import tasks_for
 
 WORD = r"\p{L}[\p{L}\p{M}]*"
 
+# About how many clues an entry has. It only decides the number of tasks.
+USUAL_CLUES = 10
+
 
 def fit_category_votes(training: DataFrame) -> DataFrame:
     """For each ``clue``, a ``vote`` for the category that it most often comes with, and its ``weight``.
@@ -34,11 +38,15 @@ def predict_category(training: DataFrame, entries: DataFrame) -> DataFrame:
     """Each of ``entries`` with its stored ``category`` and the one that ``training`` speaks for.
 
     Where the two differ, the entry may be miscoded. Without a known clue, the commonest category is given.
+
+    A common word is a clue of most entries, so clues pass by a hash table of the votes and are neither sorted nor
+    grouped there. The votes are added up in tasks of bounded size, each with all clues of its entries.
     """
     clues = _with_clues(entries).select(F.col("id").alias("cost_entry_id"), "category", "clue")
     commonest = training.groupBy("category").count().agg(best("category", by="count")).scalar()
     return (
-        skew_safe_join(clues, fit_category_votes(training), ["clue"], "left")
+        skew_safe_join(clues, fit_category_votes(training).hint("shuffle_hash"), ["clue"], "left")
+        .repartition(tasks_for(entries.sparkSession, USUAL_CLUES * entries.count()), "cost_entry_id")
         .groupBy("cost_entry_id", "category", "vote")
         .agg(F.coalesce(F.sum("weight"), F.lit(-1)).alias("weight"))
         .groupBy("cost_entry_id", "category")

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from apportion import TableFolder, session
+from apportion.learning import categories
 from apportion.model import LEDGER
 from apportion.operators import chargeback, constraints
 from tests.builders import center, cohort, entry, share
@@ -48,3 +49,11 @@ def test_ledger_keys_are_checked_in_tasks_of_bounded_size_and_busy_cohorts_are_g
     assert min(shuffles_by("cost_entry_id", plan)) >= tasks_needed(tables)
     assert sorted(count >= tasks_needed(tables) for count in shuffles_by("id", plan)) == [False] * 2 + [True] * 3
     assert found.count() == 0
+
+
+def test_category_votes_are_added_up_in_tasks_of_bounded_size(tables):
+    predicted = categories.predict_category(tables.entries, tables.entries)
+    plan = physical_plan(predicted)
+    assert min(shuffles_by("cost_entry_id", plan)) >= tasks_needed(tables)
+    assert "SortMergeJoin" not in plan
+    assert values(predicted, "predicted_category") == ["travel"] * 1000
