@@ -19,7 +19,7 @@ from apportion.operators.joins import union_all
 from apportion.operators.reports import standard_reports
 from apportion.scratch import materialize
 from apportion.sources.csv_files import read_own_csv, write_csv
-from apportion.sources.files import SharedPath
+from apportion.sources.files import SharedPath, write_parquet
 from apportion.sources.tables import Tables
 
 # The empty file that marks a folder as an export's, and the folder that takes in the reports of earlier exports.
@@ -49,7 +49,7 @@ def export_reports(tables: Tables, output: str) -> DataFrame:
     aside first, so a failure leaves the previous export as it was. That export then moves to ``<output>/_superseded``;
     it is never deleted. If anything that no export made is in the way, the export is refused.
     """
-    schemas = _publish(tables, output, lambda rows, folder: rows.write.parquet(folder))
+    schemas = _publish(tables, output, write_parquet)
     return union_all(
         tables.spark.read.schema(schema)
         .parquet(f"{output}/{name}")

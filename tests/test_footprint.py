@@ -2,12 +2,15 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from apportion import TableFolder, session
 from apportion.learning import categories
-from apportion.model import LEDGER
+from apportion.model import ENTRIES, LEDGER
 from apportion.operators import chargeback, constraints
+from apportion.plans.exports import export_reports, read_report
+from apportion.scratch import materialize
 from tests.builders import center, cohort, entry, share
 from tests.support import AS_IF_LARGE, final_plan, physical_plan, settings, values
 
@@ -57,3 +60,17 @@ def test_category_votes_are_added_up_in_tasks_of_bounded_size(tables):
     assert min(shuffles_by("cost_entry_id", plan)) >= tasks_needed(tables)
     assert "SortMergeJoin" not in plan
     assert values(predicted, "predicted_category") == ["travel"] * 1000
+
+
+@pytest.mark.parametrize("chosen", [None, "gzip"])
+def test_parquet_is_written_with_zstandard_unless_the_session_has_chosen(spark, store_of, tmp_path, chosen):
+    store, output = store_of(cost_centers=[center(1)], cost_entries=[entry(1)]), str(tmp_path / "reports")
+    with settings(spark, {"spark.sql.parquet.compression.codec": chosen} if chosen else {}):
+        with store.transaction() as changes:
+            stored = changes.replace(ENTRIES, changes.entries)
+        export_reports(store.snapshot(), output)
+        written = stored, materialize(stored), read_report(spark, output, "allocation_gaps")
+    for rows in written:
+        files = [pq.read_metadata(name) for name in rows.inputFiles()]
+        codecs = {file.row_group(0).column(0).compression.lower() for file in files if file.num_rows}
+        assert codecs == {chosen or "zstd"}
