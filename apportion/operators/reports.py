@@ -7,14 +7,16 @@ and a busy center or cohort is reduced before it is moved. Text groups and sorts
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from apportion.concurrency import side_by_side
+from apportion.functions.dates import month_of
 from apportion.functions.money import allocation_status, coverage_status, or_zero, percent_of, total
 from apportion.model import STORED_TABLES, TEXT
-from apportion.operators.joins import with_center_name, with_cohort
+from apportion.operators.joins import skew_safe_join, with_center_name, with_cohort
 from apportion.operators.totals import (
     center_month_balances,
     center_month_spend,
@@ -24,6 +26,7 @@ from apportion.operators.totals import (
     entry_balances,
 )
 from apportion.scratch import materialize
+from apportion.session import tasks_for
 from apportion.sources.tables import Tables
 
 ENTRY_DETAILS = ("cost_entry_id", "incurred_on", "vendor", "category", "amount_usd", "cost_center")
@@ -106,21 +109,33 @@ def center_allocation_variance(entries: DataFrame, centers: DataFrame, ledger: D
 def standard_reports(tables: Tables, free_text: bool = True) -> dict[str, DataFrame]:
     """All reports but the itemized ``entry_allocations``, by name.
 
-    One by one, they would join the entries with the ledger seven times. Here two joins are written down
-    and all nine are read off those. Without ``free_text``, vendors and descriptions are left null, and unread.
+    One by one, they would join the entries with the ledger seven times. Here one join is written down, each entry
+    with its shares, and all nine are read off that. What is written down is sorted, as like rows side by side compress
+    better, on disk and in the next shuffle. Without ``free_text``, vendors and descriptions are left null, and unread.
     """
     entries, ledger, centers, cohorts = tables.entries, tables.ledger, tables.centers, tables.cohorts
     if not free_text:
         entries = entries.withColumns(dict.fromkeys(("vendor", "description"), F.lit(None).cast(TEXT)))
     is_unallocated = F.col("allocation_count") == 0
-
-    def by_entry_and_center() -> tuple[DataFrame, DataFrame]:
-        per_entry = with_center_name(entry_balances(entries.drop("created_at"), ledger), centers)
-        per_entry = materialize(per_entry.withColumn("description", F.when(is_unallocated, F.col("description"))))
-        return per_entry, materialize(center_month_balances(per_entry))
-
-    (balances, by_center), by_category = side_by_side(
-        tables.spark, by_entry_and_center, lambda: materialize(cohort_month_totals_by(ledger, entries, "category"))
+    parts = tasks_for(tables.spark, max(ledger.count(), entries.count()))
+
+    shares = F.collect_list(F.struct("cohort_id", "allocated_amount")).alias("shares")
+    expenses = entries.drop("created_at").repartition(parts, "id")
+    expenses = entry_balances(expenses, ledger.repartition(parts, "cost_entry_id"), shares)
+    expenses = expenses.withColumn("description", F.when(is_unallocated, F.col("description")))
+    # An entry stays one row however many centers have its id, since cohorts are charged regardless of that.
+    names = centers.groupBy(F.col("id").alias("center_id"))
+    names = names.agg(F.collect_list(F.struct(F.col("name").alias("cost_center"))).alias("names"))
+    expenses = skew_safe_join(expenses, names, ["center_id"], "left")
+    expenses = materialize(expenses.sortWithinPartitions("center_id", "incurred_on"))
+    balances = expenses.select("*", F.inline("names"))
+    charges = expenses.select(month_of("incurred_on").alias("month"), "category", F.inline("shares"))
+    by_category = cohort_month_totals(charges.repartition(parts, "cohort_id", "month"), "category")
+
+    by_center, by_category = side_by_side(
+        tables.spark,
+        partial(materialize, center_month_balances(balances).sortWithinPartitions("month", "center_id")),
+        partial(materialize, by_category.sortWithinPartitions("month", "cohort_id", "category")),
     )
     by_cohort = by_category.groupBy("cohort_id", "month").agg(total("allocated_total").alias("allocated_total"))
     return {

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from apportion.functions.dates import month_of
@@ -10,18 +10,18 @@ from apportion.functions.money import or_zero, total
 from apportion.operators.joins import with_entry
 
 
-def entry_totals(ledger: DataFrame) -> DataFrame:
-    """The ``allocated_total`` and ``allocation_count`` of each entry that has ledger rows."""
+def entry_totals(ledger: DataFrame, *more: Column) -> DataFrame:
+    """The ``allocated_total``, ``allocation_count`` and ``more`` aggregates of each entry that has ledger rows."""
     return ledger.groupBy("cost_entry_id").agg(
-        total("allocated_amount").alias("allocated_total"), F.count("*").alias("allocation_count")
+        total("allocated_amount").alias("allocated_total"), F.count("*").alias("allocation_count"), *more
     )
 
 
-def entry_balances(entries: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Every entry with its ``allocated_total`` and ``allocation_count``, both 0 without ledger rows."""
+def entry_balances(entries: DataFrame, ledger: DataFrame, *more: Column) -> DataFrame:
+    """Every entry with its :func:`entry_totals`; the total and the count are both 0 without ledger rows."""
     return (
         entries.withColumnRenamed("id", "cost_entry_id")
-        .join(entry_totals(ledger), "cost_entry_id", "left")
+        .join(entry_totals(ledger, *more), "cost_entry_id", "left")
         .withColumn("allocated_total", or_zero("allocated_total"))
         .fillna(0, "allocation_count")
     )

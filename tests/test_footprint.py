@@ -8,7 +8,7 @@ import pytest
 from apportion import TableFolder, session
 from apportion.learning import categories
 from apportion.model import ENTRIES, LEDGER
-from apportion.operators import chargeback, constraints
+from apportion.operators import chargeback, constraints, reports
 from apportion.plans.exports import export_reports, read_report
 from apportion.scratch import materialize
 from tests.builders import center, cohort, entry, share
@@ -74,3 +74,18 @@ def test_parquet_is_written_with_zstandard_unless_the_session_has_chosen(spark,
         files = [pq.read_metadata(name) for name in rows.inputFiles()]
         codecs = {file.row_group(0).column(0).compression.lower() for file in files if file.num_rows}
         assert codecs == {chosen or "zstd"}
+
+
+def test_the_standard_reports_move_the_ledger_once_and_charge_cohorts_whatever_the_center(tables_of, monkeypatch):
+    tables = tables_of(
+        cost_centers=[center(1), center(1, "same id")],
+        program_cohorts=[cohort(1)],
+        cost_entries=[entry(1), entry(2, center_id=9)],
+        allocations=[share(1, 1, 1, "1.00"), share(2, 2, 1, "10.00")],
+    )
+    read = []
+    monkeypatch.setattr(reports, "materialize", lambda rows: read.extend(rows.inputFiles()) or materialize(rows))
+    made = reports.standard_reports(tables)
+    assert sum(name.endswith("allocations.parquet") for name in read) == 1
+    assert values(made["cohort_monthly"], "allocated_total") == ["11.00"]
+    assert values(made["allocation_gaps"], "cost_entry_id", "cost_center") == [(1, "center 1"), (1, "same id")]
