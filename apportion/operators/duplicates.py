@@ -44,6 +44,13 @@ def feed_reload_check(lines: DataFrame, entries: DataFrame) -> DataFrame:
     )
 
 
+def repeated_payments(payments: DataFrame) -> DataFrame:
+    """At least those ``payments`` that share center, vendor and amount with another. Only their hashes are counted."""
+    hashed = payments.withColumn("_payment", F.xxhash64(*PAYMENT))
+    repeated = materialize(hashed.groupBy("_payment").count().where(F.col("count") > 1).drop("count"))
+    return skew_safe_join(hashed, repeated, ["_payment"], "left_semi").drop("_payment")
+
+
 def possible_double_payments(entries: DataFrame, days: int = 7) -> DataFrame:
     """Each expense that resembles one loaded before it, with their number and the first of them.
 

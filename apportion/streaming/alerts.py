@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from apportion.functions.choosing import any_of
 from apportion.functions.dates import DateRange, month_of, utc_day
 from apportion.model import COUNT, DATE, ENTRIES, ID, INSTANT, MONEY, Table
-from apportion.operators.duplicates import PAYMENT, possible_double_payments
+from apportion.operators.duplicates import PAYMENT, possible_double_payments, repeated_payments
 from apportion.operators.joins import skew_safe_join
 from apportion.plans.summaries import upsert
 from apportion.scratch import materialize
@@ -89,16 +89,20 @@ def duplicate_alerts(entries: DataFrame, store: Store, days: int = 7) -> StreamJ
 
     Payments are remembered in the store for good. A batch can change the alerts of equal payments within
     ``days`` of its own, and those depend on payments within twice that, so only these are looked at again.
+    Most payments equal no other and can neither raise nor change an alert, so they are ruled out first.
     """
 
     def merge(changes: Transaction, batch: DataFrame) -> None:
-        arrived = changes.append(SEEN_PAYMENTS, batch).select(*PAYMENT, F.col("incurred_on").alias("day")).distinct()
+        earlier = payments_around(changes, batch, 2 * days).withColumn("is_new", F.lit(False))
+        new = changes.append(SEEN_PAYMENTS, batch).withColumn("is_new", F.lit(True))
+        repeated = materialize(repeated_payments(new.unionByName(earlier)))
+        arrived = repeated.where("is_new").select(*PAYMENT, F.col("incurred_on").alias("day")).distinct()
 
         def near_arrivals(rows: DataFrame, reach: int) -> DataFrame:
             is_near = F.abs(F.datediff("incurred_on", "day")) <= reach
             return skew_safe_join(rows, arrived, PAYMENT, "left_semi", where=is_near)
 
-        context = materialize(near_arrivals(payments_around(changes, batch, 2 * days), 2 * days))
+        context = materialize(near_arrivals(repeated, 2 * days))
         upsert(changes, DUPLICATE_ALERTS, near_arrivals(possible_double_payments(context, days), days))
 
     payments = entries.where(F.col("amount_usd") > 0).select(*SEEN_PAYMENTS.columns)

@@ -11,6 +11,8 @@ from apportion.model import ENTRIES, LEDGER
 from apportion.operators import chargeback, constraints, reports
 from apportion.plans.exports import export_reports, read_report
 from apportion.scratch import materialize
+from apportion.streaming import alerts
+from apportion.streaming.replay import replay
 from tests.builders import center, cohort, entry, share
 from tests.support import AS_IF_LARGE, final_plan, physical_plan, settings, values
 
@@ -89,3 +91,18 @@ def test_the_standard_reports_move_the_ledger_once_and_charge_cohorts_whatever_t
     assert sum(name.endswith("allocations.parquet") for name in read) == 1
     assert values(made["cohort_monthly"], "allocated_total") == ["11.00"]
     assert values(made["allocation_gaps"], "cost_entry_id", "cost_center") == [(1, "center 1"), (1, "same id")]
+
+
+def test_only_payments_that_repeat_are_searched_for_double_payments(tables_of, store_of, monkeypatch):
+    amounts = {1: "5.00", 2: "6.00", 3: "7.00", 4: "5.00"}
+    payments = [entry(id, amount=amount, created_at=f"2025-09-0{id} 00:00:00") for id, amount in amounts.items()]
+    search, searched = alerts.possible_double_payments, set()
+
+    def noting(rows, days):
+        searched.update(values(rows, "id"))
+        return search(rows, days)
+
+    monkeypatch.setattr(alerts, "possible_double_payments", noting)
+    state = replay(alerts.duplicate_alerts, tables_of(cost_entries=payments), [ENTRIES], store_of(), deliveries=2)
+    assert searched == {1, 4}
+    assert values(state.read(alerts.DUPLICATE_ALERTS), "cost_entry_id", "match_count", "first_match_id") == [(4, 1, 1)]
