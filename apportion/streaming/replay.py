@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from apportion.model import Table
 from apportion.scratch import scratch_folder
-from apportion.session import defaults
+from apportion.session import defaults, tasks_for
 from apportion.sources.store import Snapshot, Store
 from apportion.sources.tables import Tables
 from apportion.streaming.runtime import StreamJob, watch
@@ -31,8 +31,11 @@ def replay(
     folders = {table: scratch_folder(source.spark, table.name) for table in streams}
     job = build_job(*(watch(source.spark, table, folder) for table, folder in folders.items()), store)
 
-    # Every shuffle partition is a state store of its own, and Spark does not merge those.
-    one_store_per_core = {"spark.sql.shuffle.partitions": str(source.spark.sparkContext.defaultParallelism)}
+    if job.keeps_state:
+        # Every shuffle partition is a state store of its own, and Spark does not merge those.
+        partitions = source.spark.sparkContext.defaultParallelism
+    else:
+        partitions = tasks_for(source.spark, sum(source.read(table).count() for table in streams))
 
     instant = F.unix_micros(timed_by)
     shares = [number / deliveries for number in range(1, deliveries)]
@@ -40,6 +43,6 @@ def replay(
     for start, stop in pairwise([float("-inf"), *cuts, float("inf")]):
         for table, folder in folders.items():
             source.read(table).where((instant >= start) & (instant < stop)).write.mode("append").parquet(folder)
-        with defaults(source.spark, one_store_per_core):
+        with defaults(source.spark, {"spark.sql.shuffle.partitions": str(partitions)}):
             job.catch_up()
     return store.snapshot()

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from apportion.concurrency import side_by_side
 from apportion.functions.money import allocation_status, total
 from apportion.model import COUNT, DATE, ID, MONEY, MONEY_TOTAL, TEXT, Table
 from apportion.operators.allocation import shares_under
@@ -71,6 +72,7 @@ def entry_status(entries: DataFrame, ledger: DataFrame, store: Store) -> StreamJ
 
     A ledger row may come before its entry or any time after it, so no entry is ever done with. Spark therefore keeps
     no state. The sums are in :data:`ENTRY_BALANCES`, of which a batch reads only its own range of ids.
+    One aggregate adds the batch to them and tells which entries were known, so only those are sought and replaced.
     """
     expenses = entries.select(F.col("id").alias("cost_entry_id"), "amount_usd")
     postings = ledger.select(
@@ -79,17 +81,27 @@ def entry_status(entries: DataFrame, ledger: DataFrame, store: Store) -> StreamJ
 
     def merge(changes: Transaction, batch: DataFrame) -> None:
         stored = Reach.of(batch, "cost_entry_id").read(changes, ENTRY_BALANCES, "cost_entry_id")
-        so_far = stored.join(batch.select("cost_entry_id").distinct(), "cost_entry_id", "left_semi")
-        sums = (
-            batch.unionByName(so_far)
+        sums = materialize(
+            stored.withColumn("is_stored", F.lit(True))
+            .unionByName(batch.withColumn("is_stored", F.lit(False)))
             .groupBy("cost_entry_id")
             .agg(
                 F.max("amount_usd").alias("amount_usd"),
                 F.coalesce(F.sum("allocation_count"), F.lit(0)).alias("allocation_count"),
                 total("allocated_total").alias("allocated_total"),
+                F.bool_or("is_stored").alias("was_known"),
+                F.bool_and("is_stored").alias("is_untouched"),
             )
+            .where(~F.col("is_untouched"))
         )
-        changes.append(STATUS_CHANGES, _statuses(upsert(changes, ENTRY_BALANCES, sums)))
+        revised = materialize(sums.where("was_known").select("cost_entry_id"))
+
+        def keep_sums() -> None:
+            if (reach := Reach.of(revised, "cost_entry_id")).lowest is not None:
+                changes.delete(ENTRY_BALANCES, revised, where=reach.covers("cost_entry_id"))
+            changes.append(ENTRY_BALANCES, sums)
+
+        side_by_side(changes.spark, keep_sums, lambda: changes.append(STATUS_CHANGES, _statuses(sums)))
 
     return StreamJob("entry_status", expenses.unionByName(postings, allowMissingColumns=True), store, merge)
 

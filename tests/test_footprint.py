@@ -11,8 +11,10 @@ from apportion.model import ENTRIES, LEDGER
 from apportion.operators import chargeback, constraints, reports
 from apportion.plans.exports import export_reports, read_report
 from apportion.scratch import materialize
-from apportion.streaming import alerts
+from apportion.sources.store import Transaction
+from apportion.streaming import alerts, totals
 from apportion.streaming.replay import replay
+from apportion.streaming.runtime import StreamJob
 from tests.builders import center, cohort, entry, share
 from tests.support import AS_IF_LARGE, final_plan, physical_plan, settings, values
 
@@ -106,3 +108,33 @@ def test_only_payments_that_repeat_are_searched_for_double_payments(tables_of, s
     state = replay(alerts.duplicate_alerts, tables_of(cost_entries=payments), [ENTRIES], store_of(), deliveries=2)
     assert searched == {1, 4}
     assert values(state.read(alerts.DUPLICATE_ALERTS), "cost_entry_id", "match_count", "first_match_id") == [(4, 1, 1)]
+
+
+def test_a_replay_without_state_gets_more_partitions_for_more_rows(spark, tables, store_of):
+    key, seen = "spark.sql.shuffle.partitions", []
+
+    def noting(rows, store):
+        return StreamJob("noting", rows, store, lambda changes, _: seen.append(int(changes.spark.conf.get(key))))
+
+    with settings(spark, {key: "8"}):
+        spark.conf.unset(key)
+        replay(noting, tables, [LEDGER], store_of())
+    assert min(seen) >= tasks_needed(tables)
+
+
+def test_only_the_balances_that_a_batch_revises_are_sought_for_replacement(tables_of, store_of, monkeypatch):
+    later = {"created_at": "2025-02-01 00:00:00"}
+    source = tables_of(
+        cost_entries=[entry(1), entry(2), *(entry(id, **later) for id in (3, 4, 5))],
+        allocations=[share(1, 1, 1, "100.00", **later)],
+    )
+    delete, sought = Transaction.delete, []
+
+    def noting(changes, table, keys, *more, **named):
+        sought.extend(values(keys))
+        return delete(changes, table, keys, *more, **named)
+
+    monkeypatch.setattr(Transaction, "delete", noting)
+    state = replay(totals.entry_status, source, [ENTRIES, LEDGER], store_of(), deliveries=2)
+    assert sought == [1]
+    assert values(totals.current_statuses(state), "status") == ["balanced"] + ["unallocated"] * 4
