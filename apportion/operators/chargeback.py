@@ -85,7 +85,8 @@ def cohort_cost_drivers(ledger: DataFrame, entries: DataFrame) -> DataFrame:
         )
 
     spend = materialize(center_month_spend(entries))
-    charges = with_entry(ledger, entries, "center_id").withColumnRenamed("allocated_amount", "cost")
+    parts = tasks_for(ledger.sparkSession, ledger.count())
+    charges = with_entry_in_parts(ledger, entries, parts, "center_id").withColumnRenamed("allocated_amount", "cost")
     costs = beside_previous(charges, "cost", "center_id", "cohort_id")
     costs = costs.where(F.col("month") <= spend.agg(F.max("month")).scalar())
     now, before = F.col("total_spend_0"), F.col("total_spend_1")

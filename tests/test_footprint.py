@@ -138,3 +138,9 @@ def test_only_the_balances_that_a_batch_revises_are_sought_for_replacement(table
     state = replay(totals.entry_status, source, [ENTRIES, LEDGER], store_of(), deliveries=2)
     assert sought == [1]
     assert values(totals.current_statuses(state), "status") == ["balanced"] + ["unallocated"] * 4
+
+
+def test_cost_drivers_group_their_charges_in_tasks_of_bounded_size(tables):
+    drivers = chargeback.cohort_cost_drivers(tables.ledger, tables.entries)
+    assert min(shuffles_by("cost_entry_id", final_plan(drivers))) >= tasks_needed(tables)
+    assert values(drivers, "allocated_total", "share_effect") == [("1000.00", "1000.00")] * 2
